@@ -1,0 +1,51 @@
+"""A linear model with its preparation, saved as one JSON document."""
+
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from itertools import islice
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fitloom.operators.encoding import Encoder, fit_encoder
+from fitloom.operators.least_squares import fit_subsets
+from fitloom.runtime import small_table
+from fitloom.sources.csv_files import existing
+
+
+@dataclass(frozen=True)
+class SavedRegression:
+    """An encoder, and the intercept and coefficients on its features."""
+
+    encoder: Encoder
+    weights: Sequence[float]
+
+    @classmethod
+    def fit(cls, examples: DataFrame) -> "SavedRegression":
+        """Minimum-norm least squares on standardised numbers and indicators."""
+        encoder = fit_encoder(examples, scale=True)
+        width = len(encoder.names)
+        return cls(encoder, fit_subsets(encoder.encode(examples), width, [range(width)])[0].tolist())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SavedRegression":
+        """Read what `save` wrote."""
+        with existing(path):
+            stored = json.loads(spark.read.text(path).first().value)
+        return cls(Encoder.from_dict(stored["encoder"]), stored["weights"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write to a new path. An existing model is never replaced, as a stream may rely on it."""
+        small_table(spark, [(json.dumps(asdict(self)),)], "value string").write.text(path)
+
+    def prediction(self) -> Column:
+        """The model as one plain expression over `inputs`, for batches and streams alike."""
+        weights = iter(self.weights)
+        total = F.lit(next(weights))
+        for number in self.encoder.numbers:
+            total += number.scaled() * next(weights)
+        for category in self.encoder.categories:
+            effects = F.map_from_arrays(F.lit(list(category.values)), F.lit(list(islice(weights, len(category.values)))))
+            total += F.coalesce(F.try_element_at(effects, category.filled()), F.lit(0.0))
+        return total
