@@ -2,13 +2,17 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def flat_values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The elements of all lists in a column, end to end."""
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-    return column.flatten().to_numpy(zero_copy_only=False)
+    return pc.list_flatten(column).to_numpy(zero_copy_only=False)
+
+
+def list_lengths(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The length of each list in a column."""
+    return pc.list_value_length(column).to_numpy()
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -52,9 +56,11 @@ def best_in_rows(scores: np.ndarray, k: int, decimals: int) -> tuple[np.ndarray,
     a cell that must not be chosen.
     """
     unit = 10.0**decimals
-    cut = max(scores.shape[1] - k, 0)
-    floor = np.partition(scores, cut, axis=1)[:, cut] - 1 / unit
-    rows, columns = np.nonzero(scores >= np.maximum(floor, np.finfo(float).min)[:, None])
+    # The k-th highest of some maxima over disjoint columns is a cheap floor under the k-th highest score.
+    lots = min(4 * k, scores.shape[1])
+    maxima = scores[:, : scores.shape[1] // lots * lots].reshape(len(scores), -1, lots).max(axis=1)
+    floor = np.sort(maxima, axis=1)[:, max(lots - k, 0)] - 1 / unit
+    rows, columns = np.divmod(np.flatnonzero(scores >= np.maximum(floor, np.finfo(float).min)[:, None]), scores.shape[1])
     order = np.lexsort((-np.rint(scores[rows, columns] * unit), rows))
     rows, columns = rows[order], columns[order]
     ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)

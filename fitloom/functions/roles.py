@@ -44,9 +44,14 @@ ROLES = {
 IDENTIFIERS = ("studentid", "shopperid", "customerid", "plotid", "loanid", "rowid", "id", "no")
 
 
+def quoted(name: str) -> str:
+    """A name as a SQL identifier, even if it holds dots or back quotes."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def verbatim(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or back quotes."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column of exactly this name."""
+    return F.col(quoted(name))
 
 
 def normalised(name: str) -> str:

@@ -1,13 +1,15 @@
 """The product of two bounded blocks of sparse rows, inside one task."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 # About this many multiply-adds in a dense product cost as much as one scattered addition.
 _DENSE_ADVANTAGE = 500
-_DENSE_COLUMNS = 512
-_SCATTERED_TERMS = 1 << 18
+# Work is done in pieces of these sizes, which keeps temporary arrays in cache.
+_DENSE_ROWS, _DENSE_COLUMNS, _SCATTERED_TERMS = 256, 512, 1 << 16
 
 
 class Entries(NamedTuple):
@@ -17,7 +19,7 @@ class Entries(NamedTuple):
     columns: np.ndarray
     values: np.ndarray
 
-    def take(self, chosen: np.ndarray | slice) -> "Entries":
+    def take(self, chosen: np.ndarray) -> "Entries":
         """A subset of the cells."""
         return Entries(self.rows[chosen], self.columns[chosen], self.values[chosen])
 
@@ -26,10 +28,22 @@ class Entries(NamedTuple):
         return self._replace(values=np.ones(len(self.values)))
 
 
+def meetings(wanted: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pair each item of `wanted` with every element of the list that it numbers, in pieces.
+
+    The lists have the given lengths and lie end to end. A piece holds indexes of items and elements.
+    """
+    ends, terms = np.cumsum(lengths), np.cumsum(lengths[wanted])
+    for items in np.split(np.arange(len(wanted)), np.flatnonzero(np.diff(terms // _SCATTERED_TERMS)) + 1):
+        repeats = lengths[wanted[items]]
+        shifts = np.repeat(ends[wanted[items]] - np.cumsum(repeats), repeats)
+        yield np.repeat(items, repeats), np.arange(len(shifts)) + shifts
+
+
 def _dense(entries: Entries, height: int, columns: np.ndarray, column_count: int) -> np.ndarray:
     places = np.full(column_count, -1)
     places[columns] = np.arange(len(columns))
-    inside = entries.take(places[entries.columns] >= 0)
+    inside = entries.take(np.flatnonzero(places[entries.columns] >= 0))
     matrix = np.zeros((height, len(columns)))
     matrix[inside.rows, places[inside.columns]] = inside.values
     return matrix
@@ -40,7 +54,7 @@ def add_row_products(total: np.ndarray, left: Entries, right: Entries) -> np.nda
 
     Popular columns go through a dense product and rare ones term by term, whichever is cheaper.
     """
-    ids, codes = np.unique(np.concatenate([left.columns, right.columns]), return_inverse=True)
+    codes, ids = pd.factorize(np.concatenate([left.columns, right.columns]), sort=True)
     left, right = left._replace(columns=codes[: len(left.rows)]), right._replace(columns=codes[len(left.rows) :])
     partners = np.bincount(right.columns, minlength=len(ids))
     is_popular = np.bincount(left.columns, minlength=len(ids)) * partners * _DENSE_ADVANTAGE > total.size
@@ -48,14 +62,13 @@ def add_row_products(total: np.ndarray, left: Entries, right: Entries) -> np.nda
     popular = np.flatnonzero(is_popular)
     for start in range(0, len(popular), _DENSE_COLUMNS):
         columns = popular[start : start + _DENSE_COLUMNS]
-        total += _dense(left, total.shape[0], columns, len(ids)) @ _dense(right, total.shape[1], columns, len(ids)).T
-
-    left, right = left.take(~is_popular[left.columns]), right.take(np.argsort(right.columns))
-    ends, terms = np.cumsum(partners), np.cumsum(partners[left.columns])
-    for piece in np.split(np.arange(len(terms)), np.flatnonzero(np.diff(terms // _SCATTERED_TERMS)) + 1):
-        ours = left.take(piece)
-        repeats = partners[ours.columns]
-        theirs = np.arange(repeats.sum()) + np.repeat(ends[ours.columns] - np.cumsum(repeats), repeats)
-        cells = np.repeat(ours.rows * total.shape[1], repeats) + right.rows[theirs]
-        np.add.at(total.reshape(-1), cells, np.repeat(ours.values, repeats) * right.values[theirs])
+        ours, theirs = (_dense(side, height, columns, len(ids)) for side, height in zip((left, right), total.shape))
+        for at in range(0, len(ours), _DENSE_ROWS):
+            total[at : at + _DENSE_ROWS] += ours[at : at + _DENSE_ROWS] @ theirs.T
+
+    left, right = (side.take(np.flatnonzero(~is_popular[side.columns])) for side in (left, right))
+    left, right = left.take(np.argsort(left.rows)), right.take(np.argsort(right.columns))
+    for ours, theirs in meetings(left.columns, np.where(is_popular, 0, partners)):
+        cells = left.rows[ours] * total.shape[1] + right.rows[theirs]
+        np.add.at(total.reshape(-1), cells, left.values[ours] * right.values[theirs])
     return total

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitloom.functions.parsing import finite
+from fitloom.functions.roles import quoted
 from fitloom.operators.cleaning import numeric_columns
 from fitloom.operators.medians import exact_medians, rows_per_scope, scoped_values
 from fitloom.runtime import collect_bounded, concurrently
@@ -37,11 +38,16 @@ class Number:
 
     def filled(self) -> Column:
         """The input, with the median in place of null and non-finite values."""
-        return F.coalesce(finite(_input(self.column)), F.lit(self.median))
+        return F.expr(self._filled_sql())
 
     def scaled(self) -> Column:
         """The filled input, standardised if the encoder was fitted to do so."""
-        return (self.filled() - self.mean) / self.scale
+        return F.expr(f"({self._filled_sql()} - {self.mean!r}D) / {self.scale!r}D")
+
+    def _filled_sql(self) -> str:
+        # As text it takes one call into the JVM, not dozens; a search builds it per column and fold.
+        value = f"double(inputs.{quoted(self.column)})"
+        return f"if(abs({value}) < double('inf'), {value}, {self.median!r}D)"
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from fitloom.functions.roles import verbatim
 from fitloom.runtime import materialise
@@ -15,18 +15,21 @@ HOT_KEYS = 10_000
 COPIES_PER_TASK = 100_000
 
 
-def _value_bytes(field: StructField) -> Column:
-    value = verbatim(field.name)
-    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-        return 16 + 4 * F.coalesce(F.octet_length(F.to_json(value)), F.lit(0)).cast("long")
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return 16 + F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
-    return F.lit(8)
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(8))
+    if isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0).cast("long"), lambda total, item: total + _bytes_of(item, kind.elementType))
+    elif isinstance(kind, (StringType, BinaryType, MapType)):
+        content = F.octet_length(value.cast("string")).cast("long")
+    else:
+        return F.lit(8)
+    return 16 + F.coalesce(content, F.lit(0))
 
 
 def measured_bytes(frame: DataFrame) -> int:
     """Roughly the memory that a frame's rows take, measured on the rows themselves."""
-    row_bytes = sum(map(_value_bytes, frame.schema.fields), F.lit(8))
+    row_bytes = sum((_bytes_of(verbatim(field.name), field.dataType) for field in frame.schema), F.lit(8))
     return frame.agg(F.sum(row_bytes)).first()[0] or 0
 
 

@@ -31,7 +31,7 @@ REGRESSION_BINS = 64
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows of `features` and `label`, with the rows per class in class order; none for regression."""
+    """Rows of `features` and `label`, the number of features, and the rows per class in class order."""
 
     rows: DataFrame
     width: int

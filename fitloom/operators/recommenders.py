@@ -9,21 +9,22 @@ from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrays import best_in_rows, flat_values, one_list
+from fitloom.functions.arrays import best_in_rows, flat_values, list_lengths, one_list
 from fitloom.functions.parsing import finite
 from fitloom.functions.scores import at_decimals
-from fitloom.functions.sparse import Entries, add_row_products
+from fitloom.functions.sparse import meetings
 from fitloom.operators.cleaning import union_all
 from fitloom.operators.factorisation import movie_factors, project
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.ranking import top_k
 from fitloom.operators.similarity import as_matrix, exact_neighbours, movie_similarities
 from fitloom.operators.tiles import Blocks, Pairing, Tile, reduce_tiles
-from fitloom.runtime import materialise, task_count
+from fitloom.runtime import deal, materialise, task_count
 
 LIST_LENGTH = 10
 SVD_RANK = 20
@@ -32,6 +33,7 @@ RELEVANT_RATING = 4
 BROADCAST_CATALOGUE = 4096
 USERS_PER_BLOCK = 512
 MOVIES_PER_BLOCK = 2048
+BLOCKS_PER_TASK = 200
 
 _USER_BASED_DECIMALS, _DECIMALS = 9, 6
 _CANDIDATE_SCHEMA = "user_id long, movie_id long, score double"
@@ -64,6 +66,24 @@ def _best(users: np.ndarray, movies: np.ndarray, scores: np.ndarray, k: int, dec
     return {"user_id": users[rows], "movie_id": movies[columns], "score": scores[rows, columns]}
 
 
+def _neighbourhood_means(deliveries: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Users, movies and their scores, from one row per neighbour with its users and its ratings."""
+    user_slots, users = pd.factorize(flat_values(deliveries["users"]), sort=True)
+    movie_slots, movies = pd.factorize(flat_values(deliveries["movies"]), sort=True)
+    weights, ratings = flat_values(deliveries["weights"]), flat_values(deliveries["ratings"])
+    senders = np.repeat(np.arange(len(deliveries)), list_lengths(deliveries["users"]))
+    # A user's own ratings count with a weight of minus infinity, which rules those movies out.
+    weights = np.where(users[user_slots] == deliveries["neighbour_id"].to_numpy()[senders], -np.inf, weights)
+
+    weighted, support = np.zeros((2, len(users) * len(movies)))
+    for links, offers in meetings(senders, list_lengths(deliveries["movies"])):
+        cells = user_slots[links] * len(movies) + movie_slots[offers]
+        np.add.at(support, cells, weights[links])
+        np.add.at(weighted, cells, weights[links] * ratings[offers])
+    scores = np.divide(weighted, support, out=np.full_like(weighted, -np.inf), where=support > 0)
+    return users, movies, scores.reshape(len(users), -1)
+
+
 def _entries(frame: DataFrame, row: str, column: str, value: Column | str, flag: bool) -> DataFrame:
     return frame.select(row, F.col(column).cast("long"), value, F.lit(flag)).toDF("row", "column", "value", "flag")
 
@@ -89,7 +109,7 @@ class RatingMatrix:
         neighbours = exact_neighbours(self.cells) if neighbours is None else neighbours
         groups = max(math.ceil(self.users / USERS_PER_BLOCK), 1)
         shelves = max(math.ceil(self.movies / MOVIES_PER_BLOCK), 1)
-        # A weightless link to themselves brings along what users have seen.
+        # A link to themselves brings along what users have seen.
         own = self.seen.select("user_id", "user_id", F.lit(0.0)).distinct()
         links = neighbours.select("user_id", "neighbour_id", "similarity").union(own)
         requests = links.groupBy("neighbour_id", F.pmod(F.xxhash64("user_id"), F.lit(groups)).alias("group")).agg(
@@ -100,23 +120,13 @@ class RatingMatrix:
             F.collect_list("movie_id").alias("movies"), F.collect_list("rating").alias("ratings")
         )
 
-        def score(table: pa.Table) -> pa.Table:
-            def unpack(ids: str, values: str) -> tuple[np.ndarray, Entries]:
-                distinct, rows = np.unique(flat_values(table[ids]), return_inverse=True)
-                owners = np.repeat(table["neighbour_id"].to_numpy(), table[ids].combine_chunks().value_lengths())
-                return distinct, Entries(rows, owners, flat_values(table[values]))
-
-            (users, weights), (movies, ratings) = unpack("users", "weights"), unpack("movies", "ratings")
-            weighted = add_row_products(np.zeros((len(users), len(movies))), weights, ratings)
-            support = add_row_products(np.zeros_like(weighted), weights, ratings.pattern())
-            scores = np.divide(weighted, support, out=np.full_like(weighted, -np.inf), where=support > 0)
-            seen = ratings.take(np.isin(ratings.columns, users))
-            scores[np.searchsorted(users, seen.columns), seen.rows] = -np.inf
-            return pa.table(_best(users, movies, scores, k, _USER_BASED_DECIMALS))
+        def score(deliveries: pa.Table) -> pa.Table:
+            return pa.table(_best(*_neighbourhood_means(deliveries), k, _USER_BASED_DECIMALS))
 
-        deliveries = lookup_join(materialise(requests), materialise(offers), ["neighbour_id"])
-        blocks = deliveries.repartition(task_count(links, groups * shelves, 100), "group", "shelf")
-        return _ranked(blocks.groupBy("group", "shelf").applyInArrow(score, _CANDIDATE_SCHEMA), k, _USER_BASED_DECIMALS)
+        delivered = lookup_join(materialise(requests), materialise(offers), ["neighbour_id"])
+        numbered = delivered.withColumn("block", F.col("group") * shelves + F.col("shelf"))
+        blocks = deal(numbered, "block", groups * shelves, BLOCKS_PER_TASK).groupBy("block")
+        return _ranked(blocks.applyInArrow(score, _CANDIDATE_SCHEMA), k, _USER_BASED_DECIMALS)
 
     def item_based(self, k: int = LIST_LENGTH) -> DataFrame:
         """Score a movie by the sum of rating times positive similarity over all seen movies."""
@@ -173,7 +183,7 @@ class RatingMatrix:
             catalogue, weights = shared.value
             for block in (batch.slice(at, USERS_PER_BLOCK) for batch in batches for at in range(0, len(batch), USERS_PER_BLOCK)):
                 ratings = np.zeros((len(block), len(catalogue)))
-                owners = np.repeat(np.arange(len(block)), block["movies"].value_lengths())
+                owners = np.repeat(np.arange(len(block)), list_lengths(block["movies"]))
                 ratings[owners, np.searchsorted(catalogue, flat_values(block["movies"]))] = flat_values(block["ratings"])
                 scores = predict(ratings, weights)
                 scores[(ratings > 0) | (scores <= floor)] = -np.inf
@@ -181,7 +191,7 @@ class RatingMatrix:
                 found = [block["user_id"].take(rows), ranks, catalogue[columns], scores[rows, columns]]
                 yield pa.record_batch(found, ["user_id", "rank", "movie_id", "score"])
 
-        tasks = task_count(self.cells, math.ceil(self.users / USERS_PER_BLOCK), 500)
+        tasks = task_count(self.cells, math.ceil(self.users / USERS_PER_BLOCK), BLOCKS_PER_TASK)
         profiles = self.cells.repartition(tasks, "user_id").groupBy("user_id")
         lists = profiles.agg(F.collect_list("movie_id").alias("movies"), F.collect_list("rating").alias("ratings"))
         return lists.mapInArrow(recommend, "user_id long, rank int, movie_id long, score double")

@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from fitloom.functions.arrays import distances, one_list, squared_distances, to_matrix
 from fitloom.functions.randomness import SEED, uniform
 from fitloom.operators.points import Points
-from fitloom.runtime import collect_bounded, task_count
+from fitloom.runtime import collect_bounded, deal, materialise
 
 # The label of a point that a labelling leaves out.
 NOISE = -1
 BLOCK_POINTS = 2048
+TILES_PER_TASK = 1000
 MAX_CLUSTERS = 16_384
 MAX_ANCHOR_VALUES = 16_000_000
 
@@ -116,10 +117,11 @@ def _exact_totals(points: Points, slots: _Slots) -> DataFrame:
     blocks = points.rows.groupBy(F.pmod(F.xxhash64("first_key"), F.lit(count)).alias("block")).agg(
         members.alias("members")
     )
-    partner = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-    ours = blocks.select("block", partner.alias("partner"), "members")
-    theirs = blocks.select(partner.alias("block"), F.col("block").alias("partner"), F.col("members").alias("others"))
-    tile, tasks = ["block", "partner"], task_count(blocks, count * count, 1000)
+    block, partner = F.col("block"), F.col("partner")
+    copies = materialise(blocks).withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    ours = copies.select((block * count + partner).alias("tile"), "block", "members")
+    theirs = copies.select((block + partner.cast("long") * count).alias("tile"), F.col("members").alias("others"))
+    ours, theirs = (deal(side, "tile", count * count, TILES_PER_TASK) for side in (ours, theirs))
 
     def measure_tiles(batches):
         for batch in batches:
@@ -136,7 +138,7 @@ def _exact_totals(points: Points, slots: _Slots) -> DataFrame:
         _, weights, labels = _unpack(batch["members"][0].values)
         yield slots.silhouette_totals(sums.reshape(len(weights), -1), weights, labels)
 
-    tiles = ours.repartition(tasks, *tile).join(theirs.repartition(tasks, *tile).hint("merge"), tile)
+    tiles = ours.join(theirs.hint("merge"), "tile")
     schema = f"block long, members {blocks.schema['members'].dataType.simpleString()}, sums array<double>"
     return tiles.mapInArrow(measure_tiles, schema).groupBy("block").applyInArrow(score_block, _TOTALS_SCHEMA)
 

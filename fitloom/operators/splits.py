@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from fitloom.errors import InputError
 from fitloom.functions.randomness import SEED, lottery_ticket
-from fitloom.operators.joins import repeat_rows
+from fitloom.operators.joins import lookup_join, repeat_rows
 from fitloom.operators.labels import class_sizes
 from fitloom.operators.ranking import random_rank
 from fitloom.runtime import materialise, small_table
@@ -136,6 +136,6 @@ def leave_one_out(
     held = materialise(chosen.where(F.col("_rows") >= min_rows).select("row"))
 
     rows = frame.select(row)
-    twins = rows.join(held, "row", "left_semi").groupBy("row").agg((F.count("*") - 1).alias("copies"))
-    training = rows.join(held, "row", "left_anti").unionByName(repeat_rows(twins, "copies"))
+    twins = lookup_join(rows, held, ["row"], "left_semi").groupBy("row").agg((F.count("*") - 1).alias("copies"))
+    training = lookup_join(rows, held, ["row"], "left_anti").unionByName(repeat_rows(twins, "copies"))
     return training.select("row.*"), held.select("row.*")

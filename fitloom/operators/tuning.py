@@ -10,8 +10,8 @@ import itertools
 import math
 import random
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
+from functools import partial
 from statistics import fmean
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -26,7 +26,7 @@ from fitloom.operators.labels import MAX_CLASSES
 from fitloom.operators.learners import BINARY, FittedModel, TrainingSet
 from fitloom.operators.metrics import confusion_counts, multiclass_metrics, regression_metrics, threshold_metrics
 from fitloom.operators.oversampling import minority_deficit, synthetic_rows
-from fitloom.runtime import cached, collect_bounded, concurrent_map, concurrently, materialise, small_table
+from fitloom.runtime import collect_bounded, concurrent_map, concurrently, materialise, small_table
 
 # Partition counts follow from row counts alone, so a fit does not depend on the cluster's size.
 MIN_PARTITION_ROWS, MAX_PARTITION_ROWS, FEW_PARTITIONS = 12_000, 500_000, 8
@@ -57,7 +57,7 @@ class Fold:
     """The conditions that select one fold's training and validation rows."""
 
     training: Column
-    validation: Column
+    validation: Column | None
 
 
 def rotating_folds(count: int) -> list[Fold]:
@@ -150,14 +150,60 @@ def _oversampled(rows: DataFrame, sizes: Mapping) -> tuple[DataFrame, Mapping]:
     return both.withColumn("features", array_to_vector("point")), {**sizes, label: sizes[label] + deficit}
 
 
-def _training_set(rows: DataFrame, width: int, sizes: Mapping, goal: Goal, caches: ExitStack) -> TrainingSet:
-    """Cache rows in a layout fixed by their keys, because MLlib's sampling follows the layout."""
+def _training_set(rows: DataFrame, encoder: Encoder, sizes: Mapping, oversample: bool) -> TrainingSet:
+    """Store encoded rows in a layout fixed by their keys, because MLlib's sampling follows the layout."""
+    rows = encoder.encode(rows)
+    if oversample:
+        rows, sizes = _oversampled(rows, sizes)
     count = sum(sizes.values())
     partitions = max(math.ceil(count / MAX_PARTITION_ROWS), min(math.ceil(count / MIN_PARTITION_ROWS), FEW_PARTITIONS))
-    laid_out = rows.repartition(partitions, "key").sortWithinPartitions("key").select("features", "label")
-    kept = caches.enter_context(cached(laid_out))
-    kept.count()
-    return TrainingSet(kept, width, sizes if goal.has_classes else {})
+    laid_out = rows.repartition(partitions, "key").sortWithinPartitions("key")
+    return TrainingSet(materialise(laid_out.select("features", "label")), len(encoder.names), sizes)
+
+
+@dataclass(frozen=True)
+class _Prepared:
+    """One fold's encoder, its training sets with and without oversampling, and its validation rows."""
+
+    encoder: Encoder
+    training: Mapping[bool, TrainingSet]
+    validation: DataFrame | None
+
+    @classmethod
+    def of(cls, examples: DataFrame, fold: Fold, encoder: Encoder, sizes: Mapping, variants: set[bool]) -> "_Prepared":
+        def validation() -> DataFrame | None:
+            if fold.validation is None:
+                return None
+            return materialise(encoder.encode(examples.where(fold.validation)).select("features", "label"))
+
+        rows = examples.where(fold.training)
+        builders = [partial(_training_set, rows, encoder, sizes, oversample) for oversample in variants]
+        held_back, *sets = concurrently(examples.sparkSession, validation, *builders)
+        return cls(encoder, dict(zip(variants, sets)), held_back)
+
+    def fit(self, search: Search, number: int) -> FittedModel:
+        return search.learner(self.training[search.oversample], **search.settings()[number])
+
+
+def _prepare(
+    examples: DataFrame, folds: Sequence[Fold], variants: set[bool], goal: Goal, scale: bool, complete: bool
+) -> list[_Prepared | None]:
+    """Each fold, or None if it lacks rows on either side, and lastly all examples for the refit."""
+    spark = examples.sparkSession
+    held_back = [fold.validation for fold in folds]
+    folds = [*folds, Fold(F.lit(True), None)]
+    scopes = [fold.training for fold in folds]
+    encoders, sizes = concurrently(
+        spark,
+        lambda: [Encoder.plain(examples)] * len(scopes) if complete else fit_encoders(examples, scopes, scale),
+        lambda: _sizes(examples, [*scopes, *held_back, F.lit(True)], goal),
+    )
+
+    def prepare(at: int) -> _Prepared | None:
+        usable = encoders[at].names and any(sizes[at].values()) and any(sizes[len(folds) + at].values())
+        return _Prepared.of(examples, folds[at], encoders[at], sizes[at], variants) if usable else None
+
+    return concurrent_map(spark, prepare, range(len(folds)))
 
 
 def tune(
@@ -175,57 +221,27 @@ def tune(
     `scale` standardises the numbers. `complete` promises inputs that are all finite numbers, which
     spares the passes that find fill values.
     """
-    spark = examples.sparkSession
-    scopes, whole = [*(fold.training for fold in folds), F.lit(True)], len(folds)
-    encoders, sizes = concurrently(
-        spark,
-        lambda: [Encoder.plain(examples)] * len(scopes) if complete else fit_encoders(examples, scopes, scale),
-        lambda: _sizes(examples, [*scopes, *(fold.validation for fold in folds)], goal),
-    )
-    filled = [any(counts.values()) for counts in sizes]
-    if not filled[whole] or not encoders[whole].names:
+    variants = {search.oversample for search in searches.values()}
+    *prepared, whole = _prepare(examples, folds, variants, goal, scale, complete)
+    if whole is None:
         raise InputError("There are no training rows with feature values.")
-    usable = [at for at in range(whole) if encoders[at].names and filled[len(scopes) + at]]
-    trials = [
-        (name, number, at)
-        for name, search in searches.items()
-        for number in range(len(search.settings()))
-        for at in usable
-        if len(search.settings()) > 1
-    ]
-
-    with ExitStack() as caches:
-
-        def prepare(variant: tuple[int, bool]) -> TrainingSet:
-            at, oversample = variant
-            rows = encoders[at].encode(examples.where(scopes[at]))
-            rows, counts = _oversampled(rows, sizes[at]) if oversample else (rows, sizes[at])
-            return _training_set(rows, len(encoders[at].names), counts, goal, caches)
-
-        def held_back(at: int) -> DataFrame:
-            rows = encoders[at].encode(examples.where(folds[at].validation))
-            return caches.enter_context(cached(rows.select("features", "label")))
-
-        variants = list(itertools.product([*usable, whole], {search.oversample for search in searches.values()}))
-        training = dict(zip(variants, concurrent_map(spark, prepare, variants)))
-        validation = dict(zip(usable, concurrent_map(spark, held_back, usable)))
-
-        def fit(name: str, number: int, at: int) -> FittedModel:
-            search = searches[name]
-            return search.learner(training[at, search.oversample], **search.settings()[number])
-
-        def validate(trial: tuple[str, int, int]) -> float:
-            return goal.measure(fit(*trial).score(validation[trial[-1]]))
-
-        results = dict(zip(trials, concurrent_map(spark, validate, trials)))
-
-        def refit(name: str) -> Tuned:
-            numbers = range(len(searches[name].settings()))
-            scores = [[results.get((name, number, at)) for at in range(whole)] for number in numbers]
-            best = max(numbers, key=lambda number: mean_score(scores[number]))
-            return Tuned(searches[name], scores, best, encoders[whole], fit(name, best, whole))
-
-        return dict(zip(searches, concurrent_map(spark, refit, searches)))
+
+    def validate(trial: tuple[str, int, int]) -> float | None:
+        name, number, at = trial
+        if prepared[at] is None or len(searches[name].settings()) == 1:
+            return None
+        return goal.measure(prepared[at].fit(searches[name], number).score(prepared[at].validation))
+
+    numbers = {name: range(len(search.settings())) for name, search in searches.items()}
+    trials = [(name, number, at) for name in searches for number in numbers[name] for at in range(len(folds))]
+    results = dict(zip(trials, concurrent_map(examples.sparkSession, validate, trials)))
+
+    def refit(name: str) -> Tuned:
+        scores = [[results[name, number, at] for at in range(len(folds))] for number in numbers[name]]
+        best = max(numbers[name], key=lambda number: mean_score(scores[number]))
+        return Tuned(searches[name], scores, best, whole.encoder, whole.fit(searches[name], best))
+
+    return dict(zip(searches, concurrent_map(examples.sparkSession, refit, searches)))
 
 
 def score_stacked(models: Mapping[str, Tuned], examples: DataFrame, outputs: Sequence[str]) -> DataFrame:

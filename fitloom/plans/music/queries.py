@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.spectra import PITCH_CLASSES
 from fitloom.operators.audio import audio_frames, band_summaries, clip_features, mel_pictures, shape_summaries
-from fitloom.operators.networks import frozen_network
 from fitloom.operators.tuning import Search
 from fitloom.plans.music.study import LIGHT, study_genres, write_feature_table
 from fitloom.runtime import materialise, spread
+from fitloom.sources.backbones import frozen_network
 from fitloom.sources.media import AUDIO
 from fitloom.sources.reports import WIDE_ROWS, Reports
 from fitloom.sources.tables import load_table

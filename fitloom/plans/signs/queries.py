@@ -8,12 +8,13 @@ from fitloom.operators import images
 from fitloom.operators.labels import class_sizes
 from fitloom.operators.learners import softmax
 from fitloom.operators.metrics import accuracy
-from fitloom.operators.networks import Shards, frozen_network, train_network
-from fitloom.operators.splits import TEST, stratified_split, three_way_split
+from fitloom.operators.networks import train_network
+from fitloom.operators.splits import TEST, stratified_split
 from fitloom.operators.tuning import MACRO_F1, Search, tune
 from fitloom.plans.common import training_side
-from fitloom.plans.signs.study import pixel_recipe, split_tensors, study_signs
+from fitloom.plans.signs.study import pixel_recipe, sharded, split_pictures, study_signs
 from fitloom.runtime import materialise, small_table, spread
+from fitloom.sources.backbones import frozen_network
 from fitloom.sources.media import IMAGE
 from fitloom.sources.reports import WIDE_ROWS, Reports
 from fitloom.sources.tables import load_table
@@ -30,8 +31,7 @@ def _embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sign_three_way_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An exact 70/15/15 split into training, validation and test that keeps class shares."""
-    decodable = images.inspect_pictures(_pictures(spark, sf_dir)).where(F.isnull("reason"))
-    return three_way_split(materialise(decodable.select("file_path", "label")), "file_path", "label")
+    return split_pictures(_pictures(spark, sf_dir))
 
 
 def sign_image_tensors(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,11 +67,11 @@ def sign_softmax_head(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sign_early_stopped_training(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The epochs of a network trained on pixels until validation stalls, and the best one's test accuracy."""
-    reports = Reports(spark, "sign_early_stopped_training")
-    shards = Shards.of(split_tensors(_pictures(spark, sf_dir), reports), images.SHAPE)
+    pictures = _pictures(spark, sf_dir)
+    shards = sharded(pictures, materialise(split_pictures(pictures)))
     network, best, history = train_network(shards, pixel_recipe())
     tested = materialise(network.score(shards.splits[TEST]).select("file_path", "label", "prediction"))
-    reports.csv(test_predictions=tested)
+    Reports(spark, "sign_early_stopped_training").csv(test_predictions=tested)
     rows = [(*epoch, epoch.epoch == best, accuracy(tested) if epoch.epoch == best else None) for epoch in history]
     schema = "epoch int, train_accuracy double, val_accuracy double, is_best boolean, test_accuracy double"
     return small_table(spark, rows, schema)

@@ -1,17 +1,19 @@
 """The image study: a network trained on pixels against a softmax layer on frozen embeddings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fitloom.operators.images import SHAPE, Augmentation, picture_tensors
+from fitloom.functions.layers import Embedder
+from fitloom.operators.images import SHAPE, Augmentation, inspect_pictures, picture_tensors
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.labels import class_sizes
-from fitloom.operators.networks import Embedder, Recipe, Shards, train_network
+from fitloom.operators.networks import Recipe, Shards, train_network
 from fitloom.operators.splits import TEST, three_way_split
 from fitloom.plans.common import MEDIA_COMPARISON_SCHEMA, compare_media_models
 from fitloom.runtime import concurrent_map, concurrently, materialise, small_table, spread
 from fitloom.sources.backbones import read_backbone
 from fitloom.sources.media import IMAGE, capped, read_media_folder
-from fitloom.sources.reports import WIDE_ROWS, Reports
+from fitloom.sources.reports import Reports
 
 EPOCHS, BATCH_SIZE, MIN_HEAD_EPOCHS = 12, 32, 6
 PIXEL_FILTERS = (16, 32, 32)
@@ -24,11 +26,15 @@ def pixel_recipe(epochs: int = EPOCHS, batch_size: int = BATCH_SIZE, augmentatio
     return Recipe(epochs, PIXEL_RATE, batch_size, filters=PIXEL_FILTERS, augmentation=augmentation)
 
 
-def split_tensors(pictures: DataFrame, reports: Reports) -> DataFrame:
-    """Decode listed files once into a table, and split it 70/15/15 by ranking only its paths."""
-    tensors = reports.table("tensors", picture_tensors(pictures), WIDE_ROWS)
-    split = three_way_split(tensors.select("file_path", "label"), "file_path", "label")
-    return lookup_join(tensors, materialise(split.drop("label")), ["file_path"])
+def split_pictures(pictures: DataFrame) -> DataFrame:
+    """The paths and labels of the decodable ones among listed files, split 70/15/15."""
+    decodable = inspect_pictures(pictures).where(F.isnull("reason")).select("file_path", "label")
+    return three_way_split(materialise(decodable), "file_path", "label")
+
+
+def sharded(pictures: DataFrame, split: DataFrame) -> Shards:
+    """The tensors of the pictures in a materialised split, laid out for training."""
+    return Shards.of(lookup_join(pictures, split.drop("label"), ["file_path"]), picture_tensors, SHAPE)
 
 
 def study_signs(
@@ -43,8 +49,8 @@ def study_signs(
     """Run the study on a table of files; with too few decodable pictures it returns no rows."""
     spark = files.sparkSession
     pictures = capped(spread(IMAGE.listed(files), "file_path"), max_per_class)
-    rows, listed = concurrently(spark, lambda: split_tensors(pictures, reports), lambda: class_sizes(pictures, "label"))
-    sizes = class_sizes(rows, "split")
+    split = materialise(split_pictures(pictures))
+    sizes, listed = concurrently(spark, lambda: class_sizes(split, "split"), lambda: class_sizes(pictures, "label"))
     count = sum(sizes.values())
     reports.summary(
         files_per_class=listed, undecodable=sum(listed.values()) - count, enough_pictures=count >= IMAGE.minimum, **sizes
@@ -52,7 +58,7 @@ def study_signs(
     if count < IMAGE.minimum:
         return small_table(spark, [], MEDIA_COMPARISON_SCHEMA)
 
-    shards = Shards.of(rows, SHAPE)
+    shards = sharded(pictures, split)
     head_epochs = max(MIN_HEAD_EPOCHS, epochs // 2)
     recipes = {
         "pixel_network": pixel_recipe(epochs, batch_size, augmentation),

@@ -94,6 +94,14 @@ def task_count(frame: DataFrame, units: int, most_per_task: int) -> int:
     return max(min(units, cores(frame)), math.ceil(units / most_per_task), 1)
 
 
+def deal(frame: DataFrame, unit: str, units: int, most_per_task: int) -> DataFrame:
+    """Give units of work, numbered from 0, to tasks in turn. Hashing few keys would load them unevenly."""
+    tasks = task_count(frame, units, most_per_task)
+    if units >= 2**31:
+        return frame.repartition(tasks, unit)
+    return frame.withColumn(unit, frame[unit].cast("int")).repartitionById(tasks, unit)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a scan of few files out to all cores before costly work; large scans are not shuffled."""
     if scan.isStreaming or scan.rdd.getNumPartitions() >= cores(scan):

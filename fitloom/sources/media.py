@@ -1,17 +1,23 @@
 """Labelled media files: rows of `file_path`, relative to the collection, and `file_bytes`."""
 
 import re
+from contextlib import suppress
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
+from fitloom.operators.cleaning import union_all
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.ranking import ordered_rank, top_k
 from fitloom.runtime import materialise
 from fitloom.sources.csv_files import existing
 
+JPEG_EXTENSIONS = ("jpg", "jpeg")
+
 
 @dataclass(frozen=True)
 class MediaKind:
@@ -35,18 +41,42 @@ AUDIO = MediaKind("audio", ("wav",), 50)
 IMAGE = MediaKind("image", ("png", "jpg", "jpeg", "ppm", "bmp"), 100)
 
 
-def _relative(path: Column) -> Column:
-    return F.substring_index(path, "/", -2).alias("file_path")
+def _as_ppm(pictures: pa.Array) -> pa.Array:
+    """Spark's decoded images, which are grey or blue-green-red, as PPM bytes; empty if undecodable."""
+
+    def encode(picture: dict) -> bytes:
+        if picture["width"] < 0:
+            return b""
+        pixels = np.frombuffer(picture["data"], np.uint8).reshape(-1, picture["nChannels"])
+        rgb = pixels[:, [2, 1, 0] if picture["nChannels"] > 1 else [0, 0, 0]]
+        return b"P6 %d %d 255\n" % (picture["width"], picture["height"]) + rgb.tobytes()
+
+    return pa.array(map(encode, pictures.to_pylist()), pa.binary())
+
+
+def _read_extension(spark: SparkSession, root: str, extension: str) -> DataFrame:
+    pattern = re.sub(r"([\\{}\[\]*?])", r"\\\1", root.rstrip("/")) + f"/*/*.{extension}"
+    if extension in JPEG_EXTENSIONS:
+        # The image source reports URIs, in which a plus sign stands for itself.
+        path = F.url_decode(F.replace("image.origin", F.lit("+"), F.lit("%2B")))
+        found = spark.read.format("image").load(pattern).select(path, F.arrow_udf(_as_ppm, "binary")("image"))
+    else:
+        found = spark.read.format("binaryFile").load(pattern).select("path", "content")
+    return found.toDF("file_path", "file_bytes").withColumn("file_path", F.substring_index("file_path", "/", -2))
 
 
 def read_media_folder(spark: SparkSession, root: str, kind: MediaKind) -> DataFrame:
-    """The files of a kind in the class folders under `root`. Spark passes over files of no bytes."""
-    pattern = re.sub(r"([\\{}\[\]*?])", r"\\\1", root.rstrip("/")) + "/*/*.{" + ",".join(kind.extensions) + "}"
-    with existing(root):
-        found = spark.read.format("binaryFile").load(pattern)
-    if found.isEmpty():
-        raise InputError(f"No {kind.name} files in the class folders of {root}.")
-    return found.select(_relative(F.col("path")), F.col("content").alias("file_bytes"))
+    """The files of a kind in the class folders under `root`. Spark passes over files of no bytes.
+
+    JPEG files are decoded by Spark's image source, in the JVM, and arrive as PPM bytes.
+    """
+    parts = []
+    for extension in kind.extensions:
+        with suppress(InputError), existing(root):
+            parts.append(_read_extension(spark, root, extension))
+    if not parts:
+        raise InputError(f"Found no {kind.name} files in class folders under {root}.")
+    return union_all(parts)
 
 
 def with_label_index(files: DataFrame, groups: list[str]) -> DataFrame:

@@ -4,9 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.operators.networks import frozen_network
 from fitloom.plans.exams.queries import exam_examples
 from fitloom.runtime import materialise, new_folder, spread
+from fitloom.sources.backbones import frozen_network
 from fitloom.sources.models import SavedRegression
 from fitloom.sources.tables import load_table
 from fitloom.streaming import jobs
@@ -22,14 +22,14 @@ def stream_sales_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each store's sales per time, kept current through repeats and late adjustments."""
     feed = _new_feed(spark, "stream_sales_totals")
     backfill(load_table(spark, sf_dir, "store_weeks"), feed, jobs.start_sales_totals)
-    return feed.current_rows(spark, ["store_id", "ts"])
+    return feed.current_rows(spark, jobs.SALES_KEYS)
 
 
 def stream_rating_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The user and movie matrix, kept current as ratings arrive."""
     feed = _new_feed(spark, "stream_rating_matrix")
     backfill(load_table(spark, sf_dir, "movie_ratings"), feed, jobs.start_rating_matrix)
-    return feed.current_rows(spark, ["user_id", "movie_id"])
+    return feed.current_rows(spark, jobs.RATING_KEYS)
 
 
 def stream_exam_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def stream_exam_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     model_path = f"{feed.folder}/model"
     SavedRegression.fit(materialise(exam_examples(spark, sf_dir))).save(spark, model_path)
     backfill(load_table(spark, sf_dir, "student_records"), feed, partial(jobs.start_exam_scoring, model_path=model_path))
-    return feed.current_rows(spark, ["student_id"])
+    return feed.current_rows(spark, jobs.STUDENT_KEYS)
 
 
 def stream_sign_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
