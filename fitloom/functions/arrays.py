@@ -1,10 +1,17 @@
 """Moving Arrow columns in and out of NumPy inside a task, and two kernels on bounded blocks."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same batches, cut to at most so many rows each."""
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+
+
 def flat_values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The elements of all lists in a column, end to end."""
     return pc.list_flatten(column).to_numpy(zero_copy_only=False)
@@ -59,8 +66,8 @@ def best_in_rows(scores: np.ndarray, k: int, decimals: int) -> tuple[np.ndarray,
     # The k-th highest of some maxima over disjoint columns is a cheap floor under the k-th highest score.
     lots = min(4 * k, scores.shape[1])
     maxima = scores[:, : scores.shape[1] // lots * lots].reshape(len(scores), -1, lots).max(axis=1)
-    floor = np.sort(maxima, axis=1)[:, max(lots - k, 0)] - 1 / unit
-    rows, columns = np.divmod(np.flatnonzero(scores >= np.maximum(floor, np.finfo(float).min)[:, None]), scores.shape[1])
+    floor = np.maximum(np.sort(maxima, axis=1)[:, max(lots - k, 0)] - 1 / unit, np.finfo(float).min)
+    rows, columns = np.divmod(np.flatnonzero(scores >= floor[:, None]), scores.shape[1])
     order = np.lexsort((-np.rint(scores[rows, columns] * unit), rows))
     rows, columns = rows[order], columns[order]
     ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)

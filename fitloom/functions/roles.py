@@ -81,5 +81,9 @@ def normalised_headers(headers: Column) -> Column:
 
 def role_position(names: Column, candidates: Sequence[str]) -> Column:
     """`find_role` for an array of normalised headers: the position from 0, or null."""
-    from_end = [F.nullif(F.array_position(F.reverse(names), name), F.lit(0)) for name in candidates]
-    return (F.size(names) - F.coalesce(*from_end)).cast("int")
+
+    def claim(name: Column, position: Column) -> Column:
+        priority = F.array_position(F.lit(list(reversed(candidates))), name)
+        return F.when(priority > 0, F.struct(priority, position.alias("position")))
+
+    return F.array_max(F.transform(names, claim))["position"]

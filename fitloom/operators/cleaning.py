@@ -1,7 +1,7 @@
 """Duplicate removal, row keys and the table of examples that models learn from."""
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,11 @@ def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
     return reduce(lambda done, frame: done.unionByName(frame, allowMissingColumns=fill), frames)
 
 
+def union_named(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """`union_all` with a first column that tells which frame each row came from."""
+    return union_all(frame.select(F.lit(name).alias(column), "*") for name, frame in frames.items())
+
+
 def duplicate_counts(frame: DataFrame) -> DataFrame:
     """One row: rows_before, duplicates_removed and rows_after of whole-row duplicate removal."""
     copies = frame.groupBy(*map(verbatim, frame.columns)).agg(F.count("*").alias("_copies"))

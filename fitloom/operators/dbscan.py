@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitloom.functions.scores import share
 from fitloom.operators.cleaning import union_all
 from fitloom.operators.components import connected_components
 from fitloom.operators.joins import lookup_join
@@ -90,54 +91,72 @@ def _judged(pairs: DataFrame) -> DataFrame:
     return materialise(close.withColumn("linked", linked))
 
 
+def _as_side(patches: DataFrame, side: str, *columns: Column | str) -> DataFrame:
+    """Patches as side a or b of a pair."""
+    own = [F.col(name).alias(f"{name}_{side}") for name in ("patch", "rim")]
+    return patches.select("graph", "eps", *own, *columns)
+
+
+def _nearby_cells(cells: DataFrame) -> DataFrame:
+    """Each pair of nearby cells once; `a` and `b` are their keys."""
+    placed = cells.withColumns({"column": F.col("patch")[0], "row": F.col("patch")[1]})
+    ours, theirs = (_as_side(placed, side, "column", "row", F.col("key").alias(side)) for side in "ab")
+    return _moved(ours, [step for step in _NEARBY if step > (0, 0)]).join(theirs, ["graph", "eps", "column", "row"])
+
+
 def _subdivided(cores: DataFrame, pairs: DataFrame) -> DataFrame:
     """The cores of the paired patches, each patch cut into a finer grid over its own box."""
-    sides = [pairs.select("graph", F.col(f"patch_{side}").alias("patch"), F.col(f"rim_{side}").alias("rim")) for side in "ab"]
+    sides = (pairs.select("graph", f"patch_{side}", f"rim_{side}").toDF("graph", "patch", "rim") for side in "ab")
     inside = lookup_join(cores, union_all(sides).distinct(), ["graph", "patch"])
 
     def part(axis: str) -> Column:
         low, high = F.array_min(f"rim.{axis}"), F.array_max(f"rim.{axis}")
-        return F.floor(F.coalesce(F.try_divide(F.col(axis) - low, high - low), F.lit(0.0)) * _SUBDIVISIONS)
+        return F.floor(share(F.col(axis) - low, high - low) * _SUBDIVISIONS)
 
-    return inside.withColumn("patch", F.concat("patch", F.array(part("x"), part("y")))).drop("rim")
+    return materialise(inside.withColumn("patch", F.concat("patch", F.array(part("x"), part("y")))).drop("rim"))
 
 
-def _cell_links(cores: DataFrame, cells: DataFrame) -> DataFrame:
-    """Edges (graph, a, b) between cells that have two cores in reach of each other.
+def _child_pairs(pairs: DataFrame, children: DataFrame) -> DataFrame:
+    """Replace each pair of patches by the pairs of their parts."""
+    pairs = pairs.select("graph", "eps", "a", "b", *(F.col(f"patch_{side}").alias(f"parent_{side}") for side in "ab"))
+    for side in "ab":
+        parent = F.slice("patch", 1, F.size("patch") - 2).alias(f"parent_{side}")
+        pairs = pairs.join(_as_side(children, side, parent), ["graph", "eps", f"parent_{side}"])
+    return pairs
 
-    Nearly all pairs of nearby cells are settled by their boxes and rims. The others are cut into
-    smaller patches and judged again; patches of one point settle any pair.
-    """
 
-    def side(patches: DataFrame, name: str, *columns: Column | str) -> DataFrame:
-        return patches.select("graph", "eps", F.col("patch").alias(f"patch_{name}"), F.col("rim").alias(f"rim_{name}"), *columns)
+def _cell_roots(cores: DataFrame) -> DataFrame:
+    """Each cell with cores, and as `root` the smallest core key of its cluster.
 
-    placed = cells.withColumns({"column": F.col("patch")[0], "row": F.col("patch")[1]})
-    ours, theirs = (side(placed, name, "column", "row", F.col("key").alias(name)) for name in "ab")
-    pairs = _moved(ours, [step for step in _NEARBY if step > (0, 0)]).join(theirs, ["graph", "eps", "column", "row"])
-    edge, links = ["graph", "a", "b"], []
+    Two cells are linked if two of their cores are in reach. Boxes and rims settle nearly all pairs
+    of nearby cells. An unsettled pair matters only if it would join two clusters; it is then cut
+    into smaller patches and judged again, and patches of one point settle any pair.
+    """
+    cells = _patches(cores)
+    pairs, links = _nearby_cells(cells), []
     while True:
         judged = _judged(pairs)
-        links.append(judged.where("linked").select(*edge))
-        unsettled = materialise(judged.where("not linked").join(links[-1], edge, "left_anti"))
-        if unsettled.isEmpty():
-            return union_all(links)
-        cores = materialise(_subdivided(cores, unsettled))
-        patches = _patches(cores)
-        pairs = unsettled.select(*edge, "eps", F.col("patch_a").alias("parent_a"), F.col("patch_b").alias("parent_b"))
-        for name in "ab":
-            parent = F.slice("patch", 1, F.size("patch") - 2).alias(f"parent_{name}")
-            pairs = pairs.join(side(patches, name, parent), ["graph", "eps", f"parent_{name}"])
+        links.append(judged.where("linked").select("graph", "a", "b"))
+        found = connected_components(union_all(links)).withColumnRenamed("node", "key")
+        root = F.coalesce("root", "key").alias("root")
+        rooted = materialise(cells.join(found, ["graph", "key"], "left").select("graph", "patch", "key", root))
+
+        pairs = judged.where("not linked")
+        for side in "ab":
+            roots = rooted.select("graph", "key", "root").toDF("graph", side, f"root_{side}")
+            pairs = pairs.join(roots, ["graph", side])
+        pairs = materialise(pairs.where("root_a <> root_b"))
+        if pairs.isEmpty():
+            return rooted
+        cores = _subdivided(cores, pairs)
+        pairs = _child_pairs(pairs, _patches(cores))
 
 
 def _cell_clusters(cores: DataFrame) -> DataFrame:
     """The `cluster` of each cell with cores, numbered in each graph by smallest core key."""
-    cells = _patches(cores)
-    roots = connected_components(_cell_links(cores, cells)).withColumnRenamed("node", "key")
-    rooted = cells.join(roots, ["graph", "key"], "left").withColumn("root", F.coalesce("root", "key"))
     # Standardised points occupy at most about sqrt(rows) / eps cells, so this window stays small.
     cluster = F.dense_rank().over(Window.partitionBy("graph").orderBy("root")) - 1
-    return materialise(rooted.select("graph", "patch", cluster.alias("cluster")))
+    return materialise(_cell_roots(cores).select("graph", "patch", cluster.alias("cluster")))
 
 
 def dbscan(points: Points, settings: Sequence[Density]) -> Points:
@@ -160,7 +179,7 @@ def dbscan(points: Points, settings: Sequence[Density]) -> Points:
     numbered = [(number, float(eps), least) for number, (eps, least) in enumerate(settings)]
     graphs = F.broadcast(small_table(points.rows.sparkSession, numbered, "graph int, eps double, min_samples int"))
     cores = (
-        gridded.join(materialise(support), ["eps", "first_key"], "left")
+        lookup_join(gridded, materialise(support), ["eps", "first_key"], "left")
         .join(graphs, "eps")
         .where(F.col("support").isNull() | (F.col("support") >= F.col("min_samples")))
         .select("graph", "eps", "first_key", "x", "y", F.array("column", "row").alias("patch"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fitloom.functions.arrays import slices
 from fitloom.functions.codecs import Undecodable
 
 ROWS_PER_BATCH = 32
@@ -31,7 +32,7 @@ def map_files(
             return {reason: str(error)} if reason else None
 
     def apply(batches):
-        for batch in (whole.slice(at, ROWS_PER_BATCH) for whole in batches for at in range(0, len(whole), ROWS_PER_BATCH)):
+        for batch in slices(batches, ROWS_PER_BATCH):
             results = pa.array(list(map(attempt, *(batch[name].to_pylist() for name in inputs))), made_type)
             joined = pa.record_batch([*batch.select(kept).columns, *results.flatten()], [*kept, *made_type.names])
             yield joined.filter(results.is_valid()) if results.null_count else joined

@@ -19,7 +19,8 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(8))
     if isinstance(kind, ArrayType):
-        content = F.aggregate(value, F.lit(0).cast("long"), lambda total, item: total + _bytes_of(item, kind.elementType))
+        nothing = F.lit(0).cast("long")
+        content = F.aggregate(value, nothing, lambda total, item: total + _bytes_of(item, kind.elementType))
     elif isinstance(kind, (StringType, BinaryType, MapType)):
         content = F.octet_length(value.cast("string")).cast("long")
     else:

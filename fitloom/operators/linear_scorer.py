@@ -15,21 +15,21 @@ from fitloom.sources.csv_files import existing
 
 
 @dataclass(frozen=True)
-class SavedRegression:
+class LinearScorer:
     """An encoder, and the intercept and coefficients on its features."""
 
     encoder: Encoder
     weights: Sequence[float]
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> "SavedRegression":
+    def fit(cls, examples: DataFrame) -> "LinearScorer":
         """Minimum-norm least squares on standardised numbers and indicators."""
         encoder = fit_encoder(examples, scale=True)
         width = len(encoder.names)
         return cls(encoder, fit_subsets(encoder.encode(examples), width, [range(width)])[0].tolist())
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "SavedRegression":
+    def load(cls, spark: SparkSession, path: str) -> "LinearScorer":
         """Read what `save` wrote."""
         with existing(path):
             stored = json.loads(spark.read.text(path).first().value)
@@ -46,6 +46,7 @@ class SavedRegression:
         for number in self.encoder.numbers:
             total += number.scaled() * next(weights)
         for category in self.encoder.categories:
-            effects = F.map_from_arrays(F.lit(list(category.values)), F.lit(list(islice(weights, len(category.values)))))
+            values = list(category.values)
+            effects = F.map_from_arrays(F.lit(values), F.lit(list(islice(weights, len(values)))))
             total += F.coalesce(F.try_element_at(effects, category.filled()), F.lit(0.0))
         return total

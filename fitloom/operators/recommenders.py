@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrays import best_in_rows, flat_values, list_lengths, one_list
+from fitloom.functions.arrays import best_in_rows, flat_values, list_lengths, one_list, slices
 from fitloom.functions.parsing import finite
 from fitloom.functions.scores import at_decimals
 from fitloom.functions.sparse import meetings
-from fitloom.operators.cleaning import union_all
+from fitloom.operators.cleaning import union_all, union_named
 from fitloom.operators.factorisation import movie_factors, project
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.ranking import top_k
@@ -171,7 +171,7 @@ class RatingMatrix:
         gram = np.zeros((self.movies, self.movies))
         for tile in zip(*reduce_tiles(movies, movies, Pairing.UNORDERED, whole, schema).toArrow().columns):
             left_ids, right_ids, dots = (part.values.to_numpy() for part in tile)
-            rows, columns = np.ix_(np.searchsorted(self._catalogue, left_ids), np.searchsorted(self._catalogue, right_ids))
+            rows, columns = np.ix_(self._catalogue.searchsorted(left_ids), self._catalogue.searchsorted(right_ids))
             gram[rows, columns] = gram[columns, rows] = dots.reshape(len(left_ids), -1)
         return gram
 
@@ -181,10 +181,10 @@ class RatingMatrix:
 
         def recommend(batches):
             catalogue, weights = shared.value
-            for block in (batch.slice(at, USERS_PER_BLOCK) for batch in batches for at in range(0, len(batch), USERS_PER_BLOCK)):
+            for block in slices(batches, USERS_PER_BLOCK):
                 ratings = np.zeros((len(block), len(catalogue)))
                 owners = np.repeat(np.arange(len(block)), list_lengths(block["movies"]))
-                ratings[owners, np.searchsorted(catalogue, flat_values(block["movies"]))] = flat_values(block["ratings"])
+                ratings[owners, catalogue.searchsorted(flat_values(block["movies"]))] = flat_values(block["ratings"])
                 scores = predict(ratings, weights)
                 scores[(ratings > 0) | (scores <= floor)] = -np.inf
                 rows, columns, ranks = best_in_rows(scores, k, _DECIMALS)
@@ -216,7 +216,6 @@ class RatingMatrix:
 def precision_at_k(held_out: DataFrame, lists: dict[str, DataFrame], k: int) -> DataFrame:
     """Per user whose one held-out rating is relevant: hits divided by k, for each named recommender."""
     relevant = held_out.where(F.col("rating") >= RELEVANT_RATING).select("user_id", "movie_id")
-    offered = union_all(found.select("user_id", "movie_id", F.lit(name).alias("model")) for name, found in lists.items())
-    hits = relevant.join(offered, ["user_id", "movie_id"], "left").groupBy("user_id", "movie_id")
+    hits = relevant.join(union_named(lists, "model"), ["user_id", "movie_id"], "left").groupBy("user_id", "movie_id")
     precisions = [(F.count_if(F.col("model") == name) / k).alias(f"{name}_precision_at_k") for name in lists]
     return hits.agg(*precisions).withColumnRenamed("movie_id", "held_out_movie_id")

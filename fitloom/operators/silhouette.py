@@ -164,7 +164,8 @@ def _draw_anchors(points: Points, slots: _Slots, per_cluster: int) -> tuple[np.n
             yield anchors.append_column("weight", pa.array(weights[drawn] / chances[drawn]))
 
     rows = points.rows.select("point", "weight", "labels", uniform(SEED, "first_key", F.lit("anchor")).alias("draw"))
-    places, weights, labels = _unpack(rows.mapInArrow(draw, "point array<double>, labels array<int>, weight double").toArrow())
+    sample = rows.mapInArrow(draw, "point array<double>, labels array<int>, weight double")
+    places, weights, labels = _unpack(sample.toArrow())
     membership = slots.membership(weights, labels)
     return places, membership * slots.sizes / membership.sum(axis=0)
 

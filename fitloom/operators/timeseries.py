@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fitloom.functions.dates import CALENDAR_FEATURES, calendar_features
+from fitloom.functions.parsing import local_time
+from fitloom.functions.roles import verbatim
+from fitloom.operators.cleaning import as_number
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.ranking import ordered_rank
 from fitloom.operators.splits import TEST, TEST_SHARE, TRAIN, VALIDATION, exact_share
@@ -34,6 +37,18 @@ TIME_FEATURES = (
 )
 
 
+def checked_rows(rows: DataFrame, date: str, measure: str, date_format: str | None = None) -> DataFrame:
+    """Add the parsed `ts` and `amount`, and a `status` of ok, bad_date or bad_amount."""
+    parsed = rows.withColumns({"ts": local_time(verbatim(date), date_format), "amount": as_number(rows, measure)})
+    status = F.when(F.isnull("ts"), "bad_date").when(F.isnull("amount"), "bad_amount").otherwise("ok")
+    return parsed.withColumn("status", status)
+
+
+def usable_rows(checked: DataFrame) -> DataFrame:
+    """The `checked_rows` with both a time and an amount."""
+    return checked.where(F.isnotnull("ts") & F.isnotnull("amount"))
+
+
 def steady_sum(amount: Column) -> Column:
     """A sum that barely depends on row order: whole units add exactly, apart from the fractions."""
     return F.sum(F.rint(amount)) + F.sum(amount - F.rint(amount))
@@ -44,9 +59,14 @@ def totals_by_time(rows: DataFrame, keys: Sequence[str], amount: str, name: str)
     return rows.groupBy(*keys, "ts").agg(steady_sum(F.col(amount)).alias(name), F.count("*").alias("row_count"))
 
 
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    """The most rows that share one key."""
-    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+def gather_series(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """Raw rows, partitioned by series if none is too large for a task, and the most rows of one series.
+
+    Duplicate removal, totals and windows then all share this one shuffle. With a hot series the
+    rows stay where they are, and each step aggregates before it shuffles.
+    """
+    longest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    return rows.repartition(*keys) if longest <= CHUNK_ROWS else rows, longest
 
 
 @dataclass(frozen=True)

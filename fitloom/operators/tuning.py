@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
 from fitloom.functions.randomness import SEED
-from fitloom.operators.cleaning import union_all
+from fitloom.operators.cleaning import union_named
 from fitloom.operators.encoding import Encoder, fit_encoders
 from fitloom.operators.labels import MAX_CLASSES
 from fitloom.operators.learners import BINARY, FittedModel, TrainingSet
@@ -248,9 +248,9 @@ def score_stacked(models: Mapping[str, Tuned], examples: DataFrame, outputs: Seq
     """One materialised row per `model` and example, with key, label and the chosen model outputs."""
 
     def score(name: str) -> DataFrame:
-        return materialise(models[name].score(examples).select(F.lit(name).alias("model"), "key", "label", *outputs))
+        return materialise(models[name].score(examples).select("key", "label", *outputs))
 
-    return union_all(concurrent_map(examples.sparkSession, score, models))
+    return union_named(dict(zip(models, concurrent_map(examples.sparkSession, score, models))), "model")
 
 
 def score_side_by_side(models: Mapping[str, Tuned], examples: DataFrame, output: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.operators.cleaning import union_all
+from fitloom.operators.cleaning import union_named
 from fitloom.operators.metrics import confusion_counts, confusion_matrix, multiclass_metrics
 from fitloom.operators.networks import Training
 from fitloom.operators.ranking import leaderboard
@@ -37,8 +37,8 @@ def compare_media_models(
     reports: Reports, predictions: Mapping[str, DataFrame], trainings: Mapping[str, Training], classes: Sequence
 ) -> DataFrame:
     """Rank classifiers of files by test macro F1, and write their predictions, errors and epochs."""
-    named = (rows.select(F.lit(name).alias("model"), "file_path", "label", "prediction") for name, rows in predictions.items())
-    scored = materialise(union_all(named))
+    trimmed = {name: rows.select("file_path", "label", "prediction") for name, rows in predictions.items()}
+    scored = materialise(union_named(trimmed, "model"))
     counts = confusion_counts(scored, ["model"])
     ranking = leaderboard(multiclass_metrics(counts, ["model"]).drop("f1_weighted"), F.desc("f1_macro"), "model")
     epochs = [(name, *epoch) for name, training in trainings.items() for epoch in training.history]

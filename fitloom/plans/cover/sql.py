@@ -13,10 +13,10 @@ classes AS (SELECT cover_type, count(*) AS m, sum(count(*)) OVER () AS n FROM pl
 def _quotas(places: str) -> str:
     return f"""
     quotas AS (
-        SELECT cover_type,
-               t * m // n + (row_number() OVER (ORDER BY t * m % n DESC, cover_type) <= t - sum(t * m // n) OVER ())::INT
-               AS quota
-        FROM (SELECT *, {places} AS t FROM classes)
+        SELECT cover_type, due + (turn <= t - sum(due) OVER ())::INT AS quota FROM (
+            SELECT *, t * m // n AS due, row_number() OVER (ORDER BY t * m % n DESC, cover_type) AS turn
+            FROM (SELECT *, {places} AS t FROM classes)
+        )
     )"""
 
 
@@ -49,7 +49,9 @@ modes AS (
     SELECT soil, first(cover_type ORDER BY m DESC, cover_type) AS predicted
     FROM (SELECT soil, cover_type, count(*) AS m FROM plots GROUP BY ALL) GROUP BY soil
 ),
-scored AS (SELECT cover_type AS actual, predicted FROM plots JOIN modes ON plots.soil IS NOT DISTINCT FROM modes.soil)"""
+scored AS (
+    SELECT cover_type AS actual, predicted FROM plots JOIN modes ON plots.soil IS NOT DISTINCT FROM modes.soil
+)"""
 
 COVER_CONFUSION_MATRIX = f"""
 WITH {_SOIL_BASELINE}
@@ -68,6 +70,6 @@ counted AS (
 rates AS (SELECT *, if(called > 0, hits / called, 0) AS p, hits / m AS r, 2 * hits / (m + called) AS f FROM counted)
 SELECT cover_type::VARCHAR AS entry, p AS precision, r AS recall, f AS f1, m AS support FROM rates
 UNION ALL SELECT 'macro avg', avg(p), avg(r), avg(f), sum(m)::BIGINT FROM rates
-UNION ALL SELECT 'weighted avg', sum(p * m) / sum(m), sum(r * m) / sum(m), sum(f * m) / sum(m), sum(m)::BIGINT FROM rates
+UNION ALL SELECT 'weighted avg', wavg(p, m), wavg(r, m), wavg(f, m), sum(m)::BIGINT FROM rates
 UNION ALL SELECT 'accuracy', sum(hits) / sum(m), sum(hits) / sum(m), sum(hits) / sum(m), sum(m)::BIGINT FROM rates
 """

@@ -8,13 +8,13 @@ from fitloom.functions.parsing import finite
 from fitloom.operators.cleaning import labelled, to_examples
 from fitloom.operators.encoding import fit_encoder
 from fitloom.operators.least_squares import fit_subsets, linear_predictions
+from fitloom.operators.linear_scorer import LinearScorer
 from fitloom.operators.metrics import regression_metrics
 from fitloom.operators.profiling import with_axis_range
 from fitloom.operators.splits import random_split
 from fitloom.plans.common import held_out_side, training_side
 from fitloom.plans.exams.study import cluster_students, study_exams, with_powers
 from fitloom.runtime import materialise, small_table
-from fitloom.sources.models import SavedRegression
 from fitloom.sources.reports import Reports
 from fitloom.sources.tables import load_table
 
@@ -48,7 +48,7 @@ def exam_design_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exam_linear_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The linear model's prediction beside each held-out score, with the range that spans both."""
     split = materialise(random_split(exam_examples(spark, sf_dir), "key"))
-    prediction = SavedRegression.fit(training_side(split)).prediction()
+    prediction = LinearScorer.fit(training_side(split)).prediction()
     scored = held_out_side(split).select("key", "label", prediction).toDF("student_id", "exam_score", "prediction")
     return with_axis_range(scored, "exam_score", "prediction")
 

@@ -66,10 +66,28 @@ def with_powers(examples: DataFrame, encoder: Encoder, predictor: str | None) ->
             powers = {f"power{degree}": number.scaled() ** degree for degree in range(2, MAX_DEGREE + 1)}
             assembler = VectorAssembler(inputCols=["linear", *powers], outputCol="features")
             extended = assembler.transform(encoded.withColumnRenamed("features", "linear").withColumns(powers))
-            return extended.select(*encoded.columns), [at, *(len(encoder.names) + extra for extra in range(len(powers)))]
+            width = len(encoder.names)
+            return extended.select(*encoded.columns), [at, *range(width, width + len(powers))]
     return encoded, []
 
 
+def _contestants(
+    columns: Sequence[str], encoder: Encoder, predictor: str | None, powers: Sequence[int]
+) -> dict[str, Sequence[int]]:
+    """The positions of the features that each named model uses."""
+    inputs = {"all features": set(columns)}
+    inputs |= {f"without {text}": set(columns) - set(left_out) for text, left_out in ablations(columns).items()}
+    if predictor:
+        inputs[f"{predictor} only"] = {predictor}
+    models = {
+        f"Linear Regression ({text})": [at for at, origin in enumerate(encoder.origins) if origin in used]
+        for text, used in inputs.items()
+    }
+    for degree in range(2, len(powers) + 1):
+        models[f"Polynomial (degree={degree}, {predictor} only)"] = powers[:degree]
+    return models
+
+
 def compare_regressions(examples: DataFrame, predictor: str | None, reports: Reports) -> DataFrame:
     """Rank the full, ablated, one-feature and polynomial models by test R2.
 
@@ -80,14 +98,7 @@ def compare_regressions(examples: DataFrame, predictor: str | None, reports: Rep
     if not encoder.names:
         raise InputError("There are no training rows with a score and feature values.")
     rows, powers = with_powers(split, encoder, predictor)
-
-    models = {"Linear Regression (all features)": range(len(encoder.names))}
-    for text, left_out in ablations(examples.schema["inputs"].dataType.names).items():
-        models[f"Linear Regression (without {text})"] = [at for at, name in enumerate(encoder.origins) if name not in left_out]
-    if predictor:
-        models[f"Linear Regression ({predictor} only)"] = [at for at, name in enumerate(encoder.origins) if name == predictor]
-    for degree in range(2, len(powers) + 1):
-        models[f"Polynomial (degree={degree}, {predictor} only)"] = powers[:degree]
+    models = _contestants(examples.schema["inputs"].dataType.names, encoder, predictor, powers)
 
     weights = fit_subsets(training_side(rows), len(encoder.names) + len(powers[1:]), list(models.values()))
     predictions = F.posexplode(linear_predictions(F.col("features"), weights)).alias("model", "prediction")
@@ -96,7 +107,8 @@ def compare_regressions(examples: DataFrame, predictor: str | None, reports: Rep
     metrics = regression_metrics(named, ["name"]).select("name", "r2", "mae", "rmse")
     ranking = leaderboard(metrics, at_decimals(F.col("r2"), 9).desc(), "name")
 
-    best = named.where(F.col("name") == ranking.first().name).select("key", F.col("label").alias("actual"), "prediction")
+    is_best = F.col("name") == ranking.first().name
+    best = named.where(is_best).select("key", F.col("label").alias("actual"), "prediction")
     reports.csv(model_comparison=ranking, best_model_predictions=with_axis_range(best, "actual", "prediction"))
     return ranking
 

@@ -5,30 +5,29 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.roles import ROLES, role_position
 from fitloom.operators.audio import inspect_clips
-from fitloom.operators.cleaning import as_number, duplicate_counts, union_all
+from fitloom.operators.cleaning import as_number, duplicate_counts, union_all, union_named
 from fitloom.operators.images import inspect_pictures
 from fitloom.operators.labels import binary_mappings, class_sizes
+from fitloom.operators.manifests import manifest, sized
 from fitloom.operators.profiling import column_profile, histograms
 from fitloom.operators.ranking import top_k
-from fitloom.operators.timeseries import steady_sum, totals_by_time
+from fitloom.operators.timeseries import checked_rows, steady_sum, totals_by_time, usable_rows
 from fitloom.plans.exams.study import SCORE_BINS
-from fitloom.plans.sales.study import checked_rows, usable_rows
 from fitloom.plans.shoppers.study import MEASURE_BINS
 from fitloom.runtime import concurrently, materialise, spread
 from fitloom.sources import uploads
-from fitloom.sources.media import AUDIO, IMAGE, with_label_index
+from fitloom.sources.media import AUDIO, IMAGE
 from fitloom.sources.reports import Reports
 from fitloom.sources.tables import load_table
 
 STUDY_TABLES = ("student_records", "mall_shoppers", "cover_plots", "loan_applications", "store_weeks")
-SUPERVISED_TABLES = ("student_records", "cover_plots", "loan_applications")
+SUPERVISED_KEYS = {"student_records": "student_id", "cover_plots": "plot_id", "loan_applications": "loan_id"}
 MEDIA_TABLES = {AUDIO: "audio_files", IMAGE: "sign_images"}
 HEADED_FOLDERS = ("exam", "shoppers", "cover", "loans", "weekly")
 
 
 def _uploads(spark: SparkSession, sf_dir: str, folder: str = "") -> DataFrame:
-    files = load_table(spark, sf_dir, "dataset_files").where(F.col("file_path").startswith(folder))
-    return spread(files.select("file_path", "file_bytes"), "file_path")
+    return load_table(spark, sf_dir, "dataset_files").where(F.col("file_path").startswith(folder))
 
 
 def csv_schema_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,7 +40,8 @@ def csv_schema_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def column_role_binding(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which column of each uploaded file plays each role of its folder, however it is spelled."""
-    files = uploads.csv_files(_uploads(spark, sf_dir).where(F.col("file_path").rlike(f"^({'|'.join(HEADED_FOLDERS)})/")))
+    is_headed = F.substring_index("file_path", "/", 1).isin(*HEADED_FOLDERS)
+    files = uploads.csv_files(_uploads(spark, sf_dir).where(is_headed))
     bindings = [
         F.when(
             F.col("file_path").startswith(f"{folder}/") & F.isnotnull("header"),
@@ -65,7 +65,8 @@ def ratings_file_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def titles_file_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Title files, pipe-separated Latin-1 or headed CSV, as one typed table."""
-    return Reports(spark, "titles_file_ingest").table("titles", uploads.ingest_titles(_uploads(spark, sf_dir, "titles/")))
+    titles = uploads.ingest_titles(_uploads(spark, sf_dir, "titles/"))
+    return Reports(spark, "titles_file_ingest").table("titles", titles)
 
 
 def sales_file_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -81,33 +82,35 @@ def sales_file_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     per_file = totals_by_time(usable_rows(distinct), ["file_path"], "amount", "sales")
     return per_file.groupBy("ts").agg(
-        steady_sum(F.col("sales")).alias("sales"), F.sum("row_count").alias("record_count"), F.count("*").alias("file_count")
+        steady_sum(F.col("sales")).alias("sales"),
+        F.sum("row_count").alias("record_count"),
+        F.count("*").alias("file_count"),
     )
 
 
 def binary_target_mapping(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each uploaded loan file's target spellings map to 0 and 1, or that they cannot."""
     files = uploads.with_positions(uploads.csv_files(_uploads(spark, sf_dir, "loans/")), ROLES["loans"])
-    return binary_mappings(uploads.bound_records(files, ["target"]).withColumnRenamed("target", "raw_value"), "file_path")
+    targets = uploads.bound_records(files, ["target"]).withColumnRenamed("target", "raw_value")
+    return binary_mappings(targets, "file_path")
 
 
 def _listed_media(spark: SparkSession, sf_dir: str) -> DataFrame:
-    size = F.octet_length("file_bytes").cast("long").alias("size_bytes")
-    return union_all(
-        kind.listed(load_table(spark, sf_dir, table)).select(F.lit(kind.name).alias("kind"), "file_path", "label", size)
-        for kind, table in MEDIA_TABLES.items()
-    )
+    listed = {kind.name: kind.listed(load_table(spark, sf_dir, table)) for kind, table in MEDIA_TABLES.items()}
+    return union_named(listed, "kind")
 
 
 def media_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The labelled audio and image files, with their folder encoded as a class number."""
-    files = _listed_media(spark, sf_dir)
-    return with_label_index(files, ["kind"]).select(*files.columns, "label_index", "label_files")
+    """The labelled audio and image files, with their folder encoded as a class number.
+
+    For a folder of files, pass what `sources.media.read_media_folder` lists to the same `manifest`.
+    """
+    return manifest(_listed_media(spark, sf_dir), ["kind"])
 
 
 def media_cap_per_class(spark: SparkSession, sf_dir: str, per_class: int = 40) -> DataFrame:
     """The first files of each class by path, for a faster and more balanced run."""
-    first = top_k(_listed_media(spark, sf_dir), ["kind", "label"], ["file_path"], per_class, "position")
+    first = top_k(sized(_listed_media(spark, sf_dir)), ["kind", "label"], ["file_path"], per_class, "position")
     return first.select("kind", "file_path", "label", "position", "size_bytes")
 
 
@@ -134,20 +137,13 @@ def media_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many whole-row duplicates each study table holds."""
-    return union_all(
-        duplicate_counts(load_table(spark, sf_dir, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in STUDY_TABLES
-    )
+    return union_named({name: duplicate_counts(load_table(spark, sf_dir, name)) for name in STUDY_TABLES}, "table_name")
 
 
 def missing_value_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Kind, gaps and distinct values of every column but the id, over each supervised table's distinct rows."""
-
-    def profile(name: str) -> DataFrame:
-        rows = load_table(spark, sf_dir, name).distinct()
-        return column_profile(rows.drop(rows.columns[0])).select(F.lit(name).alias("table_name"), "*")
-
-    return union_all(map(profile, SUPERVISED_TABLES))
+    rows = {name: load_table(spark, sf_dir, name).distinct().drop(key) for name, key in SUPERVISED_KEYS.items()}
+    return union_named({name: column_profile(frame) for name, frame in rows.items()}, "table_name")
 
 
 def measure_histograms(spark: SparkSession, sf_dir: str) -> DataFrame:

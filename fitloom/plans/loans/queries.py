@@ -111,7 +111,8 @@ def loan_logistic_search(spark: SparkSession, sf_dir: str) -> DataFrame:
         for at, setting in enumerate(tuned.search.settings())
         for fold, f1 in enumerate(tuned.scores[at])
     ]
-    return small_table(spark, rows, "setting_no int, fold int, c double, validation_rows long, f1 double, is_best boolean")
+    schema = "setting_no int, fold int, c double, validation_rows long, f1 double, is_best boolean"
+    return small_table(spark, rows, schema)
 
 
 def loan_tree_search(spark: SparkSession, sf_dir: str) -> DataFrame:

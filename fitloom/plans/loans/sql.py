@@ -26,7 +26,8 @@ LOAN_SCORE_METRICS = f"""
 WITH {_SCORE_STEPS},
 counted AS (
     SELECT count(*) AS n, count(*) FILTER (label = 1) AS positives, count(*) FILTER (score >= 0.5) AS called,
-           count(*) FILTER (label = 1 AND score >= 0.5) AS hits, count(*) FILTER (label = (score >= 0.5)::INT) AS correct
+           count(*) FILTER (label = 1 AND score >= 0.5) AS hits,
+           count(*) FILTER (label = (score >= 0.5)::INT) AS correct
     FROM scored
 )
 SELECT n AS row_count, positives, if(n > 0, correct / n, 0) AS accuracy, if(called > 0, hits / called, 0) AS precision,

@@ -6,10 +6,15 @@ from pyspark.sql import functions as F
 from fitloom.operators.recommenders import LIST_LENGTH, RatingMatrix, precision_at_k, rating_cells, usable_ratings
 from fitloom.operators.similarity import approximate_neighbours, exact_neighbours, movie_similarities
 from fitloom.operators.splits import TEST, TRAIN, leave_one_out
-from fitloom.plans.movies.study import all_recommendations, dataset_counts, hold_out, sheets, study_recommenders
+from fitloom.plans.movies.study import (
+    all_recommendations,
+    dataset_counts,
+    hold_out,
+    sheets,
+    study_recommenders,
+    with_titles,
+)
 from fitloom.runtime import materialise
-from fitloom.sources.csv_files import read_written_csv
-from fitloom.sources.ratings import with_titles
 from fitloom.sources.reports import Reports
 from fitloom.sources.tables import load_table
 
@@ -44,7 +49,7 @@ def ratings_csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     titled = with_titles(ratings, load_table(spark, sf_dir, "movie_titles"))
     reports = Reports(spark, "ratings_csv_export")
     reports.csv(ratings=titled)
-    return read_written_csv(spark, reports.path("ratings"), "user_id long, movie_id long, rating double, title string")
+    return reports.read_csv("ratings", "user_id long, movie_id long, rating double, title string")
 
 
 def movie_similarity(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ def audio_chroma_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each clip's harmony: its tuning in semitones, and mean and deviation of twelve pitch classes."""
     classes = band_summaries(audio_frames(_clips(spark, sf_dir), ["chroma"]), "chroma", "pitch_class")
     note = F.get(F.lit(list(PITCH_CLASSES)), "pitch_class").alias("note")
-    return classes.select("file_path", F.col("label").alias("genre"), "tuning", "pitch_class", note, "chroma_mean", "chroma_std")
+    genre = F.col("label").alias("genre")
+    return classes.select("file_path", genre, "tuning", "pitch_class", note, "chroma_mean", "chroma_std")
 
 
 def audio_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,10 +14,10 @@ from fitloom.operators import timeseries
 from fitloom.operators.least_squares import fit_per_group, weighted_sum
 from fitloom.operators.metrics import regression_metrics
 from fitloom.operators.ranking import top_k
-from fitloom.operators.timeseries import TIME_FEATURES, Series
+from fitloom.operators.timeseries import TIME_FEATURES, Series, checked_rows, usable_rows
 from fitloom.operators.tuning import Search
 from fitloom.plans.common import held_out_side, training_side
-from fitloom.plans.sales.study import LIGHT, backtest, checked_rows, study_sales, total_series, usable_rows
+from fitloom.plans.sales.study import LIGHT, backtest, study_sales, total_series
 from fitloom.runtime import concurrently, materialise
 from fitloom.sources.reports import Reports
 from fitloom.sources.tables import load_table
@@ -28,25 +28,32 @@ BASELINES = ["lag_1", "rolling_mean_4", "rolling_mean_12"]
 MIN_TRAINING_ROWS = 52
 
 
-def _checked(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return checked_rows(load_table(spark, sf_dir, "store_weeks").distinct(), "week_date", "weekly_sales")
+def _weeks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return load_table(spark, sf_dir, "store_weeks")
+
+
+def _checked(raw: DataFrame) -> DataFrame:
+    return checked_rows(raw.distinct(), "week_date", "weekly_sales")
+
+
+def _total(spark: SparkSession, sf_dir: str) -> Series:
+    return total_series(usable_rows(_checked(_weeks(spark, sf_dir))))
 
 
 def _series(spark: SparkSession, sf_dir: str, next_week: bool = False) -> Series:
     """All series; with `next_week` each ends in a row without sales, seven days after its last."""
-    totals = timeseries.totals_by_time(usable_rows(_checked(spark, sf_dir)), SERIES_KEYS, "amount", "sales")
-    if next_week:
-        totals = materialise(totals)
-        coming = totals.groupBy(*SERIES_KEYS).agg((F.max("ts") + F.expr("interval 7 days")).alias("ts"))
-        totals = totals.unionByName(coming, allowMissingColumns=True)
-    # Raw rows bound a series' length, and counting them reads only the key columns.
-    longest = timeseries.largest_group(load_table(spark, sf_dir, "store_weeks"), SERIES_KEYS) + next_week
-    return Series.of(totals, SERIES_KEYS, "sales", longest)
+    raw, longest = timeseries.gather_series(_weeks(spark, sf_dir), SERIES_KEYS)
+    totals = timeseries.totals_by_time(usable_rows(_checked(raw)), SERIES_KEYS, "amount", "sales")
+    if not next_week:
+        return Series.of(totals, SERIES_KEYS, "sales", longest)
+    totals = materialise(totals)
+    coming = totals.groupBy(*SERIES_KEYS).agg((F.max("ts") + F.expr("interval 7 days")).alias("ts"))
+    return Series.of(totals.unionByName(coming, allowMissingColumns=True), SERIES_KEYS, "sales", longest + 1)
 
 
 def sales_row_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every distinct raw row with its parsed time, amount and status; bad rows are quarantined."""
-    checked, reports = materialise(_checked(spark, sf_dir)), Reports(spark, "sales_row_validation")
+    checked, reports = materialise(_checked(_weeks(spark, sf_dir))), Reports(spark, "sales_row_validation")
     concurrently(
         spark,
         lambda: reports.table("usable_rows", usable_rows(checked).drop("week_date", "weekly_sales", "status")),
@@ -57,12 +64,17 @@ def sales_row_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sales_total_by_date(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sales of all stores and departments per exact time."""
-    return timeseries.totals_by_time(usable_rows(_checked(spark, sf_dir)), [], "amount", "sales")
+    return timeseries.totals_by_time(usable_rows(_checked(_weeks(spark, sf_dir))), [], "amount", "sales")
+
+
+def sales_total_rolling_averages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole chain's sales, smoothed by the means of their last 4 and 12 rows."""
+    return timeseries.rolling_averages(_total(spark, sf_dir))
 
 
 def sales_total_decomposition(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trend, monthly season and residual of the whole chain's sales."""
-    return timeseries.seasonal_decomposition(total_series(usable_rows(_checked(spark, sf_dir))))
+    return timeseries.seasonal_decomposition(_total(spark, sf_dir))
 
 
 def sales_rolling_averages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,6 +13,11 @@ parsed AS (
 usable AS (SELECT * FROM parsed WHERE ts IS NOT NULL AND amount IS NOT NULL)"""
 
 _SERIES = f"{SALES_ROWS}, series AS (SELECT store_id, dept_id, ts, sum(amount) AS sales FROM usable GROUP BY ALL)"
+_TOTALS = f"{SALES_ROWS}, totals AS (SELECT ts, sum(amount) AS sales FROM usable GROUP BY ts)"
+_ROLLING = """
+if(row_number() OVER w >= 4, avg(sales) OVER (w ROWS 3 PRECEDING), NULL) AS rolling_4,
+if(row_number() OVER w >= 12, avg(sales) OVER (w ROWS 11 PRECEDING), NULL) AS rolling_12
+"""
 _IN_ORDER = "WINDOW w AS (PARTITION BY store_id, dept_id ORDER BY ts), whole AS (PARTITION BY store_id, dept_id)"
 
 _FEATURES = f"""
@@ -50,19 +55,15 @@ WITH {SALES_ROWS}
 SELECT *, CASE WHEN ts IS NULL THEN 'bad_date' WHEN amount IS NULL THEN 'bad_amount' ELSE 'ok' END AS status FROM parsed
 """
 
-SALES_TOTAL_BY_DATE = f"WITH {SALES_ROWS} SELECT ts, sum(amount) AS sales, count(*) AS row_count FROM usable GROUP BY ts"
-
-SALES_TOTAL_DECOMPOSITION = f"""
-WITH {SALES_ROWS}, totals AS (SELECT ts, sum(amount) AS sales FROM usable GROUP BY ts)
-{_decomposed("totals", "true")}
+SALES_TOTAL_BY_DATE = f"""
+WITH {SALES_ROWS} SELECT ts, sum(amount) AS sales, count(*) AS row_count FROM usable GROUP BY ts
 """
 
-SALES_ROLLING_AVERAGES = f"""
-WITH {_SERIES}
-SELECT *, if(row_number() OVER w >= 4, avg(sales) OVER (w ROWS 3 PRECEDING), NULL) AS rolling_4,
-       if(row_number() OVER w >= 12, avg(sales) OVER (w ROWS 11 PRECEDING), NULL) AS rolling_12
-FROM series {_IN_ORDER}
-"""
+SALES_TOTAL_ROLLING_AVERAGES = f"WITH {_TOTALS} SELECT *, {_ROLLING} FROM totals WINDOW w AS (ORDER BY ts)"
+
+SALES_TOTAL_DECOMPOSITION = f"WITH {_TOTALS} {_decomposed('totals', 'true')}"
+
+SALES_ROLLING_AVERAGES = f"WITH {_SERIES} SELECT *, {_ROLLING} FROM series {_IN_ORDER}"
 
 SALES_SEASONAL_DECOMPOSITION = f"WITH {_SERIES} {_decomposed('series', 'store_id, dept_id')}"
 

@@ -56,7 +56,8 @@ def shopper_dbscan(spark: SparkSession, sf_dir: str) -> DataFrame:
     members = label_members(shoppers, outcome)
     profile = [F.count("*").alias("cluster_size"), F.avg("spending").alias("avg_spending_score")]
     described = lookup_join(members, materialise(members.groupBy("cluster").agg(*profile)), ["cluster"])
-    return described.select(F.col("key").alias("shopper_id"), "cluster", "is_core", "cluster_size", "avg_spending_score")
+    shopper = F.col("key").alias("shopper_id")
+    return described.select(shopper, "cluster", "is_core", "cluster_size", "avg_spending_score")
 
 
 def shopper_dbscan_search(spark: SparkSession, sf_dir: str) -> DataFrame:

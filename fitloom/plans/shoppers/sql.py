@@ -32,7 +32,8 @@ points AS (
 ),
 means AS (
     SELECT p.x, p.y, p.segment, p.n, q.segment AS other,
-           sum(q.n * sqrt((p.x - q.x) ** 2 + (p.y - q.y) ** 2)) / nullif(sum(q.n) - (p.segment = q.segment)::INT, 0) AS d
+           sum(q.n * sqrt((p.x - q.x) ** 2 + (p.y - q.y) ** 2))
+           / nullif(sum(q.n) - (p.segment = q.segment)::INT, 0) AS d
     FROM points p, points q GROUP BY p.x, p.y, p.segment, p.n, q.segment
 ),
 sides AS (

@@ -67,7 +67,10 @@ class DensitySearch:
     def table(self) -> DataFrame:
         """One row per setting."""
         rows = [(at + 1, *DENSITIES[at], *score, at == self.best) for at, score in enumerate(self.scores)]
-        schema = "setting_no int, eps double, min_samples int, clusters int, noise_rows long, silhouette double, is_best boolean"
+        schema = (
+            "setting_no int, eps double, min_samples int, "
+            "clusters int, noise_rows long, silhouette double, is_best boolean"
+        )
         return small_table(self.points.rows.sparkSession, rows, schema).coalesce(1)
 
 

@@ -7,12 +7,13 @@ from fitloom.functions.layers import Embedder
 from fitloom.operators.images import SHAPE, Augmentation, inspect_pictures, picture_tensors
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.labels import class_sizes
+from fitloom.operators.manifests import capped
 from fitloom.operators.networks import Recipe, Shards, train_network
 from fitloom.operators.splits import TEST, three_way_split
 from fitloom.plans.common import MEDIA_COMPARISON_SCHEMA, compare_media_models
 from fitloom.runtime import concurrent_map, concurrently, materialise, small_table, spread
 from fitloom.sources.backbones import read_backbone
-from fitloom.sources.media import IMAGE, capped, read_media_folder
+from fitloom.sources.media import IMAGE, read_media_folder
 from fitloom.sources.reports import Reports
 
 EPOCHS, BATCH_SIZE, MIN_HEAD_EPOCHS = 12, 32, 6
@@ -21,7 +22,9 @@ PIXEL_RATE, HEAD_RATE = 0.003, 0.1
 AUGMENTATION = Augmentation()
 
 
-def pixel_recipe(epochs: int = EPOCHS, batch_size: int = BATCH_SIZE, augmentation: Augmentation | None = None) -> Recipe:
+def pixel_recipe(
+    epochs: int = EPOCHS, batch_size: int = BATCH_SIZE, augmentation: Augmentation | None = None
+) -> Recipe:
     """Three convolutions and a softmax layer, trained from scratch."""
     return Recipe(epochs, PIXEL_RATE, batch_size, filters=PIXEL_FILTERS, augmentation=augmentation)
 
@@ -52,10 +55,9 @@ def study_signs(
     split = materialise(split_pictures(pictures))
     sizes, listed = concurrently(spark, lambda: class_sizes(split, "split"), lambda: class_sizes(pictures, "label"))
     count = sum(sizes.values())
-    reports.summary(
-        files_per_class=listed, undecodable=sum(listed.values()) - count, enough_pictures=count >= IMAGE.minimum, **sizes
-    )
-    if count < IMAGE.minimum:
+    enough = count >= IMAGE.minimum
+    reports.summary(files_per_class=listed, undecodable=sum(listed.values()) - count, enough_pictures=enough, **sizes)
+    if not enough:
         return small_table(spark, [], MEDIA_COMPARISON_SCHEMA)
 
     shards = sharded(pictures, split)
@@ -64,7 +66,7 @@ def study_signs(
         "pixel_network": pixel_recipe(epochs, batch_size, augmentation),
         "transfer": Recipe(head_epochs, HEAD_RATE, batch_size, frozen=embed, augmentation=augmentation),
     }
-    trainings = dict(zip(recipes, concurrent_map(spark, lambda recipe: train_network(shards, recipe), recipes.values())))
+    trainings = dict(zip(recipes, concurrent_map(spark, lambda name: train_network(shards, recipes[name]), recipes)))
     predictions = {name: training.network.score(shards.splits[TEST]) for name, training in trainings.items()}
     return compare_media_models(reports, predictions, trainings, shards.classes)
 

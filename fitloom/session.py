@@ -36,5 +36,8 @@ def local_session(threads: int, memory: str = "4g", settings: dict[str, str] | N
         "spark.sql.shuffle.partitions": str(threads),
         "spark.broadcast.blockSize": "256k",
         "spark.buffer.pageSize": "2m",
+        # Python workers reuse the memory of large arrays instead of asking the system for it anew.
+        "spark.executorEnv.MALLOC_MMAP_MAX_": "0",
+        "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(256 << 20),
     }
     return build_session(f"local[{threads}]", {**local, **(settings or {})})

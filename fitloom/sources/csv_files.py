@@ -1,4 +1,4 @@
-"""Headed CSV on a file system: reading with inferred types, and lossless writing."""
+"""Headed CSV on a file system, read with inferred types."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fitloom.errors import InputError
 from fitloom.functions.parsing import inferred_kind, unless_missing
@@ -58,13 +57,3 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(
         *(texts[at].try_cast(_SPARK_TYPES[kinds[at]]).alias(name) for at, name in enumerate(raw.columns))
     )
-
-
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Replace a folder of headed UTF-8 CSV files, one per partition."""
-    frame.write.mode("overwrite").options(header=True, lineSep="\n", **DIALECT).csv(path)
-
-
-def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read back what `write_csv` wrote, with every text unchanged."""
-    return spark.read.schema(schema).options(header=True, multiLine=True, lineSep="\n", **DIALECT).csv(path)

@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
 from fitloom.operators.cleaning import union_all
-from fitloom.operators.joins import lookup_join
-from fitloom.operators.ranking import ordered_rank, top_k
-from fitloom.runtime import materialise
 from fitloom.sources.csv_files import existing
 
 JPEG_EXTENSIONS = ("jpg", "jpeg")
@@ -77,19 +74,3 @@ def read_media_folder(spark: SparkSession, root: str, kind: MediaKind) -> DataFr
     if not parts:
         raise InputError(f"Found no {kind.name} files in class folders under {root}.")
     return union_all(parts)
-
-
-def with_label_index(files: DataFrame, groups: list[str]) -> DataFrame:
-    """Add label_index, which numbers a group's labels from 0 in code point order, and label_files."""
-    counts = files.groupBy(*groups, "label").agg(F.count("*").alias("label_files"))
-    ranked = ordered_rank(counts, groups, ["label"], "place")
-    labels = ranked.select(*groups, "label", (F.col("place") - 1).cast("int").alias("label_index"), "label_files")
-    return lookup_join(files, materialise(labels), [*groups, "label"])
-
-
-def capped(files: DataFrame, per_class: int | None) -> DataFrame:
-    """The first listed files of each label by path. Only paths are ranked; bytes stay where they are."""
-    if per_class is None:
-        return files
-    first = top_k(files.select("label", "file_path"), ["label"], ["file_path"], per_class)
-    return lookup_join(files, materialise(first.select("file_path")), ["file_path"], "left_semi")

@@ -1,4 +1,4 @@
-"""A ratings file and a titles file on a file system, and the titles of movies."""
+"""A ratings file and a titles file on a file system."""
 
 import csv
 
@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
 from fitloom.functions.roles import ROLES, find_role
-from fitloom.operators.joins import lookup_join
-from fitloom.runtime import materialise
 from fitloom.sources.csv_files import DIALECT, existing, has_multiline_records
 from fitloom.sources.uploads import ingest_titles, read_files, typed_ratings
 
@@ -41,13 +39,3 @@ def read_titles(spark: SparkSession, path: str) -> DataFrame:
     """A catalogue of line_no, movie_id and title from files in a format of `uploads.ingest_titles`."""
     titles = ingest_titles(read_files(spark, path))
     return titles.select(F.struct("file_path", "record_no").alias("line_no"), "movie_id", "title")
-
-
-def with_titles(rows: DataFrame, catalogue: DataFrame | None) -> DataFrame:
-    """Add each movie's last non-empty `title` in the catalogue, or else its id as text."""
-    fallback = F.col("movie_id").cast("string")
-    if catalogue is None:
-        return rows.withColumn("title", fallback)
-    latest = catalogue.where(F.col("title") != "").groupBy("movie_id").agg(F.max_by("title", "line_no").alias("title"))
-    titled = lookup_join(rows, materialise(latest), ["movie_id"], "left")
-    return titled.select(*rows.columns, F.coalesce("title", fallback).alias("title"))

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.runtime import concurrent_map, new_folder, small_table
-from fitloom.sources.csv_files import write_csv
+from fitloom.sources.csv_files import DIALECT
 
 OUTPUT_SETTING = "spark.fitloom.output.dir"
 
@@ -17,11 +17,13 @@ WIDE_ROWS = {
     "parquet.enable.dictionary": "false",
 }
 
+_CSV_OPTIONS = {"header": True, "lineSep": "\n", **DIALECT}
+
 log = logging.getLogger("fitloom")
 
 
 class Reports:
-    """Writes a job's named outputs, each replacing the output of the same name.
+    """Writes a job's named outputs, each replacing the output of the same name and nothing else.
 
     They go to `folder` if given, else to a folder named after the job under the session's
     `spark.fitloom.output.dir`, else to a new folder in the cluster's shared checkpoint folder.
@@ -39,8 +41,16 @@ class Reports:
         return f"{self.folder}/{name}"
 
     def csv(self, **frames: DataFrame) -> None:
-        """Write each frame as headed CSV under its keyword."""
-        concurrent_map(self.spark, lambda name: write_csv(frames[name], self.path(name)), frames)
+        """Write each frame under its keyword, as headed UTF-8 CSV with one file per partition."""
+
+        def write(name: str) -> None:
+            frames[name].write.mode("overwrite").options(**_CSV_OPTIONS).csv(self.path(name))
+
+        concurrent_map(self.spark, write, frames)
+
+    def read_csv(self, name: str, schema: str) -> DataFrame:
+        """Read back what `csv` wrote, with every text unchanged."""
+        return self.spark.read.schema(schema).options(multiLine=True, **_CSV_OPTIONS).csv(self.path(name))
 
     def table(self, name: str, frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
         """Write a Parquet table and return it, read back."""

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.parsing import decimal_number, inferred_kind, unless_missing, whole_id
 from fitloom.functions.roles import ROLES, normalised_headers, role_position
+from fitloom.runtime import cores
 from fitloom.sources.csv_files import existing
 
+RECORDS_PER_PIECE = 2000
+
 # All repetitions are possessive, so very long fields need neither backtracking nor a deep stack.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))[^,\r\n]*+'
@@ -38,7 +41,8 @@ def _if_well_quoted(text: Column) -> Column:
 
 def _unquoted(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, r'\A"((?:[^"]++|"")*+)', 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inside, F.regexp_replace(field, rf"\A{_QUOTED}", ""))).otherwise(field)
+    after = F.regexp_replace(field, rf"\A{_QUOTED}", "")
+    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
 
 def _csv_fields(record: Column) -> Column:
@@ -75,20 +79,30 @@ def rejected_files(files: DataFrame) -> DataFrame:
     return files.select("file_path", F.explode(F.array_compact(F.array(reason))).alias("reason"))
 
 
-def _records(files: DataFrame, carried: Sequence[str], wanted: Column | None = None) -> DataFrame:
-    """One row per non-blank record of the wanted files: its `place` from 0, and its `fields`.
+def _pieces(files: DataFrame, records: Column) -> DataFrame:
+    """Replace `text` by its records, in pieces that are spread over tasks so that no huge file holds one up."""
+    size, found = RECORDS_PER_PIECE, F.col("found")
+    split = files.withColumn("found", records).drop("text")
+    cut = F.transform(F.sequence(F.lit(0), F.size(found), F.lit(size)), lambda start: F.slice(found, start + 1, size))
+    pieces = split.select("*", F.posexplode(F.when(found.isNotNull(), cut)).alias("piece", "records")).drop("found")
+    return pieces.repartition(max(cores(files), files.rdd.getNumPartitions()), "file_path", "piece")
+
+
+def _records(files: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """One row per non-blank record: its `place` from 0 in the file, and its `fields`.
 
     A file with a `separator` pattern is split at that, without quoting; all others are CSV.
     """
     if "separator" not in files.columns:
         files = files.withColumn("separator", F.lit(None).cast("string"))
-    text, separator, record = F.col("text"), F.col("separator"), F.col("record")
-    pattern = F.when(separator.isNull(), _RECORD).otherwise(_LINE)
-    found = F.regexp_extract_all(text if wanted is None else F.when(wanted, text), pattern, 0)
-    records = files.select("file_path", separator, *carried, F.posexplode(found).alias("place", "record"))
+    separator, record = F.col("separator"), F.col("record")
+    found = F.regexp_extract_all("text", F.when(separator.isNull(), _RECORD).otherwise(_LINE), 0)
+    pieces = _pieces(files.select("file_path", "text", separator, *carried), found)
+    records = pieces.select("*", F.posexplode("records").alias("offset", "record"))
+    place = (F.col("piece") * RECORDS_PER_PIECE + F.col("offset")).alias("place")
     fields = F.when(separator.isNull(), _csv_fields(record)).otherwise(F.split(record, separator))
     # As a generator's output the fields are split once, however many later filters look at them.
-    return records.select("file_path", *carried, "place", F.explode(F.array(fields)).alias("fields"))
+    return records.select("file_path", *carried, place, F.explode(F.array(fields)).alias("fields"))
 
 
 def _field(position: Column | str) -> Column:
@@ -97,9 +111,10 @@ def _field(position: Column | str) -> Column:
 
 def bound_records(files: DataFrame, roles: Sequence[str]) -> DataFrame:
     """The data records of files from `with_positions`: the header's `fields`, and each role's text."""
-    records = _records(files.withColumn("width", F.size("header")), [*roles, "width"], F.col("bound"))
+    bound = files.withColumns({"width": F.size("header"), "text": F.when(F.col("bound"), F.col("text"))})
+    records = _records(bound, [*roles, "width"]).where("place > 0")
     padded = F.slice(F.concat("fields", F.array_repeat(F.lit(""), F.col("width"))), 1, F.col("width"))
-    return records.where("place > 0").select("file_path", padded.alias("fields"), *(_field(role).alias(role) for role in roles))
+    return records.select("file_path", padded.alias("fields"), *(_field(role).alias(role) for role in roles))
 
 
 def infer_schemas(files: DataFrame) -> DataFrame:
@@ -116,7 +131,8 @@ def infer_schemas(files: DataFrame) -> DataFrame:
 
 def typed_ratings(records: DataFrame, user: Column, movie: Column, rating: Column, *kept: str) -> DataFrame:
     """The records whose three texts are numbers, as user_id, movie_id and rating."""
-    typed = F.struct(whole_id(user).alias("user_id"), whole_id(movie).alias("movie_id"), decimal_number(rating).alias("rating"))
+    ids = whole_id(user).alias("user_id"), whole_id(movie).alias("movie_id")
+    typed = F.struct(*ids, decimal_number(rating).alias("rating"))
     return records.select(*kept, F.inline(F.array(typed))).dropna()
 
 

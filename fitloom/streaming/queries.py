@@ -4,10 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.operators.linear_scorer import LinearScorer
 from fitloom.plans.exams.queries import exam_examples
 from fitloom.runtime import materialise, new_folder, spread
 from fitloom.sources.backbones import frozen_network
-from fitloom.sources.models import SavedRegression
 from fitloom.sources.tables import load_table
 from fitloom.streaming import jobs
 from fitloom.streaming.tables import Feed, backfill
@@ -36,8 +36,9 @@ def stream_exam_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A predicted score for every arriving student, from a model fitted and saved beforehand."""
     feed = _new_feed(spark, "stream_exam_scoring")
     model_path = f"{feed.folder}/model"
-    SavedRegression.fit(materialise(exam_examples(spark, sf_dir))).save(spark, model_path)
-    backfill(load_table(spark, sf_dir, "student_records"), feed, partial(jobs.start_exam_scoring, model_path=model_path))
+    LinearScorer.fit(materialise(exam_examples(spark, sf_dir))).save(spark, model_path)
+    start = partial(jobs.start_exam_scoring, model_path=model_path)
+    backfill(load_table(spark, sf_dir, "student_records"), feed, start)
     return feed.current_rows(spark, jobs.STUDENT_KEYS)
 
 

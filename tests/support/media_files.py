@@ -15,8 +15,10 @@ def wave_file(samples: np.ndarray, rate: int = 22_050, width: int = 2, extra_chu
     channels = 1 if samples.ndim == 1 else samples.shape[1]
     whole = np.floor(samples.ravel() * 2 ** (8 * width - 1)).astype("<i4") + (128 if width == 1 else 0)
     data = whole.view(np.uint8).reshape(-1, 4)[:, :width].tobytes()
-    layout = struct.pack("<4sIHHIIHH", b"fmt ", 16, 1, channels, rate, rate * channels * width, channels * width, 8 * width)
-    body = b"WAVE" + layout + (b"note\x03\0\0\0abc\0" if extra_chunk else b"") + b"data" + struct.pack("<I", len(data)) + data
+    frame = channels * width
+    layout = struct.pack("<4sIHHIIHH", b"fmt ", 16, 1, channels, rate, rate * frame, frame, 8 * width)
+    extra = b"note\x03\0\0\0abc\0" if extra_chunk else b""
+    body = b"WAVE" + layout + extra + b"data" + struct.pack("<I", len(data)) + data
     return b"RIFF" + struct.pack("<I", len(body)) + body
 
 

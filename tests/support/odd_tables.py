@@ -18,19 +18,25 @@ UPLOADS = {
     "exam/header only.csv": b"Score,Study Hours\r\n",
     "exam/latin.csv": b"Score,name\n1,Ren\xe9\n",
     "exam/open quote.csv": b'Score,note\n1,"never closed\n2,x\n',
-    "exam/kinds.csv": '\ufeff\n"Exam, Score",b,c,d,e,É\n 1 ,1e3,TRUE,NA,"a\r\nb",x"y,surplus\n\n+2,.5,false,,""""\n'.encode(),
+    "exam/kinds.csv": (
+        '\ufeff\n"Exam, Score",b,c,d,e,É\n 1 ,1e3,TRUE,NA,"a\r\nb",x"y,surplus\n\n+2,.5,false,,""""\n'.encode()
+    ),
     "cover/long.csv": b'class,note,CLASS_\n1,"' + b'ab""c,\n' * 40_000 + b'",2\n',
     "loans/numeric.csv": b"Status\n0\n1.0\n 1\n",
     "loans/order.csv": b"y,Loan Status\n1,Approved\n1,Denied\n",
     "loans/one class.csv": b"target\nY\n yes\t\n",
     "loans/third word.csv": b"target\nY\nN\nPending\n",
     "loans/short line.csv": b"a,target\n1,Y\n2,N\n3\n",
-    "ratings/ids.data": b"3.7\t-2.9\t4\n9223372036854775807\t1e3\t-1\n9223372036854775808\t1\t1\n.5\t1\t1e999\n\n1\t2\n",
+    "ratings/ids.data": (
+        b"3.7\t-2.9\t4\n9223372036854775807\t1e3\t-1\n9223372036854775808\t1\t1\n.5\t1\t1e999\n\n1\t2\n"
+    ),
     "ratings/headerless.csv": b"\xef\xbb\xbf1,2,3\r\n1,2,3\r\n",
     "ratings/junk.csv": b"stars,uid,iid\nfive,1,2\n",
     "titles/pipes.item": b'1|Caf\xe9 "x|y\r\n\r\nx|no id\r\n2.9| \r\n3\r\n',
     "titles/no role.csv": b"a,b\n1,x\n",
-    "weekly/repeats.csv": b"ds,y,note\n2020-01-04,1.5\n2020-01-04,1.5,\n2020-01-04,1.5,,surplus\n2021-02-30,1\n2020-01-04,1.50\n",
+    "weekly/repeats.csv": (
+        b"ds,y,note\n2020-01-04,1.5\n2020-01-04,1.5,\n2020-01-04,1.5,,surplus\n2021-02-30,1\n2020-01-04,1.50\n"
+    ),
 }
 CLIPS = {
     "folk/long stereo.wav": wave_file(np.column_stack([tone(330, 31, 8000), tone(440, 31, 8000)]), 8000, width=1),

@@ -23,7 +23,8 @@ def _samples(content: bytes) -> np.ndarray | None:
     if not chunks.get(b"data"):
         return None
     _, channels, rate, _, _, bits = struct.unpack_from("<HHIIHH", chunks[b"fmt "])
-    values = np.frombuffer(chunks[b"data"], "<i2") / 32768 if bits == 16 else np.frombuffer(chunks[b"data"], "u1") / 128 - 1
+    data = chunks[b"data"]
+    values = np.frombuffer(data, "<i2") / 32768 if bits == 16 else np.frombuffer(data, "u1") / 128 - 1
     mono = values.reshape(-1, channels).mean(axis=1)
     times = np.arange(math.ceil(len(mono) * 22_050 / rate)) * rate / 22_050
     return np.interp(times, np.arange(len(mono)), mono)[: 30 * 22_050]
@@ -82,7 +83,8 @@ def audio_mfcc_summary(folder: str) -> pd.DataFrame:
     for path, samples in clips(folder).items():
         levels = _decibels(samples)
         for order in range(20):
-            values = np.cos(np.pi * order * (2 * np.arange(128) + 1) / 256) @ levels * math.sqrt((2 if order else 1) / 128)
+            cosines = np.cos(np.pi * order * (2 * np.arange(128) + 1) / 256)
+            values = cosines @ levels * math.sqrt((2 if order else 1) / 128)
             rows.append((path, order, values.mean(), values.std()))
     return pd.DataFrame(rows, columns=["file_path", "coefficient", "mfcc_mean", "mfcc_std"])
 

@@ -144,7 +144,8 @@ def recommendations(ratings: pd.DataFrame, k: int = 10, rank: int = 20) -> dict[
 
 
 def precision_per_user(ratings: pd.DataFrame) -> pd.DataFrame:
-    drawn = ratings.assign(ticket=list(map(ticket, ratings.user_id, ratings.movie_id))).sort_values(["ticket", "rating"])
+    tickets = list(map(ticket, ratings.user_id, ratings.movie_id))
+    drawn = ratings.assign(ticket=tickets).sort_values(["ticket", "rating"])
     held = drawn[drawn.groupby("user_id").rating.transform("size") >= 5].drop_duplicates("user_id")
     lists = recommendations(ratings.drop(held.index))
     result = held.loc[held.rating >= 4, ["user_id", "movie_id"]]

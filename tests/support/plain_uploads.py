@@ -94,7 +94,9 @@ def titles_file_ingest(folder: str) -> pd.DataFrame:
         lines = [line.decode("latin-1") for line in content.splitlines() if line]
         piped = lines and "|" in lines[0]
         pairs = [(line + "|").split("|")[:2] for line in lines] if piped else _bound(content, "titles")
-        rows += [(path, at, int(Decimal(id_)), title) for at, (id_, title) in enumerate(pairs, 1) if title and _is_id(id_)]
+        for number, (movie, title) in enumerate(pairs, start=1):
+            if title and _is_id(movie):
+                rows.append((path, number, int(Decimal(movie)), title))
     return pd.DataFrame(rows, columns=["file_path", "record_no", "movie_id", "title"])
 
 

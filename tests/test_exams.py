@@ -15,7 +15,8 @@ def test_linear_predictions(spark, tables):
     expected = scores[~training].reset_index()
     expected["prediction"] = plain_tables.least_squares(design[training], scores[training], design[~training])
     both = expected[["exam_score", "prediction"]].to_numpy()
-    assert_same_rows(queries.exam_linear_predictions(spark, tables), expected.assign(axis_min=both.min(), axis_max=both.max()))
+    expected = expected.assign(axis_min=both.min(), axis_max=both.max())
+    assert_same_rows(queries.exam_linear_predictions(spark, tables), expected)
 
 
 def test_polynomial_fit(spark, odd):
@@ -41,10 +42,12 @@ def test_student_clusters_are_converged_and_numbered_by_id(spark, medium, output
     found = local(queries.student_clusters(spark, medium)).set_index("student_id").sort_index()
     assert found.index.equals(places.index)
     assert list(found.cluster.unique()) == list(range(found.k.max()))
-    nearest = np.square(places.to_numpy()[:, None] - places.groupby(found.cluster).mean().to_numpy()).sum(axis=2).argmin(axis=1)
+    means = places.groupby(found.cluster).mean().to_numpy()
+    nearest = np.square(places.to_numpy()[:, None] - means).sum(axis=2).argmin(axis=1)
     assert (nearest == found.cluster).mean() >= 0.99
     exact = plain_tables.silhouettes(plain_tables.pair_distances(places), found.cluster).mean()
-    assert written_csv(outputs / "student_clusters/cluster_diagnostics").silhouette.max() == pytest.approx(exact, abs=0.02)
+    diagnostics = written_csv(outputs / "student_clusters/cluster_diagnostics")
+    assert diagnostics.silhouette.max() == pytest.approx(exact, abs=0.02)
 
 
 def test_the_study_from_a_csv_file(spark, small, tmp_path):

@@ -49,7 +49,8 @@ def test_nearest_neighbours_are_exact(spark, monkeypatch, places):
 def test_components_of_a_shuffled_path_and_a_star(spark, monkeypatch, task_edges):
     monkeypatch.setattr(components, "TASK_EDGES", task_edges)
     path = np.random.default_rng(2).permutation(20).tolist()
-    edges = [*((0, a, b) for a, b in zip(path, path[1:])), *((1, 9, leaf) for leaf in range(5, 9)), (1, 2, 1), (1, 3, 3)]
+    edges = [(0, a, b) for a, b in zip(path, path[1:])]
+    edges += [(1, 9, leaf) for leaf in range(5, 9)] + [(1, 2, 1), (1, 3, 3)]
     found = components.connected_components(small_table(spark, edges, "graph int, a long, b long"))
     expected = {(0, node, 0) for node in range(1, 20)} | {(1, node, 5) for node in range(6, 10)} | {(1, 2, 1)}
     assert set(found.where("node <> root").collect()) == expected
@@ -66,9 +67,8 @@ def test_dbscan_equals_the_textbook_algorithm(spark):
     exactly_eps_apart = [[20, 0]] * 2 + [[20.5, 0]] * 2
     border_between_two = [[31, 0]] * 3 + [[30.5, 0], [30, 0], [29.5, 0]] + [[29, 0]] * 3
     scatter = np.random.default_rng(6).uniform(-4, 4, (250, 2))
-    places = np.vstack(
-        [scatter, blobs(150), exactly_eps_apart, border_between_two, facing_arcs(0.49999) + 10, facing_arcs(0.50001) - 10]
-    )
+    arcs = [facing_arcs(0.49999) + 10, facing_arcs(0.50001) - 10]
+    places = np.vstack([scatter, blobs(150), exactly_eps_apart, border_between_two, *arcs])
     settings = [Density(eps, least) for eps in (0.25, 0.5, 0.9) for least in (1, 4, 8)]
     rows = members(spark, places)
     found = local(label_members(rows, dbscan(Points.of(rows), settings).rows)).sort_values("key")

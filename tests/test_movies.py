@@ -80,7 +80,7 @@ def test_sheets_are_padded_to_ten_titles(spark, odd):
 def test_the_study_from_files(spark, tmp_path):
     tastes(30, 20).to_csv(tmp_path / "ratings", sep="\t", header=False, index=False)
     (tmp_path / "titles").write_bytes("".join(f"{movie}|Été {movie}|x\n" for movie in range(20)).encode("latin-1"))
-    summary = study.run(spark, str(tmp_path / "ratings"), str(tmp_path / "titles"), str(tmp_path / "out"), user_id=4, k=3)
+    summary = study.run(spark, *(str(tmp_path / name) for name in ("ratings", "titles", "out")), user_id=4, k=3)
     assert_same_rows(summary, written_csv(tmp_path / "out/precision_at_k_summary"))
     sheet = written_csv(tmp_path / "out/recommendations_user_4")
     assert list(sheet["rank"]) == [1, 2, 3] and sheet.svd.str.startswith("Été").all()

@@ -78,12 +78,13 @@ def test_exact_medians_zoom_in_as_far_as_needed(spark, monkeypatch):
 
 
 def test_encoder_learns_from_its_scope_alone(spark):
-    rows = [(1, 1.0, "b", True), (2, 2.0, "", None), (3, 3.0, "b", False), (4, 4.0, "", None), (5, math.nan, None, None)]
-    rows = [(*row, None, 0.1, 0) for row in [*rows, (6, 99.0, "unseen", True)]]
+    rows = [(1, 1.0, "b", True), (2, 2.0, "", None), (3, 3.0, "b", False), (4, 4.0, "", None)]
+    rows = [(*row, None, 0.1, 0) for row in [*rows, (5, math.nan, None, None), (6, 99.0, "unseen", True)]]
     schema = "id long, `a.b` double, weight string, flag boolean, void double, same double, label int"
     examples = to_examples(small_table(spark, rows, schema), "id", "label")
     (encoder,) = encoding.fit_encoders(examples, [F.col("key") < 6], scale=True)
-    assert encoder.names == ["num__a.b", "num__same", "cat__weight_", "cat__weight_b", "cat__flag_false", "cat__flag_true"]
+    indicators = ["cat__weight_", "cat__weight_b", "cat__flag_false", "cat__flag_true"]
+    assert encoder.names == ["num__a.b", "num__same", *indicators]
     features = dict(encoder.encode(examples).select("key", vector_to_array("features")).collect())
     assert features[1] == pytest.approx([-1.5, 0, 0, 1, 0, 1])
     assert features[5] == pytest.approx([0, 0, 1, 0, 1, 0])
@@ -158,7 +159,8 @@ def test_macro_f1_counts_classes_that_are_only_predicted(spark):
 
 def test_r2_of_constant_labels(spark):
     rows = [("exact", 0.1, 0.1)] * 3 + [("off", 0.0, 1e-3)] * 3
-    found = metrics.regression_metrics(small_table(spark, rows, "model string, label double, prediction double"), ["model"])
+    scored = small_table(spark, rows, "model string, label double, prediction double")
+    found = metrics.regression_metrics(scored, ["model"])
     assert {row.model: (row.r2, round(row.mape)) for row in found.collect()} == {"exact": (1, 0), "off": (0, 10**8)}
 
 
@@ -178,5 +180,5 @@ def test_least_squares_with_collinear_features(spark, monkeypatch, widest):
 
 def test_per_group_fits_merge_interleaved_rows(spark, skewed):
     fits = least_squares.fit_per_group(spark.createDataFrame(skewed), ["group"], ["id"], "amount", min_rows=20)
-    expected = {name: pytest.approx(np.polyfit(part.id, part.amount, 1)[::-1]) for name, part in skewed.groupby("group")}
-    assert dict(fits.collect()) == expected
+    lines = {name: np.polyfit(part.id, part.amount, 1)[::-1] for name, part in skewed.groupby("group")}
+    assert dict(fits.collect()) == {name: pytest.approx(line) for name, line in lines.items()}

@@ -64,5 +64,6 @@ def test_the_study_from_a_csv_file_with_other_headers(spark, small, tmp_path):
     best_silhouette = written_csv(tmp_path / "out/kmeans_diagnostics").silhouette.max()
     assert silhouettes(apart, found.kmeans_cluster).mean() == pytest.approx(best_silhouette)
     means = written_csv(tmp_path / "out/kmeans_avg_spending_by_cluster").avg_spending_score
-    assert list(means) == pytest.approx(sorted(rows.spending.groupby(found.kmeans_cluster.to_numpy()).mean(), reverse=True))
+    expected = rows.spending.groupby(found.kmeans_cluster.to_numpy()).mean()
+    assert list(means) == pytest.approx(sorted(expected, reverse=True))
     assert len(written_csv(tmp_path / "out/customer_clusters_with_labels")) == len(rows)
