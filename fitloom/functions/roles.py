@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -75,8 +76,12 @@ def require_role(columns: Sequence[str], subject: str, role: str, also: Sequence
 
 
 def normalised_headers(headers: Column) -> Column:
-    """`normalised` for an array of headers held in a column."""
-    return F.transform(headers, lambda name: F.lower(F.regexp_replace(name, r"[^\p{L}\p{N}]+", "")))
+    """`normalised` for an array of headers. Only A to Z are lowered, as no candidate has other letters."""
+
+    def normalise(name: Column) -> Column:
+        return F.translate(F.regexp_replace(name, r"[^\p{L}\p{N}]+", ""), ascii_uppercase, ascii_lowercase)
+
+    return F.transform(headers, normalise)
 
 
 def role_position(names: Column, candidates: Sequence[str]) -> Column:

@@ -24,7 +24,8 @@ from fitloom.runtime import concurrently, materialise, small_table
 
 SILHOUETTE_DECIMALS = 9
 
-_SIDE_PER_EPS = (1 - 1e-9) / math.sqrt(2)
+# A square's side per unit of its diagonal, shortened a little so that float error cannot break a bound.
+_SIDE_RATIO = (1 - 1e-9) / math.sqrt(2)
 _NEARBY = list(product(range(-2, 3), repeat=2))
 _COMPASS = [(1, 0), (1, 1), (0, 1), (-1, 1), (-1, 0), (-1, -1), (0, -1), (1, -1)]
 _SUBDIVISIONS = 8
@@ -79,16 +80,18 @@ def _patches(cores: DataFrame) -> DataFrame:
 
 
 def _judged(pairs: DataFrame) -> DataFrame:
-    """Drop pairs of patches whose boxes are out of reach, and flag those whose rims are in reach."""
+    """Drop pairs of patches whose upright or tilted boxes are out of reach; flag those whose rims are in reach."""
 
-    def gap(axis: str, high: int, low: int) -> Column:
-        ours, theirs = F.col("rim_a"), F.col("rim_b")
-        return F.greatest(ours[low][axis] - theirs[high][axis], theirs[low][axis] - ours[high][axis], F.lit(0.0))
+    def gap(east: int, north: int) -> Column:
+        def lead(ahead: str, behind: str) -> Column:
+            rear, front = F.col(ahead)[_COMPASS.index((-east, -north))], F.col(behind)[_COMPASS.index((east, north))]
+            return (rear["x"] - front["x"]) * east + (rear["y"] - front["y"]) * north
 
-    east, north, west, south = map(_COMPASS.index, [(1, 0), (0, 1), (-1, 0), (0, -1)])
+        return F.greatest(lead("rim_a", "rim_b"), lead("rim_b", "rim_a"), F.lit(0.0))
+
+    upright, tilted = _within(gap(1, 0), gap(0, 1)), _within(gap(1, 1) * _SIDE_RATIO, gap(1, -1) * _SIDE_RATIO)
     linked = F.exists("rim_a", lambda a: F.exists("rim_b", lambda b: _within(a["x"] - b["x"], a["y"] - b["y"])))
-    close = pairs.where(_within(gap("x", east, west), gap("y", north, south)))
-    return materialise(close.withColumn("linked", linked))
+    return materialise(pairs.where(upright & tilted).withColumn("linked", linked))
 
 
 def _as_side(patches: DataFrame, side: str, *columns: Column | str) -> DataFrame:
@@ -165,7 +168,7 @@ def dbscan(points: Points, settings: Sequence[Density]) -> Points:
     Clusters count from 0 in the order of their smallest core key. A point that is no core takes the
     lowest cluster with a core in reach, or NOISE.
     """
-    x, y, side = F.col("x"), F.col("y"), F.col("eps") * _SIDE_PER_EPS
+    x, y, side = F.col("x"), F.col("y"), F.col("eps") * _SIDE_RATIO
     gridded = points.rows.select(
         "first_key",
         "weight",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitloom.functions.parsing import decimal_number, token
+from fitloom.functions.parsing import decimal_number
 from fitloom.operators.joins import lookup_join
 from fitloom.runtime import collect_bounded, materialise, small_table
 
@@ -55,8 +55,11 @@ def class_label(index: Column, classes: Sequence) -> Column:
 
 def token_label(text: Column) -> Column:
     """1 or 0 for a known spelling of yes or no, whatever its case and padding; else null."""
-    meanings = {**dict.fromkeys(POSITIVE_TOKENS, 1), **dict.fromkeys(NEGATIVE_TOKENS, 0)}
-    return F.try_element_at(F.map_from_arrays(F.lit(list(meanings)), F.lit(list(meanings.values()))), token(text))
+
+    def spells(tokens: Sequence[str]) -> Column:
+        return text.cast("string").rlike(rf"\A(?U:\s)*+(?i:{'|'.join(tokens)})(?U:\s)*+\z")
+
+    return F.when(spells(NEGATIVE_TOKENS), 0).when(spells(POSITIVE_TOKENS), 1)
 
 
 def binary_mappings(values: DataFrame, source: str) -> DataFrame:

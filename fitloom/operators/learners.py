@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from fitloom.functions.scores import decision, first_maximum
 from fitloom.operators.encoding import nominal
 from fitloom.operators.labels import balanced_weights, class_index, class_label
 from fitloom.operators.least_squares import fit_subsets, linear_predictions
+from fitloom.operators.ranking import top_k
 
 # The deepest tree that MLlib grows.
 UNLIMITED = 30
@@ -115,6 +116,13 @@ class Classifier:
         return np.abs(self.model.coefficientMatrix.toArray()).mean(axis=0)
 
 
+def _questions(rows: DataFrame, classes: int) -> DataFrame:
+    """Each row once per class number `asked`, with that number appended to its features as `question`."""
+    repeated = rows.withColumn("asked", F.explode(F.sequence(F.lit(0), F.lit(classes - 1))))
+    assembler = VectorAssembler(inputCols=["features", "asked"], outputCol="question")
+    return assembler.transform(repeated.withMetadata("asked", nominal(max(classes, 2))))
+
+
 @dataclass(frozen=True)
 class ClassRanker:
     """A model of whether a row belongs to the class that is appended to its features."""
@@ -123,15 +131,11 @@ class ClassRanker:
     classes: Sequence
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add `prediction`, the class with the highest margin."""
-        scored = rows.withColumnRenamed("features", "_features")
-        margins = [f"_margin{number}" for number in range(len(self.classes))]
-        for number, margin in enumerate(margins):
-            asked = F.array_append(vector_to_array("_features"), float(number))
-            answered = self.model.transform(scored.withColumn("features", array_to_vector(asked)))
-            scored = answered.select(*scored.columns, vector_to_array("rawPrediction")[1].alias(margin))
-        predicted = class_label(first_maximum(F.array(*margins)), self.classes).alias("prediction")
-        return scored.withColumnRenamed("_features", "features").select(*rows.columns, predicted)
+        """Add `prediction`, the class with the highest margin, to rows with a unique `key`."""
+        answers = self.model.transform(_questions(rows, len(self.classes)))
+        margins = answers.select(*rows.columns, "asked", vector_to_array("rawPrediction")[1].alias("margin"))
+        best = top_k(margins, ["key"], [F.desc("margin"), "asked"], 1)
+        return best.select(*rows.columns, class_label(F.col("asked"), self.classes).alias("prediction"))
 
     def importances(self) -> np.ndarray:
         """Each feature's share of the impurity decrease, leaving out splits on the class."""
@@ -209,13 +213,11 @@ def multiclass_boosting(training: TrainingSet, **shape) -> ClassRanker:
     Each row is asked about each class, and one ensemble learns all the answers. That takes the
     passes of a single fit, where one-versus-rest would repeat them for every class.
     """
-    count = max(len(training.classes), 2)
-    questions = training.indexed().withColumn("asked", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-    assembler = VectorAssembler(inputCols=["features", "asked"], outputCol="question")
-    stacked = assembler.transform(questions.withMetadata("asked", nominal(count))).select(
-        F.col("question").alias("features"), (F.col("label") == F.col("asked")).cast("double").alias("label")
-    )
-    return ClassRanker(GBTClassifier(maxBins=max(32, count), **_boosting(**shape)).fit(stacked), training.classes)
+    count = len(training.classes)
+    answer = (F.col("label") == F.col("asked")).cast("double")
+    estimator = GBTClassifier(featuresCol="question", maxBins=max(32, count), **_boosting(**shape))
+    model = estimator.fit(_questions(training.indexed(), count).select("question", answer.alias("label")))
+    return ClassRanker(model, training.classes)
 
 
 def linear_regressor(training: TrainingSet, standardise: bool = True) -> LinearModel:

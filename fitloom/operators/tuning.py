@@ -174,7 +174,7 @@ class _Prepared:
         def validation() -> DataFrame | None:
             if fold.validation is None:
                 return None
-            return materialise(encoder.encode(examples.where(fold.validation)).select("features", "label"))
+            return materialise(encoder.encode(examples.where(fold.validation)).select("key", "features", "label"))
 
         rows = examples.where(fold.training)
         builders = [partial(_training_set, rows, encoder, sizes, oversample) for oversample in variants]
