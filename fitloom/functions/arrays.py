@@ -56,6 +56,11 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(total, 0, out=total)
 
 
+def places_in_runs(ordered: np.ndarray) -> np.ndarray:
+    """Number the equal values of a sorted array from 1."""
+    return np.arange(1, len(ordered) + 1) - ordered.searchsorted(ordered)
+
+
 def best_in_rows(scores: np.ndarray, k: int, decimals: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and rank of each row's k highest scores.
 
@@ -70,6 +75,6 @@ def best_in_rows(scores: np.ndarray, k: int, decimals: int) -> tuple[np.ndarray,
     rows, columns = np.divmod(np.flatnonzero(scores >= floor[:, None]), scores.shape[1])
     order = np.lexsort((-np.rint(scores[rows, columns] * unit), rows))
     rows, columns = rows[order], columns[order]
-    ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
+    ranks = places_in_runs(rows)
     kept = ranks <= k
     return rows[kept], columns[kept], ranks[kept].astype(np.int32)

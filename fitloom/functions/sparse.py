@@ -23,6 +23,11 @@ class Entries(NamedTuple):
         """A subset of the cells."""
         return Entries(self.rows[chosen], self.columns[chosen], self.values[chosen])
 
+    def of_rows(self, rows: slice) -> "Entries":
+        """The cells of a range of rows, which then count from 0."""
+        inside = self.take(np.flatnonzero((self.rows >= rows.start) & (self.rows < rows.stop)))
+        return inside._replace(rows=inside.rows - rows.start)
+
     def pattern(self) -> "Entries":
         """The same cells with the value 1."""
         return self._replace(values=np.ones(len(self.values)))
@@ -49,11 +54,12 @@ def _dense(entries: Entries, height: int, columns: np.ndarray, column_count: int
     return matrix
 
 
-def add_row_products(total: np.ndarray, left: Entries, right: Entries) -> np.ndarray:
-    """Add the dot product of every left row with every right row to `total`, and return that.
+def row_products(left: Entries, right: Entries, shape: tuple[int, int]) -> np.ndarray:
+    """The dot product of every left row with every right row; `shape` counts the rows of both.
 
     Popular columns go through a dense product and rare ones term by term, whichever is cheaper.
     """
+    total = np.zeros(shape)
     codes, ids = pd.factorize(np.concatenate([left.columns, right.columns]), sort=True)
     left, right = left._replace(columns=codes[: len(left.rows)]), right._replace(columns=codes[len(left.rows) :])
     partners = np.bincount(right.columns, minlength=len(ids))
@@ -62,13 +68,13 @@ def add_row_products(total: np.ndarray, left: Entries, right: Entries) -> np.nda
     popular = np.flatnonzero(is_popular)
     for start in range(0, len(popular), _DENSE_COLUMNS):
         columns = popular[start : start + _DENSE_COLUMNS]
-        ours, theirs = (_dense(side, height, columns, len(ids)) for side, height in zip((left, right), total.shape))
+        ours, theirs = (_dense(side, height, columns, len(ids)) for side, height in zip((left, right), shape))
         for at in range(0, len(ours), _DENSE_ROWS):
             total[at : at + _DENSE_ROWS] += ours[at : at + _DENSE_ROWS] @ theirs.T
 
     left, right = (side.take(np.flatnonzero(~is_popular[side.columns])) for side in (left, right))
     left, right = left.take(np.argsort(left.rows)), right.take(np.argsort(right.columns))
     for ours, theirs in meetings(left.columns, np.where(is_popular, 0, partners)):
-        cells = left.rows[ours] * total.shape[1] + right.rows[theirs]
+        cells = left.rows[ours] * shape[1] + right.rows[theirs]
         np.add.at(total.reshape(-1), cells, left.values[ours] * right.values[theirs])
     return total

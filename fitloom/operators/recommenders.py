@@ -6,7 +6,7 @@ which means a positive cell. Equal scores favour the smaller movie_id.
 
 import math
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -169,7 +169,8 @@ class RatingMatrix:
         movies = Blocks.by_hash(as_matrix(self.cells, "movie_id", "user_id"))
         schema = "left_ids array<long>, right_ids array<long>, dots array<double>"
         gram = np.zeros((self.movies, self.movies))
-        for tile in zip(*reduce_tiles(movies, movies, Pairing.UNORDERED, whole, schema).toArrow().columns):
+        products = reduce_tiles(movies, movies, Pairing.UNORDERED, partial(map, whole), schema).toArrow()
+        for tile in zip(*products.columns):
             left_ids, right_ids, dots = (part.values.to_numpy() for part in tile)
             rows, columns = np.ix_(self._catalogue.searchsorted(left_ids), self._catalogue.searchsorted(right_ids))
             gram[rows, columns] = gram[columns, rows] = dots.reshape(len(left_ids), -1)
@@ -210,7 +211,7 @@ class RatingMatrix:
         catalogue = self.cells.select("movie_id").distinct()
         left = Blocks.by_hash(users.union(_entries(self.seen, "user_id", "movie_id", F.lit(0.0), True)))
         right = Blocks.by_hash(movies.union(_entries(catalogue, "movie_id", "movie_id", F.lit(0.0), True)))
-        return _ranked(reduce_tiles(left, right, Pairing.ALL, best, _CANDIDATE_SCHEMA), k, _DECIMALS)
+        return _ranked(reduce_tiles(left, right, Pairing.ALL, partial(map, best), _CANDIDATE_SCHEMA), k, _DECIMALS)
 
 
 def precision_at_k(held_out: DataFrame, lists: dict[str, DataFrame], k: int) -> DataFrame:
