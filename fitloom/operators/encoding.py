@@ -101,9 +101,13 @@ class Encoder:
         if texts:
             labels = [list(part.values) for part in self.categories]
             frame = StringIndexerModel.from_arrays_of_labels(labels, list(texts), codes, "keep").transform(frame)
-            for code, values in zip(codes, labels):
-                # MLlib would name indicators after their values, and rejects the empty text as a name.
-                frame = frame.withMetadata(code, nominal(len(values) + 1))
+            # PySpark pads all label lists to the longest, so unseen values are moved back to just past
+            # each list. Fresh metadata keeps MLlib from naming indicators after values, which may be empty.
+            trimmed = [
+                F.least(code, F.lit(float(len(values)))).alias(code, metadata=nominal(len(values) + 1))
+                for code, values in zip(codes, labels)
+            ]
+            frame = frame.select(*examples.columns, *numbers, *trimmed)
             frame = OneHotEncoder(inputCols=codes, outputCols=flags).fit(frame).transform(frame)
         frame = VectorAssembler(inputCols=[*numbers, *flags], outputCol="features").transform(frame)
         return frame.select(*examples.columns, "features")

@@ -200,7 +200,7 @@ def _prepare(
     )
 
     def prepare(at: int) -> _Prepared | None:
-        usable = encoders[at].names and any(sizes[at].values()) and any(sizes[len(folds) + at].values())
+        usable = encoders[at].names and sum(sizes[at].values()) > 1 and any(sizes[len(folds) + at].values())
         return _Prepared.of(examples, folds[at], encoders[at], sizes[at], variants) if usable else None
 
     return concurrent_map(spark, prepare, range(len(folds)))
@@ -224,7 +224,7 @@ def tune(
     variants = {search.oversample for search in searches.values()}
     *prepared, whole = _prepare(examples, folds, variants, goal, scale, complete)
     if whole is None:
-        raise InputError("There are no training rows with feature values.")
+        raise InputError("A model needs at least two training rows with feature values.")
 
     def validate(trial: tuple[str, int, int]) -> float | None:
         name, number, at = trial

@@ -91,6 +91,13 @@ def test_encoder_learns_from_its_scope_alone(spark):
     assert features[6] == pytest.approx([96.5, 0, 0, 0, 0, 1])
 
 
+def test_unseen_values_set_no_indicator_in_columns_of_any_width(spark):
+    rows = [(1, "a", "x", 0), (2, "b", "x", 0), (3, "c", "x", 0), (4, "new", "new", 0)]
+    examples = to_examples(small_table(spark, rows, "id long, wide string, narrow string, y int"), "id", "y")
+    encoded = encoding.fit_encoder(examples.where("key < 4")).encode(examples.where("key > 2"))
+    assert dict(encoded.select("key", vector_to_array("features")).collect()) == {3: [0, 0, 1, 1], 4: [0, 0, 0, 0]}
+
+
 def test_too_many_categories_are_an_error_not_a_cut(spark, monkeypatch):
     monkeypatch.setattr(encoding, "MAX_CATEGORIES", 5)
     with pytest.raises(TooLargeError):
