@@ -4,6 +4,7 @@ The order is cut into buckets. Each bucket is numbered on its own and shifted by
 the buckets before it, so only one row per bucket passes through a group-wide window.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from fitloom.functions.randomness import SEED, lottery_ticket
-from fitloom.runtime import collect_bounded, materialise, small_table
+from fitloom.runtime import collect_bounded, materialise, shuffle_partitions, small_table
 
-TICKET_DIGITS = 4
+BUCKETS_PER_PARTITION = 8
 MAX_CONTESTANTS = 10_000
 
 # Up to this k, Spark cuts every group to its k best rows before the shuffle.
@@ -31,11 +32,11 @@ def bucketed_totals(
 
     `bucket` must never decrease along `order`, and take boundedly many values.
     """
+    # Inside a struct, null group values join like any other.
     slotted = frame.withColumn("_slot", F.struct(*groups, bucket.alias("_bucket")))
     per_slot = slotted.groupBy("_slot").agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
-    # A struct compares null group values as equal, and is a partition key even without groups.
-    group = F.struct(*(F.col("_slot")[name] for name in groups), F.isnull("_slot._bucket"))
-    slots = Window.partitionBy(group).orderBy("_slot._bucket")
+    # Without groups Spark warns that this window has no partitions. It sees one row per bucket.
+    slots = Window.partitionBy(*(F.col("_slot")[name] for name in groups)).orderBy("_slot._bucket")
     earlier = slots.rowsBetween(Window.unboundedPreceding, -1)
     whole = slots.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = per_slot.select(
@@ -66,7 +67,8 @@ def ordered_rank(frame: DataFrame, groups: Sequence[str], order: Sequence[Column
 def random_rank(frame: DataFrame, groups: Sequence[str], key: str, name: str, seed: int = SEED) -> DataFrame:
     """`ordered_rank` in a repeatable random order. Tickets are uniform, so their prefix is the bucket."""
     ticketed = frame.withColumn("_ticket", lottery_ticket(seed, key))
-    bucket = F.substring("_ticket", 1, TICKET_DIGITS)
+    digits = math.ceil(math.log(BUCKETS_PER_PARTITION * shuffle_partitions(frame), 16))
+    bucket = F.substring("_ticket", 1, digits)
     return bucketed_totals(ticketed, groups, bucket, ["_ticket", key], {name: F.lit(1)}).drop("_ticket")
 
 

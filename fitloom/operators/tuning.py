@@ -1,73 +1,52 @@
 """Random search with cross-validation (Bergstra and Bengio, 2012).
 
-Each fold gets its own encoder, class weights and synthetic rows, made from its training rows
-alone. They are made once and shared by all settings of all models, whose fits run concurrently.
-MLlib's CrossValidator would redo them per setting, and knows neither folds in time order nor
-steps that apply to training rows only.
+Folds are prepared once and shared by all settings of all models, whose fits run concurrently.
+MLlib's CrossValidator would prepare them again for each setting, and knows neither folds in time
+order nor steps that apply to training rows only.
 """
 
 import itertools
-import math
 import random
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
 from statistics import fmean
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
 from fitloom.functions.randomness import SEED
 from fitloom.operators.cleaning import union_named
-from fitloom.operators.encoding import Encoder, fit_encoders
-from fitloom.operators.labels import MAX_CLASSES
-from fitloom.operators.learners import BINARY, FittedModel, TrainingSet
+from fitloom.operators.encoding import Encoder
+from fitloom.operators.folds import Fold, Preparation, PreparedFold, prepare_folds
+from fitloom.operators.learners import BINARY, FittedModel
 from fitloom.operators.metrics import confusion_counts, multiclass_metrics, regression_metrics, threshold_metrics
-from fitloom.operators.oversampling import minority_deficit, synthetic_rows
-from fitloom.runtime import collect_bounded, concurrent_map, concurrently, materialise, small_table
+from fitloom.runtime import CONCURRENT_ACTIONS, concurrent_map, cores, materialise, small_table
 
-# Partition counts follow from row counts alone, so a fit does not depend on the cluster's size.
-MIN_PARTITION_ROWS, MAX_PARTITION_ROWS, FEW_PARTITIONS = 12_000, 500_000, 8
 TOP_FEATURES = 20
+# Fits overlap until they offer this many tasks per core. Each caches its rows, so large ones go two at a time.
+TASKS_PER_CORE = 8
 
 
 @dataclass(frozen=True)
 class Goal:
-    """What a search maximises on scored validation rows, and whether labels are classes."""
+    """What a search maximises on scored validation rows.
+
+    `classes` are those that models know even if training lacks them; None marks a regression.
+    """
 
     measure: Callable[[DataFrame], float]
-    has_classes: bool = True
-    fixed_classes: Sequence = ()
+    classes: Sequence | None = ()
 
     def over(self, classes: Iterable) -> "Goal":
-        """The same goal for models that know these classes even if training lacks some."""
-        return replace(self, fixed_classes=tuple(classes))
+        """The same goal with other classes."""
+        return replace(self, classes=tuple(classes))
 
 
-BINARY_F1 = Goal(lambda scored: threshold_metrics(scored).first().f1, fixed_classes=BINARY)
+BINARY_F1 = Goal(lambda scored: threshold_metrics(scored).first().f1, classes=BINARY)
 WEIGHTED_F1 = Goal(lambda scored: multiclass_metrics(confusion_counts(scored)).first().f1_weighted)
 MACRO_F1 = Goal(lambda scored: multiclass_metrics(confusion_counts(scored)).first().f1_macro)
-LOW_MAE = Goal(lambda scored: -regression_metrics(scored).first().mae, has_classes=False)
-
-
-@dataclass(frozen=True)
-class Fold:
-    """The conditions that select one fold's training and validation rows."""
-
-    training: Column
-    validation: Column | None
-
-
-def rotating_folds(count: int) -> list[Fold]:
-    """Each value of the `fold` column validates while all others train."""
-    return [Fold(F.col("fold") != number, F.col("fold") == number) for number in range(count)]
-
-
-def forward_folds(count: int) -> list[Fold]:
-    """Each value of the `fold` column from 0 validates while all lower ones train."""
-    return [Fold(F.col("fold") < number, F.col("fold") == number) for number in range(count)]
+LOW_MAE = Goal(lambda scored: -regression_metrics(scored).first().mae, classes=None)
 
 
 @dataclass(frozen=True)
@@ -95,6 +74,10 @@ class Search:
             return combinations
         return random.Random(seed).sample(combinations, self.draws)
 
+    def fit(self, fold: PreparedFold, number: int) -> FittedModel:
+        """Fit the setting of this number on a fold's training rows."""
+        return self.learner(fold.training[self.oversample], **self.settings()[number])
+
 
 @dataclass(frozen=True)
 class Tuned:
@@ -130,118 +113,40 @@ def mean_score(fold_scores: Sequence[float | None]) -> float:
     return fmean([score for score in fold_scores if score is not None] or [0.0])
 
 
-def _sizes(examples: DataFrame, scopes: Sequence[Column], goal: Goal) -> list[dict]:
-    """For each scope its rows per class; a regression has the single class 0."""
-    label = F.col("label") if goal.has_classes else F.lit(0).alias("label")
-    counted = examples.groupBy(label).agg(F.array(*map(F.count_if, scopes)))
-    counts = {name: [0] * len(scopes) for name in goal.fixed_classes}
-    counts.update(collect_bounded(counted, MAX_CLASSES, "classes"))
-    return [{name: counts[name][scope] for name in sorted(counts)} for scope in range(len(scopes))]
-
-
-def _oversampled(rows: DataFrame, sizes: Mapping) -> tuple[DataFrame, Mapping]:
-    label, deficit = minority_deficit(sizes)
-    points = rows.select("key", "label", vector_to_array("features").alias("point"))
-    made = synthetic_rows(points.where(F.col("label") == label), deficit)
-    both = points.withColumn("key", F.xxhash64("key")).unionByName(
-        made.select(F.col("synthetic_no").alias("key"), F.lit(label).alias("label"), "point")
-    )
-    # The new vector has no metadata on purpose: between two rows, an indicator is a fraction.
-    return both.withColumn("features", array_to_vector("point")), {**sizes, label: sizes[label] + deficit}
-
-
-def _training_set(rows: DataFrame, encoder: Encoder, sizes: Mapping, oversample: bool) -> TrainingSet:
-    """Store encoded rows in a layout fixed by their keys, because MLlib's sampling follows the layout."""
-    rows = encoder.encode(rows)
-    if oversample:
-        rows, sizes = _oversampled(rows, sizes)
-    count = sum(sizes.values())
-    partitions = max(math.ceil(count / MAX_PARTITION_ROWS), min(math.ceil(count / MIN_PARTITION_ROWS), FEW_PARTITIONS))
-    laid_out = rows.repartition(partitions, "key").sortWithinPartitions("key")
-    return TrainingSet(materialise(laid_out.select("features", "label")), len(encoder.names), sizes)
-
-
-@dataclass(frozen=True)
-class _Prepared:
-    """One fold's encoder, its training sets with and without oversampling, and its validation rows."""
-
-    encoder: Encoder
-    training: Mapping[bool, TrainingSet]
-    validation: DataFrame | None
-
-    @classmethod
-    def of(cls, examples: DataFrame, fold: Fold, encoder: Encoder, sizes: Mapping, variants: set[bool]) -> "_Prepared":
-        def validation() -> DataFrame | None:
-            if fold.validation is None:
-                return None
-            return materialise(encoder.encode(examples.where(fold.validation)).select("key", "features", "label"))
-
-        rows = examples.where(fold.training)
-        builders = [partial(_training_set, rows, encoder, sizes, oversample) for oversample in variants]
-        held_back, *sets = concurrently(examples.sparkSession, validation, *builders)
-        return cls(encoder, dict(zip(variants, sets)), held_back)
-
-    def fit(self, search: Search, number: int) -> FittedModel:
-        return search.learner(self.training[search.oversample], **search.settings()[number])
-
-
-def _prepare(
-    examples: DataFrame, folds: Sequence[Fold], variants: set[bool], goal: Goal, scale: bool, complete: bool
-) -> list[_Prepared | None]:
-    """Each fold, or None if it lacks rows on either side, and lastly all examples for the refit."""
-    spark = examples.sparkSession
-    held_back = [fold.validation for fold in folds]
-    folds = [*folds, Fold(F.lit(True), None)]
-    scopes = [fold.training for fold in folds]
-    encoders, sizes = concurrently(
-        spark,
-        lambda: [Encoder.plain(examples)] * len(scopes) if complete else fit_encoders(examples, scopes, scale),
-        lambda: _sizes(examples, [*scopes, *held_back, F.lit(True)], goal),
-    )
-
-    def prepare(at: int) -> _Prepared | None:
-        usable = encoders[at].names and sum(sizes[at].values()) > 1 and any(sizes[len(folds) + at].values())
-        return _Prepared.of(examples, folds[at], encoders[at], sizes[at], variants) if usable else None
-
-    return concurrent_map(spark, prepare, range(len(folds)))
-
-
 def tune(
     examples: DataFrame,
     searches: Mapping[str, Search],
     goal: Goal,
     folds: Sequence[Fold] = (),
-    scale: bool = False,
-    complete: bool = False,
+    preparation: Preparation = Preparation.FILL,
 ) -> dict[str, Tuned]:
     """Run named searches on training examples and refit each one's best setting on all of them.
 
     Examples have a `key`, a `label` and `inputs`, and whatever the folds refer to. They are read
     several times, so they should be materialised. Without folds the first setting is fitted.
-    `scale` standardises the numbers. `complete` promises inputs that are all finite numbers, which
-    spares the passes that find fill values.
     """
-    variants = {search.oversample for search in searches.values()}
-    *prepared, whole = _prepare(examples, folds, variants, goal, scale, complete)
+    spark, oversampling = examples.sparkSession, {search.oversample for search in searches.values()}
+    *prepared, whole = prepare_folds(examples, [*folds, Fold(F.lit(True))], preparation, goal.classes, oversampling)
     if whole is None:
         raise InputError("A model needs at least two training rows with feature values.")
+    at_once = min(max(TASKS_PER_CORE * cores(examples) // whole.partitions, 2), CONCURRENT_ACTIONS)
+    numbers = {name: range(len(search.settings())) for name, search in searches.items()}
 
     def validate(trial: tuple[str, int, int]) -> float | None:
         name, number, at = trial
-        if prepared[at] is None or len(searches[name].settings()) == 1:
+        if prepared[at] is None or len(numbers[name]) == 1:
             return None
-        return goal.measure(prepared[at].fit(searches[name], number).score(prepared[at].validation))
+        return goal.measure(searches[name].fit(prepared[at], number).score(prepared[at].validation))
 
-    numbers = {name: range(len(search.settings())) for name, search in searches.items()}
     trials = [(name, number, at) for name in searches for number in numbers[name] for at in range(len(folds))]
-    results = dict(zip(trials, concurrent_map(examples.sparkSession, validate, trials)))
+    results = dict(zip(trials, concurrent_map(spark, validate, trials, at_once)))
 
     def refit(name: str) -> Tuned:
         scores = [[results[name, number, at] for at in range(len(folds))] for number in numbers[name]]
         best = max(numbers[name], key=lambda number: mean_score(scores[number]))
-        return Tuned(searches[name], scores, best, whole.encoder, whole.fit(searches[name], best))
+        return Tuned(searches[name], scores, best, whole.encoder, searches[name].fit(whole, best))
 
-    return dict(zip(searches, concurrent_map(examples.sparkSession, refit, searches)))
+    return dict(zip(searches, concurrent_map(spark, refit, searches, at_once)))
 
 
 def score_stacked(models: Mapping[str, Tuned], examples: DataFrame, outputs: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fitloom.operators import metrics, splits
 from fitloom.operators.cleaning import numeric_columns, to_examples
 from fitloom.operators.encoding import fit_encoder
+from fitloom.operators.folds import rotating_folds
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.labels import class_index, class_sizes, class_weights
 from fitloom.operators.learners import forest_classifier
@@ -13,7 +14,7 @@ from fitloom.operators.medians import approximate_medians
 from fitloom.operators.points import Points
 from fitloom.operators.ranking import ordered_rank
 from fitloom.operators.silhouette import cluster_quality
-from fitloom.operators.tuning import WEIGHTED_F1, Search, rotating_folds, search_report, tune
+from fitloom.operators.tuning import WEIGHTED_F1, Search, search_report, tune
 from fitloom.plans.common import training_side
 from fitloom.plans.cover.study import LIGHT, Effort, rare_class_models, study_cover
 from fitloom.runtime import materialise, small_table

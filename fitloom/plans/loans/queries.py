@@ -10,21 +10,13 @@ from fitloom.functions.parsing import finite, token
 from fitloom.operators import metrics
 from fitloom.operators.cleaning import labelled, to_examples
 from fitloom.operators.encoding import fit_encoder
+from fitloom.operators.folds import rotating_folds
 from fitloom.operators.labels import class_sizes, token_label
 from fitloom.operators.learners import logistic
 from fitloom.operators.neighbours import nearest_neighbours
 from fitloom.operators.oversampling import NEIGHBOURS, minority_deficit, synthetic_rows
 from fitloom.operators.splits import stratified_folds, stratified_split
-from fitloom.operators.tuning import (
-    BINARY_F1,
-    Search,
-    Tuned,
-    mean_score,
-    rotating_folds,
-    score_side_by_side,
-    search_report,
-    tune,
-)
+from fitloom.operators.tuning import BINARY_F1, Search, Tuned, mean_score, score_side_by_side, search_report, tune
 from fitloom.plans.common import held_out_side, training_side
 from fitloom.plans.loans.study import FOLDS, FULL, LIGHT, report_labels, study_loans
 from fitloom.runtime import concurrently, materialise, small_table

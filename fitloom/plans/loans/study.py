@@ -10,11 +10,12 @@ from fitloom.functions.parsing import token
 from fitloom.functions.roles import require_role, verbatim
 from fitloom.operators import metrics
 from fitloom.operators.cleaning import labelled, to_examples, with_row_key
+from fitloom.operators.folds import rotating_folds
 from fitloom.operators.labels import binary_mappings, class_sizes, token_label
 from fitloom.operators.learners import BINARY, UNLIMITED, decision_tree, logistic
 from fitloom.operators.ranking import leaderboard
 from fitloom.operators.splits import stratified_split
-from fitloom.operators.tuning import BINARY_F1, Search, rotating_folds, score_stacked, search_report, tune
+from fitloom.operators.tuning import BINARY_F1, Search, score_stacked, search_report, tune
 from fitloom.plans.common import held_out_side, training_side, without_duplicates
 from fitloom.runtime import collect_bounded, concurrently, materialise
 from fitloom.sources.csv_files import read_csv

@@ -72,6 +72,12 @@ def recommend_user_based(spark: SparkSession, sf_dir: str) -> DataFrame:
     return RatingMatrix(_ratings(spark, sf_dir)).user_based()
 
 
+def recommend_user_based_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """`recommend_user_based` from approximate neighbours, in time nearly linear in users."""
+    matrix = RatingMatrix(_ratings(spark, sf_dir))
+    return matrix.user_based(neighbours=approximate_neighbours(matrix.cells))
+
+
 def recommend_item_based(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten unseen movies per user, from their likeness to the movies that the user rated."""
     return RatingMatrix(_ratings(spark, sf_dir)).item_based()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.randomness import SEED
 from fitloom.operators import images
+from fitloom.operators.folds import Preparation
 from fitloom.operators.labels import class_sizes
 from fitloom.operators.learners import softmax
 from fitloom.operators.metrics import accuracy
@@ -60,7 +61,7 @@ def sign_softmax_head(spark: SparkSession, sf_dir: str) -> DataFrame:
     examples = embedded.select(F.col("file_path").alias("key"), "label", inputs.alias("inputs"))
     split = materialise(stratified_split(examples, "key", "label"))
     goal = MACRO_F1.over(class_sizes(split, "label"))
-    head = tune(training_side(split), {"head": Search(softmax)}, goal, complete=True)["head"]
+    head = tune(training_side(split), {"head": Search(softmax)}, goal, preparation=Preparation.NONE)["head"]
     scored = head.score(split).select("key", "split", "label", "probabilities", "prediction")
     return scored.toDF("file_path", "split", "label", "probabilities", "predicted")
 

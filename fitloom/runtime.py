@@ -58,16 +58,10 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def collect_if_small(frame: DataFrame, limit: int) -> list[Row] | None:
-    """All rows of a frame, or None if it has more than `limit`."""
-    rows = frame.limit(limit + 1).collect()
-    return rows if len(rows) <= limit else None
-
-
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a model-sized frame; more than `limit` is an error, never a truncation."""
-    rows = collect_if_small(frame, limit)
-    if rows is None:
+    rows = frame.limit(limit + 1).collect()
+    if len(rows) > limit:
         raise TooLargeError(f"Found more than {limit:,} {what}.")
     return rows
 
@@ -86,6 +80,13 @@ def cores(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """Into how many partitions the frame's session shuffles, before it merges small ones."""
+    conf = frame.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(frame: DataFrame, units: int, most_per_task: int) -> int:
     """Tasks for so many units of costly work: enough to fill the cluster and to keep each short.
 
@@ -109,9 +110,9 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores(scan), key)
 
 
-def concurrent_map(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Apply a function that starts Spark jobs to all items at once, keeping their order."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+def concurrent_map(spark: SparkSession, action: Callable, items: Iterable, at_once: int = CONCURRENT_ACTIONS) -> list:
+    """Apply a function that starts Spark jobs to several items at once, keeping their order."""
+    with ThreadPoolExecutor(at_once) as pool:
         # Each call gets its own copy of the caller's job group and other local properties.
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         try:

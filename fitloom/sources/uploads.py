@@ -58,8 +58,8 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 def csv_files(files: DataFrame) -> DataFrame:
     """Per file its `text` (null if unreadable), `header` (null if empty) and normalised `names`."""
-    decoded = files.select("file_path", _utf8().alias("text"))
-    return _with_header(decoded.withColumn("text", _if_well_quoted(F.col("text"))))
+    headed = _with_header(files.select("file_path", _utf8().alias("text")))
+    return headed.withColumn("text", _if_well_quoted(F.col("text")))
 
 
 def with_positions(files: DataFrame, roles: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -120,7 +120,8 @@ def bound_records(files: DataFrame, roles: Sequence[str]) -> DataFrame:
 def infer_schemas(files: DataFrame) -> DataFrame:
     """Per column of each of the `csv_files` with records: row_count, missing_count and kind."""
     records = _records(files, ["header"]).where("place > 0")
-    cells = records.select("file_path", "fields", F.posexplode("header").alias("position", "column_name"))
+    # From the plain generator Spark would infer a filter on the header, and parse each file again for it.
+    cells = records.select("file_path", "fields", F.posexplode_outer("header").alias("position", "column_name"))
     values = cells.withColumn("value", unless_missing(_field("position")))
     return values.groupBy("file_path", "position", "column_name").agg(
         F.count("*").alias("row_count"),

@@ -24,10 +24,10 @@ def _files(folder: str, *prefixes: str) -> Iterator[tuple[str, bytes]]:
     return ((path, content) for path, content in zip(rows.file_path, rows.file_bytes) if path.startswith(prefixes))
 
 
-def _records(content: bytes) -> list[list[str]]:
+def _records(content: bytes, strict: bool = True) -> list[list[str]]:
     """All records, padded or cut to the header; none if the file is unreadable."""
     try:
-        found = [row for row in csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), strict=True) if row]
+        found = [row for row in csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), strict=strict) if row]
     except (UnicodeDecodeError, csv.Error):
         return []
     return [(row + [""] * len(found[0]))[: len(found[0])] for row in found]
@@ -61,7 +61,7 @@ def column_role_binding(folder: str) -> pd.DataFrame:
     rows = []
     for path, content in _files(folder, "exam/", "shoppers/", "cover/", "loans/", "weekly/"):
         subject = path.split("/")[0]
-        for header in _records(content)[:1]:
+        for header in _records(content, strict=False)[:1]:
             for role, at in zip(ROLES[subject], _positions(header, subject)):
                 rows.append((path, role, None if at is None else header[at], at))
     return pd.DataFrame(rows, columns=["file_path", "role", "column_name", "position"])

@@ -56,6 +56,16 @@ def test_approximate_neighbours_come_close_with_small_blocks(spark, medium, monk
     assert np.allclose(both.similarity_x, both.similarity_y)
 
 
+def test_recommendations_follow_the_approximate_neighbours(spark, odd, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 40)
+    cells = run_sql(odd, sql.USER_MOVIE_MATRIX).query("seen")
+    offers = local(queries.nearest_users_approx(spark, odd)).merge(cells.rename(columns={"user_id": "neighbour_id"}))
+    sums = offers.assign(weighted=offers.similarity * offers.rating).groupby(["user_id", "movie_id"]).sum()
+    scores = (sums.weighted / sums.similarity).drop(list(zip(cells.user_id, cells.movie_id)), errors="ignore")
+    best = scores.sort_values(key=lambda score: -score.round(9), kind="stable").groupby("user_id").head(10)
+    assert_same_rows(queries.recommend_user_based_approx(spark, odd).drop("rank"), best.reset_index(name="score"))
+
+
 def test_precision_per_user_and_its_summary(spark, tables):
     expected = plain_tables.precision_per_user(plain_tables.usable_ratings(tables))
     assert_same_rows(queries.precision_per_user(spark, tables), expected)

@@ -7,7 +7,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from fitloom import cli, runtime
-from fitloom.operators.tuning import Goal, Search, rotating_folds, tune
+from fitloom.operators.folds import rotating_folds
+from fitloom.operators.tuning import Goal, Search, tune
 
 
 def test_scratch_paths_lie_in_the_configured_shared_folder(spark):
@@ -40,7 +41,7 @@ def test_folds_are_prepared_and_oversampled_without_their_validation_rows(spark)
         return SimpleNamespace(score=lambda frame: (values(training.rows), values(frame), quality))
 
     seen = []
-    goal = Goal(lambda outcome: seen.append(outcome[:2]) or outcome[2], fixed_classes=(0, 1))
+    goal = Goal(lambda outcome: seen.append(outcome[:2]) or outcome[2], classes=(0, 1))
     search = Search(learner, {"quality": (0.1, 0.7, 0.7)}, draws=3, oversample=True)
     tuned = tune(examples, {"model": search}, goal, rotating_folds(2))["model"]
     assert tuned.best == 1
