@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import os
 import typing
 from collections.abc import Sequence
 
@@ -15,7 +16,7 @@ from fitloom.plans.music import study as music
 from fitloom.plans.sales import study as sales
 from fitloom.plans.shoppers import study as shoppers
 from fitloom.plans.signs import study as signs
-from fitloom.session import build_session
+from fitloom.session import build_session, local_session
 
 STUDIES = {
     "exams": exams.run,
@@ -55,6 +56,7 @@ OPTION_HELP = {
 def build_parser() -> argparse.ArgumentParser:
     """A parser for all studies."""
     parser = argparse.ArgumentParser(prog="fitloom", description="Run a modelling study on Spark.")
+    parser.add_argument("--local", action="store_true", help="run on this machine, with settings sized for it")
     commands = parser.add_subparsers(dest="study", required=True)
     for study, run in STUDIES.items():
         command = commands.add_parser(study, help=run.__doc__, description=run.__doc__)
@@ -72,7 +74,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("fitloom").setLevel(logging.INFO)
+    spark = local_session(os.cpu_count()) if options.pop("local") else build_session()
     try:
-        STUDIES[options.pop("study")](build_session(), **options).show(truncate=False)
+        STUDIES[options.pop("study")](spark, **options).show(truncate=False)
     except (InputError, TooLargeError) as error:
         parser.exit(1, f"error: {error}\n")

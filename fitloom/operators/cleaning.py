@@ -4,6 +4,7 @@ import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
@@ -24,6 +25,16 @@ def union_named(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
     return union_all(frame.select(F.lit(name).alias(column), "*") for name, frame in frames.items())
 
 
+def with_computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """`withColumns` for costly expressions, which Spark would otherwise repeat in every filter on them.
+
+    Filters are not pushed through a generator, so the values come from one that yields a single row.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    computed = frame.withColumn("_once", F.explode(F.array(values)))
+    return computed.withColumns({name: F.col("_once")[name] for name in columns}).drop("_once")
+
+
 def duplicate_counts(frame: DataFrame) -> DataFrame:
     """One row: rows_before, duplicates_removed and rows_after of whole-row duplicate removal."""
     copies = frame.groupBy(*map(verbatim, frame.columns)).agg(F.count("*").alias("_copies"))
@@ -33,6 +44,20 @@ def duplicate_counts(frame: DataFrame) -> DataFrame:
     )
 
 
+def distinct_stream(rows: DataFrame) -> DataFrame:
+    """The first copy of each row of a stream.
+
+    Spark's streaming operator sends every copy to the task that holds its state. Copies within an
+    Arrow batch are dropped beforehand, so that a flood of one row cannot swamp that task.
+    """
+
+    def thin(batches):
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates()
+
+
 def numeric_columns(schema: StructType) -> list[str]:
     """The integer and floating columns. All others, booleans included, count as categorical."""
     return [field.name for field in schema if isinstance(field.dataType, NumericType)]

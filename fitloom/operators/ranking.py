@@ -1,7 +1,7 @@
 """Ranks, running totals and top-k that never sort a whole table or group in one task.
 
 The order is cut into buckets. Each bucket is numbered on its own and shifted by the totals of
-the buckets before it, so only one row per bucket passes through a group-wide window.
+the buckets before it, so only one row per bucket is ever brought together.
 """
 
 import math
@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from fitloom.functions.randomness import SEED, lottery_ticket
 from fitloom.runtime import collect_bounded, materialise, shuffle_partitions, small_table
@@ -21,42 +21,56 @@ MAX_CONTESTANTS = 10_000
 _PARTIAL_TOP_K = 1000
 
 
-def bucketed_totals(
+def _offsets_in_groups(per_slot: DataFrame, groups: Sequence[str], names: Sequence[str]) -> DataFrame:
+    slots = Window.partitionBy(*(F.col("_slot")[name] for name in groups)).orderBy("_slot._bucket")
+    earlier = slots.rowsBetween(Window.unboundedPreceding, -1)
+    whole = slots.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = [F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in names]
+    return per_slot.select("_slot", *before, *(F.sum(name).over(whole) for name in names))
+
+
+def _offsets_overall(per_slot: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Without groups there is just one row per bucket, so the offsets are few enough to broadcast."""
+    rows, running = [], [0] * len(names)
+    for slot, *amounts in sorted(per_slot.collect()):
+        rows.append((tuple(slot), *running))
+        running = [done + amount for done, amount in zip(running, amounts)]
+    counts = [StructField(str(at), LongType()) for at in range(2 * len(names))]
+    schema = StructType([per_slot.schema["_slot"], *counts])
+    return F.broadcast(small_table(per_slot.sparkSession, [(*row, *running) for row in rows], schema))
+
+
+def _bucketed_totals(
     frame: DataFrame,
     groups: Sequence[str],
     bucket: Column,
     order: Sequence[Column | str],
     amounts: Mapping[str, Column],
 ) -> DataFrame:
-    """Add each amount's running total as `name`, and its total in the group as `name_total`.
-
-    `bucket` must never decrease along `order`, and take boundedly many values.
-    """
+    """`running_totals` given a `bucket` that never decreases along the order and takes few values."""
     # Inside a struct, null group values join like any other.
     slotted = frame.withColumn("_slot", F.struct(*groups, bucket.alias("_bucket")))
     per_slot = slotted.groupBy("_slot").agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
-    # Without groups Spark warns that this window has no partitions. It sees one row per bucket.
-    slots = Window.partitionBy(*(F.col("_slot")[name] for name in groups)).orderBy("_slot._bucket")
-    earlier = slots.rowsBetween(Window.unboundedPreceding, -1)
-    whole = slots.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = per_slot.select(
-        "_slot",
-        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in amounts),
-        *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
-    )
+    names = list(amounts)
+    offsets = _offsets_in_groups(per_slot, groups, names) if groups else _offsets_overall(per_slot, names)
+
+    helpers = ["_slot", *(f"_before_{name}" for name in names)]
+    shifted = slotted.join(offsets.toDF(*helpers, *(f"{name}_total" for name in names)), "_slot")
     inside = Window.partitionBy("_slot").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {name: F.col(f"_before_{name}") + F.sum(value).over(inside) for name, value in amounts.items()}
-    helpers = ["_slot", *(f"_before_{name}" for name in amounts)]
-    return slotted.join(offsets, "_slot").withColumns(running).drop(*helpers)
+    return shifted.withColumns(running).drop(*helpers)
 
 
 def running_totals(
     frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """`bucketed_totals` for any order without ties; the buckets are Spark's range partitions."""
+    """Add each whole-number amount's running total as `name`, and its total in the group as `name_total`.
+
+    The order must have no ties. The buckets are Spark's range partitions.
+    """
     ranged = frame.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
     # Range bounds come from a sample, so they are fixed before two branches rely on them.
-    return bucketed_totals(materialise(ranged), groups, F.col("_range"), order, amounts).drop("_range")
+    return _bucketed_totals(materialise(ranged), groups, F.col("_range"), order, amounts).drop("_range")
 
 
 def ordered_rank(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -69,7 +83,7 @@ def random_rank(frame: DataFrame, groups: Sequence[str], key: str, name: str, se
     ticketed = frame.withColumn("_ticket", lottery_ticket(seed, key))
     digits = math.ceil(math.log(BUCKETS_PER_PARTITION * shuffle_partitions(frame), 16))
     bucket = F.substring("_ticket", 1, digits)
-    return bucketed_totals(ticketed, groups, bucket, ["_ticket", key], {name: F.lit(1)}).drop("_ticket")
+    return _bucketed_totals(ticketed, groups, bucket, ["_ticket", key], {name: F.lit(1)}).drop("_ticket")
 
 
 def top_k(

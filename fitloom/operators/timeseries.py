@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.dates import CALENDAR_FEATURES, calendar_features
 from fitloom.functions.parsing import local_time
 from fitloom.functions.roles import verbatim
-from fitloom.operators.cleaning import as_number
+from fitloom.operators.cleaning import as_number, with_computed_once
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.ranking import ordered_rank
 from fitloom.operators.splits import TEST, TEST_SHARE, TRAIN, VALIDATION, exact_share
@@ -39,7 +39,7 @@ TIME_FEATURES = (
 
 def checked_rows(rows: DataFrame, date: str, measure: str, date_format: str | None = None) -> DataFrame:
     """Add the parsed `ts` and `amount`, and a `status` of ok, bad_date or bad_amount."""
-    parsed = rows.withColumns({"ts": local_time(verbatim(date), date_format), "amount": as_number(rows, measure)})
+    parsed = with_computed_once(rows, ts=local_time(verbatim(date), date_format), amount=as_number(rows, measure))
     status = F.when(F.isnull("ts"), "bad_date").when(F.isnull("amount"), "bad_amount").otherwise("ok")
     return parsed.withColumn("status", status)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
 from fitloom.functions.parsing import finite
-from fitloom.operators.cleaning import labelled, to_examples
+from fitloom.operators.cleaning import complete_rows, labelled, to_examples
 from fitloom.operators.encoding import fit_encoder
 from fitloom.operators.least_squares import fit_subsets, linear_predictions
 from fitloom.operators.linear_scorer import LinearScorer
@@ -27,14 +27,14 @@ def _students(spark: SparkSession, sf_dir: str, *inputs: str) -> DataFrame:
 
 
 def exam_examples(spark: SparkSession, sf_dir: str, *inputs: str) -> DataFrame:
-    """The distinct students who have a score, as examples with the named inputs or all of them."""
-    return labelled(_students(spark, sf_dir, *inputs))
+    """The distinct students who have a score, as materialised examples with the named inputs or all of them."""
+    return materialise(labelled(_students(spark, sf_dir, *inputs)))
 
 
 def exam_random_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mark exactly a fifth of the students, rounded up, as test rows; the same ones on every run."""
     scores = load_table(spark, sf_dir, "student_records").select("student_id", "exam_score")
-    return random_split(scores.where(finite(F.col("exam_score")).isNotNull()).distinct(), "student_id")
+    return random_split(materialise(complete_rows(scores, [F.col("exam_score")]).distinct()), "student_id")
 
 
 def exam_design_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.parsing import decimal_number, inferred_kind, unless_missing, whole_id
 from fitloom.functions.roles import ROLES, normalised_headers, role_position
+from fitloom.operators.cleaning import with_computed_once
 from fitloom.runtime import cores
 from fitloom.sources.csv_files import existing
 
@@ -101,8 +102,7 @@ def _records(files: DataFrame, carried: Sequence[str]) -> DataFrame:
     records = pieces.select("*", F.posexplode("records").alias("offset", "record"))
     place = (F.col("piece") * RECORDS_PER_PIECE + F.col("offset")).alias("place")
     fields = F.when(separator.isNull(), _csv_fields(record)).otherwise(F.split(record, separator))
-    # As a generator's output the fields are split once, however many later filters look at them.
-    return records.select("file_path", *carried, place, F.explode(F.array(fields)).alias("fields"))
+    return with_computed_once(records, fields=fields).select("file_path", *carried, place, "fields")
 
 
 def _field(position: Column | str) -> Column:
@@ -132,9 +132,8 @@ def infer_schemas(files: DataFrame) -> DataFrame:
 
 def typed_ratings(records: DataFrame, user: Column, movie: Column, rating: Column, *kept: str) -> DataFrame:
     """The records whose three texts are numbers, as user_id, movie_id and rating."""
-    ids = whole_id(user).alias("user_id"), whole_id(movie).alias("movie_id")
-    typed = F.struct(*ids, decimal_number(rating).alias("rating"))
-    return records.select(*kept, F.inline(F.array(typed))).dropna()
+    typed = {"user_id": whole_id(user), "movie_id": whole_id(movie), "rating": decimal_number(rating)}
+    return with_computed_once(records, **typed).select(*kept, *typed).dropna()
 
 
 def ingest_ratings(files: DataFrame) -> DataFrame:
