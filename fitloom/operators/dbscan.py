@@ -3,7 +3,8 @@
 Dense data has quadratically many pairs within reach, so pairs are avoided with a grid whose cells
 have a diagonal just under eps (Gan and Tao, 2015). A cell with enough rows is all cores, and only
 the few points of the other cells count their neighbours. The cores of a cell share a cluster, so
-clusters are components of a graph of cells.
+clusters are components of a graph of cells. Every setting has its own `graph`; a `patch` is a cell,
+or a part of one that had to be looked at more closely.
 """
 
 import math
@@ -69,7 +70,7 @@ def _sparse_pairs(gridded: DataFrame, enough: int) -> DataFrame:
     )
     met = lookup_join(gridded, materialise(_moved(seekers, _NEARBY)), cell)
     reached = met.where(_within(F.col("x") - F.col("seeker_x"), F.col("y") - F.col("seeker_y")))
-    return materialise(reached.select("eps", "seeker", "first_key", "weight"))
+    return materialise(reached.select("seeker", *gridded.columns))
 
 
 def _patches(cores: DataFrame) -> DataFrame:
@@ -162,49 +163,54 @@ def _cell_clusters(cores: DataFrame) -> DataFrame:
     return materialise(_cell_roots(cores).select("graph", "patch", cluster.alias("cluster")))
 
 
+def _gridded(points: Points, settings: Sequence[Density]) -> DataFrame:
+    """Each point once per `eps`, with the `column` and `row` of its cell in that grid."""
+    radii = F.explode(F.lit(sorted({float(setting.eps) for setting in settings})))
+    x, y, side = F.col("point")[0], F.col("point")[1], F.col("eps") * _SIDE_RATIO
+    placed = {"x": x, "y": y, "column": F.floor(x / side), "row": F.floor(y / side)}
+    return points.rows.withColumn("eps", radii).withColumns(placed).select("first_key", "weight", "eps", *placed)
+
+
+def _with_outcomes(points: Points, outcomes: DataFrame, setting_count: int) -> Points:
+    """Gather each point's rows of graph, cluster and core into arrays; where it has none, it is noise."""
+    by_graph = F.map_from_entries(F.collect_list(F.struct("graph", F.struct("cluster", "core"))))
+    gathered = outcomes.groupBy("first_key").agg(by_graph.alias("found"))
+    each = F.transform(F.sequence(F.lit(0), F.lit(setting_count - 1)), lambda graph: F.try_element_at("found", graph))
+    labelled = points.rows.join(gathered, "first_key", "left").select(
+        *points.rows.columns,
+        F.transform(each, lambda outcome: F.coalesce(outcome["cluster"], F.lit(NOISE))).alias("labels"),
+        F.transform(each, lambda outcome: F.coalesce(outcome["core"], F.lit(False))).alias("cores"),
+    )
+    return Points(materialise(labelled), points.count, points.width)
+
+
 def dbscan(points: Points, settings: Sequence[Density]) -> Points:
     """Add `labels` and `cores` to two-dimensional points: a cluster and a flag for each setting.
 
     Clusters count from 0 in the order of their smallest core key. A point that is no core takes the
     lowest cluster with a core in reach, or NOISE.
     """
-    x, y, side = F.col("x"), F.col("y"), F.col("eps") * _SIDE_RATIO
-    gridded = points.rows.select(
-        "first_key",
-        "weight",
-        F.col("point")[0].alias("x"),
-        F.col("point")[1].alias("y"),
-        F.explode(F.lit(sorted({float(setting.eps) for setting in settings}))).alias("eps"),
-    ).withColumns({"column": F.floor(x / side), "row": F.floor(y / side)})
+    gridded = _gridded(points, settings)
     pairs = _sparse_pairs(gridded, max(setting.min_samples for setting in settings))
-    support = pairs.groupBy("eps", F.col("seeker").alias("first_key")).agg(F.sum("weight").alias("support"))
-
+    per_seeker = pairs.groupBy("eps", F.col("seeker").alias("first_key"))
+    support = materialise(per_seeker.agg(F.sum("weight").alias("support")))
     numbered = [(number, float(eps), least) for number, (eps, least) in enumerate(settings)]
-    graphs = F.broadcast(small_table(points.rows.sparkSession, numbered, "graph int, eps double, min_samples int"))
-    cores = (
-        lookup_join(gridded, materialise(support), ["eps", "first_key"], "left")
-        .join(graphs, "eps")
-        .where(F.col("support").isNull() | (F.col("support") >= F.col("min_samples")))
-        .select("graph", "eps", "first_key", "x", "y", F.array("column", "row").alias("patch"))
-    )
-    clustered = lookup_join(cores, _cell_clusters(cores), ["graph", "patch"])
-
-    own = clustered.select("graph", "first_key", "cluster", F.lit(True).alias("core"))
-    offered = pairs.join(clustered, ["eps", "first_key"]).select("graph", "seeker", "cluster", F.lit(False))
-    outcomes = (
-        own.union(offered)
-        .groupBy("first_key", "graph")
-        .agg(F.min("cluster").alias("cluster"), F.max("core").alias("core"))
-        .groupBy("first_key")
-        .agg(F.map_from_entries(F.collect_list(F.struct("graph", F.struct("cluster", "core")))).alias("found"))
-    )
-    each = F.transform(F.sequence(F.lit(0), F.lit(len(settings) - 1)), lambda at: F.try_element_at("found", at))
-    labelled = points.rows.join(outcomes, "first_key", "left").select(
-        *points.rows.columns,
-        F.transform(each, lambda outcome: F.coalesce(outcome["cluster"], F.lit(NOISE))).alias("labels"),
-        F.transform(each, lambda outcome: F.coalesce(outcome["core"], F.lit(False))).alias("cores"),
-    )
-    return Points(materialise(labelled), points.count, points.width)
+    graphs = small_table(points.rows.sparkSession, numbered, "graph int, eps double, min_samples int")
+
+    def cores_among(rows: DataFrame) -> DataFrame:
+        """A row for each graph in which the row's point is a core. Points of dense cells were never counted."""
+        counted = lookup_join(rows, support, ["eps", "first_key"], "left").join(F.broadcast(graphs), "eps")
+        return counted.where("support is null or support >= min_samples").withColumn("patch", F.array("column", "row"))
+
+    cores = cores_among(gridded).select("graph", "eps", "first_key", "x", "y", "patch")
+    clusters, cell = _cell_clusters(cores), ["graph", "patch"]
+    own = lookup_join(cores, clusters, cell).select("graph", "first_key", "cluster", F.lit(True).alias("core"))
+
+    reached = lookup_join(cores_among(pairs), clusters, cell)
+    offers = reached.groupBy(*graphs.columns, F.col("seeker").alias("first_key"))
+    lowest = offers.agg(F.min("cluster").alias("cluster")).join(support, ["eps", "first_key"])
+    borders = lowest.where("support < min_samples").select("graph", "first_key", "cluster", F.lit(False))
+    return _with_outcomes(points, own.union(borders), len(settings))
 
 
 def score_densities(labelled: Points, setting_count: int, anchors: int | None = None) -> list[DensityScore]:

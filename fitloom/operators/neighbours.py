@@ -25,6 +25,8 @@ SAMPLE_ROWS_PER_REGION = 32
 MAX_SAMPLE_VALUES = 16_000_000
 DECIMALS = 9
 
+_COLUMNS = ("key", "rank", "neighbour", "distance")
+
 
 @dataclass(frozen=True)
 class _Cuts:
@@ -133,15 +135,16 @@ def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
     # Of the rows at one point only the first k + 1 can be anyone's neighbour, so only they search.
     searchers = materialise(top_k(points, ["point"], ["key"], k + 1, "copy"))
     count, width, copies = searchers.agg(F.count("*"), F.max(F.size("point")), F.max("copy")).first()
-    found = searchers.select("key", F.col("key").alias("neighbour"), F.lit(0.0).alias("distance"))
-    if count:
-        found = _candidates(searchers, count, width, k + 1)
+    if not count:
+        return searchers.select("key", "copy", "key", F.lit(0.0)).toDF(*_COLUMNS)
+    found = _candidates(searchers, count, width, k + 1)
     order = [at_decimals(F.col("distance"), DECIMALS), "neighbour"]
 
     if copies == k + 1:
+        # The rows that did not search borrow the result of one that did at the same point.
         found = materialise(top_k(found, ["key"], order, k + 1).drop("rank"))
         shared = searchers.where(F.col("copy") == copies).join(found, "key").drop("key", "copy")
         others = lookup_join(points.join(searchers, "key", "left_anti"), shared, ["point"])
         found = found.unionByName(others.drop("point"))
     nearest = top_k(found.where(F.col("key") != F.col("neighbour")), ["key"], order, k)
-    return nearest.select("key", "rank", "neighbour", "distance")
+    return nearest.select(*_COLUMNS)

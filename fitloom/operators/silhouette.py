@@ -188,8 +188,9 @@ def _estimated_totals(points: Points, slots: _Slots, per_cluster: int) -> DataFr
 def cluster_quality(points: Points, anchors: int | None = None) -> list[ClusterQuality]:
     """Measure every cluster of points whose `labels` array holds one cluster number per labelling.
 
-    Silhouettes are exact unless `anchors` is given and there are more points than that. Then each
+    Silhouettes are exact unless `anchors` is given and there are over twice as many points. Then each
     cluster is represented by about that many anchors, for a standard error near 0.25 / sqrt(anchors).
+    Anchors too many to broadcast mean exact silhouettes again.
     """
     moments = _moments(points)
     labellings = [list(rows) for _, rows in groupby(moments, key=lambda row: row.labelling)]
@@ -198,7 +199,7 @@ def cluster_quality(points: Points, anchors: int | None = None) -> list[ClusterQ
     if scored:
         slots = _Slots(*map(np.array, zip(*scored)))
         anchor_values = min((anchors or 0) * len(scored), points.count) * (len(scored) + points.width)
-        if anchors and points.count > anchors and anchor_values <= MAX_ANCHOR_VALUES:
+        if anchors and points.count > 2 * anchors and anchor_values <= MAX_ANCHOR_VALUES:
             totals = _estimated_totals(points, slots, anchors)
         else:
             totals = _exact_totals(points, slots)

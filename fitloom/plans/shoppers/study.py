@@ -21,7 +21,7 @@ from fitloom.sources.reports import Reports
 
 MEASURE_BINS = 20
 CLUSTER_COUNTS = range(2, 11)
-SILHOUETTE_ANCHORS = 4096
+SILHOUETTE_ANCHORS = 2048
 
 # The radii, in standard deviations, and the neighbourhood sizes that the density search tries.
 EPS_VALUES = (0.25, 0.3, 0.35, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)

@@ -56,6 +56,14 @@ def test_approximate_neighbours_come_close_with_small_blocks(spark, medium, monk
     assert np.allclose(both.similarity_x, both.similarity_y)
 
 
+def test_a_quality_out_of_reach_leads_to_the_exact_search(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 10)
+    monkeypatch.setattr(similarity, "MAX_ORDERINGS", 4)
+    ratings = tastes(60, 30)
+    found = similarity.approximate_neighbours(spark.createDataFrame(ratings), quality=0.999)
+    assert_same_rows(found, plain_tables.recommendations(ratings)["neighbours"])
+
+
 def test_recommendations_follow_the_approximate_neighbours(spark, odd, monkeypatch):
     monkeypatch.setattr(tiles, "BLOCK_ROWS", 40)
     cells = run_sql(odd, sql.USER_MOVIE_MATRIX).query("seen")
