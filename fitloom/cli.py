@@ -1,4 +1,4 @@
-"""The command line: one sub-command per study, whose options are the arguments of its `run` function."""
+"""The command line: a sub-command per study and one for queries, with their functions' arguments as options."""
 
 import argparse
 import inspect
@@ -7,27 +7,13 @@ import os
 import typing
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
+from fitloom import catalogue
 from fitloom.errors import InputError, TooLargeError
-from fitloom.plans.cover import study as cover
-from fitloom.plans.exams import study as exams
-from fitloom.plans.loans import study as loans
-from fitloom.plans.movies import study as movies
-from fitloom.plans.music import study as music
-from fitloom.plans.sales import study as sales
-from fitloom.plans.shoppers import study as shoppers
-from fitloom.plans.signs import study as signs
 from fitloom.session import build_session, local_session
-
-STUDIES = {
-    "exams": exams.run,
-    "shoppers": shoppers.run,
-    "cover": cover.run,
-    "loans": loans.run,
-    "movies": movies.run,
-    "music": music.run,
-    "sales": sales.run,
-    "signs": signs.run,
-}
+from fitloom.sources.csv_files import existing
+from fitloom.sources.reports import OUTPUT_SETTING, Reports
 
 OPTION_HELP = {
     "approximate": "find similar users in nearly linear time instead of exactly",
@@ -44,22 +30,35 @@ OPTION_HELP = {
     "max_per_class": "use only the first files of each class",
     "max_per_genre": "use only the first files of each genre",
     "movies": "a titles file: pipe-separated Latin-1 or headed CSV",
+    "name": "the query to run",
     "no_flips": "never mirror pictures, since that can change a sign's meaning",
     "output": "the folder for reports",
     "positive": "the spelling of the positive class, if it is not a usual word for yes",
     "ratings": "a ratings file: headed CSV or headerless TSV",
     "sample_fraction": "use a stratified fraction of the rows",
+    "tables": "a folder of Parquet tables",
     "user_id": "whose recommendations to list, if not the smallest id's",
 }
 
 
+def run_query(spark: SparkSession, name: str, tables: str, output: str) -> DataFrame:
+    """Run one query on a folder of Parquet tables, and write its result beside its reports."""
+    known = catalogue.queries()
+    if name not in known:
+        raise InputError(f"There is no query {name}; choose from {', '.join(known)}.")
+    spark.conf.set(OUTPUT_SETTING, output)
+    with existing(tables):
+        return Reports(spark, name).table("result", known[name](spark, tables))
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """A parser for all studies."""
-    parser = argparse.ArgumentParser(prog="fitloom", description="Run a modelling study on Spark.")
+    """A parser that leaves the chosen function in `run` and its arguments under their names."""
+    parser = argparse.ArgumentParser(prog="fitloom", description="Run a modelling job on Spark.")
     parser.add_argument("--local", action="store_true", help="run on this machine, with settings sized for it")
-    commands = parser.add_subparsers(dest="study", required=True)
-    for study, run in STUDIES.items():
-        command = commands.add_parser(study, help=run.__doc__, description=run.__doc__)
+    commands = parser.add_subparsers(required=True)
+    for title, run in {**catalogue.studies(), "query": run_query}.items():
+        command = commands.add_parser(title, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
         for name, parameter in list(inspect.signature(run).parameters.items())[1:]:
             kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
             shape = {"action": "store_true"} if kind is bool else {"type": kind, "default": parameter.default}
@@ -69,13 +68,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one study and print its main table."""
+    """Run one job and print its main table."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("fitloom").setLevel(logging.INFO)
     spark = local_session(os.cpu_count()) if options.pop("local") else build_session()
     try:
-        STUDIES[options.pop("study")](spark, **options).show(truncate=False)
+        options.pop("run")(spark, **options).show(truncate=False)
     except (InputError, TooLargeError) as error:
         parser.exit(1, f"error: {error}\n")

@@ -4,9 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.operators.cleaning import as_number, labelled, to_examples
 from fitloom.operators.linear_scorer import LinearScorer
-from fitloom.plans.exams.queries import exam_examples
-from fitloom.runtime import new_folder, spread
+from fitloom.runtime import materialise, new_folder, spread
 from fitloom.sources.backbones import frozen_network
 from fitloom.sources.tables import load_table
 from fitloom.streaming import jobs
@@ -36,9 +36,10 @@ def stream_exam_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A predicted score for every arriving student, from a model fitted and saved beforehand."""
     feed = _new_feed(spark, "stream_exam_scoring")
     model_path = f"{feed.folder}/model"
-    LinearScorer.fit(exam_examples(spark, sf_dir)).save(spark, model_path)
-    start = partial(jobs.start_exam_scoring, model_path=model_path)
-    backfill(load_table(spark, sf_dir, "student_records"), feed, start)
+    students = load_table(spark, sf_dir, "student_records")
+    examples = to_examples(students.distinct(), "student_id", "exam_score", as_number(students, "exam_score"))
+    LinearScorer.fit(materialise(labelled(examples))).save(spark, model_path)
+    backfill(students, feed, partial(jobs.start_exam_scoring, model_path=model_path))
     return feed.current_rows(spark, jobs.STUDENT_KEYS)
 
 

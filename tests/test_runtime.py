@@ -1,12 +1,13 @@
 """Shared storage, concurrent actions, the search machinery and the command line."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from fitloom import cli, runtime
+from fitloom import catalogue, cli, runtime
 from fitloom.operators.folds import rotating_folds
 from fitloom.operators.tuning import Goal, Search, tune
 
@@ -58,6 +59,17 @@ def test_options_follow_the_run_functions():
     assert (options.csv, options.fast, options.sample_fraction, options.output) == ("plots.csv", True, 0.5, None)
 
 
+def test_a_query_runs_from_the_command_line(spark, small, outputs):
+    cli.main(["query", "--name", "loan_target_encoding", "--tables", small, "--output", str(outputs)])
+    written = {path.name for path in (outputs / "loan_target_encoding").iterdir()}
+    assert written == {"result", "label_mapping", "quarantine"}
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name, query in catalogue.queries().items() if f"`{name}`" not in guide or not query.__doc__] == []
+
+
 def test_bad_input_ends_the_command_with_a_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         cli.main(["exams", "--csv", str(tmp_path / "absent.csv")])

@@ -81,6 +81,14 @@ def test_pooled_models_beat_the_training_mean(spark, medium, outputs, query):
     assert sorted(written_csv(outputs / query.__name__ / "model_comparison").mae) == pytest.approx(sorted(errors))
 
 
+def test_a_pooled_forest_stays_within_its_training_sales_on_odd_series(spark, odd):
+    rows = run_sql(odd, sql.SALES_TIME_FEATURES)
+    found = local(queries.sales_forest_forecast(spark, odd, {"forest": study.LIGHT["forest"].narrowed(draws=1)}))
+    earlier = rows[rows.ts < found.ts.min()]
+    assert len(found) + len(earlier) == len(rows) and earlier.ts.nunique() == 4 * rows.ts.nunique() // 5
+    assert found.prediction.between(earlier.sales.min(), earlier.sales.max()).all()
+
+
 def test_the_study_from_a_csv_file(spark, small, tmp_path):
     table(small, "store_weeks").to_csv(tmp_path / "sales.csv", index=False)
     ranking = local(study.run(spark, str(tmp_path / "sales.csv"), str(tmp_path / "out"), light=True))
