@@ -78,11 +78,15 @@ def ordered_rank(frame: DataFrame, groups: Sequence[str], order: Sequence[Column
     return running_totals(frame, groups, order, {name: F.lit(1)})
 
 
+def ticket_bucket(frame: DataFrame, ticket: str) -> Column:
+    """A prefix of a lottery ticket. Tickets are uniform, so prefixes make even buckets that fit a task."""
+    return F.substring(ticket, 1, math.ceil(math.log(BUCKETS_PER_PARTITION * shuffle_partitions(frame), 16)))
+
+
 def random_rank(frame: DataFrame, groups: Sequence[str], key: str, name: str, seed: int = SEED) -> DataFrame:
-    """`ordered_rank` in a repeatable random order. Tickets are uniform, so their prefix is the bucket."""
+    """`ordered_rank` in a repeatable random order."""
     ticketed = frame.withColumn("_ticket", lottery_ticket(seed, key))
-    digits = math.ceil(math.log(BUCKETS_PER_PARTITION * shuffle_partitions(frame), 16))
-    bucket = F.substring("_ticket", 1, digits)
+    bucket = ticket_bucket(ticketed, "_ticket")
     return _bucketed_totals(ticketed, groups, bucket, ["_ticket", key], {name: F.lit(1)}).drop("_ticket")
 
 

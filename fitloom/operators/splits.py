@@ -1,24 +1,24 @@
 """Random splits, samples and folds of exact sizes.
 
 Rows are chosen by their place in a seeded lottery on a unique key, so the choice is the same
-whatever the row order or partitioning.
+whatever the row order or partitioning. The input is read several times; materialise it if it is costly.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from fitloom.errors import InputError
 from fitloom.functions.randomness import SEED, lottery_ticket
 from fitloom.operators.joins import lookup_join, repeat_rows
-from fitloom.operators.labels import class_sizes
-from fitloom.operators.ranking import random_rank
-from fitloom.runtime import materialise, small_table
+from fitloom.operators.labels import MAX_CLASSES, class_sizes
+from fitloom.operators.ranking import random_rank, ticket_bucket
+from fitloom.runtime import collect_bounded, materialise, small_table
 
 TEST_SHARE = 0.2
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
@@ -48,50 +48,84 @@ def _held_out(sizes: Mapping, share: float) -> dict:
     return share_out(sizes, math.ceil(exact_share(share) * sum(sizes.values())))
 
 
-def _drawn(frame: DataFrame, key: str, label: str, seed: int, **per_class: Mapping) -> DataFrame:
-    """Add `_draw`, a row's random place from 1 in its class, and one column per mapping by class."""
-    schema = StructType([frame.schema[label], *(StructField(name, LongType()) for name in per_class)])
-    classes = next(iter(per_class.values()))
-    rows = [(name, *(numbers[name] for numbers in per_class.values())) for name in classes]
-    table = small_table(frame.sparkSession, rows, schema)
-    return random_rank(frame, [label], key, "_draw", seed).join(F.broadcast(table), label)
+def _with_class_value(frame: DataFrame, values: Mapping, name: str, kind: str) -> DataFrame:
+    """Add the value of each row's `_class` as a column. The classes were counted against a bound."""
+    if len(values) == 1:
+        return frame.withColumn(name, F.lit(*values.values()).cast(kind))
+    schema = StructType([frame.schema["_class"], *StructType.fromDDL(f"{name} {kind}")])
+    return frame.join(F.broadcast(small_table(frame.sparkSession, values.items(), schema)), "_class")
+
+
+def _tickets_at(ticketed: DataFrame, counts: DataFrame, places: Mapping) -> dict[tuple, str]:
+    """By class and place, the tickets at each class's places from 1. Only the buckets that hold them are sorted."""
+    through = F.sum("count").over(Window.partitionBy("_class").orderBy("_bucket"))
+    spans = _with_class_value(counts.withColumn("before", through - F.col("count")), places, "places", "array<long>")
+    wanted = spans.withColumn("place", F.explode(F.array_distinct("places")))
+    holders = wanted.where("place between before + 1 and before + count")
+    near = ticketed.select("_class", "_bucket", "_ticket").join(F.broadcast(holders), ["_class", "_bucket"])
+    numbered = near.withColumn("inside", F.row_number().over(Window.partitionBy("_class", "place").orderBy("_ticket")))
+    found = numbered.where("before + inside = place").select("_class", "place", "_ticket").collect()
+    return {(name, place): ticket for name, place, ticket in found}
+
+
+def _with_lot(
+    frame: DataFrame, key: str, label: Column, quotas: Callable[[Mapping], Sequence[Mapping]], seed: int
+) -> DataFrame:
+    """Add `_lot`: in lottery order each class fills its quota of lot 0, then of lot 1, and so on.
+
+    `quotas` makes those from the class sizes, and one more lot takes the rest. The rows themselves
+    are not shuffled: each just compares its ticket with the last ticket of every lot.
+    """
+    ticketed = frame.withColumns({"_class": label, "_ticket": lottery_ticket(seed, key)}).dropna(subset="_class")
+    ticketed = ticketed.withColumn("_bucket", ticket_bucket(ticketed, "_ticket"))
+    counts = materialise(ticketed.groupBy("_class", "_bucket").count())
+    sizes = dict(sorted(collect_bounded(counts.groupBy("_class").sum("count"), MAX_CLASSES, "classes")))
+
+    lots = quotas(sizes)
+    ends = {name: list(accumulate(lot[name] for lot in lots)) for name in sizes}
+    tickets = _tickets_at(ticketed, counts, ends)
+    lasts = {name: [tickets.get((name, end), "") for end in ends[name]] for name in sizes}
+    passed = [(F.col("_ticket") > F.col("_lasts")[at]).cast("int") for at in range(len(lots))]
+    return _with_class_value(ticketed, lasts, "_lasts", "array<string>").withColumn("_lot", sum(passed))
+
+
+def _named_lots(*names: str) -> Column:
+    return F.get(F.lit(list(names)), "_lot").alias("split")
 
 
 def random_split(frame: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add `split`: test for the given share of the rows, rounded up, and train for the rest."""
-    share = exact_share(test_share)
-    earlier, total = (F.col("_draw") - 1).cast("decimal(19)"), F.col("_draw_total").cast("decimal(19)")
-    is_test = earlier * share.denominator < total * share.numerator
-    split = F.when(is_test, TEST).otherwise(TRAIN).alias("split")
-    return random_rank(frame, [], key, "_draw", seed).select(*frame.columns, split)
+    drawn = _with_lot(frame, key, F.lit(0), lambda sizes: [_held_out(sizes, test_share)], seed)
+    return drawn.select(*frame.columns, _named_lots(TEST, TRAIN))
 
 
 def stratified_split(
-    frame: DataFrame,
-    key: str,
-    label: str,
-    test_share: float = TEST_SHARE,
-    folds: int | None = None,
-    seed: int = SEED,
+    frame: DataFrame, key: str, label: str, test_share: float = TEST_SHARE, folds: int = 0, seed: int = SEED
 ) -> DataFrame:
     """`random_split` that keeps class shares. With `folds`, training rows also get a `fold`."""
-    drawn = _drawn(frame, key, label, seed, _test=_held_out(class_sizes(frame, label), test_share))
-    place = F.col("_draw") - F.col("_test") - 1
-    added = [F.when(place < 0, TEST).otherwise(TRAIN).alias("split")]
-    if folds:
-        added.append(F.when(place >= 0, place % folds).cast("int").alias("fold"))
-    return drawn.select(*frame.columns, *added)
+
+    def quotas(sizes: Mapping) -> list[dict]:
+        test = _held_out(sizes, test_share)
+        parts = [{name: (sizes[name] - test[name] + fold) // folds for name in sizes} for fold in range(folds)]
+        return [test, *parts]
+
+    lot = F.col("_lot")
+    split, fold = F.when(lot == 0, TEST).otherwise(TRAIN).alias("split"), F.when(lot > 0, lot - 1).alias("fold")
+    return _with_lot(frame, key, F.col(label), quotas, seed).select(*frame.columns, split, *([fold] if folds else []))
 
 
 def three_way_split(
     frame: DataFrame, key: str, label: str, held_share: float = 0.3, test_share: float = 0.5, seed: int = SEED
 ) -> DataFrame:
     """Add `split`: hold out a share of each class, then cut that into test and validation rows."""
-    held = _held_out(class_sizes(frame, label), held_share)
-    drawn = _drawn(frame, key, label, seed, _held=held, _test=_held_out(held, test_share))
-    draw = F.col("_draw")
-    split = F.when(draw <= F.col("_test"), TEST).when(draw <= F.col("_held"), VALIDATION).otherwise(TRAIN)
-    return drawn.select(*frame.columns, split.alias("split"))
+
+    def quotas(sizes: Mapping) -> list[dict]:
+        held = _held_out(sizes, held_share)
+        test = _held_out(held, test_share)
+        return [test, {name: held[name] - test[name] for name in sizes}]
+
+    drawn = _with_lot(frame, key, F.col(label), quotas, seed)
+    return drawn.select(*frame.columns, _named_lots(TEST, VALIDATION, TRAIN))
 
 
 def stratified_sample(frame: DataFrame, key: str, label: str, fraction: float, seed: int = SEED) -> DataFrame:
@@ -99,9 +133,11 @@ def stratified_sample(frame: DataFrame, key: str, label: str, fraction: float, s
     share = exact_share(fraction)
     if share == 1:
         return frame
-    sizes = class_sizes(frame, label)
-    drawn = _drawn(frame, key, label, seed, _kept=share_out(sizes, math.floor(share * sum(sizes.values()))))
-    return drawn.where(F.col("_draw") <= F.col("_kept")).select(*frame.columns)
+
+    def quotas(sizes: Mapping) -> list[dict]:
+        return [share_out(sizes, math.floor(share * sum(sizes.values())))]
+
+    return _with_lot(frame, key, F.col(label), quotas, seed).where("_lot = 0").select(*frame.columns)
 
 
 def stratified_folds(
@@ -112,13 +148,12 @@ def stratified_folds(
     With `even_totals` a class starts where the one before it stopped, so whole folds differ by at
     most one row too. Without it every class starts at fold 0, which saves counting the classes.
     """
+    drawn, start = random_rank(frame.withColumn("_class", F.col(label)), ["_class"], key, "_draw", seed), F.lit(0)
     if even_totals:
         sizes = class_sizes(frame, label)
-        drawn = _drawn(frame, key, label, seed, _start=dict(zip(sizes, accumulate(sizes.values(), initial=0))))
-    else:
-        drawn = random_rank(frame, [label], key, "_draw", seed).withColumn("_start", F.lit(0))
-    fold = (F.col("_start") + F.col("_draw") - 1) % folds
-    return drawn.select(*frame.columns, fold.cast("int").alias("fold"))
+        starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+        drawn, start = _with_class_value(drawn, starts, "_start", "long"), F.col("_start")
+    return drawn.select(*frame.columns, ((start + F.col("_draw") - 1) % folds).cast("int").alias("fold"))
 
 
 def leave_one_out(

@@ -128,6 +128,13 @@ def test_splits_have_exact_sizes_whatever_the_partitioning(spark, skewed):
         assert_same_rows(split(frame.repartition(7, "amount")), found)
 
 
+def test_tuning_folds_divide_each_training_class_evenly(spark, skewed):
+    found = local(splits.stratified_split(spark.createDataFrame(skewed.fillna("rare")), "id", "group", folds=4))
+    assert (found.fold.isna() == (found.split == "test")).all()
+    sizes = pd.crosstab(found.group, found.fold)
+    assert list(sizes.columns) == [0, 1, 2, 3] and np.ptp(sizes.to_numpy(), axis=1).max() <= 1
+
+
 @pytest.mark.parametrize("fraction", [0, -0.1, 1.01, math.nan])
 def test_a_fraction_outside_the_unit_interval_is_an_error(spark, fraction):
     with pytest.raises(InputError):
