@@ -1,6 +1,7 @@
 """Strict, non-failing conversions from text. Whatever does not parse becomes null."""
 
 import math
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,9 +52,15 @@ def local_time(text: Column, pattern: str | None = None) -> Column:
     return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
 
 
+def lowered(text: Column) -> Column:
+    """Lower case. ASCII goes around Spark's `lower`, whose first use costs each JVM seconds of set-up."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(text))
+
+
 def token(text: Column) -> Column:
     """Lower case without outer white space, tabs and line breaks included."""
-    return F.lower(F.regexp_replace(text.cast("string"), r"(?U)\A\s++|(?<!\s)\s++\z", ""))
+    return lowered(F.regexp_replace(text.cast("string"), r"(?U)\A\s++|(?<!\s)\s++\z", ""))
 
 
 def unless_missing(text: Column) -> Column:

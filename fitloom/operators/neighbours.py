@@ -1,12 +1,15 @@
 """Exact Euclidean nearest neighbours without comparing all pairs.
 
-Median cuts, placed on a sample, divide space into regions of about REGION_ROWS points. A search
-inside its own region bounds how far a point's neighbours can be; the point then visits only the
-regions within that distance. The sample affects balance, never the result.
+Median cuts, placed on a sample, divide space into regions. A search inside its own region bounds
+how far a point's neighbours can be; the point then visits only the regions within that distance.
+The sample affects balance, never the result. Where it is too small to keep regions near
+REGION_ROWS points, each task cuts its region further in the same way.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,8 @@ from fitloom.runtime import materialise, task_count
 REGION_ROWS = 512
 SAMPLE_ROWS_PER_REGION = 32
 MAX_SAMPLE_VALUES = 16_000_000
+MAX_BLOCK_VALUES = 1_000_000
+REGIONS_PER_TASK = 500
 DECIMALS = 9
 
 _COLUMNS = ("key", "rank", "neighbour", "distance")
@@ -37,6 +42,7 @@ class _Cuts:
 
     @classmethod
     def fit(cls, sample: np.ndarray, regions: int) -> "_Cuts":
+        """Halve the sample along its widest axis until there are so many regions, a power of two."""
         axes, thresholds = np.zeros(regions, dtype=int), np.full(regions, np.inf)
         members = {1: sample}
         for node in range(1, regions):
@@ -65,16 +71,58 @@ class _Cuts:
         return regions[np.argsort(owners)]
 
 
+def _region_count(points: int) -> int:
+    return 2 ** max(math.ceil(math.log2(points / REGION_ROWS)), 0)
+
+
+def _by_region(owners: np.ndarray, regions: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.lexsort((owners, regions))
+    found, starts = np.unique(regions[order], return_index=True)
+    return dict(zip(found, np.split(owners[order], starts[1:])))
+
+
+def _close_lots(ours: np.ndarray, radii: np.ndarray, theirs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Small lots of indexes into both sides that together cover all pairs within our radii."""
+
+    def lots(indexes: np.ndarray) -> list[np.ndarray]:
+        return np.array_split(indexes, math.ceil(len(indexes) / (4 * REGION_ROWS)))
+
+    cuts = _Cuts.fit(theirs, max(_region_count(len(theirs)) // 2, 1))
+    hosts = _by_region(np.arange(len(theirs)), cuts.homes(theirs))
+    for region, guests in _by_region(*cuts.within(ours, radii)).items():
+        if region in hosts:
+            yield from product(lots(guests), lots(hosts[region]))
+
+
+def _known_radii(places: np.ndarray, k: int) -> np.ndarray:
+    """For each point a distance that takes in k of the points, and any tied with them; else infinity."""
+    radii = np.full(len(places), np.inf)
+    for ours, theirs in _close_lots(places, np.zeros(len(places)), places):
+        if len(theirs) >= k:
+            radii[ours] = np.partition(distances(places[ours], places[theirs]), k - 1, axis=1)[:, k - 1]
+    return radii + 2 * 10.0**-DECIMALS
+
+
+def _meet(visitors: pa.StructArray, radii: np.ndarray, members: pa.StructArray, k: int) -> Iterator[pa.RecordBatch]:
+    """Rows of key, neighbour and distance that include each visitor's k nearest members within its radius."""
+    guests, hosts = to_matrix(visitors.field("point")), to_matrix(members.field("point"))
+    for ours, theirs in _close_lots(guests, radii, hosts):
+        apart = distances(guests[ours], hosts[theirs])
+        rows, columns, _ = best_in_rows(np.where(apart <= radii[ours, None], -apart, -np.inf), k, DECIMALS)
+        keys = visitors.field("key").take(ours[rows]), members.field("key").take(theirs[columns])
+        yield pa.record_batch([*keys, apart[rows, columns]], ["key", "neighbour", "distance"])
+
+
 def _divide_space(points: DataFrame, count: int, width: int) -> tuple[_Cuts, np.ndarray]:
     """The cuts, and for each region the number of blocks that its points need."""
     affordable = max(MAX_SAMPLE_VALUES // (SAMPLE_ROWS_PER_REGION * width), 1)
-    regions = 2 ** min(max(math.ceil(math.log2(count / REGION_ROWS)), 0), int(math.log2(affordable)))
+    regions = min(_region_count(count), 2 ** int(math.log2(affordable)))
     fraction = min(regions * SAMPLE_ROWS_PER_REGION / count, 1.0)
     drawn = points.where(uniform(SEED, "key", F.lit("cuts")) < fraction)
     sample = flat_values(drawn.select("point").toArrow()["point"]).reshape(-1, width)
     cuts = _Cuts.fit(sample, regions)
     expected_rows = np.bincount(cuts.homes(sample), minlength=regions) / fraction
-    return cuts, 1 + (expected_rows // (2 * REGION_ROWS)).astype(int)
+    return cuts, 1 + (expected_rows * width // MAX_BLOCK_VALUES).astype(int)
 
 
 def _blocks(points: DataFrame, cuts: _Cuts, parts: np.ndarray, tasks: int) -> DataFrame:
@@ -93,32 +141,23 @@ def _blocks(points: DataFrame, cuts: _Cuts, parts: np.ndarray, tasks: int) -> Da
 def _candidates(points: DataFrame, count: int, width: int, k: int) -> DataFrame:
     """Rows of key, neighbour and distance that include each point's k nearest, itself counted."""
     cuts, parts = _divide_space(points, count, width)
-    tasks = task_count(points, int(np.square(parts).sum()), 1000)
+    tasks = task_count(points, _region_count(count), REGIONS_PER_TASK)
     blocks = materialise(_blocks(points, cuts, parts, tasks))
     key_type = points.schema["key"].dataType.simpleString()
 
     def plan_visits(batches):
         for block in (row.values for batch in batches for row in batch["members"]):
             places = to_matrix(block.field("point"))
-            radii = np.full(len(places), np.inf)
-            if len(places) >= k:
-                radii = np.partition(distances(places, places), k - 1, axis=1)[:, k - 1] + 2 * 10.0**-DECIMALS
-            owners, regions = cuts.within(places, radii)
-            order = np.argsort(regions)
-            visited, starts = np.unique(regions[order], return_index=True)
-            offsets = np.append(starts, len(order)).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(offsets, part.take(owners[order])) for part in (block, radii)]
-            yield pa.record_batch([visited, *lists], ["region", "visitors", "radii"])
+            radii = _known_radii(places, k)
+            visits = _by_region(*cuts.within(places, radii))
+            order, offsets = np.concatenate(list(visits.values())), [0, *accumulate(map(len, visits.values()))]
+            lists = [pa.ListArray.from_arrays(offsets, part.take(order)) for part in (block, radii)]
+            yield pa.record_batch([list(visits), *lists], ["region", "visitors", "radii"])
 
     def compare(batches):
         for batch in batches:
             for visitors, radii, members in zip(batch["visitors"], batch["radii"], batch["members"]):
-                ours, theirs = visitors.values, members.values
-                apart = distances(to_matrix(ours.field("point")), to_matrix(theirs.field("point")))
-                closeness = np.where(apart <= radii.values.to_numpy()[:, None], -apart, -np.inf)
-                rows, columns, _ = best_in_rows(closeness, k, DECIMALS)
-                found = [ours.field("key").take(rows), theirs.field("key").take(columns), apart[rows, columns]]
-                yield pa.record_batch(found, ["key", "neighbour", "distance"])
+                yield from _meet(visitors.values, radii.values.to_numpy(), members.values, k)
 
     member_type = f"array<struct<key: {key_type}, point: array<double>>>"
     visits = blocks.mapInArrow(plan_visits, f"region long, visitors {member_type}, radii array<double>")

@@ -5,7 +5,7 @@ whatever the row order or partitioning. The input is read several times; materia
 """
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 

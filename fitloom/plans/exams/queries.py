@@ -39,7 +39,7 @@ def exam_random_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def exam_design_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every student's standardised numbers and set indicators, prepared from training rows only."""
-    split = materialise(random_split(_scored_students(spark, sf_dir), "key"))
+    split = random_split(_scored_students(spark, sf_dir), "key")
     entries = fit_encoder(training_side(split), scale=True).entries()
     long = split.select(F.col("key").alias("student_id"), "split", F.inline(entries))
     return long.select("student_id", "feature", "split", "value")
@@ -47,7 +47,7 @@ def exam_design_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def exam_linear_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The linear model's prediction beside each held-out score, with the range that spans both."""
-    split = materialise(random_split(_scored_students(spark, sf_dir), "key"))
+    split = random_split(_scored_students(spark, sf_dir), "key")
     prediction = LinearScorer.fit(training_side(split)).prediction()
     scored = held_out_side(split).select("key", "label", prediction).toDF("student_id", "exam_score", "prediction")
     return with_axis_range(scored, "exam_score", "prediction")
@@ -55,7 +55,7 @@ def exam_linear_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def exam_polynomial_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Coefficients and test RMSE of the line, parabola and cubic of score on standardised hours."""
-    split = materialise(random_split(_scored_students(spark, sf_dir, "hours_studied"), "key"))
+    split = random_split(_scored_students(spark, sf_dir, "hours_studied"), "key")
     encoder = fit_encoder(training_side(split), scale=True)
     if not encoder.numbers:
         raise InputError("No training row has study hours.")

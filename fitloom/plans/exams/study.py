@@ -93,7 +93,7 @@ def compare_regressions(examples: DataFrame, predictor: str | None, reports: Rep
 
     However many models there are, one pass fits them all and one pass scores them.
     """
-    split = materialise(random_split(examples, "key"))
+    split = random_split(examples, "key")
     encoder = fit_encoder(training_side(split), scale=True)
     if not encoder.names:
         raise InputError("There are no training rows with a score and feature values.")

@@ -34,7 +34,10 @@ def blobs(count: int, width: int = 2, seed: int = 0) -> np.ndarray:
     ],
     ids=["crowd and outlier", "ties on a lattice", "fewer than k", "alone"],
 )
-def test_nearest_neighbours_are_exact(spark, monkeypatch, places):
+@pytest.mark.parametrize("sample_values", [10_000, 12], ids=["many regions", "crowded regions"])
+def test_nearest_neighbours_are_exact(spark, monkeypatch, places, sample_values):
+    monkeypatch.setattr(neighbours, "MAX_SAMPLE_VALUES", sample_values)
+    monkeypatch.setattr(neighbours, "MAX_BLOCK_VALUES", 300)
     monkeypatch.setattr(neighbours, "REGION_ROWS", 12)
     monkeypatch.setattr(neighbours, "SAMPLE_ROWS_PER_REGION", 2)
     apart, expected = pair_distances(places), []
