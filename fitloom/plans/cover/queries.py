@@ -41,7 +41,7 @@ def _examples(plots: DataFrame) -> DataFrame:
     return materialise(to_examples(plots.distinct(), "plot_id", "cover_type"))
 
 
-def _split(spark: SparkSession, sf_dir: str, folds: int | None = None) -> DataFrame:
+def _split(spark: SparkSession, sf_dir: str, folds: int = 0) -> DataFrame:
     return materialise(splits.stratified_split(_examples(_plots(spark, sf_dir)), "key", "label", folds=folds))
 
 
