@@ -84,7 +84,9 @@ def _seed(places: np.ndarray, weights: np.ndarray, k: int, random: np.random.Gen
 def _starting_centres(points: Points, ks: Sequence[int], starts: int, seed: int) -> list[np.ndarray]:
     """Seed every start in a task, from a priority sample (Duffield et al., 2007) of the points."""
     priority = F.col("weight") / (1 - uniform(seed, "first_key"))
-    ranked = points.rows.select("point", "weight", priority.alias("priority")).orderBy(F.desc("priority"), "point")
+    # About twice as many points as needed pass this floor, so few rows reach the final sort.
+    hopeful = points.rows.where(priority >= points.count / (2 * SEEDING_POINTS))
+    ranked = hopeful.select("point", "weight", priority.alias("priority")).orderBy(F.desc("priority"), "point")
     sample = ranked.limit(SEEDING_POINTS).toArrow()
     floor = sample["priority"][-1].as_py() if points.count > SEEDING_POINTS else 0.0
     places, weights = to_matrix(sample["point"]), np.maximum(sample["weight"].to_numpy(), floor)

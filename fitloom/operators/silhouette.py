@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrays import distances, one_list, squared_distances, to_matrix
+from fitloom.functions.arrays import distances, one_list, slices, squared_distances, to_matrix
 from fitloom.functions.randomness import SEED, uniform
 from fitloom.operators.points import Points
 from fitloom.runtime import collect_bounded, deal, materialise
@@ -111,17 +111,24 @@ def _moments(points: Points) -> list[Row]:
     return sorted(collect_bounded(moments, MAX_CLUSTERS, "clusters"))
 
 
-def _exact_totals(points: Points, slots: _Slots) -> DataFrame:
+def _blocks(points: Points) -> tuple[DataFrame, int]:
+    """Rows of `block` and its `members`, and their number."""
     count = math.ceil(points.count / BLOCK_POINTS)
-    members = F.sort_array(F.collect_list(F.struct("first_key", "point", "weight", "labels")))
-    blocks = points.rows.groupBy(F.pmod(F.xxhash64("first_key"), F.lit(count)).alias("block")).agg(
-        members.alias("members")
-    )
-    block, partner = F.col("block"), F.col("partner")
-    copies = materialise(blocks).withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-    ours = copies.select((block * count + partner).alias("tile"), "block", "members")
-    theirs = copies.select((block + partner.cast("long") * count).alias("tile"), F.col("members").alias("others"))
-    ours, theirs = (deal(side, "tile", count * count, TILES_PER_TASK) for side in (ours, theirs))
+    numbered = points.rows.withColumn("block", F.pmod(F.xxhash64("first_key"), F.lit(count)))
+    members = F.sort_array(F.collect_list(F.struct("first_key", "point", "weight", "labels"))).alias("members")
+    return materialise(numbered.groupBy("block").agg(members)), count
+
+
+def _tiled_totals(points: Points, targets: Points, slots: _Slots, gains: np.ndarray | float = 1.0) -> DataFrame:
+    """Silhouette totals from the distances of points to targets, whose sums are scaled by `gains`."""
+    own_blocks, rows = _blocks(points)
+    other_blocks, columns = (own_blocks, rows) if targets is points else _blocks(targets)
+    block, tile_count = F.col("block"), rows * columns
+    along_row = F.sequence(block * columns, (block + 1) * columns - 1)
+    down_column = F.sequence(block, F.lit(tile_count - 1), F.lit(columns))
+    ours = own_blocks.select(F.explode(along_row).alias("tile"), "block", "members")
+    theirs = other_blocks.select(F.explode(down_column).alias("tile"), F.col("members").alias("others"))
+    ours, theirs = (deal(side, "tile", tile_count, TILES_PER_TASK) for side in (ours, theirs))
 
     def measure_tiles(batches):
         for batch in batches:
@@ -136,15 +143,15 @@ def _exact_totals(points: Points, slots: _Slots) -> DataFrame:
         for batch in batches:
             sums = sums + to_matrix(batch["sums"]).sum(axis=0)
         _, weights, labels = _unpack(batch["members"][0].values)
-        yield slots.silhouette_totals(sums.reshape(len(weights), -1), weights, labels)
+        yield slots.silhouette_totals(gains * sums.reshape(len(weights), -1), weights, labels)
 
     tiles = ours.join(theirs.hint("merge"), "tile")
-    schema = f"block long, members {blocks.schema['members'].dataType.simpleString()}, sums array<double>"
+    schema = f"block long, members {ours.schema['members'].dataType.simpleString()}, sums array<double>"
     return tiles.mapInArrow(measure_tiles, schema).groupBy("block").applyInArrow(score_block, _TOTALS_SCHEMA)
 
 
-def _draw_anchors(points: Points, slots: _Slots, per_cluster: int) -> tuple[np.ndarray, np.ndarray]:
-    """Anchor points, and their membership weighted to stand for the whole clusters.
+def _draw_anchors(points: Points, slots: _Slots, per_cluster: int) -> Points:
+    """A sample of the points, weighted to stand for all of them.
 
     Heavy points and points far from their centre are likelier to be drawn, so that neither crowds
     nor outliers add much variance. Small clusters are taken whole.
@@ -160,27 +167,34 @@ def _draw_anchors(points: Points, slots: _Slots, per_cluster: int) -> tuple[np.n
                 wanted = per_cluster * weights[kept] / slots.sizes[own] * (1 + reach) / 2
                 chances[kept] = np.clip(wanted, chances[kept], 1.0)
             drawn = batch["draw"].to_numpy() < chances
-            anchors = batch.filter(drawn).select(["point", "labels"])
+            anchors = batch.filter(drawn).select(["first_key", "point", "labels"])
             yield anchors.append_column("weight", pa.array(weights[drawn] / chances[drawn]))
 
-    rows = points.rows.select("point", "weight", "labels", uniform(SEED, "first_key", F.lit("anchor")).alias("draw"))
-    sample = rows.mapInArrow(draw, "point array<double>, labels array<int>, weight double")
-    places, weights, labels = _unpack(sample.toArrow())
-    membership = slots.membership(weights, labels)
-    return places, membership * slots.sizes / membership.sum(axis=0)
+    rows = points.rows.select("first_key", "point", "labels", F.col("weight").cast("double"))
+    lottery = rows.withColumn("draw", uniform(SEED, "first_key", F.lit("anchor")))
+    sample = materialise(lottery.mapInArrow(draw, rows.schema))
+    return Points(sample, sample.count(), points.width)
 
 
 def _estimated_totals(points: Points, slots: _Slots, per_cluster: int) -> DataFrame:
-    anchors = points.rows.sparkSession.sparkContext.broadcast(_draw_anchors(points, slots, per_cluster))
+    """Silhouette totals against anchors, which are broadcast if they fit and tiled otherwise."""
+    anchors = _draw_anchors(points, slots, per_cluster)
+    drawn_sizes = {row[:2]: row.size for row in _moments(anchors)}
+    gains = slots.sizes / [drawn_sizes[slot] for slot in zip(slots.labellings, slots.clusters)]
+    if anchors.count * (len(gains) + points.width) > MAX_ANCHOR_VALUES:
+        return _tiled_totals(points, anchors, slots, gains)
+
+    places, weights, labels = _unpack(anchors.rows.toArrow())
+    shared = points.rows.sparkSession.sparkContext.broadcast((places, gains * slots.membership(weights, labels)))
 
     def quick_distances(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
         squares = squared_distances(ours, theirs)
         return np.sqrt(squares, out=squares)
 
     def score(batches):
-        for batch in batches:
-            places, weights, labels = _unpack(batch)
-            yield slots.silhouette_totals(_distance_sums(places, *anchors.value, quick_distances), weights, labels)
+        for batch in slices(batches, BLOCK_POINTS):
+            ours, *described = _unpack(batch)
+            yield slots.silhouette_totals(_distance_sums(ours, *shared.value, quick_distances), *described)
 
     return points.rows.select("point", "weight", "labels").mapInArrow(score, _TOTALS_SCHEMA)
 
@@ -190,7 +204,6 @@ def cluster_quality(points: Points, anchors: int | None = None) -> list[ClusterQ
 
     Silhouettes are exact unless `anchors` is given and there are over twice as many points. Then each
     cluster is represented by about that many anchors, for a standard error near 0.25 / sqrt(anchors).
-    Anchors too many to broadcast mean exact silhouettes again.
     """
     moments = _moments(points)
     labellings = [list(rows) for _, rows in groupby(moments, key=lambda row: row.labelling)]
@@ -198,11 +211,10 @@ def cluster_quality(points: Points, anchors: int | None = None) -> list[ClusterQ
     means = {}
     if scored:
         slots = _Slots(*map(np.array, zip(*scored)))
-        anchor_values = min((anchors or 0) * len(scored), points.count) * (len(scored) + points.width)
-        if anchors and points.count > 2 * anchors and anchor_values <= MAX_ANCHOR_VALUES:
+        if anchors and points.count > 2 * anchors:
             totals = _estimated_totals(points, slots, anchors)
         else:
-            totals = _exact_totals(points, slots)
+            totals = _tiled_totals(points, points, slots)
         summed = totals.groupBy("slot").agg(F.sum("total")).collect()
         means = {scored[slot][:2]: total / scored[slot].size for slot, total in summed}
     return [ClusterQuality(row.labelling, row.cluster, row.size, row.inertia, means.get(row[:2])) for row in moments]

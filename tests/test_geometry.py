@@ -108,7 +108,10 @@ def test_exact_silhouettes_across_tiles(spark, monkeypatch, width):
         assert score == pytest.approx(expected, abs=1e-12)
 
 
-def test_estimated_silhouettes_withstand_outliers(spark):
+@pytest.mark.parametrize("anchor_values", [10**6, 0], ids=["broadcast", "tiled"])
+def test_estimated_silhouettes_withstand_outliers(spark, monkeypatch, anchor_values):
+    monkeypatch.setattr(silhouette, "MAX_ANCHOR_VALUES", anchor_values)
+    monkeypatch.setattr(silhouette, "BLOCK_POINTS", 700)
     places = np.random.default_rng(8).standard_t(1.5, (4000, 3))
     labels = (places[:, :1] > 0.5).astype(int)
     exact = silhouettes(pair_distances(places), labels[:, 0])

@@ -3,7 +3,10 @@
 import numpy as np
 import pytest
 
+from fitloom.operators.dbscan import score_densities
+from fitloom.operators.points import Points
 from fitloom.plans.shoppers import queries, sql, study
+from fitloom.sources.tables import load_table
 from tests.support.frames import assert_same_rows, local, run_sql, table, written_csv
 from tests.support.plain_tables import density_clusters, pair_distances, silhouettes
 
@@ -36,6 +39,14 @@ def test_density_search(spark, odd):
     assert list(found.index[found.is_best]) == [found.silhouette.round(9).idxmax()]
 
 
+def test_estimated_density_scores_are_close_to_the_exact_ones(spark, medium):
+    rows = load_table(spark, medium, "mall_shoppers").distinct()
+    points = Points.of(study.placed_shoppers(rows, "shopper_id", "annual_income_k", "spending_score"))
+    exact = study.DensitySearch.run(points)
+    for estimated, score in zip(score_densities(exact.points, len(exact.scores), anchors=400), exact.scores):
+        assert tuple(estimated) == pytest.approx(tuple(score), abs=0.02)
+
+
 def test_kmeans_sweep_describes_its_own_centres(spark, medium):
     rows, apart = scaled(medium)
     places = rows[["income_z", "spending_z"]].to_numpy()
