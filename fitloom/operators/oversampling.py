@@ -9,7 +9,7 @@ from fitloom.functions.randomness import SEED, uniform
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.neighbours import nearest_neighbours
 from fitloom.operators.ranking import random_rank
-from fitloom.runtime import materialise, task_count
+from fitloom.runtime import concurrently, materialise, task_count
 
 NEIGHBOURS = 5
 ROWS_PER_TASK = 1_000_000
@@ -29,22 +29,30 @@ def synthetic_rows(minority: DataFrame, count: int, neighbours: int = NEIGHBOURS
     """Make `count` points, each a random `step` from a minority row toward one of its neighbours.
 
     Minority rows have a `key` and a `point`. The result has synthetic_no from 1, source, neighbour,
-    step and point. All rows have equally many neighbours, so drawing a link draws a source evenly.
+    step and point.
     """
     points = materialise(minority.select("key", "point"))
-    links = nearest_neighbours(points, neighbours).withColumn("link", F.struct("key", "rank"))
-    ends = points.select(F.col("key").alias("neighbour"), F.col("point").alias("end"))
-    numbered = random_rank(links, [], "link", "link_no", seed)
-    segments = materialise(lookup_join(numbered.join(points, "key"), ends, ["neighbour"]).drop("link", "rank"))
+    links, sources, size = concurrently(
+        points.sparkSession,
+        lambda: nearest_neighbours(points, neighbours),
+        lambda: random_rank(points, [], "key", "source_no", seed),
+        points.count,
+    )
+    ends = points.toDF("neighbour", "end")
+    segments = materialise(lookup_join(links.join(sources, "key"), ends, ["neighbour"]))
 
     def draw(purpose: str) -> Column:
         return uniform(seed, F.lit(purpose), "synthetic_no")
 
-    numbers = minority.sparkSession.range(1, count + 1, numPartitions=task_count(points, count, ROWS_PER_TASK))
+    numbers = points.sparkSession.range(1, count + 1, numPartitions=task_count(points, count, ROWS_PER_TASK))
     wanted = numbers.toDF("synthetic_no").withColumns(
-        {"link_no": F.floor(draw("link") * segments.count()) + 1, "step": draw("step")}
+        {
+            "source_no": F.floor(draw("source") * size) + 1,
+            "rank": F.floor(draw("rank") * min(neighbours, size - 1)).cast("int") + 1,
+            "step": draw("step"),
+        }
     )
     between = F.zip_with("point", "end", lambda start, end: start + F.col("step") * (end - start))
-    return lookup_join(wanted, segments, ["link_no"]).select(
+    return lookup_join(wanted, segments, ["source_no", "rank"]).select(
         "synthetic_no", F.col("key").alias("source"), "neighbour", "step", between.alias("point")
     )

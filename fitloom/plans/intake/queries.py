@@ -150,7 +150,7 @@ def measure_histograms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distributions of exam scores, incomes and spending scores in equal-width bins."""
 
     def binned(table: str, key: str, names: list[str], bins: int) -> DataFrame:
-        rows = load_table(spark, sf_dir, table).select(key, *names).distinct()
+        rows = materialise(load_table(spark, sf_dir, table).select(key, *names).distinct())
         return histograms(rows, {name: as_number(rows, name) for name in names}, bins)
 
     parts = concurrently(
