@@ -8,10 +8,16 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Model
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    GBTClassifier,
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -174,6 +180,29 @@ def decision_tree(
     return Classifier(estimator.fit(training.indexed(class_weight)), training.classes)
 
 
+def _with_lazy_trees(estimator_type: type, model_type: type) -> type:
+    """A forest estimator whose model wraps its trees in Python objects only when they are asked for.
+
+    PySpark otherwise wraps them all as the model is created, which for hundreds of small trees takes
+    longer than growing them.
+    """
+
+    class LazyModel(model_type):
+        @property
+        def trees(self) -> list:
+            return super().trees
+
+    class LazyEstimator(estimator_type):
+        def _create_model(self, java_model) -> LazyModel:
+            return LazyModel(java_model)
+
+    return LazyEstimator
+
+
+_ForestClassifier = _with_lazy_trees(RandomForestClassifier, RandomForestClassificationModel)
+_ForestRegressor = _with_lazy_trees(RandomForestRegressor, RandomForestRegressionModel)
+
+
 def _forest(trees: int, max_depth: int, min_leaf: int = 1, split_features: str | float = "sqrt") -> dict:
     return {
         "numTrees": trees,
@@ -197,7 +226,7 @@ def _boosting(trees: int, max_depth: int, rate: float, row_share: float = 1.0, c
 
 def forest_classifier(training: TrainingSet, class_weight: str = "none", **shape) -> Classifier:
     """A random forest of `trees` with a `max_depth`, `min_leaf` and `split_features`."""
-    estimator = RandomForestClassifier(weightCol="weight", **_forest(**shape))
+    estimator = _ForestClassifier(weightCol="weight", **_forest(**shape))
     return Classifier(estimator.fit(training.indexed(class_weight)), training.classes)
 
 
@@ -227,7 +256,7 @@ def linear_regressor(training: TrainingSet, standardise: bool = True) -> LinearM
 
 def forest_regressor(training: TrainingSet, **shape) -> Regressor:
     """A regression forest, shaped like `forest_classifier`."""
-    return Regressor(RandomForestRegressor(maxBins=REGRESSION_BINS, **_forest(**shape)).fit(training.rows))
+    return Regressor(_ForestRegressor(maxBins=REGRESSION_BINS, **_forest(**shape)).fit(training.rows))
 
 
 def boosted_regressor(training: TrainingSet, rate: float, **shape) -> Regressor:
