@@ -34,25 +34,42 @@ def measured_bytes(frame: DataFrame) -> int:
     return frame.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+class SaltedRows:
+    """Rows in which a key may be hot, ready to be joined to tables with few rows per key.
+
+    The rows of each hot key are salted over as many tasks as they need, and only those keys'
+    lookup rows are repeated. Counting the keys reads the rows once, however many joins follow.
+    """
+
+    def __init__(self, rows: DataFrame, on: Sequence[str]):
+        self.on = list(on)
+        salts = rows.groupBy(*self.on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        hot = salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(HOT_KEYS).collect()
+        self.hot = F.broadcast(rows.sparkSession.createDataFrame(hot, salts.schema)) if hot else None
+        self.rows = rows
+
+    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows joined to `lookup` by a shuffle."""
+        if self.hot is None:
+            return self.rows.join(lookup, self.on, how)
+        count = F.coalesce("_salts", F.lit(1))
+        # The partition number parts identical rows; a retried task sees the same partition.
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *map(verbatim, self.rows.columns)), count)
+        salted = self.rows.join(self.hot, self.on, "left").withColumn("_salt", salt).drop("_salts")
+        every_salt = F.explode(F.sequence(F.lit(0), count - 1))
+        repeated = lookup.join(self.hot, self.on, "left").withColumn("_salt", every_salt).drop("_salts")
+        return salted.join(repeated, [*self.on, "_salt"], how).drop("_salt")
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, in which a key may be hot, to a table with few rows per key.
 
-    The lookup is broadcast if its measured size allows. Otherwise the rows of each hot key are
-    salted over as many tasks as they need, and only those keys' lookup rows are repeated.
+    The lookup is broadcast if its measured size allows; otherwise the hot keys are salted.
     The lookup is read twice, so materialise it if it is costly.
     """
-    on = list(on)
     if measured_bytes(lookup) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), on, how)
-
-    salts = rows.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-    hot = F.broadcast(materialise(salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(HOT_KEYS)))
-    count = F.coalesce("_salts", F.lit(1))
-    # The partition number parts identical rows; a retried task sees the same partition.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *map(verbatim, rows.columns)), count)
-    salted = rows.join(hot, on, "left").withColumn("_salt", salt).drop("_salts")
-    repeated = lookup.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
-    return salted.join(repeated.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return SaltedRows(rows, on).join(lookup, how)
 
 
 def repeat_rows(frame: DataFrame, copies: str) -> DataFrame:
