@@ -11,17 +11,24 @@ from fitloom.runtime import materialise
 TASK_EDGES = 1_000_000
 
 
-def _solve_in_task(edges: pa.Table) -> pa.Table:
-    """Hook each edge's larger root under its smaller one until the two are equal everywhere."""
-    ends = np.stack([edges["a"].to_numpy(), edges["b"].to_numpy()])
-    nodes, ends = np.unique(ends, return_inverse=True)
+def local_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of some edges, and the smallest node that each reaches.
+
+    Each edge's larger root is hooked under its smaller one until the two are equal everywhere.
+    """
+    nodes, ends = np.unique(np.stack([a, b]), return_inverse=True)
     roots = np.arange(len(nodes))
     while (roots[ends[0]] != roots[ends[1]]).any():
         np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
         while (roots != roots[roots]).any():
             roots = roots[roots]
-    columns = [pa.array(values, edges["a"].type) for values in (nodes, nodes[roots])]
-    return pa.table([pa.repeat(edges["graph"][0], len(nodes)), *columns], ["graph", "a", "b"])
+    return nodes, nodes[roots]
+
+
+def _solve_in_task(edges: pa.Table) -> pa.Table:
+    found = local_roots(edges["a"].to_numpy(), edges["b"].to_numpy())
+    columns = [pa.array(values, edges["a"].type) for values in found]
+    return pa.table([pa.repeat(edges["graph"][0], len(found[0])), *columns], ["graph", "a", "b"])
 
 
 def _downward(edges: DataFrame) -> DataFrame:

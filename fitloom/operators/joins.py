@@ -34,28 +34,33 @@ def measured_bytes(frame: DataFrame) -> int:
     return frame.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-class SaltedRows:
-    """Rows in which a key may be hot, ready to be joined to tables with few rows per key.
+class Salting:
+    """Joins rows, in which a key may be hot, to tables with few rows per key.
 
     The rows of each hot key are salted over as many tasks as they need, and only those keys'
-    lookup rows are repeated. Counting the keys reads the rows once, however many joins follow.
+    lookup rows are repeated. Milder skew is left to adaptive execution.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
-        self.on = list(on)
-        salts = rows.groupBy(*self.on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-        hot = salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(HOT_KEYS).collect()
-        self.hot = F.broadcast(rows.sparkSession.createDataFrame(hot, salts.schema)) if hot else None
-        self.rows = rows
+    def __init__(self, counts: DataFrame):
+        """`counts` has the key columns and the `count` of rows; it may leave out rare keys."""
+        self.on = [name for name in counts.columns if name != "count"]
+        salts = counts.select(*self.on, F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts"))
+        hot = salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(HOT_KEYS).toArrow()
+        self.hot = F.broadcast(counts.sparkSession.createDataFrame(hot, salts.schema)) if len(hot) else None
 
-    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    @classmethod
+    def of(cls, rows: DataFrame, *on: str) -> "Salting":
+        """Count the keys of these rows."""
+        return cls(rows.groupBy(*on).count())
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """The rows joined to `lookup` by a shuffle."""
         if self.hot is None:
-            return self.rows.join(lookup, self.on, how)
+            return rows.join(lookup, self.on, how)
         count = F.coalesce("_salts", F.lit(1))
         # The partition number parts identical rows; a retried task sees the same partition.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *map(verbatim, self.rows.columns)), count)
-        salted = self.rows.join(self.hot, self.on, "left").withColumn("_salt", salt).drop("_salts")
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *map(verbatim, rows.columns)), count)
+        salted = rows.join(self.hot, self.on, "left").withColumn("_salt", salt).drop("_salts")
         every_salt = F.explode(F.sequence(F.lit(0), count - 1))
         repeated = lookup.join(self.hot, self.on, "left").withColumn("_salt", every_salt).drop("_salts")
         return salted.join(repeated, [*self.on, "_salt"], how).drop("_salt")
@@ -69,7 +74,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     """
     if measured_bytes(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(on), how)
-    return SaltedRows(rows, on).join(lookup, how)
+    return Salting.of(rows, *on).join(rows, lookup, how)
 
 
 def repeat_rows(frame: DataFrame, copies: str) -> DataFrame:
