@@ -1,9 +1,9 @@
 """K-means for many k and many starts at once.
 
 A sweep is some ninety runs. Fitted one by one with MLlib, each would scan the data dozens of
-times; here all runs share every scan. Each start is seeded by k-means++ (Arthur and Vassilvitskii,
-2007) and Lloyd steps on a small sample, then refined on all points until it converges or falls
-hopelessly behind another start of its k.
+times; here all runs share every scan. Seeding is k-means|| (Bahmani et al., 2012): a few passes
+over all points draw candidates by weight times squared distance, and each start runs k-means++ and
+Lloyd steps on those. Every start is then refined on all points until it converges.
 """
 
 from collections.abc import Iterable, Sequence
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrays import one_list, squared_distances, to_lists, to_matrix
+from fitloom.functions.arrays import flat_values, one_list, slices, squared_distances, to_lists, to_matrix
 from fitloom.functions.randomness import SEED, uniform
 from fitloom.operators.points import Points
 from fitloom.operators.silhouette import cluster_quality, mean_silhouettes
@@ -22,12 +22,11 @@ from fitloom.operators.sums import sum_over_partitions
 from fitloom.runtime import cached, small_table, task_count
 
 STARTS = 10
-SEEDING_POINTS = 8192
+SEEDING_ROUNDS, CANDIDATES_PER_ROUND = 4, 1024
+BLOCK_POINTS = 256
 MAX_STEPS = 300
 # A run has converged when the squared moves of its centres sum to less; features are standardised.
 TOLERANCE = 1e-4
-# A run is dropped if this many steps like its latest would still leave it behind the best.
-CATCH_UP_STEPS = 5
 SILHOUETTE_ANCHORS = 1024
 
 
@@ -71,7 +70,8 @@ def _seed(places: np.ndarray, weights: np.ndarray, k: int, random: np.random.Gen
     gaps = np.full(len(places), np.inf)
     while len(centres) < k:
         gaps = np.minimum(gaps, np.square(places - centres[-1]).sum(axis=1))
-        tried = places[random.choice(len(places), 3, p=weights * gaps / (weights @ gaps))]
+        pull = weights * gaps + np.finfo(float).tiny
+        tried = places[random.choice(len(places), 3, p=pull / pull.sum())]
         centres = np.vstack([centres, tried[(np.minimum(gaps, squared_distances(tried, places)) @ weights).argmin()]])
     for _ in range(MAX_STEPS):
         step = Clustering.from_totals(centres, _totals(places, weights, centres))
@@ -81,15 +81,34 @@ def _seed(places: np.ndarray, weights: np.ndarray, k: int, random: np.random.Gen
     return centres
 
 
+def _draw_candidates(rows: DataFrame, known: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """Up to `count` points, drawn from all by weight times squared distance to the nearest known one."""
+
+    def bid(batches):
+        for batch in slices(batches, 16 * BLOCK_POINTS):
+            places, gaps = to_matrix(batch["point"]), 1.0
+            if len(known):
+                blocks = np.split(places, range(BLOCK_POINTS, len(places), BLOCK_POINTS))
+                nearest = np.concatenate([squared_distances(block, known).argmin(axis=1) for block in blocks])
+                gaps = np.square(places - known[nearest]).sum(axis=1)
+            # The highest of these bids are a weighted sample without replacement (Efraimidis and Spirakis, 2006).
+            bids = batch["weight"].to_numpy() * gaps / -np.log1p(-batch["draw"].to_numpy() - 2.0**-53)
+            yield batch.select(["point"]).append_column("bid", pa.array(bids)).filter(bids > 0)
+
+    lottery = rows.select("point", "weight", uniform(seed, F.lit(len(known)), "first_key").alias("draw"))
+    best = lottery.mapInArrow(bid, "point array<double>, bid double").orderBy(F.desc("bid"), "point").limit(count)
+    return flat_values(best.toArrow()["point"]).reshape(-1, known.shape[1])
+
+
 def _starting_centres(points: Points, ks: Sequence[int], starts: int, seed: int) -> list[np.ndarray]:
-    """Seed every start in a task, from a priority sample (Duffield et al., 2007) of the points."""
-    priority = F.col("weight") / (1 - uniform(seed, "first_key"))
-    # About twice as many points as needed pass this floor, so few rows reach the final sort.
-    hopeful = points.rows.where(priority >= points.count / (2 * SEEDING_POINTS))
-    ranked = hopeful.select("point", "weight", priority.alias("priority")).orderBy(F.desc("priority"), "point")
-    sample = ranked.limit(SEEDING_POINTS).toArrow()
-    floor = sample["priority"][-1].as_py() if points.count > SEEDING_POINTS else 0.0
-    places, weights = to_matrix(sample["point"]), np.maximum(sample["weight"].to_numpy(), floor)
+    """Seed every start in a task, from candidates that stand for the points nearest to them."""
+    candidates, count = np.zeros((0, points.width)), max(CANDIDATES_PER_ROUND, 2 * max(ks))
+    for _ in range(SEEDING_ROUNDS):
+        if len(candidates) < points.count:
+            candidates = np.vstack([candidates, _draw_candidates(points.rows, candidates, count, seed)])
+    (cells,) = _measure(points.rows.select("point", "weight"), [candidates])
+    # Rounded, so that the order in which partitions are summed cannot change a draw.
+    places, weights = cells.means[cells.sizes > 0].round(9), cells.sizes[cells.sizes > 0]
 
     def seed_runs(batches):
         for run in (run for batch in batches for run in batch["id"].to_pylist()):
@@ -109,7 +128,7 @@ def _measure(rows: DataFrame, runs: Sequence[np.ndarray]) -> list[Clustering]:
 
     def summarise(batches) -> np.ndarray:
         totals = np.zeros(shape)
-        for batch in batches:
+        for batch in slices(batches, max(BLOCK_POINTS * CANDIDATES_PER_ROUND // max(map(len, runs)), BLOCK_POINTS)):
             places, weights = to_matrix(batch["point"]), batch["weight"].to_numpy()
             totals += np.vstack([_totals(places, weights, centres) for centres in runs])
         return totals
@@ -128,14 +147,11 @@ def fit_kmeans(points: Points, ks: Iterable[int], starts: int = STARTS, seed: in
             if not runs:
                 break
             measured, runs = _measure(rows, runs), []
-            for k in ks:
-                rivals = [run for run in measured if len(run.centres) == k]
-                leader = min(run.inertia for run in rivals + finished[k])
-                for run in rivals:
-                    if run.moves.sum() <= TOLERANCE or not steps_left:
-                        finished[k].append(run)
-                    elif run.inertia - CATCH_UP_STEPS * run.sizes @ run.moves <= leader:
-                        runs.append(run.means)
+            for run in measured:
+                if run.moves.sum() <= TOLERANCE or not steps_left:
+                    finished[len(run.centres)].append(run)
+                else:
+                    runs.append(run.means)
     # Inertias are compared at single precision, so that the order of a sum cannot pick the winner.
     return {k: min(done, key=lambda run: np.float32(run.inertia)).in_order() for k, done in finished.items()}
 

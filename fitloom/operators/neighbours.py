@@ -126,7 +126,7 @@ def _divide_space(points: DataFrame, count: int, width: int) -> tuple[_Cuts, np.
 
 
 def _blocks(points: DataFrame, cuts: _Cuts, parts: np.ndarray, tasks: int) -> DataFrame:
-    """Rows of `region` and `members`, sorted by key. A crowded region fills several rows."""
+    """Rows of `region`, `part` and `members`, sorted by key. A crowded region has several parts."""
 
     @F.arrow_udf("struct<region: long, part: long>")
     def place(point: pa.Array, salt: pa.Array) -> pa.Array:
@@ -135,7 +135,7 @@ def _blocks(points: DataFrame, cuts: _Cuts, parts: np.ndarray, tasks: int) -> Da
 
     placed = points.withColumn("place", place("point", F.xxhash64("key"))).select("place.*", "key", "point")
     members = F.sort_array(F.collect_list(F.struct("key", "point"))).alias("members")
-    return placed.repartition(tasks, "region", "part").groupBy("region", "part").agg(members).drop("part")
+    return placed.repartition(tasks, "region", "part").groupBy("region", "part").agg(members)
 
 
 def _candidates(points: DataFrame, count: int, width: int, k: int) -> DataFrame:
@@ -152,7 +152,7 @@ def _candidates(points: DataFrame, count: int, width: int, k: int) -> DataFrame:
             visits = _by_region(*cuts.within(places, radii))
             order, offsets = np.concatenate(list(visits.values())), [0, *accumulate(map(len, visits.values()))]
             lists = [pa.ListArray.from_arrays(offsets, part.take(order)) for part in (block, radii)]
-            yield pa.record_batch([list(visits), *lists], ["region", "visitors", "radii"])
+            yield pa.record_batch([list(visits), parts[list(visits)], *lists], ["region", "parts", "visitors", "radii"])
 
     def compare(batches):
         for batch in batches:
@@ -160,8 +160,9 @@ def _candidates(points: DataFrame, count: int, width: int, k: int) -> DataFrame:
                 yield from _meet(visitors.values, radii.values.to_numpy(), members.values, k)
 
     member_type = f"array<struct<key: {key_type}, point: array<double>>>"
-    visits = blocks.mapInArrow(plan_visits, f"region long, visitors {member_type}, radii array<double>")
-    meetings = visits.repartition(tasks, "region").join(blocks.repartition(tasks, "region").hint("merge"), "region")
+    visits = blocks.mapInArrow(plan_visits, f"region long, parts long, visitors {member_type}, radii array<double>")
+    calls, place = visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))), ["region", "part"]
+    meetings = calls.repartition(tasks, *place).join(blocks.repartition(tasks, *place).hint("merge"), place)
     return meetings.mapInArrow(compare, f"key {key_type}, neighbour {key_type}, distance double")
 
 

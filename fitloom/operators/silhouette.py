@@ -1,10 +1,10 @@
 """Size, inertia and silhouette (Rousseeuw, 1987) of every cluster, for many labellings at once.
 
 Distances are plain Euclidean; MLlib's evaluator squares them and so gives other values. All that a
-point needs is its summed distance to each cluster. The exact sums are built tile by tile from
-bounded blocks of distinct points, which never makes a row per pair but does take arithmetic
-quadratic in the distinct points. The estimate scores every point against a bounded set of
-anchors, in linear time.
+point needs is its summed distance to each cluster. For the exact sums, a task holds those of one
+stripe of distinct points while all points stream past it in blocks. No pair and no partial sum is
+shuffled, but the arithmetic is quadratic in the distinct points. The estimate scores every point
+against a bounded set of anchors, in linear time.
 """
 
 import math
@@ -18,20 +18,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrays import distances, one_list, slices, squared_distances, to_matrix
+from fitloom.functions.arrays import distances, slices, squared_distances, to_matrix
 from fitloom.functions.randomness import SEED, uniform
 from fitloom.operators.points import Points
-from fitloom.runtime import collect_bounded, deal, materialise
+from fitloom.runtime import collect_bounded, deal, materialise, task_count
 
 # The label of a point that a labelling leaves out.
 NOISE = -1
 BLOCK_POINTS = 2048
-TILES_PER_TASK = 1000
-MAX_CLUSTERS = 16_384
+# The sums, points times clusters, that a stripe holds.
+STRIPE_VALUES = 8_000_000
+MAX_STRIPE_POINTS = 100_000
+# The clusters are returned as a list, so it must fit the memory of the caller.
+MAX_CLUSTERS = 2_000_000
 MAX_ANCHOR_VALUES = 16_000_000
 
 # Distances are made in pieces that fit a core's cache.
 _PIECE_VALUES = 1 << 17
+# Up to this many clusters for each labelling, a matrix product sums distances faster than sorting does.
+_DENSE_CLUSTERS = 48
 _TOTALS_SCHEMA = "slot long, total double"
 
 
@@ -54,6 +59,7 @@ class _Slots:
     sizes: np.ndarray
     centres: np.ndarray
     inertias: np.ndarray
+    members: np.ndarray
 
     def each_labelling(self, labels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Per labelling: its slots, the points that it keeps, and the slot of each of those."""
@@ -62,12 +68,26 @@ class _Slots:
             kept = np.flatnonzero(labels[:, labelling] != NOISE)
             yield slots, kept, slots[np.searchsorted(self.clusters[slots], labels[kept, labelling])]
 
-    def membership(self, weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """Points by slots: a point's weight where it belongs to the cluster, else 0."""
-        matrix = np.zeros((len(weights), len(self.sizes)))
-        for _, kept, own in self.each_labelling(labels):
-            matrix[kept, own] = weights[kept]
-        return matrix
+    def distance_sums(self, ours: np.ndarray, targets: tuple[np.ndarray, ...], metric=distances) -> np.ndarray:
+        """Our points by slots: the weighted sum of distances to those of the targets that are in the cluster."""
+        theirs, weights, labels = targets
+        groups, sums = list(self.each_labelling(labels)), np.zeros((len(ours), len(self.sizes)))
+        step = max(_PIECE_VALUES // len(theirs), 32)
+        pieces = ((sums[at : at + step], metric(ours[at : at + step], theirs)) for at in range(0, len(ours), step))
+        if len(self.sizes) <= _DENSE_CLUSTERS * len(groups):
+            membership = np.zeros((len(theirs), len(self.sizes)))
+            for _, kept, own in groups:
+                membership[kept, own] = weights[kept]
+            for piece, apart in pieces:
+                np.matmul(apart, membership, out=piece)
+            return sums
+
+        _, kept, own = map(np.concatenate, zip(*groups))
+        kept = kept[np.argsort(own, kind="stable")]
+        present, starts = np.unique(np.sort(own), return_index=True)
+        for piece, apart in pieces:
+            piece[:, present] = np.add.reduceat(apart[:, kept] * weights[kept], starts, axis=1)
+        return sums
 
     def silhouette_totals(self, sums: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
         """From points' summed distances to all slots, the weighted sum of silhouettes per slot."""
@@ -80,7 +100,7 @@ class _Slots:
             defined = (larger > 0) & (self.sizes[own] > 1)
             scores = np.divide(outside - inside, larger, out=np.zeros(len(kept)), where=defined)
             totals += np.bincount(own, scores * weights[kept], len(totals))
-        return pa.record_batch([np.arange(len(totals)), totals], ["slot", "total"])
+        return pa.record_batch([np.flatnonzero(totals), totals[totals != 0]], ["slot", "total"])
 
 
 def _unpack(members: pa.StructArray | pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,65 +109,51 @@ def _unpack(members: pa.StructArray | pa.RecordBatch | pa.Table) -> tuple[np.nda
     return to_matrix(members["point"]), members["weight"].to_numpy(), to_matrix(members["labels"])
 
 
-def _distance_sums(ours: np.ndarray, theirs: np.ndarray, membership: np.ndarray, metric=distances) -> np.ndarray:
-    pieces = np.array_split(ours, math.ceil(len(ours) / max(_PIECE_VALUES // len(theirs), 32)))
-    return np.vstack([metric(piece, theirs) @ membership for piece in pieces])
-
-
 def _moments(points: Points) -> list[Row]:
     weight, size = F.col("weight"), F.sum("weight")
     axes = [F.col("point")[axis] for axis in range(points.width)]
     inertia = sum((F.sum(weight * x * x) - F.sum(weight * x) ** 2 / size for x in axes), F.lit(0.0))
     moments = (
-        points.rows.select("point", "weight", F.posexplode("labels").alias("labelling", "cluster"))
+        points.rows.select("point", "weight", "first_key", F.posexplode("labels").alias("labelling", "cluster"))
         .where(F.col("cluster") != NOISE)
         .groupBy("labelling", "cluster")
         .agg(
             size.alias("size"),
             F.array(*(F.sum(weight * x) / size for x in axes)).alias("centre"),
             F.greatest(inertia, F.lit(0.0)).alias("inertia"),
+            F.bit_xor(F.xxhash64("first_key")).alias("members"),
         )
     )
     return sorted(collect_bounded(moments, MAX_CLUSTERS, "clusters"))
 
 
-def _blocks(points: Points) -> tuple[DataFrame, int]:
-    """Rows of `block` and its `members`, and their number."""
-    count = math.ceil(points.count / BLOCK_POINTS)
+def _blocks(points: Points, count: int) -> DataFrame:
+    """Rows of `block` and its `members`."""
     numbered = points.rows.withColumn("block", F.pmod(F.xxhash64("first_key"), F.lit(count)))
     members = F.sort_array(F.collect_list(F.struct("first_key", "point", "weight", "labels"))).alias("members")
-    return materialise(numbered.groupBy("block").agg(members)), count
+    return numbered.groupBy("block").agg(members)
 
 
-def _tiled_totals(points: Points, targets: Points, slots: _Slots, gains: np.ndarray | float = 1.0) -> DataFrame:
+def _striped_totals(points: Points, targets: Points, slots: _Slots, gains: np.ndarray | float = 1.0) -> DataFrame:
     """Silhouette totals from the distances of points to targets, whose sums are scaled by `gains`."""
-    own_blocks, rows = _blocks(points)
-    other_blocks, columns = (own_blocks, rows) if targets is points else _blocks(targets)
-    block, tile_count = F.col("block"), rows * columns
-    along_row = F.sequence(block * columns, (block + 1) * columns - 1)
-    down_column = F.sequence(block, F.lit(tile_count - 1), F.lit(columns))
-    ours = own_blocks.select(F.explode(along_row).alias("tile"), "block", "members")
-    theirs = other_blocks.select(F.explode(down_column).alias("tile"), F.col("members").alias("others"))
-    ours, theirs = (deal(side, "tile", tile_count, TILES_PER_TASK) for side in (ours, theirs))
-
-    def measure_tiles(batches):
-        for batch in batches:
-            for at in range(len(batch)):
-                others, weights, labels = _unpack(batch["others"][at].values)
-                places = to_matrix(batch["members"][at].values.field("point"))
-                sums = _distance_sums(places, others, slots.membership(weights, labels))
-                yield batch.slice(at, 1).select(["block", "members"]).append_column("sums", one_list(sums.ravel()))
-
-    def score_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = 0.0
-        for batch in batches:
-            sums = sums + to_matrix(batch["sums"]).sum(axis=0)
-        _, weights, labels = _unpack(batch["members"][0].values)
-        yield slots.silhouette_totals(gains * sums.reshape(len(weights), -1), weights, labels)
+    most = max(min(STRIPE_VALUES // len(slots.sizes), MAX_STRIPE_POINTS), 1)
+    blocks = math.ceil(points.count / BLOCK_POINTS)
+    count = max(math.ceil(points.count / most), task_count(points.rows, blocks * blocks, blocks * blocks))
+    stripes = _blocks(points, count).select(F.col("block").alias("stripe"), F.lit(-1).alias("block"), "members")
+    every_stripe = F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("stripe")
+    passing = _blocks(targets, math.ceil(targets.count / BLOCK_POINTS)).select(every_stripe, "block", "members")
+
+    def score(batches):
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        for _, stripe in groupby(rows, key=lambda row: row["stripe"].as_py()):
+            first = next(stripe)
+            if first["block"].as_py() < 0:
+                ours, weights, labels = _unpack(first["members"].values)
+                sums = sum(slots.distance_sums(ours, _unpack(row["members"].values)) for row in stripe)
+                yield slots.silhouette_totals(gains * sums, weights, labels)
 
-    tiles = ours.join(theirs.hint("merge"), "tile")
-    schema = f"block long, members {ours.schema['members'].dataType.simpleString()}, sums array<double>"
-    return tiles.mapInArrow(measure_tiles, schema).groupBy("block").applyInArrow(score_block, _TOTALS_SCHEMA)
+    dealt = deal(stripes.union(passing), "stripe", count, 1).sortWithinPartitions("stripe", "block")
+    return dealt.mapInArrow(score, _TOTALS_SCHEMA)
 
 
 def _draw_anchors(points: Points, slots: _Slots, per_cluster: int) -> Points:
@@ -177,15 +183,14 @@ def _draw_anchors(points: Points, slots: _Slots, per_cluster: int) -> Points:
 
 
 def _estimated_totals(points: Points, slots: _Slots, per_cluster: int) -> DataFrame:
-    """Silhouette totals against anchors, which are broadcast if they fit and tiled otherwise."""
+    """Silhouette totals against anchors, which are broadcast if they fit and streamed otherwise."""
     anchors = _draw_anchors(points, slots, per_cluster)
     drawn_sizes = {row[:2]: row.size for row in _moments(anchors)}
     gains = slots.sizes / [drawn_sizes[slot] for slot in zip(slots.labellings, slots.clusters)]
     if anchors.count * (len(gains) + points.width) > MAX_ANCHOR_VALUES:
-        return _tiled_totals(points, anchors, slots, gains)
+        return _striped_totals(points, anchors, slots, gains)
 
-    places, weights, labels = _unpack(anchors.rows.toArrow())
-    shared = points.rows.sparkSession.sparkContext.broadcast((places, gains * slots.membership(weights, labels)))
+    shared = points.rows.sparkSession.sparkContext.broadcast(_unpack(anchors.rows.toArrow()))
 
     def quick_distances(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
         squares = squared_distances(ours, theirs)
@@ -194,7 +199,7 @@ def _estimated_totals(points: Points, slots: _Slots, per_cluster: int) -> DataFr
     def score(batches):
         for batch in slices(batches, BLOCK_POINTS):
             ours, *described = _unpack(batch)
-            yield slots.silhouette_totals(_distance_sums(ours, *shared.value, quick_distances), *described)
+            yield slots.silhouette_totals(gains * slots.distance_sums(ours, shared.value, quick_distances), *described)
 
     return points.rows.select("point", "weight", "labels").mapInArrow(score, _TOTALS_SCHEMA)
 
@@ -202,21 +207,22 @@ def _estimated_totals(points: Points, slots: _Slots, per_cluster: int) -> DataFr
 def cluster_quality(points: Points, anchors: int | None = None) -> list[ClusterQuality]:
     """Measure every cluster of points whose `labels` array holds one cluster number per labelling.
 
-    Silhouettes are exact unless `anchors` is given and there are over twice as many points. Then each
-    cluster is represented by about that many anchors, for a standard error near 0.25 / sqrt(anchors).
+    Silhouettes are exact unless `anchors` is given. Then each cluster is represented by about that many
+    anchors, for a standard error near 0.25 / sqrt(anchors). Equal labellings are measured once.
     """
     moments = _moments(points)
-    labellings = [list(rows) for _, rows in groupby(moments, key=lambda row: row.labelling)]
-    scored = [row for rows in labellings if len(rows) > 1 for row in rows]
+    alike = {}
+    for _, clusters in groupby(moments, key=lambda row: row.labelling):
+        rows = list(clusters)
+        if len(rows) > 1:
+            alike.setdefault(tuple((row.size, row.members) for row in rows), []).append(rows)
+    twins = [same for labellings in alike.values() for same in zip(*labellings)]
     means = {}
-    if scored:
-        slots = _Slots(*map(np.array, zip(*scored)))
-        if anchors and points.count > 2 * anchors:
-            totals = _estimated_totals(points, slots, anchors)
-        else:
-            totals = _tiled_totals(points, points, slots)
-        summed = totals.groupBy("slot").agg(F.sum("total")).collect()
-        means = {scored[slot][:2]: total / scored[slot].size for slot, total in summed}
+    if twins:
+        slots = _Slots(*map(np.array, zip(*(same[0] for same in twins))))
+        totals = _estimated_totals(points, slots, anchors) if anchors else _striped_totals(points, points, slots)
+        summed = dict(totals.groupBy("slot").agg(F.sum("total")).collect())
+        means = {row[:2]: summed.get(slot, 0.0) / row.size for slot, same in enumerate(twins) for row in same}
     return [ClusterQuality(row.labelling, row.cluster, row.size, row.inertia, means.get(row[:2])) for row in moments]
 
 

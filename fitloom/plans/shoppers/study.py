@@ -77,7 +77,7 @@ class DensitySearch:
 def segment_shoppers(raw: DataFrame, reports: Reports, estimate: bool = False) -> DataFrame:
     """Run the study on a table with any headers, and return its distinct rows with both labels.
 
-    `estimate` scores density settings in linear time, for data with millions of distinct points.
+    Silhouettes are exact unless `estimate` asks for linear time, as millions of distinct points need.
     """
     spark = raw.sparkSession
     income, spending = (require_role(raw.columns, "shoppers", role) for role in ("income", "spending"))
@@ -85,10 +85,11 @@ def segment_shoppers(raw: DataFrame, reports: Reports, estimate: bool = False) -
     shoppers = placed_shoppers(*with_row_key(distinct), income, spending)
     points = Points.of(shoppers)
     measures = {income: F.col("inputs.income"), spending: F.col("inputs.spending")}
+    anchors = SILHOUETTE_ANCHORS if estimate else None
     sweep, search, imputed, _ = concurrently(
         spark,
-        lambda: sweep_k(points, CLUSTER_COUNTS, SILHOUETTE_ANCHORS),
-        lambda: DensitySearch.run(points, SILHOUETTE_ANCHORS if estimate else None),
+        lambda: sweep_k(points, CLUSTER_COUNTS, anchors),
+        lambda: DensitySearch.run(points, anchors),
         lambda: shoppers.agg(F.sum("imputed_count")).first()[0],
         lambda: reports.csv(histograms=histograms(shoppers, measures, MEASURE_BINS)),
     )

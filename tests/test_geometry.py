@@ -91,8 +91,9 @@ def labelled_points(spark, places: np.ndarray, labels: np.ndarray) -> Points:
     return Points.of(small_table(spark, rows, "key long, point array<double>, labels array<int>"), "labels")
 
 
-@pytest.mark.parametrize("width", [2, 3])
-def test_exact_silhouettes_across_tiles(spark, monkeypatch, width):
+@pytest.mark.parametrize(("width", "dense_clusters"), [(2, 48), (3, 0)])
+def test_exact_silhouettes_across_stripes(spark, monkeypatch, width, dense_clusters):
+    monkeypatch.setattr(silhouette, "_DENSE_CLUSTERS", dense_clusters)
     monkeypatch.setattr(silhouette, "BLOCK_POINTS", 40)
     places = blobs(400, width).round(1)
     with_noise = np.r_[7, np.random.default_rng(7).integers(-1, 3, 399)]
@@ -108,7 +109,7 @@ def test_exact_silhouettes_across_tiles(spark, monkeypatch, width):
         assert score == pytest.approx(expected, abs=1e-12)
 
 
-@pytest.mark.parametrize("anchor_values", [10**6, 0], ids=["broadcast", "tiled"])
+@pytest.mark.parametrize("anchor_values", [10**6, 0], ids=["broadcast", "striped"])
 def test_estimated_silhouettes_withstand_outliers(spark, monkeypatch, anchor_values):
     monkeypatch.setattr(silhouette, "MAX_ANCHOR_VALUES", anchor_values)
     monkeypatch.setattr(silhouette, "BLOCK_POINTS", 700)
@@ -119,8 +120,8 @@ def test_estimated_silhouettes_withstand_outliers(spark, monkeypatch, anchor_val
         assert quality.silhouette == pytest.approx(exact[labels[:, 0] == quality.cluster].mean(), abs=0.02)
 
 
-def test_kmeans_finds_planted_clusters_from_a_small_seeding_sample(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEEDING_POINTS", 30)
+def test_kmeans_finds_planted_clusters_from_few_candidates(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "CANDIDATES_PER_ROUND", 8)
     corners = np.array([[0, 0], [0, 6], [6, 0], [6, 6]])
     places = np.repeat(corners, 150, axis=0) + np.random.default_rng(9).normal(0, 0.7, (600, 2))
     sweep = kmeans.sweep_k(Points.of(members(spark, places)), [2, 4])
@@ -135,3 +136,29 @@ def test_k_never_exceeds_the_distinct_points(spark):
     assert list(kmeans.sweep_k(Points.of(members(spark, [[0], [0], [1], [5]])), range(2, 6)).clusterings) == [2, 3]
     same = members(spark, [[1], [1]])
     assert same.select(kmeans.sweep_k(Points.of(same), [2]).best_cluster(F.col("point"))).collect() == [(0,), (0,)]
+
+
+def test_two_far_points_among_many_get_their_own_centre_under_any_partitioning(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000)
+    crowd = np.random.default_rng(10).normal([60, 50], 25, (100_000, 2)).round(1)
+    places = np.vstack([crowd, [[20_000, 50], [20_100, 50]]])
+    places = (places - places.mean(axis=0)) / places.std(axis=0)
+    points = Points.of(members(spark, places))
+    found = kmeans.fit_kmeans(points, range(2, 11))
+    by_spending = places[:-2][np.argsort(crowd[:, 1])]
+    for k, clustering in found.items():
+        by_hand = [places[-2:], *np.array_split(by_spending, k - 1)]
+        assert clustering.inertia <= 1.001 * sum(len(part) * part.var(axis=0).sum() for part in by_hand)
+        assert clustering.sizes[-1] == 2
+    again = kmeans.fit_kmeans(Points(points.rows.coalesce(3), points.count, points.width), [2, 3])
+    assert all(np.allclose(again[k].centres, found[k].centres) for k in again)
+
+
+def test_tens_of_thousands_of_clusters_and_equal_labellings(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000)
+    places, random = blobs(1200), np.random.default_rng(11)
+    labels = np.column_stack([random.permutation(1200) // 2 for _ in range(30)])
+    labels = np.column_stack([labels, labels[:, 0]])
+    means = silhouette.mean_silhouettes(silhouette.cluster_quality(labelled_points(spark, places, labels)))
+    for at in (0, 17, 30):
+        assert means[at] == pytest.approx(silhouettes(pair_distances(places), labels[:, at]).mean())
