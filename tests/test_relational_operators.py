@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from fitloom.errors import InputError, TooLargeError
@@ -196,3 +197,20 @@ def test_per_group_fits_merge_interleaved_rows(spark, skewed):
     fits = least_squares.fit_per_group(spark.createDataFrame(skewed), ["group"], ["id"], "amount", min_rows=20)
     lines = {name: np.polyfit(part.id, part.amount, 1)[::-1] for name, part in skewed.groupby("group")}
     assert dict(fits.collect()) == {name: pytest.approx(line) for name, line in lines.items()}
+
+
+def test_wide_sparse_rows_get_the_minimum_norm_fit(spark):
+    random, count, kinds = np.random.default_rng(6), 1500, 1100
+    kind = np.r_[np.arange(kinds), random.integers(0, 3, count - kinds)]
+    features = np.column_stack([random.normal(size=(count, 2)), np.eye(3)[kind % 3], np.eye(kinds)[kind]])
+    labels = features[:, :2] @ [3, -1] + kind % 7 + random.normal(size=count)
+    # Held-out rows of a kind that training never saw have no indicator set.
+    unseen = np.column_stack([features[:50, :5], np.zeros((50, kinds))])
+
+    def frame(matrix, targets):
+        vectors = [Vectors.sparse(len(row), np.flatnonzero(row), row[row != 0]) for row in matrix]
+        return spark.createDataFrame(zip(vectors, targets.tolist()), ["features", "label"]).coalesce(2)
+
+    weights = least_squares.fit_subsets(frame(features, labels), features.shape[1], [range(features.shape[1])])
+    found = frame(unseen, labels[:50]).select(least_squares.linear_predictions(F.col("features"), weights)[0])
+    assert np.ravel(found.collect()) == pytest.approx(plain_tables.least_squares(features, labels, unseen), abs=1e-6)
