@@ -66,15 +66,18 @@ class Salting:
         return salted.join(repeated, [*self.on, "_salt"], how).drop("_salt")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
     """Join rows, in which a key may be hot, to a table with few rows per key.
 
-    The lookup is broadcast if its measured size allows; otherwise the hot keys are salted.
+    The lookup is broadcast if its measured size allows; otherwise the hot keys are salted, which
+    takes a pass over the rows unless their `counts` by key are given.
     The lookup is read twice, so materialise it if it is costly.
     """
     if measured_bytes(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(on), how)
-    return Salting.of(rows, *on).join(rows, lookup, how)
+    return (Salting.of(rows, *on) if counts is None else Salting(counts)).join(rows, lookup, how)
 
 
 def repeat_rows(frame: DataFrame, copies: str) -> DataFrame:

@@ -162,15 +162,18 @@ def leave_one_out(
     """Training rows and held-out rows: one row of each owner who has at least `min_rows`.
 
     The lottery is on the owner and the `draw_on` columns, and the smallest row wins a tie. Rows
-    need no key: an identical twin of the held-out row stays in training. The choice is a partial
-    aggregate and the joins are on whole rows, so a very active owner is no hot spot.
+    need no key: an identical twin of the held-out row stays in training. The frame is read once to
+    choose, by partial aggregates, and once more for the training rows; a very active owner is salted.
     """
     row = F.struct(*frame.columns).alias("row")
-    winner = F.min(F.struct(lottery_ticket(seed, owner, *draw_on), row))["row"]
-    chosen = frame.groupBy(owner).agg(winner.alias("row"), F.count("*").alias("_rows"))
-    held = materialise(chosen.where(F.col("_rows") >= min_rows).select("row"))
-
-    rows = frame.select(row)
-    twins = lookup_join(rows, held, ["row"], "left_semi").groupBy("row").agg((F.count("*") - 1).alias("copies"))
-    training = lookup_join(rows, held, ["row"], "left_anti").unionByName(repeat_rows(twins, "copies"))
-    return training.select("row.*"), held.select("row.*")
+    winner = F.min(F.struct(lottery_ticket(seed, owner, *draw_on), row, "_copies")).alias("winner")
+    distinct = frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies"))
+    chosen = distinct.groupBy(F.col(owner).alias("owner")).agg(winner, F.sum("_copies").alias("count"))
+    twins = (F.col("winner._copies") - 1).alias("twins")
+    active = chosen.where(F.isnotnull("owner") & (F.col("count") >= min_rows))
+    held = materialise(active.select("owner", "count", "winner.row", twins))
+
+    rows, winners = frame.select(F.col(owner).alias("owner"), row), held.select("owner", F.col("row").alias("held"))
+    marked = lookup_join(rows, winners, ["owner"], "left", held.select("owner", "count"))
+    others = marked.where(~F.col("row").eqNullSafe(F.col("held"))).select("row")
+    return others.union(repeat_rows(held.select("row", "twins"), "twins")).select("row.*"), held.select("row.*")
