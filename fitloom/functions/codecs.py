@@ -1,17 +1,24 @@
-"""Reading the bytes of one WAVE, PNG, PPM or BMP file into an array."""
+"""Reading the bytes of one WAVE, PNG, PPM or BMP file. Pictures come in bands, so any size fits a task."""
 
 import io
 import re
 import struct
 import wave
 import zlib
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-MAX_PIXELS = 50_000_000
+BAND_PIXELS = 2_000_000
 
+JPEG_SIGNATURE, _JPEG_END = b"\xff\xd8", b"\xff\xd9"
+# Any marker but the stuffed zero, padding and the restarts that occur inside a scan.
+_JPEG_MARKER = re.compile(rb"\xff[^\x00\xff\xd0-\xd7]")
 _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _PNG_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+# First row, first column, row step and column step of the seven passes of an interlaced PNG.
+_PNG_PASSES = ((0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1))
 _PPM_HEADER = re.compile(rb"P6" + rb"(?:\s|#[^\r\n]*[\r\n])+(\d+)" * 3 + rb"\s")
 
 
@@ -19,6 +26,16 @@ class Undecodable(ValueError):
     """A file is empty, foreign or cut off; the message says which."""
 
 
+class Band(NamedTuple):
+    """Red, green and blue in [0, 1] at some rows and columns of a picture of the given size."""
+
+    height: int
+    width: int
+    rows: range
+    columns: range
+    pixels: np.ndarray
+
+
 def read_wave(content: bytes, seconds: float) -> tuple[np.ndarray, int, int]:
     """The opening seconds of a complete PCM WAVE as mono in [-1, 1), its rate and its full length."""
     try:
@@ -39,31 +56,46 @@ def read_wave(content: bytes, seconds: float) -> tuple[np.ndarray, int, int]:
     return wide.view("<i4")[:, :, 0].mean(axis=1) / 2.0**31, rate, length
 
 
-def _require_size(width: int, height: int) -> None:
-    if min(width, height) <= 0 or width * height > MAX_PIXELS:
-        raise Undecodable(f"unusable size {width}x{height}")
+def _bands_of(rows: range, width: int) -> Iterator[range]:
+    if not rows or width <= 0:
+        raise Undecodable("the picture has no pixels")
+    step = max(BAND_PIXELS // width, 1)
+    return (rows[start : start + step] for start in range(0, len(rows), step))
+
+
+def _undo_filters_by_diagonal(kinds: np.ndarray, lines: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """A pixel depends on its left, upper and upper left neighbours, so each anti-diagonal is done at once."""
+    height, width, step = lines.shape
+    done = np.zeros((step, height + 1, width + 1), np.int16)
+    done[:, 0, 1:], done[:, 1:, 1:] = above.T, lines.transpose(2, 0, 1)
+    flat, is_paeth = done.reshape(step, -1), kinds == 4
+    # Twice the weight of the left and of the upper neighbour in the filters none, sub, up and average.
+    of_left, of_up = np.array([[0, 2, 0, 1, 0], [0, 0, 2, 1, 0]], np.int16)[:, kinds]
+    for diagonal in range(height + width - 1):
+        rows = slice(max(diagonal - width + 1, 0), min(diagonal + 1, height))
+        first, last = rows.start * width + diagonal, (rows.stop - 1) * width + diagonal + 1
+        corner, up, left, own = (flat[:, first + at : last + at : width] for at in (0, 1, width + 1, width + 2))
+        rise, run = up - corner, left - corner
+        to_left, to_up = np.abs(rise), np.abs(run)
+        paeth = np.where(np.abs(rise + run) < np.minimum(to_left, to_up), corner, np.where(to_up < to_left, up, left))
+        own += np.where(is_paeth[rows], paeth, (of_left[rows] * left + of_up[rows] * up) >> 1)
+        own &= 255
+    return done[:, 1:, 1:].transpose(1, 2, 0).astype(np.uint8, order="C")
+
+
+def _undo_filters(kinds: np.ndarray, lines: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """PNG lines, by row, pixel and byte, without their filters. `above` is the finished line before them."""
+    if kinds.max() > 4:
+        raise Undecodable("unknown PNG row filter")
+    if kinds.max() > 2:
+        return _undo_filters_by_diagonal(kinds, lines, above)
+    done = np.where(kinds[:, None, None] == 1, np.cumsum(lines, axis=1, dtype=np.uint8), lines)
+    for row in np.flatnonzero(kinds == 2):
+        done[row] += done[row - 1] if row else above
+    return done
 
 
-def _undo_png_filter(kind: int, line: np.ndarray, above: np.ndarray, step: int) -> np.ndarray:
-    if kind in (0, 2):
-        return line + above if kind else line
-    if kind == 1:
-        return np.cumsum(line.reshape(-1, step), axis=0, dtype=np.uint8).ravel()
-    if kind > 4:
-        raise Undecodable("unknown PNG row filter")
-    done, over = [0] * step, [0] * step + above.tolist()
-    for at, value in enumerate(line.tolist()):
-        left, up, corner = done[at], over[at + step], over[at]
-        if kind == 3:
-            guess = (left + up) // 2
-        else:
-            to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-            guess = left if to_left <= to_up and to_left <= to_corner else up if to_up <= to_corner else corner
-        done.append((value + guess) & 255)
-    return np.array(done[step:], np.uint8)
-
-
-def _read_png(content: bytes) -> np.ndarray:
+def _png_chunks(content: bytes) -> dict[bytes, list[bytes]]:
     chunks, at = {}, len(_PNG_SIGNATURE)
     while b"IEND" not in chunks:
         size, name = struct.unpack_from(">I4s", content, at)
@@ -71,58 +103,88 @@ def _read_png(content: bytes) -> np.ndarray:
             raise Undecodable("a PNG chunk fails its checksum")
         chunks.setdefault(name, []).append(content[at + 8 : at + 8 + size])
         at += size + 12
+    return chunks
+
+
+def _read_png(content: bytes) -> Iterator[Band]:
+    chunks = _png_chunks(content)
     width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"][0])
-    _require_size(width, height)
-    if interlaced or depth not in (1, 2, 4, 8, 16):
-        raise Undecodable("interlaced PNG or unknown bit depth")
-
-    channels = _PNG_CHANNELS[colour]
-    stride = (width * channels * depth + 7) // 8
-    data = zlib.decompressobj().decompress(b"".join(chunks[b"IDAT"]), height * (stride + 1))
-    lines = [np.zeros(stride, np.uint8)]
-    for line in np.frombuffer(data, np.uint8).reshape(height, stride + 1):
-        lines.append(_undo_png_filter(line[0], line[1:], lines[-1], max(channels * depth // 8, 1)))
-    values = np.array(lines[1:])
-    if depth != 8:
-        bits = np.unpackbits(values, axis=1, count=width * channels * depth)
-        values = bits.reshape(height, -1, depth) @ (1 << np.arange(depth, dtype=np.uint16)[::-1])
-    values = values.reshape(height, width, channels)
-    if colour == 3:
-        return np.frombuffer(chunks[b"PLTE"][0], np.uint8).reshape(-1, 3)[values[:, :, 0]] / 255
-    return values[:, :, [0, 1, 2] if channels > 2 else [0, 0, 0]] / (2**depth - 1)
-
-
-def _read_ppm(content: bytes) -> np.ndarray:
+    if depth not in (1, 2, 4, 8, 16) or not width * height:
+        raise Undecodable("the PNG has no pixels or an unknown bit depth")
+    channels, stream, unread = _PNG_CHANNELS[colour], zlib.decompressobj(), b"".join(chunks[b"IDAT"])
+    step = max(channels * depth // 8, 1)
+
+    def colours(values: np.ndarray, count: int) -> np.ndarray:
+        if depth == 16:
+            values = values.view(">u2")
+        elif depth < 8:
+            bits = np.unpackbits(values, axis=1, count=count * channels * depth)
+            values = bits.reshape(len(values), -1, depth) @ (1 << np.arange(depth, dtype=np.uint8)[::-1])
+        values = values.reshape(len(values), count, channels)
+        if colour == 3:
+            return np.frombuffer(chunks[b"PLTE"][0], np.uint8).reshape(-1, 3)[values[:, :, 0]] / 255
+        return values[:, :, [0, 1, 2] if channels > 2 else [0, 0, 0]] / (2**depth - 1)
+
+    for top, left, down, across in _PNG_PASSES if interlaced else [(0, 0, 1, 1)]:
+        if top >= height or left >= width:
+            continue
+        columns, done = range(left, width, across), None
+        stride = (len(columns) * channels * depth + 7) // 8 + 1
+        for rows in _bands_of(range(top, height, down), len(columns)):
+            data = np.frombuffer(stream.decompress(unread, len(rows) * stride), np.uint8).reshape(len(rows), stride)
+            lines, unread = data[:, 1:].reshape(len(rows), -1, step), stream.unconsumed_tail
+            done = _undo_filters(data[:, 0], lines, np.zeros_like(lines[0]) if done is None else done[-1])
+            yield Band(height, width, rows, columns, colours(done.reshape(len(rows), -1), len(columns)))
+
+
+def _read_ppm(content: bytes) -> Iterator[Band]:
     header = _PPM_HEADER.match(content)
     if not header or not 0 < int(header[3]) < 65536:
         raise Undecodable("malformed PPM header")
     width, height, brightest = map(int, header.groups())
-    _require_size(width, height)
     values = np.frombuffer(content, ">u2" if brightest > 255 else np.uint8, width * height * 3, header.end())
-    return values.reshape(height, width, 3) / brightest
+    for rows in _bands_of(range(height), width):
+        yield Band(height, width, rows, range(width), values.reshape(height, width, 3)[rows] / brightest)
 
 
-def _read_bmp(content: bytes) -> np.ndarray:
+def _read_bmp(content: bytes) -> Iterator[Band]:
     start, header_size, width, height, _, depth, compression = struct.unpack_from("<IIiiHHI", content, 10)
-    _require_size(width, abs(height))
     if compression or depth not in (8, 24, 32):
         raise Undecodable("compressed BMP or unknown bit depth")
     step, stride = depth // 8, (width * depth + 31) // 32 * 4
-    lines = np.frombuffer(content, np.uint8, abs(height) * stride, start).reshape(-1, stride)
-    values = lines[:: -1 if height > 0 else 1, : width * step].reshape(-1, width, step)
-    if depth == 8:
-        values = np.frombuffer(content[14 + header_size : start], np.uint8).reshape(-1, 4)[values[:, :, 0]]
-    return values[:, :, 2::-1] / 255
+    for rows in _bands_of(range(abs(height)), width):
+        lines = np.frombuffer(content, np.uint8, abs(height) * stride, start).reshape(-1, stride)
+        values = lines[:: -1 if height > 0 else 1][rows, : width * step].reshape(-1, width, step)
+        if depth == 8:
+            values = np.frombuffer(content[14 + header_size : start], np.uint8).reshape(-1, 4)[values[:, :, 0]]
+        yield Band(abs(height), width, rows, range(width), values[:, :, 2::-1] / 255)
 
 
-def read_picture(content: bytes) -> np.ndarray:
-    """A complete picture as rows, columns and red, green, blue in [0, 1]. The content tells the format."""
+def read_bands(content: bytes) -> Iterator[Band]:
+    """Bands that together hold each pixel of a picture once. The content tells the format."""
     for signature, read in ((_PNG_SIGNATURE, _read_png), (b"P6", _read_ppm), (b"BM", _read_bmp)):
         if content.startswith(signature):
             try:
-                return read(content)
+                return (yield from read(content))
             except Undecodable:
                 raise
-            except (ValueError, LookupError, struct.error, zlib.error) as error:
+            except (ValueError, LookupError, OverflowError, struct.error, zlib.error) as error:
                 raise Undecodable("the picture is cut off or malformed") from error
-    raise Undecodable("not a PNG, PPM or BMP" if content else "the file is empty")
+    raise Undecodable("not a complete PNG, PPM, BMP or JPEG" if content else "the file is empty")
+
+
+def read_picture(content: bytes) -> np.ndarray:
+    """A whole picture as rows, columns and red, green, blue in [0, 1]."""
+    bands = list(read_bands(content))
+    picture = np.empty((bands[0].height, bands[0].width, 3))
+    for band in bands:
+        picture[np.ix_(band.rows, band.columns)] = band.pixels
+    return picture
+
+
+def is_complete_jpeg(content: bytes) -> bool:
+    """Whether the markers of a JPEG lead to its end. Decoders fill in what a cut-off file lacks, without failing."""
+    marker = _JPEG_MARKER.search(content, 2) if content.startswith(JPEG_SIGNATURE) else None
+    while marker and marker[0] != _JPEG_END:
+        marker = _JPEG_MARKER.search(content, marker.end() + int.from_bytes(content[marker.end() : marker.end() + 2]))
+    return bool(marker)

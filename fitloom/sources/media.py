@@ -4,16 +4,16 @@ import re
 from contextlib import suppress
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
 from fitloom.operators.cleaning import union_all
+from fitloom.runtime import cores, small_table
 from fitloom.sources.csv_files import existing
-
-JPEG_EXTENSIONS = ("jpg", "jpeg")
+from fitloom.sources.stores import open_store
 
 
 @dataclass(frozen=True)
@@ -29,44 +29,44 @@ class MediaKind:
         return F.col("file_path").rlike(rf"\A[^/]+/[^/]*\.(?:{'|'.join(self.extensions)})\z")
 
     def listed(self, files: DataFrame) -> DataFrame:
-        """The listed files, with their folder as `label`."""
+        """The listed files, with their folder as `label`, and their bytes or else their size."""
         label = F.substring_index("file_path", "/", 1).alias("label")
-        return files.where(self.is_listed()).select("file_path", label, "file_bytes")
+        content = "file_bytes" if "file_bytes" in files.columns else "size_bytes"
+        return files.where(self.is_listed()).select("file_path", label, content)
 
 
 AUDIO = MediaKind("audio", ("wav",), 50)
 IMAGE = MediaKind("image", ("png", "jpg", "jpeg", "ppm", "bmp"), 100)
 
 
-def _as_ppm(pictures: pa.Array) -> pa.Array:
-    """Spark's decoded images, which are grey or blue-green-red, as PPM bytes; empty if undecodable."""
+def list_media_folder(spark: SparkSession, root: str) -> DataFrame:
+    """`file_path` and `size_bytes` of every file in a class folder under `root`, empty ones included.
+
+    No content is read, and the class folders are listed by tasks.
+    """
+    store, top = open_store(root)
+    if store.get_file_info(top).type != fs.FileType.Directory:
+        raise InputError(f"{root} is no folder.")
+    labels = [(entry.base_name,) for entry in store.get_file_info(fs.FileSelector(top)) if not entry.is_file]
 
-    def encode(picture: dict) -> bytes:
-        if picture["width"] < 0:
-            return b""
-        pixels = np.frombuffer(picture["data"], np.uint8).reshape(-1, picture["nChannels"])
-        rgb = pixels[:, [2, 1, 0] if picture["nChannels"] > 1 else [0, 0, 0]]
-        return b"P6 %d %d 255\n" % (picture["width"], picture["height"]) + rgb.tobytes()
+    def list_classes(batches):
+        for label in (label for batch in batches for label in batch["label"].to_pylist()):
+            files = [entry for entry in store.get_file_info(fs.FileSelector(f"{top}/{label}")) if entry.is_file]
+            paths = pa.array([f"{label}/{entry.base_name}" for entry in files], pa.string())
+            yield pa.record_batch({"file_path": paths, "size_bytes": pa.array([one.size for one in files], pa.int64())})
 
-    return pa.array(map(encode, pictures.to_pylist()), pa.binary())
+    classes = small_table(spark, labels, "label string")
+    return classes.repartition(cores(classes)).mapInArrow(list_classes, "file_path string, size_bytes long")
 
 
 def _read_extension(spark: SparkSession, root: str, extension: str) -> DataFrame:
     pattern = re.sub(r"([\\{}\[\]*?])", r"\\\1", root.rstrip("/")) + f"/*/*.{extension}"
-    if extension in JPEG_EXTENSIONS:
-        # The image source reports URIs, in which a plus sign stands for itself.
-        path = F.url_decode(F.replace("image.origin", F.lit("+"), F.lit("%2B")))
-        found = spark.read.format("image").load(pattern).select(path, F.arrow_udf(_as_ppm, "binary")("image"))
-    else:
-        found = spark.read.format("binaryFile").load(pattern).select("path", "content")
-    return found.toDF("file_path", "file_bytes").withColumn("file_path", F.substring_index("file_path", "/", -2))
+    found = spark.read.format("binaryFile").load(pattern)
+    return found.select(F.substring_index("path", "/", -2), "content").toDF("file_path", "file_bytes")
 
 
 def read_media_folder(spark: SparkSession, root: str, kind: MediaKind) -> DataFrame:
-    """The files of a kind in the class folders under `root`. Spark passes over files of no bytes.
-
-    JPEG files are decoded by Spark's image source, in the JVM, and arrive as PPM bytes.
-    """
+    """The files of a kind in the class folders under `root`, with their bytes. Spark passes over empty files."""
     parts = []
     for extension in kind.extensions:
         with suppress(InputError), existing(root):

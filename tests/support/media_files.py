@@ -37,15 +37,17 @@ def _filtered_rows(pixels: np.ndarray, depth: int) -> bytes:
     return b"".join(bytes([row % 5, *((own[row] - guesses[row % 5][row]) % 256)]) for row in range(height))
 
 
-def png_file(pixels: np.ndarray, depth: int = 8, palette: np.ndarray | None = None) -> bytes:
+def png_file(pixels: np.ndarray, depth: int = 8, palette: np.ndarray | None = None, interlaced: bool = False) -> bytes:
     """A PNG of rows by columns by 1 to 4 channels, cycling through all five row filters."""
     height, width, channels = pixels.shape
     colour = {1: 0, 2: 4, 3: 2, 4: 6}[channels] if palette is None else 3
-    data = zlib.compress(_filtered_rows(pixels, depth))
+    passes = [pixels[::8, ::8], pixels[::8, 4::8], pixels[4::8, ::4], pixels[::4, 2::4], pixels[2::4, ::2]]
+    passes = [*passes, pixels[::2, 1::2], pixels[1::2]] if interlaced else [pixels]
+    data = zlib.compress(b"".join(_filtered_rows(part, depth) for part in passes if part.size))
     return b"".join(
         [
             b"\x89PNG\r\n\x1a\n",
-            png_chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, depth, colour, 0, 0, 0)),
+            png_chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, depth, colour, 0, 0, interlaced)),
             b"" if palette is None else png_chunk(b"PLTE", palette.astype(np.uint8).tobytes()),
             png_chunk(b"IDAT", data[:5]),
             png_chunk(b"IDAT", data[5:]),
@@ -64,3 +66,12 @@ def bmp_file(pixels: np.ndarray, top_down: bool = False) -> bytes:
     data = b"".join(line.tobytes() + bytes(-3 * width % 4) for line in lines)
     info = struct.pack("<IiiHHIIiiII", 40, width, -height if top_down else height, 1, 24, 0, len(data), 0, 0, 0, 0)
     return struct.pack("<2sIII", b"BM", 54 + len(data), 0, 54) + info + data
+
+
+def jpeg_file(spark, pixels: np.ndarray) -> bytes:
+    """A JPEG from the encoder of the session's JVM."""
+    java = spark.sparkContext._jvm
+    picture = java.javax.imageio.ImageIO.read(java.java.io.ByteArrayInputStream(png_file(pixels)))
+    encoded = java.java.io.ByteArrayOutputStream()
+    java.javax.imageio.ImageIO.write(picture, "jpg", encoded)
+    return bytes(encoded.toByteArray())
