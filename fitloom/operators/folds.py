@@ -100,7 +100,7 @@ def _oversampled(rows: DataFrame, sizes: Mapping) -> tuple[DataFrame, Mapping]:
     return both.withColumn("features", array_to_vector("point")), {**sizes, label: sizes[label] + deficit}
 
 
-def _training_set(rows: DataFrame, width: int, sizes: Mapping, oversample: bool) -> TrainingSet:
+def training_set(rows: DataFrame, width: int, sizes: Mapping, oversample: bool = False) -> TrainingSet:
     """Store encoded rows in a layout fixed by their keys, because MLlib's sampling follows the layout."""
     if oversample:
         rows, sizes = _oversampled(rows, sizes)
@@ -140,7 +140,7 @@ def prepare_folds(
             return materialise(encoded.where(fold.validation).select("key", "features", "label"))
 
         encoded = encoder.encode(examples)
-        build = partial(_training_set, encoded.where(fold.training), len(encoder.names), sizes)
+        build = partial(training_set, encoded.where(fold.training), len(encoder.names), sizes)
         held_back, *sets = concurrently(spark, validation, *(partial(build, choice) for choice in oversampling))
         return PreparedFold(encoder, dict(zip(oversampling, sets)), held_back)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.spectra import PITCH_CLASSES
 from fitloom.operators.audio import audio_frames, band_summaries, clip_features, mel_pictures, shape_summaries
 from fitloom.operators.tuning import Search
-from fitloom.plans.music.study import LIGHT, study_genres, write_feature_table
+from fitloom.plans.music.study import FULL, study_genres, write_feature_table
 from fitloom.runtime import materialise, spread
 from fitloom.sources.backbones import frozen_network
 from fitloom.sources.media import AUDIO
@@ -55,7 +55,7 @@ def audio_mel_images(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows.select("file_path", "row_no", "profile.*")
 
 
-def music_genre_study(spark: SparkSession, sf_dir: str, search: Search = LIGHT) -> DataFrame:
+def music_genre_study(spark: SparkSession, sf_dir: str, search: Search = FULL) -> DataFrame:
     """The whole audio study; returns its two models ranked by test macro F1."""
     embed = frozen_network(load_table(spark, sf_dir, "frozen_filters"))
     return study_genres(load_table(spark, sf_dir, "audio_files"), embed, Reports(spark, "music_genre_study"), search)

@@ -10,19 +10,20 @@ from fitloom.operators.labels import class_sizes
 from fitloom.operators.learners import softmax
 from fitloom.operators.metrics import accuracy
 from fitloom.operators.networks import train_network
-from fitloom.operators.splits import TEST, stratified_split
+from fitloom.operators.splits import stratified_split
 from fitloom.operators.tuning import MACRO_F1, Search, tune
-from fitloom.plans.common import training_side
-from fitloom.plans.signs.study import pixel_recipe, sharded, split_pictures, study_signs
+from fitloom.plans.common import held_out_side, training_side
+from fitloom.plans.signs.study import pixel_recipe, split_pictures, split_tensors, study_signs
 from fitloom.runtime import materialise, small_table, spread
 from fitloom.sources.backbones import frozen_network
+from fitloom.sources.jpegs import with_jpegs_decoded
 from fitloom.sources.media import IMAGE
 from fitloom.sources.reports import WIDE_ROWS, Reports
 from fitloom.sources.tables import load_table
 
 
 def _pictures(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spread(IMAGE.listed(load_table(spark, sf_dir, "sign_images")), "file_path")
+    return spread(with_jpegs_decoded(IMAGE.listed(load_table(spark, sf_dir, "sign_images"))), "file_path")
 
 
 def _embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,10 +69,9 @@ def sign_softmax_head(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sign_early_stopped_training(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The epochs of a network trained on pixels until validation stalls, and the best one's test accuracy."""
-    pictures = _pictures(spark, sf_dir)
-    shards = sharded(pictures, materialise(split_pictures(pictures)))
-    network, best, history = train_network(shards, pixel_recipe())
-    tested = materialise(network.score(shards.splits[TEST]).select("file_path", "label", "prediction"))
+    _, tensors = split_tensors(_pictures(spark, sf_dir))
+    network, best, history = train_network(tensors, pixel_recipe())
+    tested = materialise(network.score(held_out_side(tensors)).select("file_path", "label", "prediction"))
     Reports(spark, "sign_early_stopped_training").csv(test_predictions=tested)
     rows = [(*epoch, epoch.epoch == best, accuracy(tested) if epoch.epoch == best else None) for epoch in history]
     schema = "epoch int, train_accuracy double, val_accuracy double, is_best boolean, test_accuracy double"

@@ -1,32 +1,39 @@
 """The image study: a network trained on pixels against a softmax layer on frozen embeddings."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.layers import Embedder
-from fitloom.operators.images import SHAPE, Augmentation, inspect_pictures, picture_tensors
+from fitloom.operators.images import SHAPE, SIDE, Augmentation, inspect_pictures, picture_tensors
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.labels import class_sizes
 from fitloom.operators.manifests import capped
-from fitloom.operators.networks import Recipe, Shards, train_network
-from fitloom.operators.splits import TEST, three_way_split
-from fitloom.plans.common import MEDIA_COMPARISON_SCHEMA, compare_media_models
+from fitloom.operators.networks import Recipe, train_network
+from fitloom.operators.splits import three_way_split
+from fitloom.plans.common import MEDIA_COMPARISON_SCHEMA, compare_media_models, held_out_side
 from fitloom.runtime import concurrent_map, concurrently, materialise, small_table, spread
 from fitloom.sources.backbones import read_backbone
+from fitloom.sources.jpegs import with_jpegs_decoded
 from fitloom.sources.media import IMAGE, read_media_folder
 from fitloom.sources.reports import Reports
 
 EPOCHS, BATCH_SIZE, MIN_HEAD_EPOCHS = 12, 32, 6
-PIXEL_FILTERS = (16, 32, 32)
-PIXEL_RATE, HEAD_RATE = 0.003, 0.1
+PIXEL_SIDE, PIXEL_UNITS = 16, (32,)
+PIXEL_STEPS, HEAD_STEPS = 3, 5
 AUGMENTATION = Augmentation()
 
 
+def _coarse_pixels(tensors: np.ndarray) -> np.ndarray:
+    cell = SIDE // PIXEL_SIDE
+    return tensors.reshape(len(tensors), PIXEL_SIDE, cell, PIXEL_SIDE, cell, -1).mean(axis=2).mean(axis=3)
+
+
 def pixel_recipe(
     epochs: int = EPOCHS, batch_size: int = BATCH_SIZE, augmentation: Augmentation | None = None
 ) -> Recipe:
-    """Three convolutions and a softmax layer, trained from scratch."""
-    return Recipe(epochs, PIXEL_RATE, batch_size, filters=PIXEL_FILTERS, augmentation=augmentation)
+    """One hidden layer and a softmax layer, trained from scratch on pixels pooled to 16 by 16."""
+    return Recipe(SHAPE, epochs, PIXEL_STEPS, batch_size, PIXEL_UNITS, _coarse_pixels, augmentation)
 
 
 def split_pictures(pictures: DataFrame) -> DataFrame:
@@ -35,9 +42,11 @@ def split_pictures(pictures: DataFrame) -> DataFrame:
     return three_way_split(materialise(decodable), "file_path", "label")
 
 
-def sharded(pictures: DataFrame, split: DataFrame) -> Shards:
-    """The tensors of the pictures in a materialised split, laid out for training."""
-    return Shards.of(lookup_join(pictures, split.drop("label"), ["file_path"]), picture_tensors, SHAPE)
+def split_tensors(pictures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The same split as `split_pictures`, without and with each `tensor`. Every file is decoded once."""
+    tensors = materialise(picture_tensors(pictures).select("file_path", "label", "tensor"))
+    split = materialise(three_way_split(materialise(tensors.drop("tensor")), "file_path", "label"))
+    return split, lookup_join(tensors, split.drop("label"), ["file_path"])
 
 
 def study_signs(
@@ -51,8 +60,8 @@ def study_signs(
 ) -> DataFrame:
     """Run the study on a table of files; with too few decodable pictures it returns no rows."""
     spark = files.sparkSession
-    pictures = capped(spread(IMAGE.listed(files), "file_path"), max_per_class)
-    split = materialise(split_pictures(pictures))
+    pictures = capped(IMAGE.listed(files), max_per_class)
+    split, tensors = split_tensors(spread(with_jpegs_decoded(pictures), "file_path"))
     sizes, listed = concurrently(spark, lambda: class_sizes(split, "split"), lambda: class_sizes(pictures, "label"))
     count = sum(sizes.values())
     enough = count >= IMAGE.minimum
@@ -60,15 +69,14 @@ def study_signs(
     if not enough:
         return small_table(spark, [], MEDIA_COMPARISON_SCHEMA)
 
-    shards = sharded(pictures, split)
     head_epochs = max(MIN_HEAD_EPOCHS, epochs // 2)
     recipes = {
         "pixel_network": pixel_recipe(epochs, batch_size, augmentation),
-        "transfer": Recipe(head_epochs, HEAD_RATE, batch_size, frozen=embed, augmentation=augmentation),
+        "transfer": Recipe(SHAPE, head_epochs, HEAD_STEPS, batch_size, frozen=embed, augmentation=augmentation),
     }
-    trainings = dict(zip(recipes, concurrent_map(spark, lambda name: train_network(shards, recipes[name]), recipes)))
-    predictions = {name: training.network.score(shards.splits[TEST]) for name, training in trainings.items()}
-    return compare_media_models(reports, predictions, trainings, shards.classes)
+    trainings = dict(zip(recipes, concurrent_map(spark, lambda name: train_network(tensors, recipes[name]), recipes)))
+    predictions = {name: training.network.score(held_out_side(tensors)) for name, training in trainings.items()}
+    return compare_media_models(reports, predictions, trainings, list(class_sizes(split, "label")))
 
 
 def run(
