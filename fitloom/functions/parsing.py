@@ -1,6 +1,7 @@
 """Strict, non-failing conversions from text. Whatever does not parse becomes null."""
 
 import math
+import re
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -15,6 +16,7 @@ MISSING_TOKENS = (
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _BOOLEAN = r"\A(?i:true|false)\z"
+_DATE_PARTS = ("yyyy", "MM", "dd")
 _ISO_TIME = r"\A *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})? *+\z"
 
 # One bit for each kind of column that a value could belong to.
@@ -44,11 +46,25 @@ def whole_id(text: Column) -> Column:
     )
 
 
+def _in_iso_order(text: Column, pattern: str) -> Column:
+    """A date of yyyy, MM and dd in any order, and any time after it, rewritten as ISO; null if it has another form."""
+    parts = re.split("(yyyy|MM|dd)", pattern)
+    date = "".join(f"([0-9]{{{len(part)}}})" if at % 2 else rf"\Q{part}\E" for at, part in enumerate(parts))
+    form = rf"\A *+{date}((?: [0-9:]++)?) *+\z"
+    iso = "-".join(f"${parts[1::2].index(part) + 1}" for part in _DATE_PARTS)
+    return F.when(text.rlike(form), F.regexp_replace(text, form, f"{iso}$4"))
+
+
 def local_time(text: Column, pattern: str | None = None) -> Column:
-    """A time without zone: `yyyy-MM-dd` with optional ` HH:mm:ss`, unless a pattern is given."""
+    """A time without zone: a date with optional ` HH:mm:ss`, as `yyyy-MM-dd` unless a pattern is given.
+
+    A pattern with other letters than yyyy, MM and dd is read by Spark's own rules, and must cover the time too.
+    """
     text = text.cast("string")
-    if pattern:
+    if pattern and sorted(re.findall("[A-Za-z]+", pattern)) != sorted(_DATE_PARTS):
         return F.try_to_timestamp(F.trim(text), F.lit(pattern)).cast("timestamp_ntz")
+    if pattern:
+        text = _in_iso_order(text, pattern)
     return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
 
 

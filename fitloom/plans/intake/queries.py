@@ -16,7 +16,8 @@ from fitloom.plans.exams.study import SCORE_BINS
 from fitloom.plans.shoppers.study import MEASURE_BINS
 from fitloom.runtime import concurrently, materialise, spread
 from fitloom.sources import uploads
-from fitloom.sources.media import AUDIO, IMAGE
+from fitloom.sources.jpegs import with_jpegs_decoded
+from fitloom.sources.media import AUDIO, IMAGE, list_media_folder
 from fitloom.sources.reports import Reports
 from fitloom.sources.tables import load_table
 
@@ -69,17 +70,19 @@ def titles_file_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Reports(spark, "titles_file_ingest").table("titles", titles)
 
 
-def sales_file_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def sales_file_ingest(spark: SparkSession, sf_dir: str, date_format: str | None = None) -> DataFrame:
     """Sales files with differing headers as one series; a record repeated within its file counts once."""
     roles, reports = ROLES["weekly"], Reports(spark, "sales_file_ingest")
     files = uploads.with_positions(uploads.csv_files(_uploads(spark, sf_dir, "weekly/")), roles)
     records = uploads.bound_records(files, list(roles))
-    distinct = materialise(checked_rows(records.groupBy(*records.columns).count().drop("fields"), "date", "measure"))
-    concurrently(
-        spark,
-        lambda: reports.csv(rejected_files=uploads.rejected_files(files)),
-        lambda: reports.summary(duplicates_removed=distinct.agg(F.sum(F.col("count") - 1)).first()[0] or 0),
-    )
+    counted = records.groupBy(*records.columns).count().drop("fields")
+    distinct = materialise(checked_rows(counted, "date", "measure", date_format))
+
+    def summarise() -> None:
+        removed = distinct.agg(F.sum(F.col("count") - 1)).first()[0] or 0
+        reports.summary(duplicates_removed=removed, records_by_status=class_sizes(distinct, "status"))
+
+    concurrently(spark, summarise, lambda: reports.csv(rejected_files=uploads.rejected_files(files)))
     per_file = totals_by_time(usable_rows(distinct), ["file_path"], "amount", "sales")
     return per_file.groupBy("ts").agg(
         steady_sum(F.col("sales")).alias("sales"),
@@ -100,12 +103,15 @@ def _listed_media(spark: SparkSession, sf_dir: str) -> DataFrame:
     return union_named(listed, "kind")
 
 
-def media_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def media_manifest(spark: SparkSession, sf_dir: str | None = None, folder: str | None = None) -> DataFrame:
     """The labelled audio and image files, with their folder encoded as a class number.
 
-    For a folder of files, pass what `sources.media.read_media_folder` lists to the same `manifest`.
+    With `folder`, the files in its class folders are listed instead of those in the tables.
     """
-    return manifest(_listed_media(spark, sf_dir), ["kind"])
+    if folder is None:
+        return manifest(_listed_media(spark, sf_dir), ["kind"])
+    files = materialise(list_media_folder(spark, folder))
+    return manifest(union_named({kind.name: kind.listed(files) for kind in MEDIA_TABLES}, "kind"), ["kind"])
 
 
 def media_cap_per_class(spark: SparkSession, sf_dir: str, per_class: int = 40) -> DataFrame:
@@ -120,7 +126,8 @@ def media_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     for kind, inspect in ((AUDIO, inspect_clips), (IMAGE, inspect_pictures)):
         files = load_table(spark, sf_dir, MEDIA_TABLES[kind])
         status = F.when(F.isnull("reason"), "ok").otherwise("undecodable")
-        listed = inspect(spread(kind.listed(files), "file_path")).withColumn("status", status)
+        readable = with_jpegs_decoded(kind.listed(files)) if kind is IMAGE else kind.listed(files)
+        listed = inspect(spread(readable, "file_path")).withColumn("status", status)
         unlisted = files.where(~kind.is_listed()).select("file_path", F.lit("unlisted").alias("status"))
         parts += [part.withColumn("kind", F.lit(kind.name)) for part in (listed, unlisted)]
     checked, reports = materialise(union_all(parts, fill=True)), Reports(spark, "media_validation")
