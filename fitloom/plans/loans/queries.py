@@ -18,7 +18,7 @@ from fitloom.operators.oversampling import NEIGHBOURS, minority_deficit, synthet
 from fitloom.operators.splits import stratified_folds, stratified_split
 from fitloom.operators.tuning import BINARY_F1, Search, Tuned, mean_score, score_side_by_side, search_report, tune
 from fitloom.plans.common import held_out_side, training_side
-from fitloom.plans.loans.study import FOLDS, FULL, LIGHT, report_labels, study_loans
+from fitloom.plans.loans.study import FOLDS, FULL, report_labels, study_loans
 from fitloom.runtime import concurrently, materialise, small_table
 from fitloom.sources.reports import Reports
 from fitloom.sources.tables import load_table
@@ -122,7 +122,7 @@ def loan_tree_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
-def loan_tree_scores(spark: SparkSession, sf_dir: str, searches: Mapping[str, Search] = LIGHT) -> DataFrame:
+def loan_tree_scores(spark: SparkSession, sf_dir: str, searches: Mapping[str, Search] = FULL) -> DataFrame:
     """Every loan's chance of approval by a class-weighted tree and by one trained after oversampling."""
     split = materialise(stratified_split(_examples(spark, sf_dir), "key", "label", folds=FOLDS))
     trees = {name: searches[name] for name in ("tree_weighted", "tree_smote")}
@@ -132,6 +132,6 @@ def loan_tree_scores(spark: SparkSession, sf_dir: str, searches: Mapping[str, Se
     return scored.toDF("loan_id", "split", "label", "weighted_probability", "smote_probability")
 
 
-def loan_approval_study(spark: SparkSession, sf_dir: str, searches: Mapping[str, Search] = LIGHT) -> DataFrame:
+def loan_approval_study(spark: SparkSession, sf_dir: str, searches: Mapping[str, Search] = FULL) -> DataFrame:
     """The whole imbalanced study; returns its four models ranked by test F1."""
     return study_loans(load_table(spark, sf_dir, "loan_applications"), Reports(spark, "loan_approval_study"), searches)

@@ -48,16 +48,20 @@ def report_labels(rows: DataFrame, target: str, label: Column, reports: Reports)
     )
 
 
-def label_reader(rows: DataFrame, target: str, positive: str | None = None) -> Callable[[Column], Column]:
+def label_reader(
+    rows: DataFrame, target: str, positive: str | None = None, text_order: bool = False
+) -> Callable[[Column], Column]:
     """How to read a file's target as 0 and 1.
 
     A given `positive` spelling is 1 and any other non-empty one 0. Otherwise numbers 0 and 1 stand
-    for themselves, two unknown words count in text order, and all else goes by the known spellings.
+    for themselves and all else goes by the known spellings. Only with `text_order` are two words,
+    of which one is unknown, numbered in that order.
     """
     if positive is not None:
         return lambda text: F.when(token(text) != "", (token(text) == token(F.lit(positive))).cast("int"))
     texts = rows.select(F.lit(target).alias("source"), verbatim(target).cast("string").alias("raw_value")).dropna()
-    custom = binary_mappings(texts, "source").where(F.col("rule").isin("numeric", "order"))
+    rules = ["numeric", "order"] if text_order else ["numeric"]
+    custom = binary_mappings(texts, "source").where(F.col("rule").isin(rules))
     pairs = collect_bounded(custom.select("raw_value", "label"), MAX_SPELLINGS, "spellings of the target")
     if not pairs:
         return token_label
@@ -111,9 +115,14 @@ def study_loans(
 
 
 def run(
-    spark: SparkSession, csv: str, output: str | None = None, positive: str | None = None, light: bool = False
+    spark: SparkSession,
+    csv: str,
+    output: str | None = None,
+    positive: str | None = None,
+    text_order: bool = False,
+    light: bool = False,
 ) -> DataFrame:
     """Tune and compare models of the loan decisions in a headed CSV."""
     raw = read_csv(spark, csv)
-    read_label = label_reader(raw, require_role(raw.columns, "loans", "target"), positive)
+    read_label = label_reader(raw, require_role(raw.columns, "loans", "target"), positive, text_order)
     return study_loans(raw, Reports(spark, "loan_approval_study", output), LIGHT if light else FULL, read_label)
