@@ -1,4 +1,4 @@
-"""Three recommenders that each serve all users in one plan.
+"""Three recommenders that each serve all users, or a table of chosen ones, in one plan.
 
 All return rows of user_id, rank, movie_id and score, and never a movie that the user has seen,
 which means a positive cell. Equal scores favour the smaller movie_id.
@@ -93,12 +93,18 @@ class RatingMatrix:
 
     While the catalogue is small, the movie side of a model is broadcast and each user is scored in
     one step. Beyond BROADCAST_CATALOGUE movies the same results come from tiled products.
+    With `requests`, a table with a user_id, only those users are scored; the models still use everyone.
     """
 
-    def __init__(self, ratings: DataFrame):
+    def __init__(self, ratings: DataFrame, requests: DataFrame | None = None):
         self.cells = materialise(rating_cells(ratings).drop("rating_count"))
         self.users, self.movies = self.cells.agg(F.count_distinct("user_id"), F.count_distinct("movie_id")).first()
-        self.seen = self.cells.where(F.col("rating") > 0)
+        self.served, self.served_users = self.cells, self.users
+        if requests is not None:
+            wanted = materialise(requests.select("user_id").distinct())
+            self.served = materialise(lookup_join(self.cells, wanted, ["user_id"], "left_semi"))
+            self.served_users = min(wanted.count(), self.users)
+        self.seen = self.served.where(F.col("rating") > 0)
 
     def user_based(self, k: int = LIST_LENGTH, neighbours: DataFrame | None = None) -> DataFrame:
         """Score a movie by the similarity-weighted mean rating of the neighbours who have seen it.
@@ -106,8 +112,11 @@ class RatingMatrix:
         `neighbours` defaults to the exact ones. A neighbour's ratings travel once to each block of
         users who need them, so someone who is everyone's neighbour causes no hot spot.
         """
-        neighbours = exact_neighbours(self.cells) if neighbours is None else neighbours
-        groups = max(math.ceil(self.users / USERS_PER_BLOCK), 1)
+        if neighbours is None:
+            neighbours = exact_neighbours(self.cells, asking=None if self.served is self.cells else self.served)
+        elif self.served is not self.cells:
+            neighbours = neighbours.join(self.served.select("user_id").distinct(), "user_id", "left_semi")
+        groups = max(math.ceil(self.served_users / USERS_PER_BLOCK), 1)
         shelves = max(math.ceil(self.movies / MOVIES_PER_BLOCK), 1)
         # A link to themselves brings along what users have seen.
         own = self.seen.select("user_id", "user_id", F.lit(0.0)).distinct()
@@ -116,7 +125,7 @@ class RatingMatrix:
             F.collect_list("user_id").alias("users"), F.collect_list("similarity").alias("weights")
         )
         shelf = F.pmod(F.xxhash64("movie_id"), F.lit(shelves)).alias("shelf")
-        offers = self.seen.groupBy(F.col("user_id").alias("neighbour_id"), shelf).agg(
+        offers = self.cells.where(F.col("rating") > 0).groupBy(F.col("user_id").alias("neighbour_id"), shelf).agg(
             F.collect_list("movie_id").alias("movies"), F.collect_list("rating").alias("ratings")
         )
 
@@ -145,7 +154,7 @@ class RatingMatrix:
         rank = max(2, min(rank, self.users - 1, self.movies - 1))
         if self.movies > BROADCAST_CATALOGUE:
             movies = movie_factors(self.cells, rank)
-            users = materialise(project(self.cells, movies, "movie_id", "user_id", rank))
+            users = materialise(project(self.served, movies, "movie_id", "user_id", rank))
             sides = [
                 _entries(factors.select(owner, F.posexplode("vector")), owner, "pos", "col", False)
                 for factors, owner in ((users, "user_id"), (movies, "movie_id"))
@@ -192,8 +201,8 @@ class RatingMatrix:
                 found = [block["user_id"].take(rows), ranks, catalogue[columns], scores[rows, columns]]
                 yield pa.record_batch(found, ["user_id", "rank", "movie_id", "score"])
 
-        tasks = task_count(self.cells, math.ceil(self.users / USERS_PER_BLOCK), BLOCKS_PER_TASK)
-        profiles = self.cells.repartition(tasks, "user_id").groupBy("user_id")
+        tasks = task_count(self.cells, math.ceil(self.served_users / USERS_PER_BLOCK), BLOCKS_PER_TASK)
+        profiles = self.served.repartition(tasks, "user_id").groupBy("user_id")
         lists = profiles.agg(F.collect_list("movie_id").alias("movies"), F.collect_list("rating").alias("ratings"))
         return lists.mapInArrow(recommend, "user_id long, rank int, movie_id long, score double")
 
@@ -214,9 +223,14 @@ class RatingMatrix:
         return _ranked(reduce_tiles(left, right, Pairing.ALL, partial(map, best), _CANDIDATE_SCHEMA), k, _DECIMALS)
 
 
+def relevant_ratings(held_out: DataFrame) -> DataFrame:
+    """User and movie of the held-out ratings that a recommender should bring back."""
+    return held_out.where(F.col("rating") >= RELEVANT_RATING).select("user_id", "movie_id")
+
+
 def precision_at_k(held_out: DataFrame, lists: dict[str, DataFrame], k: int) -> DataFrame:
     """Per user whose one held-out rating is relevant: hits divided by k, for each named recommender."""
-    relevant = held_out.where(F.col("rating") >= RELEVANT_RATING).select("user_id", "movie_id")
+    relevant = relevant_ratings(held_out)
     hits = relevant.join(union_named(lists, "model"), ["user_id", "movie_id"], "left").groupBy("user_id", "movie_id")
     precisions = [(F.count_if(F.col("model") == name) / k).alias(f"{name}_precision_at_k") for name in lists]
     return hits.agg(*precisions).withColumnRenamed("movie_id", "held_out_movie_id")

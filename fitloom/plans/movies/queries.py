@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.operators.recommenders import LIST_LENGTH, RatingMatrix, precision_at_k, rating_cells, usable_ratings
+from fitloom.operators.metrics import regression_metrics
+from fitloom.operators.rating_factors import FactorModel
+from fitloom.operators.recommenders import (
+    LIST_LENGTH,
+    RatingMatrix,
+    precision_at_k,
+    rating_cells,
+    relevant_ratings,
+    usable_ratings,
+)
 from fitloom.operators.similarity import approximate_neighbours, exact_neighbours, movie_similarities
 from fitloom.operators.splits import TEST, TRAIN, leave_one_out
 from fitloom.plans.movies.study import (
@@ -91,7 +100,7 @@ def recommend_svd(spark: SparkSession, sf_dir: str) -> DataFrame:
 def precision_per_user(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each user who liked their held-out movie, which recommenders put it in their top ten."""
     training, held = hold_out(load_table(spark, sf_dir, "movie_ratings"))
-    return precision_at_k(held, all_recommendations(training), LIST_LENGTH)
+    return precision_at_k(held, all_recommendations(training, requests=relevant_ratings(held)), LIST_LENGTH)
 
 
 def recommendation_sheets(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -103,6 +112,19 @@ def recommendation_sheets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return result
 
 
+def rating_factor_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One held-out rating of each active user, beside its movie's mean and a prediction from 20 stored factors."""
+    training, held = hold_out(load_table(spark, sf_dir, "movie_ratings"))
+    model, reports = FactorModel.fit(training), Reports(spark, "rating_factor_predictions")
+    reports.table("user_factors", model.users)
+    reports.table("movie_factors", model.movies)
+    scored = materialise(model.predict(held))
+    stacked = scored.unpivot(F.col("rating").alias("label"), ["baseline", "prediction"], "model", "prediction")
+    errors = regression_metrics(stacked.replace("prediction", "factors", "model"), ["model"])
+    reports.csv(held_out_errors=errors.select("model", "mae", "rmse").coalesce(1))
+    return scored
+
+
 def recommender_study(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole recommender study; returns each recommender's mean precision at 10."""
     ratings, catalogue = (load_table(spark, sf_dir, name) for name in ("movie_ratings", "movie_titles"))

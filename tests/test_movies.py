@@ -6,8 +6,9 @@ import pytest
 
 from fitloom.errors import InputError
 from fitloom.operators import recommenders, similarity, tiles
+from fitloom.operators.rating_factors import FactorModel
 from fitloom.operators.recommenders import RatingMatrix
-from fitloom.plans.movies import queries, sql, study
+from fitloom.plans.movies import queries, serving, sql, study
 from tests.support import plain_tables
 from tests.support.frames import assert_same_rows, local, run_sql, table, written_csv
 
@@ -56,12 +57,16 @@ def test_approximate_neighbours_come_close_with_small_blocks(spark, medium, monk
     assert np.allclose(both.similarity_x, both.similarity_y)
 
 
-def test_a_quality_out_of_reach_leads_to_the_exact_search(spark, monkeypatch):
+def test_a_quality_out_of_reach_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(tiles, "BLOCK_ROWS", 10)
-    monkeypatch.setattr(similarity, "MAX_ORDERINGS", 4)
-    ratings = tastes(60, 30)
-    found = similarity.approximate_neighbours(spark.createDataFrame(ratings), quality=0.999)
-    assert_same_rows(found, plain_tables.recommendations(ratings)["neighbours"])
+    with pytest.raises(InputError, match="quality"):
+        similarity.approximate_neighbours(spark.createDataFrame(tastes(60, 30)), quality=0.999, orderings=4)
+
+
+def test_users_who_fit_one_block_all_meet(spark):
+    ratings, expected = spark.createDataFrame(tastes(60, 30)), plain_tables.recommendations(tastes(60, 30))
+    assert_same_rows(similarity.approximate_neighbours(ratings), expected["neighbours"])
+    assert similarity.approximate_neighbours(ratings.limit(0)).isEmpty()
 
 
 def test_recommendations_follow_the_approximate_neighbours(spark, odd, monkeypatch):
@@ -110,3 +115,60 @@ def test_too_little_to_evaluate(spark, tmp_path):
     (tmp_path / "none").write_text("user,movie,rating\n")
     with pytest.raises(InputError):
         study.run(spark, str(tmp_path / "none"))
+
+
+@pytest.mark.parametrize("catalogue", [4096, 0], ids=["broadcast", "tiled"])
+def test_requested_users_get_their_rows_of_everyones_lists(spark, tmp_path, monkeypatch, catalogue):
+    monkeypatch.setattr(recommenders, "BROADCAST_CATALOGUE", catalogue)
+    ratings, users = tastes(50, 30), [0, 4, 17, 999]
+    ratings.to_csv(tmp_path / "ratings", index=False)
+    (tmp_path / "users").write_text("User ID,note\n4,a\n4,b\n,c\n0,d\n17,e\n999,f\n")
+    found = local(serving.run(spark, f"{tmp_path}/ratings", f"{tmp_path}/users", output=f"{tmp_path}/out", k=3))
+    assert len(found) == len(written_csv(tmp_path / "out/recommendations")) == len(users) * 3 * 3
+    assert list(found.title) == ["" if pd.isna(movie) else str(int(movie)) for movie in found.movie_id]
+    for name in study.MODEL_NAMES:
+        expected = plain_tables.recommendations(ratings, k=3)[name]
+        assert_same_rows(found[found.model == name].dropna()[expected.columns], expected[expected.user_id.isin(users)])
+
+
+def test_stored_factors_give_the_predictions(spark, odd, outputs):
+    found = local(queries.rating_factor_predictions(spark, odd))
+    ratings, folder = plain_tables.usable_ratings(odd), outputs / "rating_factor_predictions"
+    held = ratings.reset_index().merge(found).drop_duplicates("user_id")["index"]
+    cells = ratings.drop(held).groupby(["user_id", "movie_id"]).rating.mean()
+    assert len(found) == len(held) == (ratings.user_id.value_counts() >= 5).sum()
+    users, movies = (pd.read_parquet(folder / f"{side}_factors").set_index(f"{side}_id") for side in ("user", "movie"))
+    for row in found.itertuples():
+        expected = cells.mean(), cells.mean()
+        if row.movie_id in movies.index:
+            user, movie = users.loc[row.user_id], movies.loc[row.movie_id]
+            expected = cells[:, row.movie_id].mean(), user.offset + movie.offset + user.factors @ movie.factors
+        assert (row.baseline, row.prediction) == pytest.approx(expected)
+    errors = written_csv(folder / "held_out_errors").set_index("model")
+    assert errors.mae["factors"] == pytest.approx((found.prediction - found.rating).abs().mean())
+
+
+def test_factors_beat_the_movie_means(spark, large):
+    found = local(queries.rating_factor_predictions(spark, large))
+    baseline, factors = (np.sqrt(np.square(found[name] - found.rating).mean()) for name in ("baseline", "prediction"))
+    assert factors < 0.97 * baseline
+
+
+def test_factors_of_no_ratings(spark):
+    nothing = spark.createDataFrame(tastes(3, 3)).limit(0)
+    assert FactorModel.fit(nothing).predict(nothing).isEmpty()
+
+
+def test_counts_shared_users_and_the_export_agree_with_pandas(spark, odd):
+    ratings = plain_tables.usable_ratings(odd)
+    cells = ratings.pivot_table("rating", "user_id", "movie_id")
+    sizes = len(table(odd, "movie_ratings")), len(ratings), *cells.shape, cells.count().sum()
+    assert queries.rating_dataset_counts(spark, odd).collect() == [sizes]
+
+    rated, pairs = (cells.fillna(0) != 0).to_numpy(float), local(queries.movie_similarity(spark, odd))
+    ends = cells.columns.get_indexer(pairs.movie_a), cells.columns.get_indexer(pairs.movie_b)
+    assert np.array_equal(pairs.shared_users, (rated.T @ rated)[ends])
+
+    catalogue = table(odd, "movie_titles").dropna().query("title != ''").sort_values("line_no")
+    titles = ratings.movie_id.map(dict(zip(catalogue.movie_id, catalogue.title))).fillna(ratings.movie_id.astype(str))
+    assert_same_rows(queries.ratings_csv_export(spark, odd), ratings.drop(columns="rated_at").assign(title=titles))
