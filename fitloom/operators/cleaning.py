@@ -4,7 +4,6 @@ import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
@@ -44,20 +43,6 @@ def duplicate_counts(frame: DataFrame) -> DataFrame:
     )
 
 
-def distinct_stream(rows: DataFrame) -> DataFrame:
-    """The first copy of each row of a stream.
-
-    Spark's streaming operator sends every copy to the task that holds its state. Copies within an
-    Arrow batch are dropped beforehand, so that a flood of one row cannot swamp that task.
-    """
-
-    def thin(batches):
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates()
-
-
 def numeric_columns(schema: StructType) -> list[str]:
     """The integer and floating columns. All others, booleans included, count as categorical."""
     return [field.name for field in schema if isinstance(field.dataType, NumericType)]

@@ -4,10 +4,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.operators.audio import clip_features_by_row
 from fitloom.operators.cleaning import as_number, labelled, to_examples
 from fitloom.operators.linear_scorer import LinearScorer
-from fitloom.runtime import materialise, new_folder, spread
+from fitloom.plans.common import training_side
+from fitloom.plans.music.tagging import TAGS_SCHEMA, GenreTagger, split_genres, wave_files
+from fitloom.runtime import materialise, new_folder, small_table, spread
 from fitloom.sources.backbones import frozen_network
+from fitloom.sources.media import AUDIO
 from fitloom.sources.tables import load_table
 from fitloom.streaming import jobs
 from fitloom.streaming.tables import Feed, backfill
@@ -43,6 +47,21 @@ def stream_exam_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     return feed.current_rows(spark, jobs.STUDENT_KEYS)
 
 
+def stream_genre_tagging(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A genre for every arriving clip, from a forest saved beforehand; no rows with too few labelled clips."""
+    feed = _new_feed(spark, "stream_genre_tagging")
+    files = spread(load_table(spark, sf_dir, "audio_files"), "file_path")
+    labelled = materialise(split_genres(materialise(clip_features_by_row(wave_files(files).dropna(subset="genre")))))
+    tags = small_table(spark, [], TAGS_SCHEMA)
+    if labelled.count() >= AUDIO.minimum:
+        model_path = f"{feed.folder}/model"
+        GenreTagger.fit(training_side(labelled)).save(spark, model_path)
+        backfill(files, feed, partial(jobs.start_genre_tagging, model_path=model_path))
+        tags = spark.read.schema(TAGS_SCHEMA).parquet(feed.table)
+    placed = tags.join(labelled.select("file_path", "split"), "file_path", "left").fillna("unlabelled", "split")
+    return placed.select("file_path", "genre", "split", "predicted", "probability")
+
+
 def stream_sign_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The frozen network's embedding of every sign picture, appended as the files arrive."""
     feed = _new_feed(spark, "stream_sign_embeddings")
