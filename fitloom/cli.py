@@ -18,13 +18,15 @@ from fitloom.sources.reports import OUTPUT_SETTING, Reports
 OPTION_HELP = {
     "approximate": "find similar users in nearly linear time instead of exactly",
     "backbone": "the frozen network: a Parquet table of filters, or an .onnx file",
-    "batch_size": "rows per gradient step",
+    "batch_size": "rows that the network multiplies at once",
     "csv": "a headed CSV file, or a folder of them",
     "data_dir": "a folder with one sub-folder per class",
     "date_format": "a Spark datetime pattern such as dd-MM-yyyy, if dates are not ISO",
+    "date_formats": "the date formats that a file may use, separated by commas, the likeliest first",
     "epochs": "the most passes over the training rows",
-    "estimate": "estimate the density search's silhouettes in linear time",
+    "estimate": "estimate the silhouettes in linear time",
     "fast": "draw fewer settings and use two folds",
+    "files": "a Parquet table of file_path and file_bytes",
     "k": "the length of a recommendation list",
     "light": "search few settings of small models, for a first look",
     "max_per_class": "use only the first files of each class",
@@ -37,7 +39,10 @@ OPTION_HELP = {
     "ratings": "a ratings file: headed CSV or headerless TSV",
     "sample_fraction": "use a stratified fraction of the rows",
     "tables": "a folder of Parquet tables",
+    "text_order": "number two unknown class names in text order, instead of setting their rows aside",
+    "uploads_dir": "a folder of uploaded CSV files, each with its own header",
     "user_id": "whose recommendations to list, if not the smallest id's",
+    "users": "a headed CSV with the ids of the users to serve",
 }
 
 
@@ -56,7 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fitloom", description="Run a modelling job on Spark.")
     parser.add_argument("--local", action="store_true", help="run on this machine, with settings sized for it")
     commands = parser.add_subparsers(required=True)
-    for title, run in {**catalogue.studies(), "query": run_query}.items():
+    for title, run in {**catalogue.studies(), **catalogue.jobs(), "query": run_query}.items():
         command = commands.add_parser(title, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for name, parameter in list(inspect.signature(run).parameters.items())[1:]:
