@@ -6,6 +6,7 @@ All thresholds share the weights. Features are the terms of a text and their fir
 absent: one insult counts the same in a sentence and in a book, and an unseen inflection is known by its stem.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -24,13 +25,11 @@ from fitloom.llm.texts import Texts, look_up, owners_of, run_heads
 from fitloom.operators.joins import lookup_join
 from fitloom.runtime import cores, materialise
 
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = range(4, 9)
 COUNTING_BYTES = 4 << 20
 MOST_GRADES = 32
-# The G statistic that chance exceeds once in a million features.
-LEAST_EVIDENCE = 24.0
 MARKER_SHARE = 0.95
-# How often a threshold's indicator is counted, which divides the penalty on it by as much.
+# The first threshold is the intercept. A later one's indicator counts so often, which divides its penalty.
 THRESHOLD_SCALE = 10
 
 
@@ -65,7 +64,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _telling_features(sample: DataFrame, size: int, toxic: int, most: int) -> pa.Table:
-    """The features whose presence says most about toxicity, with the `share` of toxic texts that has each."""
+    """The features that speak most strongly for toxicity, with the `share` of toxic texts that has each."""
     labelled = sample.select("text", (F.col("grade") > 0).alias("toxic"))
     counts = labelled.mapInArrow(_count_features, "feature long, texts long, toxic long")
     counts = counts.groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
@@ -75,8 +74,10 @@ def _telling_features(sample: DataFrame, size: int, toxic: int, most: int) -> pa
 
     texts, hits = F.col("texts"), F.col("toxic")
     apart = likelihood(hits, texts) + likelihood(toxic - hits, size - texts)
-    scored = counts.withColumn("evidence", 2 * (apart - likelihood(F.lit(toxic), F.lit(size))))
-    best = scored.where(F.col("evidence") >= LEAST_EVIDENCE).orderBy(F.desc("evidence"), "feature").limit(most)
+    scored = counts.withColumn("evidence", apart - likelihood(F.lit(toxic), F.lit(size)))
+    # More texts have more features that fit by chance, so the bar rises with the sample.
+    telling = scored.where((F.col("evidence") >= math.log(size)) & (hits * size > texts * toxic))
+    best = telling.orderBy(F.desc("evidence"), "feature").limit(most)
     return best.select("feature", (hits / texts).alias("share")).toArrow().sort_by("feature")
 
 
@@ -139,17 +140,17 @@ class SeverityModel:
 def _fit_cumulative_logits(examples: DataFrame, features: np.ndarray, cuts: int, penalty: float) -> SeverityModel:
     """Ask of each example, for each threshold, whether its grade lies above; fit all answers as one regression."""
     cut = F.col("cut")
-    tokens = F.concat("numbers", F.array_repeat((cut + len(features)).cast("long"), THRESHOLD_SCALE))
+    indicator = F.array_repeat((cut + len(features)).cast("long"), F.when(cut > 0, THRESHOLD_SCALE).otherwise(0))
+    tokens = F.concat("numbers", indicator)
     questions = examples.withColumn("cut", F.explode(F.sequence(F.lit(0), F.lit(cuts - 1)))).select(
         tokens.cast("array<string>").alias("tokens"), (F.col("grade") > cut).cast("double").alias("label"), "count"
     )
     vocabulary = [str(number) for number in range(len(features) + cuts)]
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features").transform(questions)
-    regression = LogisticRegression(
-        weightCol="count", regParam=penalty, elasticNetParam=0.9, fitIntercept=False, standardization=False
-    )
-    coefficients = regression.fit(vectors).coefficients.toArray()
-    weights, thresholds = coefficients[: len(features)], -THRESHOLD_SCALE * coefficients[len(features) :]
+    regression = LogisticRegression(weightCol="count", regParam=penalty, elasticNetParam=0.9, standardization=False)
+    model = regression.fit(vectors)
+    weights, shifts = np.split(model.coefficients.toArray(), [len(features)])
+    thresholds = -model.intercept - THRESHOLD_SCALE * shifts
     return SeverityModel(features[weights != 0], weights[weights != 0], np.maximum.accumulate(thresholds))
 
 
