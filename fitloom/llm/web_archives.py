@@ -13,10 +13,8 @@ import zipfile
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import batched, chain, groupby
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -30,6 +28,7 @@ from fitloom.llm.warc_records import GZIP_BITS, decode_record, encode_record, pa
 from fitloom.llm.zip_directory import STORED, Member, inflate, list_members
 from fitloom.operators.joins import Salting, lookup_join
 from fitloom.runtime import materialise, shuffle_partitions
+from fitloom.sources.stores import open_store
 
 PACKAGE_BYTES = 1 << 30
 PACKAGE_RECORDS = 200_000
@@ -45,10 +44,6 @@ RECORDS = (
 )
 
 
-def _store(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(path, "/:@") if ":/" in path else path)
-
-
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """The pages with their `payload`, and the `original` of those that revisit one."""
     page_id, parts = F.col("page_id").cast("long"), url_parts()
@@ -117,7 +112,7 @@ def write_packages(
     date = (date or datetime.now(UTC)).astimezone(UTC)
 
     def write(batches):
-        store, directory = _store(folder)
+        store, directory = open_store(folder)
         rows = (row for batch in slices(batches, BATCH_ROWS) for row in batch.to_pylist())
         for first in rows:
             name = f"{uuid.uuid4().hex}.wacz"
@@ -151,7 +146,7 @@ def _index_entries(package: pa.NativeFile, index: Member) -> Iterator[dict]:
 
 
 def _locate(path: str) -> Iterator[dict]:
-    store, name = _store(path)
+    store, name = open_store(path)
     with store.open_input_file(name) as package:
         members = list_members(package)
         stored = (member for member in members if member.method == STORED and ".warc" in member.name)
@@ -184,7 +179,7 @@ def read_index(packages: DataFrame) -> DataFrame:
 
 def _read_range(path: str, locations: list[dict]) -> Iterator[dict]:
     """The records at some nearby locations, fetched with one read."""
-    first, (store, name) = locations[0]["offset"], _store(path)
+    first, (store, name) = locations[0]["offset"], open_store(path)
     with store.open_input_file(name) as package:
         data = package.read_at(max(place["offset"] + place["length"] for place in locations) - first, first)
     for place in locations:
