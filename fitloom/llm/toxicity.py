@@ -23,10 +23,11 @@ from fitloom.functions.randomness import SEED
 from fitloom.llm.columns import utf8
 from fitloom.llm.texts import Texts, look_up, owners_of, run_heads
 from fitloom.operators.joins import lookup_join
-from fitloom.runtime import cores, materialise
+from fitloom.runtime import materialise, task_count
 
 STEM_BYTES = range(4, 9)
 COUNTING_BYTES = 4 << 20
+TASK_EXAMPLES = 10_000
 MOST_GRADES = 32
 MARKER_SHARE = 0.95
 # The first threshold is the intercept. A later one's indicator counts so often, which divides its penalty.
@@ -158,7 +159,7 @@ def fit_severity(
     docs: DataFrame,
     grades: DataFrame,
     refine_at: Sequence[int] = (),
-    max_examples: int = 100_000,
+    max_examples: int = 50_000,
     max_features: int = 8_192,
     penalty: float = 0.2,
     seed: int = SEED,
@@ -176,6 +177,7 @@ def fit_severity(
     labels = grades.select("doc_id", F.col("grade").cast("int")).dropna().groupBy("doc_id").max("grade")
     chosen = labels.toDF("doc_id", "grade").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_examples)
     sample = lookup_join(docs.select("doc_id", utf8().alias("text")), materialise(chosen), ["doc_id"])
+    sample = materialise(sample.repartition(task_count(docs, max_examples, TASK_EXAMPLES), "doc_id"))
     grade = F.col("grade")
     size, toxic, lowest, highest = sample.agg(F.count("*"), F.count_if(grade > 0), F.min(grade), F.max(grade)).first()
     if size and not 0 <= lowest <= highest < MOST_GRADES:
@@ -189,6 +191,6 @@ def fit_severity(
     markers = F.size(F.filter("numbers", lambda number: is_marker.substr(number.cast("int") + 1, F.lit(1)) == "1"))
     refined = sum((((grade > 0) & (markers >= count)).cast("int") for count in refine_at), grade)
     examples = sample.select("grade", _feature_numbers(features).alias("numbers")).groupBy("grade", "numbers").count()
-    examples = materialise(examples.withColumn("grade", refined)).coalesce(cores(docs))
+    examples = materialise(examples.withColumn("grade", refined)).coalesce(math.ceil(size / TASK_EXAMPLES))
     cuts = highest + len(refine_at)
     return _fit_cumulative_logits(examples, features, cuts, penalty / (size * cuts))

@@ -119,7 +119,7 @@ def list_members(package: pa.NativeFile) -> list[Member]:
         if flags & ENCRYPTED_FLAG:
             raise InputError(f"{name} is encrypted.")
         wide = _wide_values(directory[extra_at : extra_at + extra_size])
-        _, packed, header = (next(wide, value) if value == OVERFLOWED else value for value in (unpacked, packed, header))
+        _, packed, header = (next(wide, own) if own == OVERFLOWED else own for own in (unpacked, packed, header))
         members.append(Member(name, method, header, packed))
         at = extra_at + extra_size + comment_size
     return members
