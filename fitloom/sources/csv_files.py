@@ -28,9 +28,17 @@ def existing(path: str) -> Iterator[None]:
         raise InputError(f"No input found at {path}.") from error
 
 
-def has_multiline_records(lines: DataFrame) -> bool:
-    """Whether some line leaves a quote open. Only such files must be read without splitting."""
-    return not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+def read_records(spark: SparkSession, path: str, schema: str | None = None, **options) -> DataFrame:
+    """CSV records as text. Only the files in which some line leaves a quote open are read without splitting."""
+    file = F.col("_metadata.file_path")
+    with existing(path):
+        open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    unsplit = [row[0] for row in open_quotes.select(file).distinct().collect()]
+    records = spark.read.options(multiLine=bool(unsplit), **DIALECT, **options).csv(path, schema)
+    if not unsplit or not records.columns:
+        return records
+    split = spark.read.options(**DIALECT, **options).csv(path, records.schema)
+    return records.where(file.isin(unsplit)).union(split.where(~file.isin(unsplit)))
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -38,9 +46,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Spark's own inference would make text of a numeric column that holds a single `NA`.
     """
-    with existing(path):
-        multiline = has_multiline_records(spark.read.text(path))
-    raw = spark.read.options(header=True, multiLine=multiline, **DIALECT).csv(path)
+    raw = read_records(spark, path, header=True)
     if not raw.columns or raw.isEmpty():
         raise InputError(f"{path} holds no records.")
 

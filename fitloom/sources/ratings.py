@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
 from fitloom.functions.roles import ROLES, find_role
-from fitloom.sources.csv_files import DIALECT, existing, has_multiline_records
+from fitloom.sources.csv_files import existing, read_records
 from fitloom.sources.uploads import ingest_titles, read_files, typed_ratings
 
 
@@ -26,12 +26,11 @@ def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     names = [find_role(header, candidates) for candidates in roles.values()]
     last_positions = {name: at for at, name in enumerate(header)}
     positions = [last_positions[name] for name in names] if all(names) else range(len(roles))
+    schema = ", ".join(f"field{at} string" for at in range(max(len(header), len(roles))))
     if len(header) < len(roles):
-        options = {"sep": "\t", "quote": ""}
+        records = spark.read.options(sep="\t", quote="").csv(path, schema)
     else:
-        options = {**DIALECT, "multiLine": has_multiline_records(lines)}
-    schema = ", ".join(f"field{at} string" for at in range(max(len(header), len(roles))))
-    records = spark.read.schema(schema).options(**options).csv(path)
+        records = read_records(spark, path, schema)
     return typed_ratings(records, *(F.col(f"field{at}") for at in positions))
 
 
