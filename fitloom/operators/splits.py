@@ -18,7 +18,7 @@ from fitloom.functions.randomness import SEED, lottery_ticket
 from fitloom.operators.joins import lookup_join, repeat_rows
 from fitloom.operators.labels import MAX_CLASSES, class_sizes
 from fitloom.operators.ranking import random_rank, ticket_bucket
-from fitloom.runtime import collect_bounded, materialise, small_table
+from fitloom.runtime import collect_bounded, materialise, pin, small_table
 
 TEST_SHARE = 0.2
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
@@ -78,7 +78,7 @@ def _with_lot(
     """
     ticketed = frame.withColumns({"_class": label, "_ticket": lottery_ticket(seed, key)}).dropna(subset="_class")
     ticketed = ticketed.withColumn("_bucket", ticket_bucket(ticketed, "_ticket"))
-    counts = materialise(ticketed.groupBy("_class", "_bucket").count())
+    counts = pin(ticketed.groupBy("_class", "_bucket").count())
     sizes = dict(sorted(collect_bounded(counts.groupBy("_class").sum("count"), MAX_CLASSES, "classes")))
 
     lots = quotas(sizes)

@@ -17,7 +17,7 @@ from fitloom.operators.cleaning import as_number, with_computed_once
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.ranking import ordered_rank
 from fitloom.operators.splits import TEST, TEST_SHARE, TRAIN, VALIDATION, exact_share
-from fitloom.runtime import materialise
+from fitloom.runtime import materialise, pin
 
 CHUNK_ROWS = 500_000
 FOLDS = 4
@@ -202,4 +202,4 @@ def split_by_time(rows: DataFrame, test_share: float = TEST_SHARE, folds: int =
         F.when(position <= training, TRAIN).otherwise(TEST).alias("split"),
         F.when(position <= training, _validating_fold(position, training, folds)).alias("fold"),
     )
-    return lookup_join(rows, materialise(calendar), ["ts"])
+    return lookup_join(rows, pin(calendar), ["ts"])

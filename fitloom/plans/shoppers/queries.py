@@ -16,7 +16,7 @@ from fitloom.plans.shoppers.study import (
     placed_shoppers,
     segment_shoppers,
 )
-from fitloom.runtime import materialise, small_table
+from fitloom.runtime import pin, small_table
 from fitloom.sources.reports import Reports
 from fitloom.sources.tables import load_table
 
@@ -55,7 +55,7 @@ def shopper_dbscan(spark: SparkSession, sf_dir: str) -> DataFrame:
     outcome = points.select("point", F.col("labels")[0].alias("cluster"), F.col("cores")[0].alias("is_core"))
     members = label_members(shoppers, outcome)
     profile = [F.count("*").alias("cluster_size"), F.avg("spending").alias("avg_spending_score")]
-    described = lookup_join(members, materialise(members.groupBy("cluster").agg(*profile)), ["cluster"])
+    described = lookup_join(members, pin(members.groupBy("cluster").agg(*profile)), ["cluster"])
     shopper = F.col("key").alias("shopper_id")
     return described.select(shopper, "cluster", "is_core", "cluster_size", "avg_spending_score")
 

@@ -19,6 +19,7 @@ from fitloom.errors import TooLargeError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 12
+PINNED_ROWS = 10_000
 
 _folder_lock = threading.Lock()
 
@@ -48,6 +49,12 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def pin(frame: DataFrame) -> DataFrame:
+    """`materialise` for narrow lookups that are nearly always small: a few rows stay in the plan, unwritten."""
+    rows = frame.limit(PINNED_ROWS + 1).toArrow()
+    return materialise(frame) if len(rows) > PINNED_ROWS else frame.sparkSession.createDataFrame(rows, frame.schema)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame in executor memory while a block makes several passes over it."""

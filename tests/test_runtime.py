@@ -74,3 +74,11 @@ def test_bad_input_ends_the_command_with_a_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         cli.main(["exams", "--csv", str(tmp_path / "absent.csv")])
     assert "No input found" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(("rows", "source"), [(3, "LocalTableScan"), (4, "ExistingRDD")])
+def test_only_small_lookups_are_pinned_in_the_plan(spark, monkeypatch, capsys, rows, source):
+    monkeypatch.setattr(runtime, "PINNED_ROWS", 3)
+    pinned = runtime.pin(spark.range(rows))
+    pinned.explain()
+    assert source in capsys.readouterr().out and pinned.count() == rows
