@@ -26,7 +26,7 @@ from fitloom.functions.scores import decision, first_maximum
 from fitloom.operators.encoding import nominal
 from fitloom.operators.labels import balanced_weights, class_index, class_label
 from fitloom.operators.least_squares import fit_subsets, linear_predictions
-from fitloom.operators.ranking import top_k
+from fitloom.runtime import concurrent_map
 
 # The deepest tree that MLlib grows.
 UNLIMITED = 30
@@ -34,6 +34,8 @@ BINARY = (0, 1)
 
 # Regression targets are far finer than class labels, and so need more candidate thresholds.
 REGRESSION_BINS = 64
+# Each fit caches its rows, so only a few classes are boosted at the same time.
+CLASSES_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -122,34 +124,29 @@ class Classifier:
         return np.abs(self.model.coefficientMatrix.toArray()).mean(axis=0)
 
 
-def _questions(rows: DataFrame, classes: int) -> DataFrame:
-    """Each row once per class number `asked`, with that number appended to its features as `question`."""
-    repeated = rows.withColumn("asked", F.explode(F.sequence(F.lit(0), F.lit(classes - 1))))
-    assembler = VectorAssembler(inputCols=["features", "asked"], outputCol="question")
-    return assembler.transform(repeated.withMetadata("asked", nominal(max(classes, 2))))
-
-
 @dataclass(frozen=True)
-class ClassRanker:
-    """A model of whether a row belongs to the class that is appended to its features."""
+class OneVersusRest:
+    """For each class, a model of whether a row belongs to it."""
 
-    model: Model
+    models: Sequence[Model]
     classes: Sequence
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add `prediction`, the class with the highest margin, to rows with a unique `key`."""
-        answers = self.model.transform(_questions(rows, len(self.classes)))
-        margins = answers.select(*rows.columns, "asked", vector_to_array("rawPrediction")[1].alias("margin"))
-        best = top_k(margins, ["key"], [F.desc("margin"), "asked"], 1)
-        return best.select(*rows.columns, class_label(F.col("asked"), self.classes).alias("prediction"))
+        """Add `prediction`, the first class with the highest margin. All models run in one projection."""
+        scored = rows.withColumn("_margins", F.array().cast("array<double>"))
+        for model in self.models:
+            margins = F.array_append("_margins", vector_to_array("rawPrediction")[1])
+            scored = model.transform(scored).select(*rows.columns, margins.alias("_margins"))
+        best = class_label(first_maximum(F.col("_margins")), self.classes)
+        return scored.select(*rows.columns, best.alias("prediction"))
 
     def importances(self) -> np.ndarray:
-        """Each feature's share of the impurity decrease, leaving out splits on the class."""
-        shares = self.model.featureImportances.toArray()[:-1]
+        """Each feature's share of the impurity decrease, averaged over the classes."""
+        shares = sum(model.featureImportances.toArray() for model in self.models)
         return shares / (shares.sum() or 1.0)
 
 
-FittedModel = Regressor | LinearModel | Classifier | ClassRanker
+FittedModel = Regressor | LinearModel | Classifier | OneVersusRest
 
 
 def logistic(training: TrainingSet, c: float = 1.0, class_weight: str = "none") -> Classifier:
@@ -236,17 +233,16 @@ def binary_boosting(training: TrainingSet, class_weight: str = "none", **shape)
     return Classifier(estimator.fit(training.indexed(class_weight)), training.classes)
 
 
-def multiclass_boosting(training: TrainingSet, **shape) -> ClassRanker:
-    """`binary_boosting` for any number of classes, by the reduction of Schapire and Singer (1999).
+def multiclass_boosting(training: TrainingSet, **shape) -> OneVersusRest:
+    """`binary_boosting` of each class against the rest, so a round adds one tree for each class."""
+    rows = training.indexed()
 
-    Each row is asked about each class, and one ensemble learns all the answers. That takes the
-    passes of a single fit, where one-versus-rest would repeat them for every class.
-    """
-    count = len(training.classes)
-    answer = (F.col("label") == F.col("asked")).cast("double")
-    estimator = GBTClassifier(featuresCol="question", maxBins=max(32, count), **_boosting(**shape))
-    model = estimator.fit(_questions(training.indexed(), count).select("question", answer.alias("label")))
-    return ClassRanker(model, training.classes)
+    def against_rest(number: int) -> Model:
+        answer = (F.col("label") == number).cast("double").alias("label", metadata=nominal(2))
+        return GBTClassifier(**_boosting(**shape)).fit(rows.select("features", answer))
+
+    models = concurrent_map(rows.sparkSession, against_rest, range(len(training.classes)), CLASSES_AT_ONCE)
+    return OneVersusRest(models, training.classes)
 
 
 def linear_regressor(training: TrainingSet, standardise: bool = True) -> LinearModel:

@@ -67,6 +67,10 @@ class Search:
         """The same search with other values for some settings, or another number of draws."""
         return replace(self, grid={**self.grid, **grid}, draws=draws or self.draws)
 
+    def with_fewer_trees(self, divisor: int) -> "Search":
+        """The same draws of the same settings, with that many times fewer trees in each ensemble."""
+        return self.narrowed(trees=tuple(trees // divisor for trees in self.grid["trees"]))
+
     def settings(self, seed: int = SEED) -> list[dict]:
         """Distinct combinations, drawn repeatably; the whole grid in order if it is small enough."""
         combinations = [dict(zip(self.grid, values)) for values in itertools.product(*self.grid.values())]

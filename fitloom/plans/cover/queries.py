@@ -16,8 +16,8 @@ from fitloom.operators.ranking import ordered_rank
 from fitloom.operators.silhouette import cluster_quality
 from fitloom.operators.tuning import WEIGHTED_F1, Search, search_report, tune
 from fitloom.plans.common import training_side
-from fitloom.plans.cover.study import LIGHT, Effort, rare_class_models, study_cover
-from fitloom.runtime import materialise, small_table
+from fitloom.plans.cover.study import STANDARD, Effort, rare_class_models, study_cover
+from fitloom.runtime import materialise, pin, small_table
 from fitloom.sources.reports import Reports
 from fitloom.sources.tables import load_table
 
@@ -80,7 +80,7 @@ def _soil_baseline_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Confusion counts of predicting each soil's most frequent type, from counts alone."""
     plots = _plots(spark, sf_dir).select("plot_id", "soil", "cover_type").distinct()
     # Inside a struct the null soil joins like any other.
-    counts = materialise(plots.groupBy(F.struct("soil").alias("soil"), F.col("cover_type").alias("actual")).count())
+    counts = pin(plots.groupBy(F.struct("soil").alias("soil"), F.col("cover_type").alias("actual")).count())
     modes = counts.groupBy("soil").agg(F.min_by("actual", F.struct(-F.col("count"), "actual")).alias("predicted"))
     return lookup_join(counts, modes, ["soil"]).groupBy("actual", "predicted").agg(F.sum("count").alias("row_count"))
 
@@ -115,17 +115,17 @@ def _tuned_predictions(spark: SparkSession, sf_dir: str, effort: Effort, model:
     return scored.toDF("plot_id", "split", "cover_type", "predicted")
 
 
-def cover_forest_predictions(spark: SparkSession, sf_dir: str, effort: Effort = LIGHT) -> DataFrame:
+def cover_forest_predictions(spark: SparkSession, sf_dir: str, effort: Effort = STANDARD) -> DataFrame:
     """Every plot's type by a random forest, tuned and fitted on the training side alone."""
     return _tuned_predictions(spark, sf_dir, effort, "forest", "cover_forest_predictions")
 
 
-def cover_boosted_predictions(spark: SparkSession, sf_dir: str, effort: Effort = LIGHT) -> DataFrame:
+def cover_boosted_predictions(spark: SparkSession, sf_dir: str, effort: Effort = STANDARD) -> DataFrame:
     """Every plot's type by multiclass boosting, tuned and fitted on the training side alone."""
     return _tuned_predictions(spark, sf_dir, effort, "boosting", "cover_boosted_predictions")
 
 
-def cover_rare_class_models(spark: SparkSession, sf_dir: str, effort: Effort = LIGHT) -> DataFrame:
+def cover_rare_class_models(spark: SparkSession, sf_dir: str, effort: Effort = STANDARD) -> DataFrame:
     """Every plot's chance of being the rarest type, by a balanced forest and by weighted boosting."""
     scored = rare_class_models(_split(spark, sf_dir), effort.rare, Reports(spark, "cover_rare_class_models"))
     return scored.toDF("plot_id", "split", "is_rare", *(f"{model}_probability" for model in effort.rare))
@@ -139,6 +139,6 @@ def cover_feature_importance(spark: SparkSession, sf_dir: str, trees: int = 30,
     return ranking
 
 
-def cover_type_study(spark: SparkSession, sf_dir: str, effort: Effort = LIGHT) -> DataFrame:
+def cover_type_study(spark: SparkSession, sf_dir: str, effort: Effort = STANDARD) -> DataFrame:
     """The whole multiclass study; returns forest and boosting ranked by test weighted F1."""
     return study_cover(load_table(spark, sf_dir, "cover_plots"), Reports(spark, "cover_type_study"), effort)

@@ -17,7 +17,7 @@ from fitloom.operators.ranking import top_k
 from fitloom.operators.timeseries import TIME_FEATURES, Series, checked_rows, usable_rows
 from fitloom.operators.tuning import Search
 from fitloom.plans.common import held_out_side, training_side
-from fitloom.plans.sales.study import LIGHT, backtest, study_sales, total_series
+from fitloom.plans.sales.study import STANDARD, backtest, study_sales, total_series
 from fitloom.runtime import concurrently, materialise
 from fitloom.sources.reports import Reports
 from fitloom.sources.tables import load_table
@@ -134,19 +134,19 @@ def sales_next_week_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     return forecasts.select(*SERIES_KEYS, F.col("ts").alias("forecast_ts"), "prediction")
 
 
-def sales_forest_forecast(spark: SparkSession, sf_dir: str, searches: Mapping[str, Search] = LIGHT) -> DataFrame:
+def sales_forest_forecast(spark: SparkSession, sf_dir: str, searches: Mapping[str, Search] = STANDARD) -> DataFrame:
     """The latest weeks of all series, predicted by one tuned random forest."""
     forest = {"forest": searches["forest"]}
     predictions, _ = backtest(_series(spark, sf_dir), forest, Reports(spark, "sales_forest_forecast"))
     return predictions.withColumnRenamed("pred_forest", "prediction")
 
 
-def sales_boosted_forecast(spark: SparkSession, sf_dir: str, searches: Mapping[str, Search] = LIGHT) -> DataFrame:
+def sales_boosted_forecast(spark: SparkSession, sf_dir: str, searches: Mapping[str, Search] = STANDARD) -> DataFrame:
     """The latest weeks of all series, predicted by two tuned boosting models, one sampling columns."""
     boosters = {name: searches[name] for name in ("boosting", "sampled_boosting")}
     return backtest(_series(spark, sf_dir), boosters, Reports(spark, "sales_boosted_forecast"))[0]
 
 
-def sales_forecast_study(spark: SparkSession, sf_dir: str, searches: Mapping[str, Search] = LIGHT) -> DataFrame:
+def sales_forecast_study(spark: SparkSession, sf_dir: str, searches: Mapping[str, Search] = STANDARD) -> DataFrame:
     """The whole forecasting study; returns its four models ranked by test RMSE."""
     return study_sales(load_table(spark, sf_dir, "store_weeks"), Reports(spark, "sales_forecast_study"), searches)

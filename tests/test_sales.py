@@ -74,7 +74,7 @@ def test_pooled_folds_never_look_ahead(spark):
 def test_pooled_models_beat_the_training_mean(spark, medium, outputs, query):
     rows = run_sql(medium, sql.SALES_TIME_FEATURES)
     is_late = rows.ts >= np.unique(rows.ts)[4 * rows.ts.nunique() // 5]
-    found = local(query(spark, medium))
+    found = local(query(spark, medium, study.LIGHT))
     assert_same_rows(found.iloc[:, :4], rows[is_late].iloc[:, :4])
     errors = found.iloc[:, 4:].sub(found.sales, axis=0).abs().mean()
     assert (errors < (found.sales - rows.sales[~is_late].mean()).abs().mean() / 2).all()
@@ -101,3 +101,46 @@ def test_the_study_from_a_csv_file(spark, small, tmp_path):
     features, cut = features_of(sales), 4 * (len(sales) - 12) // 5
     assert np.allclose(written.pred_linear, least_squares(features[:cut], sales[12:][:cut], features[cut:], True))
     assert len(written_csv(tmp_path / "out/seasonal_decomposition")) == len(sales)
+
+
+def smoothed(sales: pd.Series) -> pd.DataFrame:
+    trend = sales.rolling(12, center=True, min_periods=6).mean()
+    seasonal = (sales - trend).groupby(sales.index.month).transform("mean")
+    means = {f"rolling_{rows}": sales.rolling(rows).mean() for rows in (4, 12)}
+    parts = {"trend": trend, "seasonal": seasonal, "residual": sales - trend - seasonal}
+    return pd.DataFrame({"sales": sales, **means, **parts}).reset_index()
+
+
+def test_rolling_means_and_decompositions_agree_with_pandas(spark, odd):
+    per_series = pd.concat(smoothed(sales).assign(**dict(zip(KEYS, key))) for key, sales in each_series(odd))
+    total = smoothed(per_series.groupby("ts").sales.sum())
+    for query, expected in (
+        (queries.sales_rolling_averages, per_series),
+        (queries.sales_seasonal_decomposition, per_series),
+        (queries.sales_total_rolling_averages, total),
+        (queries.sales_total_decomposition, total),
+    ):
+        found = query(spark, odd)
+        assert_same_rows(found, expected[found.columns], 1e-6)
+
+
+def test_expanding_folds_by_slicing(spark, odd):
+    rows = []
+    for key, sales in each_series(odd):
+        size = len(sales) // 5
+        for fold in range(4 if size else 0):
+            roles = ["train"] * (len(sales) - (4 - fold) * size) + ["validation"] * size
+            rows += [(*key, fold, *week, role) for week, role in zip(sales.items(), roles)]
+    found = queries.sales_expanding_folds(spark, odd)
+    assert_same_rows(found, pd.DataFrame(rows, columns=found.columns), 1e-6)
+
+
+def test_validation_writes_each_distinct_row_to_one_of_two_tables(spark, tmp_path, outputs):
+    texts = [*[(" 2020-02-29 ", "-1e1")] * 2, ("2021-02-29", "x"), ("2020-01-04 10:00:00", "1,204.50")]
+    weeks = pd.DataFrame(texts, columns=["week_date", "weekly_sales"]).assign(store_id=1, dept_id=2, is_holiday=True)
+    weeks.to_parquet(tmp_path / "store_weeks.parquet")
+    queries.sales_row_validation(spark, str(tmp_path))
+    folder = outputs / "sales_row_validation"
+    usable, quarantine = pd.read_parquet(folder / "usable_rows"), pd.read_parquet(folder / "quarantine")
+    assert usable[["ts", "amount"]].values.tolist() == [[pd.Timestamp("2020-02-29"), -10]]
+    assert dict(zip(quarantine.weekly_sales, quarantine.status)) == {"x": "bad_date", "1,204.50": "bad_amount"}
