@@ -187,8 +187,7 @@ def fit_severity(
 
     telling = _telling_features(sample, size, toxic, max_features)
     features = telling["feature"].to_numpy()
-    is_marker = F.lit("".join("1" if share >= MARKER_SHARE else "0" for share in telling["share"].to_pylist()))
-    markers = F.size(F.filter("numbers", lambda number: is_marker.substr(number.cast("int") + 1, F.lit(1)) == "1"))
+    markers = F.size(F.array_intersect("numbers", F.lit(np.flatnonzero(telling["share"].to_numpy() >= MARKER_SHARE))))
     refined = sum((((grade > 0) & (markers >= count)).cast("int") for count in refine_at), grade)
     examples = sample.select("grade", _feature_numbers(features).alias("numbers")).groupBy("grade", "numbers").count()
     examples = materialise(examples.withColumn("grade", refined)).coalesce(math.ceil(size / TASK_EXAMPLES))

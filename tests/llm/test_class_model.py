@@ -64,7 +64,7 @@ def test_scores_follow_from_plain_counts(spark, scattered, monkeypatch):
         return len(words), sum(word in counts for word in words), total, round(base, 4), round(score, 4)
 
     total = counts.total()
-    rounded = scores.select("doc_id", "n_tokens", "n_known", "train_tokens", F.round("base_score", 4), F.round("score", 4))
+    rounded = scores.select(*scores.columns[:4], F.round("base_score", 4), F.round("score", 4))
     same_rows(rounded, [(doc_id, *expected(text)) for doc_id, text in rows])
 
 
@@ -79,8 +79,10 @@ def test_a_planted_grammar_is_found_for_frequent_and_other_words(spark):
     classes = classes_of(model, [word for kind in kinds for word in kind])
     assert sorted(tuple({classes[word] for word in kind}) for kind in kinds) == [(2,), (3,), (4,)]
     unseen = sentences()
-    fluent, shuffled = sorted(model.score(documents(spark, [(0, " ".join(unseen)), (1, " ".join(unseen[::-1]))])).collect())
-    assert fluent.score > fluent.base_score == pytest.approx(shuffled.base_score) and shuffled.score < shuffled.base_score
+    texts = documents(spark, [(0, " ".join(unseen)), (1, " ".join(unseen[::-1]))])
+    fluent, backwards = sorted(model.score(texts).collect())
+    assert fluent.score > fluent.base_score > backwards.score
+    assert fluent.base_score == pytest.approx(backwards.base_score)
     assert fluent.perplexity == pytest.approx(10 ** (-fluent.score / 91))
 
 

@@ -8,7 +8,7 @@ from fitloom.llm.quality import QualityRules, judge_quality, line_fault
 from tests.llm import corpora
 from tests.llm.corpora import awkward_corpus, documents, same_rows, split
 
-STORY = "The river rose all night, and by morning the lower town stood in water.\n\n\"Nobody was hurt,\" the mayor said at noon."
+STORY = 'The river rose all night, and by dawn the low town stood in water.\n\n"No one was hurt," the mayor said.'
 
 
 def base_measures(text):
@@ -22,7 +22,7 @@ def base_measures(text):
 
 
 def test_base_measures_of_an_awkward_corpus(spark):
-    rows = [*awkward_corpus(), (1, "a\n \na\n \na \n#*$%&|<>😀\r\n"), (2, "a " * 8), (3, "a " * 9), (4, "a b " * 40_000)]
+    rows = [*awkward_corpus(), *enumerate(["a\n \na\n \na \n#*$%&|<>😀\r\n", "a " * 8, "a " * 9, "a b " * 40_000])]
     judged = judge_quality(documents(spark, rows))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     same_rows(judged.select("doc_id", *names), [(doc_id, *base_measures(text)) for doc_id, text in rows])
@@ -51,7 +51,8 @@ def test_lines_go_first_and_then_documents_that_lose_too_much(spark):
     docs = documents(spark, [(1, f"Home | News | Sport\n{STORY}\nTerms of use."), (2, f"{menus}\n{STORY}")])
     names = ("doc_id", "clean_text", "n_navigation_lines", "n_boilerplate_lines", "base_failed", "kept")
     same_rows(judge_quality(docs).select(*names), [(1, STORY, 1, 1, False, True), (2, STORY, 9, 0, False, False)])
-    assert judge_quality(docs, QualityRules(max_lost_share=0.9, boilerplate=(), navigation=())).where("kept").count() == 2
+    lenient = QualityRules(max_lost_share=0.9, boilerplate=(), navigation=())
+    assert judge_quality(docs, lenient).where("kept").count() == 2
 
 
 def test_the_plan_has_no_python_and_no_shuffle_and_agrees_with_the_labels(spark, medium):

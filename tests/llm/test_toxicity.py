@@ -24,7 +24,8 @@ def model(spark):
     rng = random.Random(7)
     rows = [(n, f"{prose(rng, 20)}{INSULTS[n % 4]}{rng.choice(['', 's', 'y'])}! {prose(rng, 9)}") for n in range(600)]
     labels = [(n, n % 4) for n in range(600)] + [(3, 0), (5, None), (None, 1), (9_999, 2)]
-    return fit_severity(documents(spark, [*rows, rows[0], (None, "x"), (4, None)]), grades(spark, labels), max_examples=500)
+    docs = documents(spark, [*rows, rows[0], (None, "x"), (4, None)])
+    return fit_severity(docs, grades(spark, labels), max_examples=500)
 
 
 def test_grades_are_recovered_from_unseen_inflections_and_long_texts(spark, model):

@@ -15,7 +15,8 @@ from tests.llm.corpora import same_rows
 
 
 def pages(spark, rows):
-    return small_table(spark, [(number, *row) for number, row in enumerate(rows)], "page_id long, url string, html string")
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    return small_table(spark, numbered, "page_id long, url string, html string")
 
 
 def page_rank(edges, seeds, size, damping):
@@ -43,7 +44,8 @@ def test_urls_are_parsed_and_the_longest_rule_wins(spark):
 
 def test_only_anchors_with_a_host_give_edges(spark):
     html = """<A class=x HREF='HTTP://B.test/x'> <a href="/local"> <a href=//c.test> <a data-href="//d.test">"""
-    same_rows(host_edges(pages(spark, [("http://a.test/", html), (None, html)])), [("a.test", "b.test"), ("a.test", "c.test")])
+    edges = host_edges(pages(spark, [("http://a.test/", html), (None, html)]))
+    same_rows(edges, [("a.test", "b.test"), ("a.test", "c.test")])
 
 
 def test_scores_solve_the_page_rank_equations_with_a_salted_hub(spark, monkeypatch):
@@ -51,7 +53,7 @@ def test_scores_solve_the_page_rank_equations_with_a_salted_hub(spark, monkeypat
     rng, size = random.Random(9), 40
     edges = [(rng.randrange(30), rng.randrange(size)) for _ in range(70)] + [(0, other) for other in range(size)]
     frame = small_table(spark, [(str(a), str(b)) for a, b in edges * 2] + [(None, "1")], "source string, target string")
-    trusted, blocked = (small_table(spark, [(host,) for host in hosts], "host string") for hosts in ("001", ["35", None]))
+    trusted, blocked = (small_table(spark, zip(hosts), "host string") for hosts in (["0", "0", "1"], ["35", None]))
     scores = np.zeros((size, 2))
     for host, *values in propagate(frame, trusted, blocked, damping=0.4, tolerance=1e-3).collect():
         scores[int(host)] = values

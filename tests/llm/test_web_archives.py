@@ -13,7 +13,7 @@ import pytest
 from fitloom.errors import InputError
 from fitloom.llm import web_archives
 from fitloom.llm.web_archives import list_packages, read_index, read_records, resolve_revisits, write_packages
-from fitloom.llm.zip_directory import list_members
+from fitloom.llm.zip_directory import DEFLATED, STORED, list_members
 from fitloom.runtime import small_table
 from tests.llm.corpora import same_rows, with_clashing_columns
 
@@ -50,8 +50,9 @@ def test_round_trip(spark, tmp_path, monkeypatch, least, refers_to):
         payload, kind = (html or "").encode(), "revisit" if page_id in refers_to else "response"
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         expected.append((page_id, len(payload), digest, kind, refers_to.get(page_id), payload))
-    same_rows(records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"), expected)
-    assert packages.count() > 2
+    names = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload")
+    same_rows(records.select(*names), expected)
+    assert packages.count() == len(list((tmp_path / "a b").iterdir())) > 2
     for path in (tmp_path / "a b").iterdir():
         with zipfile.ZipFile(path) as package:
             assert gzip.decompress(package.read("archive/data.warc.gz")).startswith(b"WARC/1.1\r\n")
@@ -63,11 +64,12 @@ def test_round_trip(spark, tmp_path, monkeypatch, least, refers_to):
 def test_members_are_found_from_either_directory(monkeypatch, zip64):
     if zip64:
         monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
-    members = {"a.txt": (b"stored" * 9, zipfile.ZIP_STORED), "é/b": (b"deflated" * 99, zipfile.ZIP_DEFLATED), "c": (b"", 0)}
+    members = {"a.txt": (b"stored" * 9, STORED), "é/b": (b"deflated" * 99, DEFLATED), "c": (b"", STORED)}
     data = package_of(members)
     package = pa.BufferReader(data)
     assert (b"PK\x06\x06" in data) == zip64
-    assert {member.name: (b"".join(member.chunks(package)), member.method) for member in list_members(package)} == members
+    found = {member.name: (b"".join(member.chunks(package)), member.method) for member in list_members(package)}
+    assert found == members
     for damaged in (data[:-5], b"", data.replace(b"PK\x01\x02", b"????")):
         with pytest.raises(InputError):
             list_members(pa.BufferReader(damaged))
@@ -78,10 +80,11 @@ def test_a_foreign_package_is_read_by_range_and_a_damaged_record_is_reported(spa
     places = [("urn:note", 4, len(good)), ("urn:damaged", 0, 4)]
     entries = [{"url": url, "offset": str(at), "length": str(size), "filename": "x.warc"} for url, at, size in places]
     index = b"".join(gzip.compress(f"key 2020 {json.dumps(entry)}\n".encode()) for entry in entries)
-    members = {"indexes/index.cdx.gz": (index, zipfile.ZIP_STORED), "archive/x.warc": (b"junk" + good, zipfile.ZIP_STORED)}
+    members = {"indexes/index.cdx.gz": (index, STORED), "archive/x.warc": (b"junk" + good, STORED)}
     (tmp_path / "crawl 1.wacz").write_bytes(package_of(members))
     index = read_index(list_packages(spark, str(tmp_path)))
-    same_rows(read_records(index, "url = 'urn:note'").select("url", "record_type", "payload"), [("urn:note", "resource", b"hi")])
+    note = read_records(index, "url = 'urn:note'")
+    same_rows(note.select("url", "record_type", "payload"), [("urn:note", "resource", b"hi")])
     assert read_records(index).where("error IS NOT NULL").count() == 1
 
 
