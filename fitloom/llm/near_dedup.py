@@ -5,7 +5,7 @@ The groups are those that verifying every pair in every bucket would give, witho
 1. Documents with equal sets are folded into one.
 2. Each bucket becomes a star around its most central member, and the star's links are verified.
 3. Where a star's leaves still lie in several components, a leaf stays open only if enough of its shingles
-   occur in other components at all. That settles the documents that merely share a passage.
+   occur in other components at all. That settles those that share a passage or are edited too much.
 4. The open leaves outside a star's largest component are compared with the others, in bounded blocks.
 """
 
@@ -74,9 +74,13 @@ def _open_leaves(stars: DataFrame, roots: DataFrame, sets: DataFrame, reaches: R
     spread = held.groupBy("shingle").agg(F.count("*").alias("count"), (F.min("root") < F.max("root")).alias("shared"))
     shared = materialise(spread.where("shared").drop("shared"))
     counts = Salting(shared).join(held, shared, "left_semi").groupBy("node", "size").count()
-    # At best, the other set consists of exactly the shingles that this one shares.
-    hopeful = counts.where(reaches(F.col("count"), F.col("count") + F.col("size"))).select("node", "size")
-    return materialise(leaves.join(hopeful, "node"))
+    # At best, the other set has all the shingles that this one shares, and is as small as any in the star.
+    count, size = F.col("count"), F.col("size")
+    hopeful = materialise(leaves.join(counts.where(reaches(count, size + count)), "node"))
+    floors = materialise(hopeful.groupBy("centre").agg(F.count("*").alias("count"), F.min(size).alias("smallest")))
+    bounded = Salting(floors.drop("smallest")).join(hopeful, floors.drop("count"))
+    still_open = bounded.where(reaches(count, size + F.greatest(count, "smallest")))
+    return materialise(still_open.select("centre", "node", "root", "size"))
 
 
 def _common_counts(sets: pa.ChunkedArray, asks: np.ndarray) -> np.ndarray:
