@@ -1,6 +1,7 @@
 """Files in a local, HDFS or object store, for tasks that list, write or range-read them."""
 
 import os
+import re
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -8,4 +9,6 @@ from pyarrow import fs
 
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
     """The store of a URI or local path, as Spark spells them, and the path within that store."""
-    return fs.FileSystem.from_uri(quote(path, "/:@") if ":/" in path else os.path.abspath(path))
+    if ":/" not in path:
+        return fs.LocalFileSystem(), os.path.abspath(path)
+    return fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", path), "/:@"))
