@@ -22,12 +22,21 @@ from fitloom.errors import InputError
 from fitloom.functions.roles import verbatim
 from fitloom.llm.columns import utf8
 from fitloom.llm.exchange import class_bigrams, exchange
-from fitloom.llm.shards import Layout, Packed, Records, Shard, ShardedCorpus, concatenate, shard_count
+from fitloom.llm.shards import (
+    SHARD_BYTES,
+    Layout,
+    Packed,
+    Records,
+    Shard,
+    ShardedCorpus,
+    concatenate,
+    group_evenly,
+    shard_count,
+)
 from fitloom.llm.texts import Texts, look_up, owners_of, run_heads
 from fitloom.operators.sums import sum_over_partitions
 from fitloom.runtime import materialise
 
-SHARD_BYTES = 16 << 20
 FOLDED_RECORDS = 2_000_000
 END_TOKEN = 0
 # The end of a text, which also stands before its start, and the words too rare to be clustered.
@@ -85,7 +94,8 @@ def _vocabulary(texts: DataFrame, groups: int, count: Callable[[np.ndarray], Rec
         columns = [records["token"][heads], counts, classify(records, heads, counts).astype(np.int32)]
         yield pa.record_batch(columns, ["token", "count", "word_class"])
 
-    return texts.mapInArrow(count_locally, CONTEXTS.schema).groupBy("group").applyInArrow(gather, VOCABULARY)
+    counted = Packed(texts.mapInArrow(count_locally, CONTEXTS.schema), CONTEXTS, groups)
+    return counted.grouped().applyInArrow(gather, VOCABULARY)
 
 
 def _frequent_words(texts: DataFrame, groups: int, most: int) -> np.ndarray:
@@ -107,7 +117,7 @@ def cluster_words(
     """
     if not RARE_CLASS + 1 < classes <= 256:
         raise InputError("A model has 3 to 256 classes.")
-    texts, groups = docs.select(utf8().alias("text")), shard_count(docs, SHARD_BYTES)
+    texts, groups = docs.select(utf8().alias("text")), shard_count(docs)
     known = np.append(END_TOKEN, _frequent_words(texts, groups, frequent))
     order, size = np.argsort(known), len(known) + 1
     known, numbers = known[order], np.delete(np.arange(size), RARE_CLASS)[order]
@@ -182,7 +192,7 @@ class Lexicon:
 
         Each shard asks for each of its tokens once, so the most frequent word loads no task.
         """
-        corpus = ShardedCorpus(docs, SHARD_BYTES)
+        corpus = ShardedCorpus(docs)
         groups = max(corpus.count, int(self.distinct.sum()) // FOLDED_RECORDS + 1)
         # One is added to every count, and the unknown token is one more member of the rare class.
         masses = self.occurrences + self.distinct + (np.arange(len(self.distinct)) == RARE_CLASS)
@@ -203,11 +213,11 @@ class Lexicon:
             sums = (np.add.reduceat(values[token], offsets[:-1]) for values in per_token)
             return [np.diff(offsets), *sums, pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)]
 
-        questions = corpus.scan(ask, QUESTIONS).rows.groupBy("group")
-        entries = self.vocabulary.withColumn("group", F.pmod("token", F.lit(groups))).groupBy("group")
-        answers = questions.cogroup(entries).applyInArrow(_answer, ANSWERS.schema)
+        questions = group_evenly(corpus.scan(ask, QUESTIONS).rows, "group", groups)
+        entries = self.vocabulary.withColumn("group", F.pmod("token", F.lit(groups)).cast("int"))
+        answers = questions.cogroup(group_evenly(entries, "group", groups)).applyInArrow(_answer, ANSWERS.schema)
         schema = "n_tokens long, n_known long, base_score double, emission double, classes binary"
-        return corpus.annotate(Packed(answers, ANSWERS), describe, schema)
+        return corpus.annotate(Packed(answers, ANSWERS, corpus.count), describe, schema)
 
 
 def _encoded(docs: DataFrame, lexicon: Lexicon, training: Column) -> DataFrame:

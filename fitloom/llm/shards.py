@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +23,7 @@ from fitloom.runtime import shuffle_partitions
 
 SHARD_BYTES = 8 << 20
 ROW_BYTES = 100
+MOST_TASKS = 100_000
 LAST_ID = 2**63 - 1
 
 Records = dict[str, np.ndarray]
@@ -39,6 +40,11 @@ def concatenate(parts: Iterable[Records]) -> Records:
     return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
 
+def group_evenly(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group rows by a number below `count`, dealt to the tasks in turn; hashing would load them unevenly."""
+    return rows.repartitionById(min(count, MOST_TASKS), number).groupBy(number)
+
+
 @dataclass(frozen=True)
 class Layout:
     """The NumPy types of a record's fields. Records to be packed also have a field `group`."""
@@ -48,14 +54,14 @@ class Layout:
     @property
     def schema(self) -> str:
         """The Spark schema of packed rows."""
-        return ", ".join(["group long", "origin long", *(f"{name} binary" for name in self.fields)])
+        return ", ".join(["group int", "origin int", *(f"{name} binary" for name in self.fields)])
 
     def pack(self, records: Records, origin: int = 0) -> pa.Table:
         """One row for each group. Records keep their order within it."""
         order = np.argsort(records["group"], kind="stable")
-        groups = records["group"][order].astype(np.int64)
+        groups = records["group"][order].astype(np.int32)
         edges = np.append(np.flatnonzero(run_heads(groups)), len(groups))
-        columns = {"group": groups[edges[:-1]], "origin": np.full(len(edges) - 1, origin, np.int64)}
+        columns = {"group": groups[edges[:-1]], "origin": np.full(len(edges) - 1, origin, np.int32)}
         for name, kind in self.fields.items():
             values = records[name][order].astype(kind, copy=False)
             offsets = pa.array(edges * values.itemsize).cast(pa.int32()).buffers()[1]
@@ -75,10 +81,15 @@ class Layout:
 
 @dataclass(frozen=True)
 class Packed:
-    """A frame of packed rows."""
+    """A frame of packed rows for so many groups."""
 
     rows: DataFrame
     layout: Layout
+    groups: int
+
+    def grouped(self) -> GroupedData:
+        """The rows by group."""
+        return group_evenly(self.rows, "group", self.groups)
 
     def per_group(self, task: Callable[[Records], Records], layout: Layout) -> "Packed":
         """Give each group's records to a task that makes new ones."""
@@ -87,7 +98,7 @@ class Packed:
         def apply(key, rows):
             return layout.pack(task(incoming.unpack(rows)), key[0].as_py())
 
-        return Packed(self.rows.groupBy("group").applyInArrow(apply, layout.schema), layout)
+        return Packed(self.grouped().applyInArrow(apply, layout.schema), layout, self.groups)
 
 
 @dataclass(frozen=True)
@@ -108,13 +119,13 @@ def _open(key: tuple, rows: pa.Table) -> tuple[pa.Table, Shard]:
 class ShardedCorpus:
     """Documents in as many shards as their measured size asks for. All passes share one shuffle of them."""
 
-    def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES):
-        self.count = shard_count(docs, shard_bytes)
+    def __init__(self, docs: DataFrame):
+        self.count = shard_count(docs)
         self.columns = docs.columns
         doc_id = F.col("doc_id").cast("long")
         others = [verbatim(name) for name in docs.columns if name != "text"]
         self.rows = docs.select(
-            F.pmod(F.xxhash64(F.coalesce(doc_id, F.xxhash64("text"))), F.lit(self.count)).alias("shard"),
+            F.pmod(F.xxhash64(F.coalesce(doc_id, F.xxhash64("text"))), F.lit(self.count)).cast("int").alias("shard"),
             F.coalesce(doc_id, F.lit(LAST_ID)).alias("id"),
             F.col("text").cast("binary").alias("bytes"),
             F.struct(*others).alias("others"),
@@ -127,7 +138,7 @@ class ShardedCorpus:
             _, shard = _open(key, rows)
             return layout.pack(task(shard), shard.number)
 
-        return Packed(self.rows.groupBy("shard").applyInArrow(apply, layout.schema), layout)
+        return Packed(self._grouped().applyInArrow(apply, layout.schema), layout, self.count)
 
     def rescan(self, answers: Packed, task: Callable[[Shard, Records], Records], layout: Layout) -> Packed:
         """Make records of each shard and the answers whose group is that shard."""
@@ -137,7 +148,7 @@ class ShardedCorpus:
             _, shard = _open(key, rows)
             return layout.pack(task(shard, incoming.unpack(received)), shard.number)
 
-        return Packed(self._beside(answers).applyInArrow(apply, layout.schema), layout)
+        return Packed(self._beside(answers).applyInArrow(apply, layout.schema), layout, self.count)
 
     def annotate(self, answers: Packed, task: Callable[[Shard, Records], list], schema: str) -> DataFrame:
         """The documents with the columns that a task makes of each shard and its answers."""
@@ -157,11 +168,14 @@ class ShardedCorpus:
         columns |= {name: F.col("found")[name] for name in added.names}
         return result.select(*(column.alias(name) for name, column in columns.items()))
 
+    def _grouped(self) -> GroupedData:
+        return group_evenly(self.rows, "shard", self.count)
+
     def _beside(self, answers: Packed):
-        return self.rows.groupBy("shard").cogroup(answers.rows.groupBy("group"))
+        return self._grouped().cogroup(answers.grouped())
 
 
-def shard_count(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> int:
-    """Into how many groups to cut a corpus so that each stands for at most about so many bytes of text."""
+def shard_count(docs: DataFrame) -> int:
+    """Into how many groups to cut a corpus so that each stands for at most about SHARD_BYTES of text."""
     size = docs.agg(F.sum(F.length(utf8()).cast("long") + ROW_BYTES)).first()[0] or 0
-    return max(shuffle_partitions(docs), math.ceil(size / shard_bytes))
+    return max(shuffle_partitions(docs), math.ceil(size / SHARD_BYTES))

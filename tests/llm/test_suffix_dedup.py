@@ -72,4 +72,4 @@ def test_all_passes_share_one_shuffle_of_the_texts(spark, small):
     result = find_repeated_bytes(spark.read.parquet(f"{small}/documents.parquet"))
     result.collect()
     final_plan = result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
-    assert final_plan.count("FileScan") == 1
+    assert final_plan.count("FileScan") == 1 and "hashpartitioning" not in final_plan
