@@ -15,6 +15,8 @@ from fitloom.runtime import materialise
 URL = r"://([^/?#]*)([^?#]*)"
 # An anchor whose target names a host.
 LINK = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
+# Words in the names of gambling, pill and adult sites.
+SPAM_WORDS = ("bets", "betting", "casino", "pills", "poker", "porn", "viagra", "xxx")
 
 
 @dataclass(frozen=True)
@@ -59,12 +61,19 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return edges.where("source != ''").withColumn("target", lower_ascii(F.col("target")))
 
 
-def seeds_from_rules(pages: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
-    """Trusted hosts, where rules allow some pages and block none, and blocked hosts, where they block most."""
+def seed_hosts(
+    pages: DataFrame, rules: Sequence[Rule], spam_words: Sequence[str] = SPAM_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """Trusted and blocked hosts, for those who have no lists of their own.
+
+    A host is blocked if rules block most of its pages, or a word of its name is a spam word. Another is trusted
+    if rules allow some of its pages and block none.
+    """
     ruled = apply_rules(pages.select("url"), rules).where("host != ''")
     shares = (F.avg(F.col("verdict").eqNullSafe(verdict).cast("int")).alias(verdict) for verdict in ("allow", "block"))
     hosts = materialise(ruled.groupBy("host").agg(*shares))
-    return hosts.where("allow > 0 AND block = 0").select("host"), hosts.where("block > 0.5").select("host")
+    blocked = (F.col("block") > 0.5) | F.exists(F.split("host", "[^a-z]+"), lambda word: word.isin(*spam_words))
+    return hosts.where(~blocked).where("allow > 0 AND block = 0").select("host"), hosts.where(blocked).select("host")
 
 
 def judge_urls(
@@ -79,11 +88,11 @@ def judge_urls(
 
     Where no rule fits, a page is blocked if its host's distrust exceeds its trust by more than `threshold`. So
     pages of hosts that no seed reaches, and those without a host, are allowed. `seeds` are tables of trusted and of
-    blocked hosts, by default `seeds_from_rules`; `edges` are by default the `host_edges` of the pages. `walk` is
+    blocked hosts, by default `seed_hosts`; `edges` are by default the `host_edges` of the pages. `walk` is
     passed to `propagate`. `page_id` plays no part.
     """
     edges = host_edges(pages) if edges is None else edges
-    scores = materialise(propagate(edges, *(seeds or seeds_from_rules(pages, rules)), **walk))
+    scores = materialise(propagate(edges, *(seeds or seed_hosts(pages, rules)), **walk))
     ruled = apply_rules(pages, rules).drop(*KINDS)
     scored = lookup_join(ruled, scores, ["host"], "left").fillna(0.0, list(KINDS))
     by_links = F.when(F.col("distrust") - F.col("trust") > threshold, "block").otherwise("allow")

@@ -74,6 +74,8 @@ def test_hosts_answer_for_their_own_links_and_rules_come_first(spark):
         ("http://press.test/", linking("spam.net")): "allow",
         ("http://example.com/de/", ""): "block",
         ("http://example.com/en/", "<a " * 50_000): "allow",
+        ("http://best-casino24.test/", ""): "block",
+        ("http://alphabets.test/", ""): "allow",
         (None, None): "allow",
     }
     judged = judge_urls(pages(spark, [*verdicts] * 2), URL_RULES)
