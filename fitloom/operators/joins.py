@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from fitloom.functions.roles import verbatim
-from fitloom.runtime import materialise
 
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 1_000_000
