@@ -58,6 +58,12 @@ def test_two_grades_have_one_threshold_that_keeps_plain_texts_harmless(spark):
     assert len(model.thresholds) == 1 and model.score(docs.where("doc_id = 200")).first().severity < 0.1
 
 
+def test_without_a_telling_feature_every_text_gets_the_share_of_toxic_examples(spark):
+    docs = documents(spark, [(n, "same words") for n in range(4)])
+    scored = fit_severity(docs, grades(spark, [(n, int(n == 0)) for n in range(4)])).score(docs)
+    assert [row.severity for row in scored.collect()] == pytest.approx([0.25] * 4)
+
+
 @pytest.mark.parametrize("labels, toxic", [([], False), ([(1, 0)], False), ([(1, 2)], True)])
 def test_labels_of_one_kind_give_a_constant_answer(spark, labels, toxic):
     docs = documents(spark, [(1, "a"), (None, None)])
