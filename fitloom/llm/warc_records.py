@@ -1,9 +1,11 @@
-"""One WARC 1.1 record, to bytes and back."""
+"""One WARC 1.1 record, to bytes and back, and where the records of an archive lie."""
 
 import base64
 import gzip
 import hashlib
 import zlib
+from collections.abc import Iterator
+from io import BufferedReader
 from urllib.parse import quote
 
 from fitloom.errors import InputError
@@ -11,6 +13,7 @@ from fitloom.errors import InputError
 GZIP_MAGIC = b"\x1f\x8b"
 GZIP_BITS = 16 + zlib.MAX_WBITS
 BLANK_LINE = b"\r\n\r\n"
+HEAD_BYTES = 1 << 16
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 # Extension fields that carry the ids of the pages.
@@ -87,3 +90,45 @@ def decode_record(data: bytes) -> dict:
         "refers_to": _integer(fields.get(REFERS_TO_PAGE_ID.lower())),
         "refers_to_record": fields.get("warc-refers-to"),
     }
+
+
+def _stated_size(head: bytes) -> int:
+    """The size of the plain record that starts with these bytes."""
+    length = _integer(_split_head(head)[0].get("content-length"))
+    if not head.startswith(b"WARC/") or BLANK_LINE not in head or length is None or length < 0:
+        raise InputError("An archive holds something that is no WARC record.")
+    return head.index(BLANK_LINE) + length + 2 * len(BLANK_LINE)
+
+
+def _pass_plain(archive: BufferedReader) -> tuple[bytes, int]:
+    head = b""
+    while not head.endswith(BLANK_LINE) and (line := archive.readline(HEAD_BYTES - len(head))):
+        head += line
+    size, passed = _stated_size(head), len(head)
+    while chunk := archive.read(min(size - passed, HEAD_BYTES)):
+        passed += len(chunk)
+    if passed < size:
+        raise InputError("An archive is cut off.")
+    return head, passed
+
+
+def _pass_gzipped(archive: BufferedReader) -> tuple[bytes, int]:
+    stream, head, size, passed = zlib.decompressobj(GZIP_BITS), b"", 0, 0
+    while not stream.eof and (chunk := archive.peek()):
+        try:
+            piece = stream.decompress(chunk)
+        except zlib.error as error:
+            raise InputError("A record cannot be decompressed.") from error
+        head, size = head + piece[: HEAD_BYTES - len(head)], size + len(piece)
+        passed += len(archive.read(len(chunk) - len(stream.unused_data)))
+    if not stream.eof or size != _stated_size(head):
+        raise InputError("An archive is cut off, or is not gzipped record by record.")
+    return head, passed
+
+
+def scan_records(archive: BufferedReader, offset: int = 0) -> Iterator[dict]:
+    """The `offset`, stored `length` and `url` of each plain or gzipped record. No record is held whole."""
+    while first := archive.peek()[:1]:
+        head, length = _pass_gzipped(archive) if GZIP_MAGIC.startswith(first) else _pass_plain(archive)
+        yield {"offset": offset, "length": length, "url": _split_head(head)[0].get("warc-target-uri")}
+        offset += length

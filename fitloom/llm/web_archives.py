@@ -6,6 +6,7 @@ Paths are URIs of any store that PyArrow reaches from the executors.
 """
 
 import hashlib
+import io
 import json
 import posixpath
 import uuid
@@ -24,7 +25,7 @@ from fitloom.errors import InputError
 from fitloom.functions.arrays import slices
 from fitloom.llm.columns import utf8
 from fitloom.llm.url_filter import url_parts
-from fitloom.llm.warc_records import GZIP_BITS, decode_record, encode_record, payload_digest, target_uri
+from fitloom.llm.warc_records import GZIP_BITS, decode_record, encode_record, payload_digest, scan_records, target_uri
 from fitloom.llm.zip_directory import STORED, Member, inflate, list_members
 from fitloom.operators.joins import Salting, lookup_join
 from fitloom.runtime import materialise, shuffle_partitions
@@ -35,6 +36,7 @@ PACKAGE_RECORDS = 200_000
 RANGE_BYTES = 4 << 20
 BATCH_ROWS = 512
 WARC_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdxj"
+ARCHIVE_ENDINGS = (".warc", ".warc.gz")
 INDEX_ENDINGS = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
 
 LOCATIONS = "path string, offset long, length long, url string, mime string, status string"
@@ -142,36 +144,52 @@ def _index_entries(package: pa.NativeFile, index: Member) -> Iterator[dict]:
     chunks = index.chunks(package)
     for line in _lines(inflate(chunks, GZIP_BITS) if index.name.endswith(".gz") else chunks):
         if line.strip() and not line.startswith(b"!"):
-            yield json.loads(line.split(b" ", 2)[2])
-
-
-def _locate(path: str) -> Iterator[dict]:
+            try:
+                yield json.loads(line.split(b" ", 2)[2])
+            except (IndexError, ValueError) as error:
+                raise InputError(f"{index.name} is no CDXJ index.") from error
+
+
+def _locate(package: pa.NativeFile) -> Iterator[dict]:
+    members = list_members(package)
+    starts = {member: member.start(package) for member in members if member.name.endswith(ARCHIVE_ENDINGS)}
+    archives = {posixpath.basename(member.name): member for member in starts}
+    if not starts or len(archives) < len(starts) or any(member.method != STORED for member in starts):
+        raise InputError("A package needs archive members that are stored, under distinct file names.")
+    unindexed = dict(starts)
+    indexes = [member for member in members if member.name.endswith(INDEX_ENDINGS)]
+    for entry in chain.from_iterable(_index_entries(package, index) for index in indexes):
+        offset, length = int(entry["offset"]), int(entry["length"])
+        archive = archives.get(posixpath.basename(entry["filename"]))
+        if archive is None or not 0 <= offset <= offset + length <= archive.size:
+            raise InputError("An index points outside the archive members.")
+        unindexed.pop(archive, None)
+        described = {name: str(entry[name]) for name in ("url", "mime", "status") if entry.get(name) is not None}
+        yield {"offset": starts[archive] + offset, "length": length, **described}
+    for archive, start in unindexed.items():
+        stream = pa.BufferedInputStream(package.get_stream(start, archive.size), RANGE_BYTES)
+        yield from scan_records(io.BufferedReader(stream), start)
+
+
+def _locations(path: str) -> Iterator[dict]:
     store, name = open_store(path)
     with store.open_input_file(name) as package:
-        members = list_members(package)
-        stored = (member for member in members if member.method == STORED and ".warc" in member.name)
-        archives = {posixpath.basename(member.name): (member.start(package), member.size) for member in stored}
-        indexes = [member for member in members if member.name.endswith(INDEX_ENDINGS)]
-        if not indexes:
-            raise InputError(f"{path} has no index.")
-        for entry in chain.from_iterable(_index_entries(package, index) for index in indexes):
-            offset, length = int(entry["offset"]), int(entry["length"])
-            start, size = archives.get(posixpath.basename(entry["filename"]), (0, -1))
-            if not 0 <= offset <= offset + length <= size:
-                raise InputError(f"An index of {path} points outside the stored archive members.")
-            described = {name: str(entry[name]) for name in ("url", "mime", "status") if entry.get(name) is not None}
-            yield {"path": path, "offset": start + offset, "length": length, **described}
+        try:
+            yield from ({"path": path, **place} for place in _locate(package))
+        except InputError as error:
+            raise InputError(f"{path}: {error}") from error
 
 
 def read_index(packages: DataFrame) -> DataFrame:
     """`path`, `offset` in that file, `length`, `url`, `mime` and `status` of every record of these packages.
 
-    A package that is damaged, has no index, or compresses an indexed archive member is an error.
+    An archive member that no index names is scanned for its records, which then have no `mime` or `status`.
+    A package that is damaged, has no archive member, or compresses one is an error.
     """
     schema = to_arrow_schema(StructType.fromDDL(LOCATIONS))
 
     def locate(batches):
-        entries = (entry for batch in batches for path in batch["path"].to_pylist() for entry in _locate(path))
+        entries = (entry for batch in batches for path in batch["path"].to_pylist() for entry in _locations(path))
         return (pa.RecordBatch.from_pylist(list(rows), schema) for rows in batched(entries, BATCH_ROWS))
 
     return packages.select("path").repartition(shuffle_partitions(packages), "path").mapInArrow(locate, LOCATIONS)

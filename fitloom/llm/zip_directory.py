@@ -37,7 +37,7 @@ class Header:
 END = Header(b"PK\x05\x06", "<10xHIIH")
 LOCATOR_64 = Header(b"PK\x06\x07", "<8xQ4x")
 END_64 = Header(b"PK\x06\x06", "<32xQQQ")
-ENTRY = Header(b"PK\x01\x02", "<8xHH8xIIHHH8xI")
+ENTRY = Header(b"PK\x01\x02", "<8xHH4xIIIHHH8xI")
 LOCAL_HEADER = Header(b"PK\x03\x04", "<26xHH")
 LONGEST_COMMENT = 0xFFFF
 OVERFLOWED = 0xFFFFFFFF
@@ -50,36 +50,49 @@ READ_BYTES = 1 << 20
 
 @dataclass(frozen=True)
 class Member:
-    """A file in a ZIP package: where its local header lies, and how many bytes it takes there."""
+    """A file in a ZIP package: where its local header lies, how many bytes it takes there, and its CRC-32."""
 
     name: str
     method: int
     header: int
     size: int
+    checksum: int
 
     def start(self, package: pa.NativeFile) -> int:
         """Where its bytes start. The local header has its own name and extra field, of their own lengths."""
         return self.header + LOCAL_HEADER.size + sum(LOCAL_HEADER.read(package, self.header))
 
     def chunks(self, package: pa.NativeFile) -> Iterator[bytes]:
-        """Its content, piece by piece."""
+        """Its content, piece by piece. After the last piece, a wrong checksum is an error."""
         if self.method not in (STORED, DEFLATED):
             raise InputError(f"{self.name} is neither stored nor deflated.")
         start = self.start(package)
         end = start + self.size
         stored = (package.read_at(min(READ_BYTES, end - at), at) for at in range(start, end, READ_BYTES))
-        return inflate(stored, -zlib.MAX_WBITS) if self.method == DEFLATED else stored
+        checksum = 0
+        for chunk in inflate(stored, -zlib.MAX_WBITS) if self.method == DEFLATED else stored:
+            checksum = zlib.crc32(chunk, checksum)
+            yield chunk
+        if checksum != self.checksum:
+            raise InputError(f"{self.name} does not match its checksum.")
 
 
 def inflate(chunks: Iterator[bytes], window_bits: int) -> Iterator[bytes]:
-    """The content of one or more compressed streams in a row."""
-    stream = zlib.decompressobj(window_bits)
+    """The content of one or more compressed streams in a row, at most READ_BYTES at a time."""
+    stream, pending = None, False
     for chunk in chunks:
-        while chunk:
-            if stream.eof:
+        while chunk or pending:
+            if stream is None or stream.eof:
                 stream = zlib.decompressobj(window_bits)
-            yield stream.decompress(chunk)
-            chunk = stream.unused_data
+            try:
+                piece = stream.decompress(chunk, READ_BYTES)
+            except zlib.error as error:
+                raise InputError("A member cannot be decompressed.") from error
+            yield piece
+            chunk = stream.unused_data if stream.eof else stream.unconsumed_tail
+            pending = len(piece) == READ_BYTES and not stream.eof
+    if stream and not stream.eof:
+        raise InputError("A compressed member is cut off.")
 
 
 def _directory_place(package: pa.NativeFile) -> tuple[int, int, int]:
@@ -113,13 +126,13 @@ def list_members(package: pa.NativeFile) -> list[Member]:
     count, size, offset = _directory_place(package)
     directory, at, members = package.read_at(size, offset), 0, []
     for _ in range(count):
-        flags, method, packed, unpacked, name_size, extra_size, comment_size, header = ENTRY.parse(directory, at)
+        flags, method, crc, packed, unpacked, name_size, extra_size, comment_size, header = ENTRY.parse(directory, at)
         extra_at = at + ENTRY.size + name_size
         name = directory[extra_at - name_size : extra_at].decode("utf-8" if flags & UTF8_FLAG else "cp437")
         if flags & ENCRYPTED_FLAG:
             raise InputError(f"{name} is encrypted.")
         wide = _wide_values(directory[extra_at : extra_at + extra_size])
         _, packed, header = (next(wide, own) if own == OVERFLOWED else own for own in (unpacked, packed, header))
-        members.append(Member(name, method, header, packed))
+        members.append(Member(name, method, header, packed, crc))
         at = extra_at + extra_size + comment_size
     return members

@@ -11,9 +11,10 @@ import pyarrow as pa
 import pytest
 
 from fitloom.errors import InputError
-from fitloom.llm import web_archives
+from fitloom.llm import web_archives, zip_directory
+from fitloom.llm.warc_records import GZIP_BITS, scan_records
 from fitloom.llm.web_archives import list_packages, read_index, read_records, resolve_revisits, write_packages
-from fitloom.llm.zip_directory import DEFLATED, STORED, list_members
+from fitloom.llm.zip_directory import DEFLATED, STORED, inflate, list_members
 from fitloom.runtime import small_table
 from tests.llm.corpora import same_rows, with_clashing_columns
 
@@ -40,6 +41,11 @@ def package_of(members: dict[str, tuple[bytes, int]]) -> bytes:
     return buffer.getvalue()
 
 
+def resource_record(url: str, payload: bytes) -> bytes:
+    head = f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Target-URI: {url}\r\nContent-Length: {len(payload)}\r\n\r\n"
+    return head.encode() + payload + b"\r\n\r\n"
+
+
 @pytest.mark.parametrize("least, refers_to", [(0, {1: 9, None: 9, -2: 3}), (1, {1: 9, None: 9})])
 def test_round_trip(spark, tmp_path, monkeypatch, least, refers_to):
     monkeypatch.setattr(web_archives, "RANGE_BYTES", 700)
@@ -88,6 +94,45 @@ def test_a_foreign_package_is_read_by_range_and_a_damaged_record_is_reported(spa
     assert read_records(index).where("error IS NOT NULL").count() == 1
 
 
+def test_members_that_no_index_names_are_scanned(spark, tmp_path):
+    noise = hashlib.shake_128().digest(200_000)
+    payloads = {"urn:empty": b"", "urn:nested": resource_record("urn:inner", b"x"), "urn:noise": noise, "urn:z": b"z"}
+    records = [resource_record(url, payload) for url, payload in payloads.items()]
+    entry = {"url": "urn:z", "offset": 0, "length": len(records[-1]), "filename": "known.warc"}
+    members = {
+        "plain.warc": (b"".join(records), STORED),
+        "zipped.warc.gz": (b"".join(map(gzip.compress, records)), STORED),
+        "empty.warc": (b"", STORED),
+        "known.warc": (records[-1], STORED),
+        "known.warc.cdxj": (f"key 2020 {json.dumps(entry)}".encode(), DEFLATED),
+    }
+    (tmp_path / "crawl.zip").write_bytes(package_of(members))
+    found = read_records(read_index(list_packages(spark, str(tmp_path))), "url LIKE 'urn:%'")
+    same_rows(found.select("url", "payload"), [*payloads.items(), *payloads.items(), ("urn:z", b"z")])
+
+
+def test_a_scan_refuses_an_archive_whose_records_it_cannot_all_place():
+    record = resource_record("urn:a", b"payload")
+    zipped = gzip.compress(record)
+    cut_off, garbled = (record[:-6], record[:20], zipped[:-3]), (record + b"junk", zipped[:-1] + b"?")
+    for damaged in (*cut_off, *garbled, gzip.compress(record * 2)):
+        with pytest.raises(InputError):
+            list(scan_records(io.BufferedReader(io.BytesIO(damaged))))
+
+
+def test_members_inflate_in_bounded_pieces_and_never_end_early_in_silence(monkeypatch):
+    monkeypatch.setattr(zip_directory, "READ_BYTES", 100)
+    data = gzip.compress(b"a" * 50_000) + gzip.compress(b"b" * 123)
+    for size in (1, 7, len(data)):
+        pieces = list(inflate((data[at : at + size] for at in range(0, len(data), size)), GZIP_BITS))
+        assert b"".join(pieces) == b"a" * 50_000 + b"b" * 123 and max(map(len, pieces)) == 100
+    with pytest.raises(InputError, match="cut off"):
+        list(inflate([data[:-9]], GZIP_BITS))
+    package = pa.BufferReader(package_of({"index": (b"offset 100", STORED)}).replace(b"100", b"900"))
+    with pytest.raises(InputError, match="checksum"):
+        list(list_members(package)[0].chunks(package))
+
+
 def test_no_pages_give_no_packages(spark, tmp_path):
     assert read_records(read_index(write_packages(small_table(spark, [], SCHEMA), str(tmp_path)))).count() == 0
     assert not list(tmp_path.iterdir())
