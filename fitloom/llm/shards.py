@@ -117,7 +117,10 @@ def _open(key: tuple, rows: pa.Table) -> tuple[pa.Table, Shard]:
 
 
 class ShardedCorpus:
-    """Documents in as many shards as their measured size asks for. All passes share one shuffle of them."""
+    """Documents in as many shards as their measured size asks for. All passes share one shuffle of them.
+
+    Id and text together choose the shard, so neither the copies of a text nor the texts of an id crowd one.
+    """
 
     def __init__(self, docs: DataFrame):
         self.count = shard_count(docs)
@@ -125,7 +128,7 @@ class ShardedCorpus:
         doc_id = F.col("doc_id").cast("long")
         others = [verbatim(name) for name in docs.columns if name != "text"]
         self.rows = docs.select(
-            F.pmod(F.xxhash64(F.coalesce(doc_id, F.xxhash64("text"))), F.lit(self.count)).cast("int").alias("shard"),
+            F.pmod(F.xxhash64(doc_id, "text"), F.lit(self.count)).cast("int").alias("shard"),
             F.coalesce(doc_id, F.lit(LAST_ID)).alias("id"),
             F.col("text").cast("binary").alias("bytes"),
             F.struct(*others).alias("others"),
