@@ -3,7 +3,8 @@
 A sweep is some ninety runs. Fitted one by one with MLlib, each would scan the data dozens of
 times; here all runs share every scan. Seeding is k-means|| (Bahmani et al., 2012): a few passes
 over all points draw candidates by weight times squared distance, and each start runs k-means++ and
-Lloyd steps on those. Every start is then refined on all points until it converges.
+Lloyd steps on those. Every start is then refined on all points until it converges, with momentum
+to shorten the long creep of Lloyd's method on data without clear clusters.
 """
 
 from collections.abc import Iterable, Sequence
@@ -27,6 +28,7 @@ BLOCK_POINTS = 256
 MAX_STEPS = 300
 # A run has converged when the squared moves of its centres sum to less; features are standardised.
 TOLERANCE = 1e-4
+MOMENTUM = 0.9
 SILHOUETTE_ANCHORS = 1024
 
 
@@ -51,6 +53,11 @@ class Clustering:
         """The squared distance from each centre to the mean of its points."""
         return np.square(self.means - self.centres).sum(axis=1)
 
+    def overshot(self, last: "Clustering") -> bool:
+        """Whether the step from `last` raised the inertia or emptied a cluster."""
+        emptied = np.count_nonzero(self.sizes) < np.count_nonzero(last.sizes)
+        return emptied or np.float32(self.inertia) > np.float32(last.inertia)
+
     def in_order(self) -> "Clustering":
         """The same clustering, numbered by the coordinates of its centres."""
         order = np.lexsort(self.centres.T[::-1])
@@ -140,18 +147,20 @@ def _measure(rows: DataFrame, runs: Sequence[np.ndarray]) -> list[Clustering]:
 def fit_kmeans(points: Points, ks: Iterable[int], starts: int = STARTS, seed: int = SEED) -> dict[int, Clustering]:
     """The start with the lowest inertia for each k up to the number of distinct points."""
     ks = [k for k in ks if k <= points.count]
-    runs = _starting_centres(points, ks, starts, seed) if ks else []
+    runs = [(centres, None) for centres in _starting_centres(points, ks, starts, seed)] if ks else []
     finished = {k: [] for k in ks}
     with cached(points.rows.select("point", "weight")) as rows:
         for steps_left in reversed(range(MAX_STEPS)):
             if not runs:
                 break
-            measured, runs = _measure(rows, runs), []
-            for run in measured:
-                if run.moves.sum() <= TOLERANCE or not steps_left:
+            (tried, earlier), runs = zip(*runs), []
+            for run, last in zip(_measure(rows, tried), earlier):
+                if last and steps_left and run.overshot(last):
+                    runs.append((last.means, None))
+                elif run.moves.sum() <= TOLERANCE or not steps_left:
                     finished[len(run.centres)].append(run)
                 else:
-                    runs.append(run.means)
+                    runs.append((run.means + MOMENTUM * (run.means - (last or run).means), run))
     # Inertias are compared at single precision, so that the order of a sum cannot pick the winner.
     return {k: min(done, key=lambda run: np.float32(run.inertia)).in_order() for k, done in finished.items()}
 
