@@ -33,6 +33,8 @@ BINARY = (0, 1)
 
 # Regression targets are far finer than class labels, and so need more candidate thresholds.
 REGRESSION_BINS = 64
+# In deeper forests each row remembers its nodes, so that no pass ships and walks the trees grown so far.
+SHALLOW_DEPTH = 10
 # Each fit caches its rows, so only a few classes are boosted at the same time.
 CLASSES_AT_ONCE = 4
 
@@ -205,6 +207,7 @@ def _forest(trees: int, max_depth: int, min_leaf: int = 1, split_features: str |
         "maxDepth": max_depth,
         "minInstancesPerNode": min_leaf,
         "featureSubsetStrategy": str(split_features),
+        "cacheNodeIds": max_depth > SHALLOW_DEPTH,
         "seed": SEED,
     }
 
