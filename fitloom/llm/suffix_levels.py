@@ -11,35 +11,38 @@ def _prefixes(text: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
     return np.ndarray(len(text) - depth + 1, f"S{depth}", text, strides=(1,))[starts]
 
 
+def _sorted_order(prefixes: np.ndarray) -> np.ndarray:
+    """Sorting by the first eight bytes as integers leaves the slow sort of strings little to move."""
+    rough = np.argsort(prefixes.astype("S8").view(">u8").astype(np.uint64))
+    return rough[np.argsort(prefixes.take(rough), kind="stable")]
+
+
 @dataclass(frozen=True)
 class SuffixArray:
-    """Suffixes of a text in order of their first `depth` bytes, which are distinct, each with its first document."""
+    """Suffixes of a text in order of their `prefixes`, which are distinct, each with its first document."""
 
     text: np.ndarray
     starts: np.ndarray
     docs: np.ndarray
-    depth: int
+    prefixes: np.ndarray
     batches: int = 1
 
-    def prefixes(self) -> np.ndarray:
-        """The bytes by which the suffixes are ordered."""
-        return _prefixes(self.text, self.starts, self.depth)
-
     def scan(self, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of some sorted prefixes this array holds, and their documents, in one forward sweep."""
-        own = self.prefixes()
-        places = own.searchsorted(ordered)
-        inside = np.flatnonzero(places < len(own))
-        matches = inside[own[places[inside]] == ordered[inside]]
+        places = self.prefixes.searchsorted(ordered)
+        inside = places.searchsorted(len(self.prefixes))
+        matches = np.flatnonzero(self.prefixes.take(places[:inside]) == ordered[:inside])
         return matches, self.docs[places[matches]]
 
     def merge(self, newer: "SuffixArray") -> "SuffixArray":
         """One array over both texts. A stable sort of two sorted runs is a linear merge."""
-        order = np.argsort(np.concatenate([self.prefixes(), newer.prefixes()]), kind="stable")
+        prefixes = np.concatenate([self.prefixes, newer.prefixes])
+        order = np.argsort(prefixes, kind="stable")
+        prefixes.sort(kind="stable")
         starts = np.concatenate([self.starts, newer.starts + len(self.text)])[order]
         docs = np.concatenate([self.docs, newer.docs])[order]
         text = np.concatenate([self.text, newer.text])
-        return SuffixArray(text, starts, docs, self.depth, self.batches + newer.batches)
+        return SuffixArray(text, starts, docs, prefixes, self.batches + newer.batches)
 
 
 class SuffixLevels:
@@ -55,15 +58,15 @@ class SuffixLevels:
     def add(self, text: np.ndarray, starts: np.ndarray, docs: np.ndarray) -> np.ndarray:
         """Index suffixes given in document order. Returns, for each, the first document with its prefix."""
         prefixes = _prefixes(text, starts, self.depth)
-        order = np.argsort(prefixes, kind="stable")
-        heads = run_heads(prefixes[order])
-        distinct = order[heads]
-        ordered, first_docs, new = prefixes[distinct], docs[distinct], np.ones(len(distinct), bool)
+        order = _sorted_order(prefixes)
+        heads = run_heads(prefixes.take(order))
+        distinct = np.minimum.reduceat(order, np.flatnonzero(heads))
+        ordered, first_docs, new = prefixes.take(distinct), docs[distinct], np.ones(len(distinct), bool)
         for level in self.levels:
             matches, level_docs = level.scan(ordered)
             first_docs[matches], new[matches] = level_docs, False
 
-        level = SuffixArray(text, starts[distinct[new]], first_docs[new], self.depth)
+        level = SuffixArray(text, starts[distinct[new]], first_docs[new], ordered.compress(new))
         while self.levels and self.levels[-1].batches == level.batches:
             level = self.levels.pop().merge(level)
         self.levels.append(level)
