@@ -4,15 +4,17 @@ Trust is personalised PageRank from trusted seeds: good hosts mostly link to goo
 walk from blocked seeds over reversed links: a host answers for whom it links to, not for who links to it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
 from fitloom.operators.cleaning import union_all
 from fitloom.operators.joins import Salting
-from fitloom.runtime import materialise
+from fitloom.runtime import cached, materialise, shuffle_partitions
 
 KINDS = ("trust", "distrust")
+PART = ["kind", "host", "part"]
+PART_EDGES = 250_000
 
 
 def _totals(masses: DataFrame) -> dict[str, float]:
@@ -23,6 +25,24 @@ def _per_host(masses: DataFrame) -> DataFrame:
     return materialise(masses.groupBy("kind", "host").agg(F.sum("mass").alias("mass")))
 
 
+def _part_count() -> Column:
+    return F.ceil(F.col("count") / PART_EDGES)
+
+
+def _laid_out(steps: DataFrame, degrees: DataFrame) -> DataFrame:
+    """The edges, partitioned and sorted as every step joins them. Those of a hub lie in several parts."""
+    parted = Salting(degrees).join(steps, degrees).withColumn("part", F.pmod(F.xxhash64("next"), _part_count()))
+    return parted.select(*PART, "next").repartition(shuffle_partitions(steps), *PART).sortWithinPartitions(*PART)
+
+
+def _advance(wave: DataFrame, laid_out: DataFrame, degrees: DataFrame, damping: float) -> DataFrame:
+    """Where the masses are after one more step. They travel to the edges, which stay in place."""
+    share = (damping * F.col("mass") / F.col("count")).alias("mass")
+    part = F.explode(F.sequence(F.lit(0), _part_count() - 1)).alias("part")
+    shares = wave.join(degrees, ["kind", "host"]).select("kind", "host", part, share)
+    return _per_host(laid_out.join(shares, PART).withColumn("host", F.col("next")))
+
+
 def propagate(
     edges: DataFrame, trusted: DataFrame, blocked: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
 ) -> DataFrame:
@@ -39,16 +59,16 @@ def propagate(
     ways = [(F.lit(KINDS[0]), "source", "target"), (F.lit(KINDS[1]), "target", "source")]
     steps = materialise(union_all([links.select(*way).toDF("kind", "host", "next") for way in ways]))
     degrees = materialise(steps.groupBy("kind", "host").count())
-    salting = Salting(degrees)
 
     seeds = [hosts.select(F.lit(kind).alias("kind"), "host") for kind, hosts in zip(KINDS, (trusted, blocked))]
     waves = [materialise(union_all(seeds).dropna().distinct().withColumn("mass", F.lit(1.0)))]
     seed_counts = under_way = _totals(waves[0])
-    while any(mass > tolerance * seed_counts[kind] for kind, mass in under_way.items()):
-        share = (damping * F.col("mass") / F.col("count")).alias("mass")
-        arrivals = salting.join(steps, waves[-1].join(degrees, ["kind", "host"]).select("kind", "host", share))
-        waves.append(_per_host(arrivals.withColumn("host", F.col("next"))))
-        under_way = _totals(waves[-1])
+    with cached(_laid_out(steps, degrees)) as laid_out:
+        # The planner knows how a cache is partitioned only once it is filled.
+        laid_out.count()
+        while any(mass > tolerance * seed_counts[kind] for kind, mass in under_way.items()):
+            waves.append(_advance(waves[-1], laid_out, degrees, damping))
+            under_way = _totals(waves[-1])
 
     # Restarts only repeat the same walk, so they come down to a common factor.
     visits = _per_host(union_all(waves))

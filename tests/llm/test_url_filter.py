@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from fitloom.llm import link_graph
 from fitloom.llm.link_graph import propagate
 from fitloom.llm.queries import URL_RULES
 from fitloom.llm.url_filter import apply_rules, host_edges, judge_urls
@@ -50,6 +51,7 @@ def test_only_anchors_with_a_host_give_edges(spark):
 
 def test_scores_solve_the_page_rank_equations_with_a_salted_hub(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(link_graph, "PART_EDGES", 7)
     rng, size = random.Random(9), 40
     edges = [(rng.randrange(30), rng.randrange(size)) for _ in range(70)] + [(0, other) for other in range(size)]
     frame = small_table(spark, [(str(a), str(b)) for a, b in edges * 2] + [(None, "1")], "source string, target string")
