@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from fitloom.functions.roles import verbatim
 from fitloom.llm.columns import utf8
 from fitloom.llm.texts import Texts, run_heads
-from fitloom.runtime import shuffle_partitions
+from fitloom.runtime import materialise, shuffle_partitions
 
 SHARD_BYTES = 8 << 20
 ROW_BYTES = 100
@@ -120,19 +120,26 @@ class ShardedCorpus:
     """Documents in as many shards as their measured size asks for. All passes share one shuffle of them.
 
     Id and text together choose the shard, so neither the copies of a text nor the texts of an id crowd one.
+    If the repeats of one id and text would fill a shard, only their places tell them apart. Rows are then dealt
+    by place and stored, since a repeated task might meet them in another order. No result depends on the shards.
     """
 
     def __init__(self, docs: DataFrame):
-        self.count = shard_count(docs)
-        self.columns = docs.columns
         doc_id = F.col("doc_id").cast("long")
+        content = F.xxhash64(doc_id, "text")
+        size, most_repeated = _measure(docs, content)
+        crowded = most_repeated > SHARD_BYTES
+        lot = F.xxhash64(F.monotonically_increasing_id()) if crowded else content
+        self.count = _shards_for(docs, size)
+        self.columns = docs.columns
         others = [verbatim(name) for name in docs.columns if name != "text"]
-        self.rows = docs.select(
-            F.pmod(F.xxhash64(doc_id, "text"), F.lit(self.count)).cast("int").alias("shard"),
+        rows = docs.select(
+            F.pmod(lot, F.lit(self.count)).cast("int").alias("shard"),
             F.coalesce(doc_id, F.lit(LAST_ID)).alias("id"),
             F.col("text").cast("binary").alias("bytes"),
             F.struct(*others).alias("others"),
         )
+        self.rows = materialise(rows) if crowded else rows
 
     def scan(self, task: Callable[[Shard], Records], layout: Layout) -> Packed:
         """Make records of each shard."""
@@ -178,7 +185,21 @@ class ShardedCorpus:
         return self._grouped().cogroup(answers.grouped())
 
 
+def _row_bytes() -> Column:
+    return F.length(utf8()).cast("long") + ROW_BYTES
+
+
+def _measure(docs: DataFrame, content: Column) -> tuple[int, int]:
+    """The bytes of all rows, and the most bytes that the repeats of one content add."""
+    alike = docs.groupBy(content).agg(F.sum(_row_bytes()).alias("all"), F.max(_row_bytes()).alias("one"))
+    size, most_repeated = alike.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
+    return size or 0, most_repeated or 0
+
+
+def _shards_for(docs: DataFrame, size: int) -> int:
+    return max(shuffle_partitions(docs), math.ceil(size / SHARD_BYTES))
+
+
 def shard_count(docs: DataFrame) -> int:
     """Into how many groups to cut a corpus so that each stands for at most about SHARD_BYTES of text."""
-    size = docs.agg(F.sum(F.length(utf8()).cast("long") + ROW_BYTES)).first()[0] or 0
-    return max(shuffle_partitions(docs), math.ceil(size / SHARD_BYTES))
+    return _shards_for(docs, docs.agg(F.sum(_row_bytes())).first()[0] or 0)

@@ -1,17 +1,45 @@
 """How documents are dealt to shards."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from fitloom.llm import shards
+from fitloom.llm.class_model import fit_and_score
 from fitloom.llm.shards import ShardedCorpus
-from tests.llm.corpora import documents
+from fitloom.llm.substring_dedup import find_repeated_words
+from fitloom.llm.suffix_dedup import find_repeated_bytes
+from tests.llm.corpora import awkward_corpus, documents, same_rows
+
+SMALL_SHARD_BYTES = 60_000
 
 
 @pytest.mark.parametrize(
     "row",
-    [lambda n: (7, f"text {n}"), lambda n: (None, f"text {n}"), lambda n: (n, "one text")],
-    ids=["one id", "no id", "one text"],
+    [
+        lambda n: (7, f"text {n}"),
+        lambda n: (None, f"text {n}"),
+        lambda n: (n, "one text"),
+        lambda n: (7, "one text"),
+        lambda n: (None, None),
+    ],
+    ids=["one id", "no id", "one text", "one row", "only nulls"],
 )
-def test_a_hot_id_or_text_crowds_no_shard(spark, row):
+def test_a_hot_id_or_text_crowds_no_shard(spark, monkeypatch, row):
+    monkeypatch.setattr(shards, "SHARD_BYTES", SMALL_SHARD_BYTES)
     corpus = ShardedCorpus(documents(spark, list(map(row, range(2_000)))))
     sizes = [size for _, size in corpus.rows.groupBy("shard").count().collect()]
     assert len(sizes) == corpus.count > 1 and max(sizes) < 1.3 * min(sizes)
+
+
+def class_model_scores(docs):
+    scores = fit_and_score(docs, F.lit(True))[1]
+    return scores.select("doc_id", "n_tokens", "n_known", F.round("base_score", 4), F.round("score", 4))
+
+
+@pytest.mark.parametrize("operator", [find_repeated_bytes, find_repeated_words, class_model_scores])
+def test_results_are_the_same_when_the_repeats_of_a_row_lie_in_all_shards(spark, monkeypatch, operator):
+    rows = awkward_corpus()
+    docs = documents(spark, rows + [rows[3]] * 300 + [(None, None)] * 700)
+    together = list(map(tuple, operator(docs).collect()))
+    monkeypatch.setattr(shards, "SHARD_BYTES", SMALL_SHARD_BYTES)
+    same_rows(operator(docs), together)
