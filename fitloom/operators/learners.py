@@ -182,7 +182,7 @@ def _with_lazy_trees(estimator_type: type, model_type: type) -> type:
     """A forest estimator whose model wraps its trees in Python objects only when they are asked for.
 
     PySpark otherwise wraps them all as the model is created, which for hundreds of small trees takes
-    longer than growing them.
+    longer than growing them. The hook is private; a PySpark without it gives its own, equal model.
     """
 
     class LazyModel(model_type):
