@@ -50,8 +50,8 @@ def propagate(
 
     The seeds are tables with a `host`. Each score sums to the number of its seeds, so 1 is the mass of one
     seed however large the graph is. A walk restarts at the seeds with probability 1 - `damping`, and wherever it
-    is stuck. Steps are taken until the mass still under way is below `tolerance` for each seed. Repeated edges
-    and seeds count once; null hosts and links of a host to itself are ignored.
+    is stuck. Steps are taken until every score is within `tolerance` of its limit, however many seeds there are.
+    Repeated edges and seeds count once; null hosts and links of a host to itself are ignored.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise InputError("Damping must be at least 0 and below 1, and the tolerance positive.")
@@ -66,7 +66,8 @@ def propagate(
     with cached(_laid_out(steps, degrees)) as laid_out:
         # The planner knows how a cache is partitioned only once it is filled.
         laid_out.count()
-        while any(mass > tolerance * seed_counts[kind] for kind, mass in under_way.items()):
+        # All further steps add at most this geometric series, and no score can change by more than they add.
+        while any(mass * damping / (1 - damping) > tolerance for mass in under_way.values()):
             waves.append(_advance(waves[-1], laid_out, degrees, damping))
             under_way = _totals(waves[-1])
 

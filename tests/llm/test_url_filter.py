@@ -84,6 +84,23 @@ def test_hosts_answer_for_their_own_links_and_rules_come_first(spark):
     same_rows(judged.select("url", "verdict"), [(url, verdict) for (url, _), verdict in verdicts.items()] * 2)
 
 
+def test_unlinked_seeds_do_not_shorten_the_walk(spark):
+    chain = [("http://feeder.test/", '<a href="//farm.test">'), ("http://farm.test/", '<a href="//spam0.net">')]
+    seeds = [(f"http://spam{number}.net/", None) for number in range(3_000)]
+    feeder = judge_urls(pages(spark, chain + seeds), URL_RULES).where("host = 'feeder.test'").first()
+    assert (feeder.verdict, feeder.distrust) == ("block", pytest.approx(0.85**2 * 3_000 / (3_000 + 0.85 + 0.85**2)))
+
+
+def test_a_cycle_among_many_seeds_is_scored_within_the_tolerance(spark):
+    edges, size = [(0, 1), (1, 2), (2, 1)], 500
+    frame = small_table(spark, [(str(a), str(b)) for a, b in edges], "source string, target string")
+    seeds = [0, *range(3, size)]
+    trusted = small_table(spark, zip(map(str, seeds)), "host string")
+    scores = propagate(frame, trusted, trusted.limit(0), damping=0.6, tolerance=0.02)
+    trust = [row.trust for row in sorted(scores.collect(), key=lambda row: int(row.host))]
+    assert trust == pytest.approx(page_rank(edges, seeds, size, 0.6), abs=0.02)
+
+
 def test_empty_tables_and_clashing_columns(spark):
     assert judge_urls(pages(spark, [])).count() == 0
     corpora.assert_columns_survive(judge_urls(corpora.with_clashing_columns(pages(spark, [("a://b", "")]))), set())
