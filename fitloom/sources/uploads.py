@@ -2,6 +2,7 @@
 
 Spark's CSV source applies one schema to all files, so these are split with regular expressions
 instead, inside the JVM. A file's roles are bound once, before it is exploded into records.
+A large CSV file may come as several rows, each with the header and its own `file_part`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -31,6 +32,10 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.format("binaryFile").load(path).select("path", "content").toDF("file_path", "file_bytes")
 
 
+def _keys(files: DataFrame) -> list[str]:
+    return [name for name in ("file_path", "file_part") if name in files.columns]
+
+
 def _utf8() -> Column:
     """The file as text without a byte-order mark; null if it is not UTF-8."""
     return F.ltrim(F.try_validate_utf8(F.col("file_bytes").cast("string")), F.lit("\N{BYTE ORDER MARK}"))
@@ -59,7 +64,7 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 def csv_files(files: DataFrame) -> DataFrame:
     """Per file its `text` (null if unreadable), `header` (null if empty) and normalised `names`."""
-    headed = _with_header(files.select("file_path", _utf8().alias("text")))
+    headed = _with_header(files.select(*_keys(files), _utf8().alias("text")))
     return headed.withColumn("text", _if_well_quoted(F.col("text")))
 
 
@@ -86,7 +91,7 @@ def _pieces(files: DataFrame, records: Column) -> DataFrame:
     split = files.withColumn("found", records).drop("text")
     cut = F.transform(F.sequence(F.lit(0), F.size(found), F.lit(size)), lambda start: F.slice(found, start + 1, size))
     pieces = split.select("*", F.posexplode(F.when(found.isNotNull(), cut)).alias("piece", "records")).drop("found")
-    return pieces.repartition(max(cores(files), files.rdd.getNumPartitions()), "file_path", "piece")
+    return pieces.repartition(max(cores(files), files.rdd.getNumPartitions()), *_keys(files), "piece")
 
 
 def _records(files: DataFrame, carried: Sequence[str]) -> DataFrame:
@@ -98,7 +103,7 @@ def _records(files: DataFrame, carried: Sequence[str]) -> DataFrame:
         files = files.withColumn("separator", F.lit(None).cast("string"))
     separator, record = F.col("separator"), F.col("record")
     found = F.regexp_extract_all("text", F.when(separator.isNull(), _RECORD).otherwise(_LINE), 0)
-    pieces = _pieces(files.select("file_path", "text", separator, *carried), found)
+    pieces = _pieces(files.select(*_keys(files), "text", separator, *carried), found)
     records = pieces.select("*", F.posexplode("records").alias("offset", "record"))
     place = (F.col("piece") * RECORDS_PER_PIECE + F.col("offset")).alias("place")
     fields = F.when(separator.isNull(), _csv_fields(record)).otherwise(F.split(record, separator))
