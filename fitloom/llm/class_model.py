@@ -5,12 +5,12 @@
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end for each text. They
 are known by 64-bit hashes. The vocabulary has no bound and stays a distributed table.
 
-Classes come from exchange clustering in two steps, both on counts over all training text. The most frequent
-words are exchanged until none moves, on a bigram table of model size. Then every other word makes its own
-exchange step inside a task: it moves to the class that best explains the classes of its neighbours.
+Classes come from exchange clustering on counts over all training text. The most frequent words are exchanged
+first, on a bigram table of model size. From that start all words are exchanged, each by the classes of all its
+neighbours, until few of them would move.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fitloom.errors import InputError
 from fitloom.functions.roles import verbatim
 from fitloom.llm.columns import utf8
-from fitloom.llm.exchange import class_bigrams, exchange
+from fitloom.llm.exchange import exchange, transitions
 from fitloom.llm.shards import (
     SHARD_BYTES,
     Layout,
@@ -34,18 +34,16 @@ from fitloom.llm.shards import (
     shard_count,
 )
 from fitloom.llm.texts import Texts, look_up, owners_of, run_heads
+from fitloom.llm.word_graph import RARE_CLASS, Hubs, exchange_all
 from fitloom.operators.sums import sum_over_partitions
 from fitloom.runtime import materialise
 
 FOLDED_RECORDS = 2_000_000
 END_TOKEN = 0
-# The end of a text, which also stands before its start, and the words too rare to be clustered.
-END_CLASS, RARE_CLASS = 0, 1
 
-CONTEXTS = Layout({"token": "i8", "context": "u2", "count": "i8"})
+COUNTS = Layout({"token": "i8", "count": "i8"})
 QUESTIONS = Layout({"token": "i8"})
 ANSWERS = Layout({"count": "i8", "word_class": "u1"})
-VOCABULARY = "token long, count long, word_class int"
 
 
 def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -68,42 +66,27 @@ def _pair_counts(symbols: np.ndarray, count: int) -> np.ndarray:
 
 
 def _tally(records: Records) -> Records:
-    """One record for each token and context, in that order."""
-    tokens, rank = np.unique(records["token"], return_inverse=True)
-    codes, place = np.unique(rank << 16 | records["context"], return_inverse=True)
-    return {"token": tokens[codes >> 16], "context": codes & 0xFFFF, "count": np.bincount(place, records["count"])}
+    """One record for each token."""
+    tokens, place = np.unique(records["token"], return_inverse=True)
+    return {"token": tokens, "count": np.bincount(place, records["count"]).astype(np.int64)}
 
 
-def _vocabulary(texts: DataFrame, groups: int, count: Callable[[np.ndarray], Records], classify: Callable) -> DataFrame:
-    """Gather each token's contexts from all texts, and classify it by them."""
-
+def _frequent_words(texts: DataFrame, groups: int, most: int) -> np.ndarray:
     def count_locally(batches):
         for tokens in _token_runs(batches):
-            records = count(tokens)
-            yield from CONTEXTS.pack(records | {"group": records["token"] % groups}).to_batches()
+            distinct, counts = np.unique(tokens[tokens != END_TOKEN], return_counts=True)
+            yield from COUNTS.pack({"group": distinct % groups, "token": distinct, "count": counts}).to_batches()
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
         for batch in batches:
-            pending.append(CONTEXTS.unpack(batch))
+            pending.append(COUNTS.unpack(batch))
             if sum(len(records["token"]) for records in pending[1:]) > FOLDED_RECORDS:
                 pending = [_tally(concatenate(pending))]
-        records = _tally(concatenate(pending))
-        heads = np.flatnonzero(run_heads(records["token"]))
-        counts = np.add.reduceat(records["count"], heads).astype(np.int64)
-        columns = [records["token"][heads], counts, classify(records, heads, counts).astype(np.int32)]
-        yield pa.record_batch(columns, ["token", "count", "word_class"])
-
-    counted = Packed(texts.mapInArrow(count_locally, CONTEXTS.schema), CONTEXTS, groups)
-    return counted.grouped().applyInArrow(gather, VOCABULARY)
-
+        yield pa.record_batch(_tally(concatenate(pending)))
 
-def _frequent_words(texts: DataFrame, groups: int, most: int) -> np.ndarray:
-    def count(tokens: np.ndarray) -> Records:
-        distinct, counts = np.unique(tokens[tokens != END_TOKEN], return_counts=True)
-        return {"token": distinct, "context": np.zeros_like(counts), "count": counts}
-
-    words = _vocabulary(texts, groups, count, lambda _records, _heads, counts: np.full_like(counts, RARE_CLASS))
+    counted = Packed(texts.mapInArrow(count_locally, COUNTS.schema), COUNTS, groups)
+    words = counted.grouped().applyInArrow(gather, "token long, count long")
     return words.orderBy(F.desc("count"), "token").limit(most).toArrow()["token"].to_numpy()
 
 
@@ -112,8 +95,8 @@ def cluster_words(
 ) -> DataFrame:
     """Every `token` of the documents, with its `count` and `word_class`.
 
-    `frequent` words are exchanged for up to `sweeps` sweeps. Words seen under `min_count` times have too few
-    neighbours to choose by, and share a class with the unknown ones.
+    Up to `sweeps` sweeps of the `frequent` words give the start for the exchange of all words. Words seen under
+    `min_count` times have too few neighbours to choose by, and share a class with the unknown ones.
     """
     if not RARE_CLASS + 1 < classes <= 256:
         raise InputError("A model has 3 to 256 classes.")
@@ -128,37 +111,7 @@ def cluster_words(
 
     bigrams = sum_over_partitions(texts, count_bigrams, size * size).reshape(size, size)
     class_of = exchange(bigrams, classes, RARE_CLASS + 1, sweeps)
-    pairs = class_bigrams(bigrams, class_of, classes)
-    affinity = np.log(_transitions(pairs) / _shares(pairs))
-
-    def count_contexts(tokens: np.ndarray) -> Records:
-        around = class_of[look_up(known, numbers, tokens, RARE_CLASS)]
-        rare = around == RARE_CLASS
-        context = (np.roll(around, 1) * classes + np.roll(around, -1))[rare]
-        placed, counts = np.unique(tokens[~rare], return_counts=True)
-        unplaced = _tally({"token": tokens[rare], "context": context, "count": np.ones(len(context))})
-        return concatenate([unplaced, {"token": placed, "context": np.zeros_like(counts), "count": counts}])
-
-    def best_class(records: Records, heads: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        chosen = class_of[look_up(known, numbers, records["token"][heads], RARE_CLASS)]
-        best = np.where((chosen == RARE_CLASS) & (counts >= min_count), -np.inf, np.inf)
-        for candidate in np.unique(class_of[RARE_CLASS:]):
-            by_context = np.add.outer(affinity[:, candidate], affinity[candidate]).ravel()
-            gain = np.add.reduceat(records["count"] * by_context[records["context"]], heads)
-            chosen, best = np.where(gain > best, candidate, chosen), np.maximum(gain, best)
-        return chosen
-
-    return materialise(_vocabulary(texts, groups, count_contexts, best_class))
-
-
-def _shares(pairs: np.ndarray) -> np.ndarray:
-    return (pairs.sum(axis=0) + 1) / (pairs.sum() + len(pairs))
-
-
-def _transitions(pairs: np.ndarray) -> np.ndarray:
-    """P(class | previous class), interpolated with the classes' shares after Witten and Bell."""
-    novelty = np.count_nonzero(pairs, axis=1, keepdims=True) + 1
-    return (pairs + novelty * _shares(pairs)) / (pairs.sum(axis=1, keepdims=True) + novelty)
+    return exchange_all(texts, _token_runs, Hubs(known, numbers), bigrams, class_of, classes, min_count)
 
 
 def _answer(questions: pa.Table, entries: pa.Table) -> pa.Table:
@@ -277,5 +230,5 @@ def fit_and_score(
         return sum((_pair_counts(part.data, classes) for part in parts), np.zeros(classes * classes))
 
     pairs = sum_over_partitions(encoded.where("training").select("classes"), count_pairs, classes * classes)
-    model = ClassModel(lexicon, _transitions(pairs.reshape(classes, classes)))
+    model = ClassModel(lexicon, transitions(pairs.reshape(classes, classes)))
     return model, model.score_encoded(encoded)

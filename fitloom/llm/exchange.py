@@ -18,6 +18,17 @@ def log_likelihood(pairs: np.ndarray) -> float:
     return _n_log_n(pairs).sum() - _n_log_n(pairs.sum(axis=0)).sum() - _n_log_n(pairs.sum(axis=1)).sum()
 
 
+def shares(pairs: np.ndarray) -> np.ndarray:
+    """P(class), with one added to every count."""
+    return (pairs.sum(axis=0) + 1) / (pairs.sum() + len(pairs))
+
+
+def transitions(pairs: np.ndarray) -> np.ndarray:
+    """P(class | previous class), interpolated with the classes' shares after Witten and Bell."""
+    novelty = np.count_nonzero(pairs, axis=1, keepdims=True) + 1
+    return (pairs + novelty * shares(pairs)) / (pairs.sum(axis=1, keepdims=True) + novelty)
+
+
 def _gains(pairs: np.ndarray, before: np.ndarray, after: np.ndarray, itself: float) -> np.ndarray:
     """By how much the log-likelihood rises if a word with these neighbours joins each class."""
     base, own = _n_log_n(pairs), np.diag(pairs)
@@ -29,13 +40,9 @@ def _gains(pairs: np.ndarray, before: np.ndarray, after: np.ndarray, itself: flo
     return cells
 
 
-def exchange(bigrams: np.ndarray, count: int, fixed: int, sweeps: int) -> np.ndarray:
-    """A class below `count` for each word: one after the other moves to its best class, until none moves.
-
-    The first `fixed` words each keep a class to themselves. The others are dealt out in turn at the start.
-    """
-    classes = np.concatenate([np.arange(fixed), fixed + np.arange(len(bigrams) - fixed) % (count - fixed)])
-    pairs = class_bigrams(bigrams, classes, count)
+def sweep(bigrams: np.ndarray, classes: np.ndarray, count: int, words: range) -> np.ndarray:
+    """The classes after each of `words` in turn moved to its best. Earlier words keep a class to themselves."""
+    classes, pairs, fixed = classes.copy(), class_bigrams(bigrams, classes, count), words.start
     others = bigrams - np.diag(np.diag(bigrams))
 
     def shift(word: int, before: np.ndarray, after: np.ndarray, sign: int) -> None:
@@ -43,13 +50,22 @@ def exchange(bigrams: np.ndarray, count: int, fixed: int, sweeps: int) -> np.nda
         pairs[:, classes[word]] += sign * before
         pairs[classes[word], classes[word]] += sign * bigrams[word, word]
 
+    for word in words:
+        before, after = np.bincount(classes, others[:, word], count), np.bincount(classes, others[word], count)
+        shift(word, before, after, -1)
+        classes[word] = fixed + _gains(pairs, before, after, bigrams[word, word])[fixed:].argmax()
+        shift(word, before, after, 1)
+    return classes
+
+
+def exchange(bigrams: np.ndarray, count: int, fixed: int, sweeps: int) -> np.ndarray:
+    """A class below `count` for each word: one after the other moves to its best class, until none moves.
+
+    The first `fixed` words each keep a class to themselves. The others are dealt out in turn at the start.
+    """
+    classes = np.concatenate([np.arange(fixed), fixed + np.arange(len(bigrams) - fixed) % (count - fixed)])
     for _ in range(sweeps):
-        earlier = classes.copy()
-        for word in range(fixed, len(bigrams)):
-            before, after = np.bincount(classes, others[:, word], count), np.bincount(classes, others[word], count)
-            shift(word, before, after, -1)
-            classes[word] = fixed + _gains(pairs, before, after, bigrams[word, word])[fixed:].argmax()
-            shift(word, before, after, 1)
+        earlier, classes = classes, sweep(bigrams, classes, count, range(fixed, len(bigrams)))
         if (classes == earlier).all():
             break
     return classes

@@ -10,10 +10,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fitloom.llm import class_model
-from fitloom.llm.class_model import END_CLASS, END_TOKEN, RARE_CLASS, fit_and_score
+from fitloom.llm import class_model, word_graph
+from fitloom.llm.class_model import END_TOKEN, fit_and_score
 from fitloom.llm.exchange import class_bigrams, exchange, log_likelihood
 from fitloom.llm.texts import Texts
+from fitloom.llm.word_graph import END_CLASS, RARE_CLASS
 from tests.llm import corpora
 from tests.llm.corpora import awkward_corpus, documents, lower, same_rows, split
 
@@ -86,6 +87,29 @@ def test_a_planted_grammar_is_found_for_frequent_and_other_words(spark):
     assert fluent.perplexity == pytest.approx(10 ** (-fluent.score / 91))
 
 
+def layered_grammar():
+    """Three kinds of words in turn. The last five of each kind never stand beside the first two, the frequent ones."""
+    rng = random.Random(3)
+    kinds = [[f"{kind}{number}" for number in range(15)] for kind in ("the", "noun", "verb")]
+    common = [[rng.choice(kind[:2] * 16 + kind[2:10]) for kind in kinds * 30] for _ in range(60)]
+    remote = [[rng.choice(kind[10:] if at % 2 else kind[2:10]) for at, kind in enumerate(kinds * 9)] for _ in range(12)]
+    return kinds, list(enumerate(map(" ".join, common + remote)))
+
+
+def test_words_without_a_frequent_neighbour_find_their_class(spark):
+    kinds, rows = layered_grammar()
+    model, _ = fit_and_score(documents(spark, rows), classes=5, frequent=6)
+    classes = classes_of(model, [word for kind in kinds for word in kind])
+    assert sorted(tuple({classes[word] for word in kind}) for kind in kinds) == [(2,), (3,), (4,)]
+
+
+def test_classes_do_not_depend_on_the_blocks(spark, scattered, monkeypatch):
+    docs = documents(spark, layered_grammar()[1])
+    expected = class_model.cluster_words(docs, classes=5, frequent=6).collect()
+    monkeypatch.setattr(word_graph, "BLOCK_RECORDS", 100)
+    assert sorted(class_model.cluster_words(docs.repartition(20), classes=5, frequent=6).collect()) == sorted(expected)
+
+
 def test_no_training_rows_empty_tables_and_clashing_columns(spark):
     assert fit_and_score(documents(spark, []))[1].count() == 0
     _, scores = fit_and_score(corpora.with_clashing_columns(documents(spark, [(1, "a b")])), F.lit(False))
