@@ -1,7 +1,7 @@
-"""Preparing text corpora for language models: filters, deduplication, scoring, mixing and web archives.
+"""Preparing text corpora for language models: filters, deduplication, scoring, mixing, archives, embeddings.
 
-The operators take documents with an integer `doc_id` and a `text`, or pages with `page_id`, `url` and
-`html`. Unless an operator says otherwise:
+The operators take documents with an integer `doc_id` and a `text`, pages with `page_id`, `url` and
+`html`, or vectors with `vec_id` and `embedding`. Unless an operator says otherwise:
 
 - It returns one row for each input row, so an empty table gives an empty one.
 - It keeps all other columns; one named like a result column is replaced by that result.

@@ -1,12 +1,15 @@
 """The corpus operators with their production settings, over a folder of Parquet tables."""
 
 from collections.abc import Sequence
+from hashlib import sha256
 from itertools import cycle, islice
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.llm import web_archives
+from fitloom.llm.centroids import fit_centroids
 from fitloom.llm.class_model import fit_and_score
 from fitloom.llm.columns import bytes_outside, text_or_empty, total, words
 from fitloom.llm.decontamination import find_contamination
@@ -14,11 +17,15 @@ from fitloom.llm.minhash import CirculantMinHash
 from fitloom.llm.mixing import Source, plan_mix
 from fitloom.llm.near_dedup import near_duplicate_groups
 from fitloom.llm.quality import judge_quality
+from fitloom.llm.simhash import simhash_groups
 from fitloom.llm.substring_dedup import remove_repeated_words
 from fitloom.llm.suffix_dedup import find_repeated_bytes
 from fitloom.llm.toxicity import SeverityModel, fit_severity
 from fitloom.llm.url_filter import Rule, judge_urls
-from fitloom.runtime import new_folder
+from fitloom.llm.vector_codes import fit_codebooks
+from fitloom.llm.vectors import Grid
+from fitloom.operators.joins import lookup_join
+from fitloom.runtime import materialise, new_folder, pin, small_table
 from fitloom.sources.tables import load_table
 
 URL_RULES = (
@@ -33,6 +40,10 @@ def _texts(spark: SparkSession, tables: str) -> DataFrame:
     return load_table(spark, tables, "documents").select("doc_id", "text")
 
 
+def _digest(integers: np.ndarray) -> str:
+    return sha256(",".join(map(str, integers.ravel())).encode()).hexdigest()
+
+
 def _rotating_weights(sources: Sequence[Source]) -> list[float]:
     return list(islice(cycle((3, 1, 2)), len(sources)))
 
@@ -119,3 +130,32 @@ def archive_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Group the documents whose sets of 3-word shingles are at least 85% alike."""
     return near_duplicate_groups(_texts(spark, tables), CirculantMinHash(shingle=3, threshold=0.85))
+
+
+def simhash_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Group the documents whose fingerprints of 3-word shingles differ in at most three bits."""
+    groups = simhash_groups(_texts(spark, tables), shingle=3, distance=3)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def embedding_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Each embedding's cluster of 16 after three rounds, with the inertia and a digest of the centroid."""
+    vectors = load_table(spark, tables, "embeddings").select("vec_id", "embedding")
+    centroids = fit_centroids(vectors, Grid(width=64, scale=64), clusters=16, rounds=3, seed=1)
+    assigned = materialise(centroids.assign(vectors).drop("embedding"))
+    inertias = dict(assigned.groupBy("cluster").sum("distance").collect())
+    total = sum(inertias.values())
+    rows = [(cluster, own, total, _digest(centroids.centres[cluster])) for cluster, own in inertias.items()]
+    clusters = small_table(spark, rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(clusters), "cluster").select(*assigned.columns, *clusters.columns[1:])
+
+
+def embedding_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Each embedding's code of four bytes and its error, also summed by label, with a digest of the codebooks."""
+    vectors = load_table(spark, tables, "embeddings").select("vec_id", "embedding", "label")
+    books = fit_codebooks(vectors, parts=4, entries=256, rounds=4, scale=1024)
+    # Inside a struct the null label joins like any other.
+    coded = materialise(books.encode(vectors).select("vec_id", "code", "error", F.struct("label").alias("label")))
+    by_label = pin(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    code, digest = F.lower(F.hex("code")).alias("code"), F.lit(_digest(books.entries)).alias("codebooks_sha256")
+    return lookup_join(coded, by_label, ["label"]).select("vec_id", code, "error", "label_error", digest)
