@@ -105,7 +105,8 @@ def training_set(rows: DataFrame, width: int, sizes: Mapping, oversample: bool =
     if oversample:
         rows, sizes = _oversampled(rows, sizes)
     laid_out = rows.repartition(_partition_count(sizes), "key").sortWithinPartitions("key")
-    return TrainingSet(materialise(laid_out.select("features", "label")), width, sizes)
+    ticket = F.xxhash64("key").alias("ticket")
+    return TrainingSet(materialise(laid_out.select(ticket, "features", "label")), width, sizes)
 
 
 def prepare_folds(

@@ -5,11 +5,11 @@ A learner is a function of a `TrainingSet` and keyword settings that returns a f
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.classification import (
-    DecisionTreeClassifier,
     GBTClassifier,
     LogisticRegression,
     RandomForestClassificationModel,
@@ -25,7 +25,6 @@ from fitloom.functions.scores import decision, first_maximum
 from fitloom.operators.encoding import nominal
 from fitloom.operators.labels import balanced_weights, class_index, class_label
 from fitloom.operators.least_squares import fit_subsets, linear_predictions
-from fitloom.runtime import concurrent_map
 
 # The deepest tree that MLlib grows.
 UNLIMITED = 30
@@ -33,15 +32,18 @@ BINARY = (0, 1)
 
 # Regression targets are far finer than class labels, and so need more candidate thresholds.
 REGRESSION_BINS = 64
+# Boosted trees have few nodes, so they can afford still more.
+BOOSTING_BINS = 256
 # In deeper forests each row remembers its nodes, so that no pass ships and walks the trees grown so far.
 SHALLOW_DEPTH = 10
-# Each fit caches its rows, so only a few classes are boosted at the same time.
-CLASSES_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows of `features` and `label`, the number of features, and the rows per class in class order."""
+    """Rows of `features` and `label`, the number of features, and the rows per class in class order.
+
+    Learners that draw their own samples also need each row's `ticket`, a hash of its key.
+    """
 
     rows: DataFrame
     width: int
@@ -66,12 +68,30 @@ class TrainingSet:
         }[class_weight]
         index = class_index(F.col("label"), self.classes)
         return self.rows.select(
-            "features",
+            *self.rows.drop("label").columns,
             index.cast("double").alias("label", metadata=nominal(max(len(sizes), 2))),
             F.get(F.lit([weights.get(label, 1.0) for label in sizes]), index).alias("weight"),
         )
 
 
+class FittedModel(Protocol):
+    """What a learner returns."""
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add `prediction`, and whatever else the model tells, to rows of `features`."""
+
+    def importances(self) -> np.ndarray:
+        """How much the model relies on each feature."""
+
+
+def with_decisions(scored: DataFrame, classes: Sequence) -> DataFrame:
+    """Add the `prediction` that `probabilities` lead to; for 0/1 labels also the `probability` of 1."""
+    chances = F.col("probabilities")
+    if classes == BINARY:
+        return scored.withColumns({"probability": chances[1], "prediction": class_label(decision(chances[1]), classes)})
+    return scored.withColumn("prediction", class_label(first_maximum(chances), classes))
+
+
 @dataclass(frozen=True)
 class Regressor:
     """A fitted regression model."""
@@ -112,11 +132,7 @@ class Classifier:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `probabilities` and `prediction`; for 0/1 labels also the `probability` of 1."""
         scored = self.model.transform(rows).select(*rows.columns, vector_to_array("probability").alias("probabilities"))
-        chances = F.col("probabilities")
-        if self.classes == BINARY:
-            predicted = class_label(decision(chances[1]), self.classes)
-            return scored.withColumns({"probability": chances[1], "prediction": predicted})
-        return scored.withColumn("prediction", class_label(first_maximum(chances), self.classes))
+        return with_decisions(scored, self.classes)
 
     def importances(self) -> np.ndarray:
         """Each feature's share of the impurity decrease, or its absolute coefficient."""
@@ -125,31 +141,6 @@ class Classifier:
         return np.abs(self.model.coefficientMatrix.toArray()).mean(axis=0)
 
 
-@dataclass(frozen=True)
-class OneVersusRest:
-    """For each class, a model of whether a row belongs to it."""
-
-    models: Sequence[Model]
-    classes: Sequence
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add `prediction`, the first class with the highest margin. All models run in one projection."""
-        scored = rows.withColumn("_margins", F.array().cast("array<double>"))
-        for model in self.models:
-            margins = F.array_append("_margins", vector_to_array("rawPrediction")[1])
-            scored = model.transform(scored).select(*rows.columns, margins.alias("_margins"))
-        best = class_label(first_maximum(F.col("_margins")), self.classes)
-        return scored.select(*rows.columns, best.alias("prediction"))
-
-    def importances(self) -> np.ndarray:
-        """Each feature's share of the impurity decrease, averaged over the classes."""
-        shares = sum(model.featureImportances.toArray() for model in self.models)
-        return shares / (shares.sum() or 1.0)
-
-
-FittedModel = Regressor | LinearModel | Classifier | OneVersusRest
-
-
 def logistic(training: TrainingSet, c: float = 1.0, class_weight: str = "none") -> Classifier:
     """Minimise |w|^2 / 2 + c * sum(weight * log loss) on unscaled features, the intercept free."""
     estimator = LogisticRegression(
@@ -168,16 +159,6 @@ def softmax(training: TrainingSet, penalty: float = 1e-3, iterations: int = 100)
     return Classifier(estimator.fit(training.indexed()), training.classes)
 
 
-def decision_tree(
-    training: TrainingSet, max_depth: int, min_leaf: int = 1, criterion: str = "gini", class_weight: str = "none"
-) -> Classifier:
-    """A single classification tree."""
-    estimator = DecisionTreeClassifier(
-        maxDepth=max_depth, minInstancesPerNode=min_leaf, impurity=criterion, weightCol="weight", seed=SEED
-    )
-    return Classifier(estimator.fit(training.indexed(class_weight)), training.classes)
-
-
 def _with_lazy_trees(estimator_type: type, model_type: type) -> type:
     """A forest estimator whose model wraps its trees in Python objects only when they are asked for.
 
@@ -235,18 +216,6 @@ def binary_boosting(training: TrainingSet, class_weight: str = "none", **shape)
     return Classifier(estimator.fit(training.indexed(class_weight)), training.classes)
 
 
-def multiclass_boosting(training: TrainingSet, **shape) -> OneVersusRest:
-    """`binary_boosting` of each class against the rest, so a round adds one tree for each class."""
-    rows = training.indexed()
-
-    def against_rest(number: int) -> Model:
-        answer = (F.col("label") == number).cast("double").alias("label", metadata=nominal(2))
-        return GBTClassifier(**_boosting(**shape)).fit(rows.select("features", answer))
-
-    models = concurrent_map(rows.sparkSession, against_rest, range(len(training.classes)), CLASSES_AT_ONCE)
-    return OneVersusRest(models, training.classes)
-
-
 def linear_regressor(training: TrainingSet, standardise: bool = True) -> LinearModel:
     """Exact least squares with an intercept; see `least_squares.fit_subsets`."""
     return LinearModel(fit_subsets(training.rows, training.width, [range(training.width)], standardise)[0])
@@ -260,4 +229,4 @@ def forest_regressor(training: TrainingSet, **shape) -> Regressor:
 def boosted_regressor(training: TrainingSet, rate: float, **shape) -> Regressor:
     """Squared-error boosting, shaped like `binary_boosting`."""
     # MLlib fits its trees to twice the residual, so half the step gives the usual meaning of rate.
-    return Regressor(GBTRegressor(maxBins=REGRESSION_BINS, **_boosting(rate=rate / 2, **shape)).fit(training.rows))
+    return Regressor(GBTRegressor(maxBins=BOOSTING_BINS, **_boosting(rate=rate / 2, **shape)).fit(training.rows))

@@ -22,6 +22,7 @@ from fitloom.runtime import collect_bounded, materialise, pin, small_table
 
 TEST_SHARE = 0.2
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
+UNLABELLED = "unlabelled"
 
 
 def exact_share(share: float) -> Fraction:

@@ -6,6 +6,7 @@ order nor steps that apply to training rows only.
 """
 
 import itertools
+import math
 import random
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -21,11 +22,11 @@ from fitloom.operators.encoding import Encoder
 from fitloom.operators.folds import Fold, Preparation, PreparedFold, prepare_folds
 from fitloom.operators.learners import BINARY, FittedModel
 from fitloom.operators.metrics import confusion_counts, multiclass_metrics, regression_metrics, threshold_metrics
-from fitloom.runtime import CONCURRENT_ACTIONS, concurrent_map, cores, materialise, small_table
+from fitloom.runtime import concurrent_map, fits_at_once, materialise, small_table
 
 TOP_FEATURES = 20
-# Fits overlap until they offer this many tasks per core. Each caches its rows, so large ones go two at a time.
-TASKS_PER_CORE = 8
+# For settings by which a fitted model can be reduced: which of some values gives the model that holds all others.
+LARGEST = {"trees": max, "max_depth": max, "min_split": min}
 
 
 @dataclass(frozen=True)
@@ -51,12 +52,19 @@ LOW_MAE = Goal(lambda scored: -regression_metrics(scored).first().mae, classes=N
 
 @dataclass(frozen=True)
 class Search:
-    """A learner, the values to try for its settings, and how many combinations to draw."""
+    """A learner, the values to try for its settings, and how many combinations to draw.
+
+    Combinations that differ only in `nested` settings share one fit, which is `reduced` to each of them.
+    With a `trial_divisor`, combinations are compared by ensembles of that many times fewer trees, at a rate that
+    covers the same ground in those fewer rounds. The winner is always refitted as drawn, at its full size.
+    """
 
     learner: Callable[..., FittedModel]
     grid: Mapping[str, Sequence] = field(default_factory=dict)
     draws: int = 1
     oversample: bool = False
+    nested: Sequence[str] = ()
+    trial_divisor: int = 1
 
     @classmethod
     def fixed(cls, learner: Callable[..., FittedModel], **setting) -> "Search":
@@ -67,10 +75,6 @@ class Search:
         """The same search with other values for some settings, or another number of draws."""
         return replace(self, grid={**self.grid, **grid}, draws=draws or self.draws)
 
-    def with_fewer_trees(self, divisor: int) -> "Search":
-        """The same draws of the same settings, with that many times fewer trees in each ensemble."""
-        return self.narrowed(trees=tuple(trees // divisor for trees in self.grid["trees"]))
-
     def settings(self, seed: int = SEED) -> list[dict]:
         """Distinct combinations, drawn repeatably; the whole grid in order if it is small enough."""
         combinations = [dict(zip(self.grid, values)) for values in itertools.product(*self.grid.values())]
@@ -78,9 +82,32 @@ class Search:
             return combinations
         return random.Random(seed).sample(combinations, self.draws)
 
-    def fit(self, fold: PreparedFold, number: int) -> FittedModel:
-        """Fit the setting of this number on a fold's training rows."""
-        return self.learner(fold.training[self.oversample], **self.settings()[number])
+    def trials(self) -> list[dict]:
+        """The `settings` as they are validated."""
+
+        def shortened(setting: dict) -> dict:
+            rate = {"rate": 1 - (1 - setting["rate"]) ** self.trial_divisor} if "rate" in setting else {}
+            return setting | rate | {"trees": math.ceil(setting["trees"] / self.trial_divisor)}
+
+        return self.settings() if self.trial_divisor == 1 else list(map(shortened, self.settings()))
+
+    def families(self) -> list[dict[int, dict]]:
+        """The `trials` by number, in groups that share a fit."""
+        groups = {}
+        for number, trial in enumerate(self.trials()):
+            shared = tuple(value for name, value in trial.items() if name not in self.nested)
+            groups.setdefault(shared, {})[number] = trial
+        return list(groups.values())
+
+    def fit(self, fold: PreparedFold, setting: Mapping) -> FittedModel:
+        """Fit a setting on a fold's training rows."""
+        return self.learner(fold.training[self.oversample], **setting)
+
+    def fit_family(self, fold: PreparedFold, trials: Sequence[Mapping]) -> list[FittedModel]:
+        """The models of one of the `families`, from a single fit."""
+        largest = {name: LARGEST[name](trial[name] for trial in trials) for name in self.nested if name in self.grid}
+        model = self.fit(fold, {**trials[0], **largest})
+        return [model.reduced(**{name: trial[name] for name in largest}) if largest else model for trial in trials]
 
 
 @dataclass(frozen=True)
@@ -133,22 +160,22 @@ def tune(
     *prepared, whole = prepare_folds(examples, [*folds, Fold(F.lit(True))], preparation, goal.classes, oversampling)
     if whole is None:
         raise InputError("A model needs at least two training rows with feature values.")
-    at_once = min(max(TASKS_PER_CORE * cores(examples) // whole.partitions, 2), CONCURRENT_ACTIONS)
-    numbers = {name: range(len(search.settings())) for name, search in searches.items()}
+    at_once = fits_at_once(examples, whole.partitions)
+    scores = {name: [[None] * len(folds) for _ in search.settings()] for name, search in searches.items()}
 
-    def validate(trial: tuple[str, int, int]) -> float | None:
-        name, number, at = trial
-        if prepared[at] is None or len(numbers[name]) == 1:
-            return None
-        return goal.measure(searches[name].fit(prepared[at], number).score(prepared[at].validation))
+    def validate(trial: tuple[str, dict[int, dict], int]) -> None:
+        name, family, at = trial
+        for number, model in zip(family, searches[name].fit_family(prepared[at], list(family.values()))):
+            scores[name][number][at] = goal.measure(model.score(prepared[at].validation))
 
-    trials = [(name, number, at) for name in searches for number in numbers[name] for at in range(len(folds))]
-    results = dict(zip(trials, concurrent_map(spark, validate, trials, at_once)))
+    families = [(name, family) for name in searches if len(scores[name]) > 1 for family in searches[name].families()]
+    usable = [at for at, fold in enumerate(prepared) if fold is not None]
+    concurrent_map(spark, validate, [(*family, at) for family in families for at in usable], at_once)
 
     def refit(name: str) -> Tuned:
-        scores = [[results[name, number, at] for at in range(len(folds))] for number in numbers[name]]
-        best = max(numbers[name], key=lambda number: mean_score(scores[number]))
-        return Tuned(searches[name], scores, best, whole.encoder, searches[name].fit(whole, best))
+        search, means = searches[name], list(map(mean_score, scores[name]))
+        best = means.index(max(means))
+        return Tuned(search, scores[name], best, whole.encoder, search.fit(whole, search.settings()[best]))
 
     return dict(zip(searches, concurrent_map(spark, refit, searches, at_once)))
 
@@ -175,5 +202,6 @@ def search_report(models: Mapping[str, Tuned]) -> dict[str, Mapping]:
     sections = {}
     for name, tuned in models.items():
         sections[name] = tuned.setting
-        sections[f"{name}: grid"] = {"draws": len(tuned.scores), **tuned.search.grid}
+        effort = {"draws": len(tuned.scores), "trial_divisor": tuned.search.trial_divisor}
+        sections[f"{name}: grid"] = {**effort, **tuned.search.grid}
     return sections

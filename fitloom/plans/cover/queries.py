@@ -1,4 +1,6 @@
-"""Queries on `cover_plots`. Copies count once, and plots without a cover type are left out."""
+"""Queries on `cover_plots`. Copies count once, and plots without a cover type train nothing."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from fitloom.operators.ranking import ordered_rank
 from fitloom.operators.silhouette import cluster_quality
 from fitloom.operators.tuning import WEIGHTED_F1, Search, search_report, tune
 from fitloom.plans.common import training_side
+from fitloom.plans.cover.mapping import MODELS, map_cover
 from fitloom.plans.cover.study import STANDARD, Effort, rare_class_models, study_cover
 from fitloom.runtime import materialise, pin, small_table
 from fitloom.sources.reports import Reports
@@ -139,6 +142,11 @@ def cover_feature_importance(spark: SparkSession, sf_dir: str, trees: int = 30,
     return ranking
 
 
+def cover_probability_mapping(spark: SparkSession, sf_dir: str, models: Mapping[str, Search] = MODELS) -> DataFrame:
+    """Class probabilities of all plots, also of unsurveyed ones, by saved softmax boosting and a balanced forest."""
+    return map_cover(load_table(spark, sf_dir, "cover_plots"), Reports(spark, "cover_probability_mapping"), models)
+
+
 def cover_type_study(spark: SparkSession, sf_dir: str, effort: Effort = STANDARD) -> DataFrame:
     """The whole multiclass study; returns forest and boosting ranked by test weighted F1."""
     return study_cover(load_table(spark, sf_dir, "cover_plots"), Reports(spark, "cover_type_study"), effort)

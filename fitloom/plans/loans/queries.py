@@ -18,6 +18,7 @@ from fitloom.operators.oversampling import NEIGHBOURS, minority_deficit, synthet
 from fitloom.operators.splits import stratified_folds, stratified_split
 from fitloom.operators.tuning import BINARY_F1, Search, Tuned, mean_score, score_side_by_side, search_report, tune
 from fitloom.plans.common import held_out_side, training_side
+from fitloom.plans.loans.rules import explain_decisions
 from fitloom.plans.loans.study import FOLDS, FULL, report_labels, study_loans
 from fitloom.runtime import concurrently, materialise, small_table
 from fitloom.sources.reports import Reports
@@ -84,10 +85,10 @@ def loan_logistic_scores(spark: SparkSession, sf_dir: str, c: float = 1.0) -> Da
     return scored.toDF("loan_id", "label", "probability", "predicted")
 
 
-def _cross_validate(spark: SparkSession, sf_dir: str, model: str, job: str) -> tuple[Tuned, DataFrame]:
-    """Run one full search on all labelled loans, and write the refitted winner's description."""
+def _cross_validate(spark: SparkSession, sf_dir: str, model: str, job: str, **grid: list) -> tuple[Tuned, DataFrame]:
+    """Run one search on all labelled loans, and write the refitted winner's description."""
     folded = materialise(stratified_folds(_examples(spark, sf_dir), "key", "label", FOLDS, even_totals=False))
-    tuned = tune(folded, {model: FULL[model]}, BINARY_F1, rotating_folds(FOLDS))[model]
+    tuned = tune(folded, {model: FULL[model].narrowed(**grid)}, BINARY_F1, rotating_folds(FOLDS))[model]
     reports = Reports(spark, job)
     reports.settings("best_model_params", {model: tuned.setting})
     reports.csv(feature_importance=tuned.importances(spark))
@@ -109,7 +110,7 @@ def loan_logistic_search(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def loan_tree_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The F1 of twelve drawn decision tree settings on four shared folds, and the winner."""
-    tuned, _ = _cross_validate(spark, sf_dir, "tree_weighted", "loan_tree_search")
+    tuned, _ = _cross_validate(spark, sf_dir, "tree_weighted", "loan_tree_search", min_split=[2])
     rows = []
     for at, setting in enumerate(tuned.search.settings()):
         scores = [f1 or 0.0 for f1 in tuned.scores[at]]
@@ -132,6 +133,11 @@ def loan_tree_scores(spark: SparkSession, sf_dir: str, searches: Mapping[str, Se
     return scored.toDF("loan_id", "split", "label", "weighted_probability", "smote_probability")
 
 
+def loan_decision_rules(spark: SparkSession, sf_dir: str, search: Search = FULL["tree_weighted"]) -> DataFrame:
+    """A tuned approval tree as one rule per node, with the training and held-out loans that reach it."""
+    return explain_decisions(_examples(spark, sf_dir), Reports(spark, "loan_decision_rules"), search)
+
+
 def loan_approval_study(spark: SparkSession, sf_dir: str, searches: Mapping[str, Search] = FULL) -> DataFrame:
     """The whole imbalanced study; returns its four models ranked by test F1."""
     return study_loans(load_table(spark, sf_dir, "loan_applications"), Reports(spark, "loan_approval_study"), searches)

@@ -11,8 +11,9 @@ from fitloom.functions.roles import require_role, verbatim
 from fitloom.operators import metrics
 from fitloom.operators.cleaning import labelled, to_examples, with_row_key
 from fitloom.operators.folds import rotating_folds
+from fitloom.operators.forests import decision_tree
 from fitloom.operators.labels import binary_mappings, class_sizes, token_label
-from fitloom.operators.learners import BINARY, UNLIMITED, decision_tree, logistic
+from fitloom.operators.learners import BINARY, UNLIMITED, logistic
 from fitloom.operators.ranking import leaderboard
 from fitloom.operators.splits import stratified_split
 from fitloom.operators.tuning import BINARY_F1, Search, score_stacked, search_report, tune
@@ -26,13 +27,19 @@ MAX_SPELLINGS = 1000
 
 # The search spaces. Oversampled classes are equally large, so class weights would change nothing.
 LOGISTIC_GRID = {"c": (0.1, 0.3, 1.0, 3.0, 10.0)}
-TREE_GRID = {"max_depth": (3, 5, 8, 12, UNLIMITED), "min_leaf": (1, 2, 5, 10), "criterion": ("gini", "entropy")}
+TREE_GRID = {
+    "max_depth": (3, 5, 8, 12, UNLIMITED),
+    "min_split": (2, 5, 10, 20),
+    "min_leaf": (1, 2, 5, 10),
+    "criterion": ("gini", "entropy"),
+}
+PRUNED = ("max_depth", "min_split")
 BALANCED = {"class_weight": ("balanced",)}
 FULL = {
     "logistic_weighted": Search(logistic, LOGISTIC_GRID | BALANCED, draws=10),
-    "tree_weighted": Search(decision_tree, TREE_GRID | BALANCED, draws=12),
+    "tree_weighted": Search(decision_tree, TREE_GRID | BALANCED, draws=12, nested=PRUNED),
     "logistic_smote": Search(logistic, LOGISTIC_GRID, draws=10, oversample=True),
-    "tree_smote": Search(decision_tree, TREE_GRID, draws=12, oversample=True),
+    "tree_smote": Search(decision_tree, TREE_GRID, draws=12, oversample=True, nested=PRUNED),
 }
 # Fewer draws from the same spaces.
 LIGHT = {name: search.narrowed(draws=2 if search.learner is logistic else 4) for name, search in FULL.items()}

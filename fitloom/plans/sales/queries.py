@@ -17,6 +17,7 @@ from fitloom.operators.ranking import top_k
 from fitloom.operators.timeseries import TIME_FEATURES, Series, checked_rows, usable_rows
 from fitloom.operators.tuning import Search
 from fitloom.plans.common import held_out_side, training_side
+from fitloom.plans.sales.planning import SETTING, plan_quarter
 from fitloom.plans.sales.study import STANDARD, backtest, study_sales, total_series
 from fitloom.runtime import concurrently, materialise
 from fitloom.sources.reports import Reports
@@ -147,6 +148,11 @@ def sales_boosted_forecast(spark: SparkSession, sf_dir: str, searches: Mapping[s
     return backtest(_series(spark, sf_dir), boosters, Reports(spark, "sales_boosted_forecast"))[0]
 
 
+def sales_quarter_forecast(spark: SparkSession, sf_dir: str, setting: Mapping = SETTING) -> DataFrame:
+    """Thirteen weeks ahead for every series by penalised boosting, and the same horizon tried on the last quarter."""
+    return plan_quarter(_weeks(spark, sf_dir), SERIES_KEYS, Reports(spark, "sales_quarter_forecast"), setting)
+
+
 def sales_forecast_study(spark: SparkSession, sf_dir: str, searches: Mapping[str, Search] = STANDARD) -> DataFrame:
     """The whole forecasting study; returns its four models ranked by test RMSE."""
     return study_sales(load_table(spark, sf_dir, "store_weeks"), Reports(spark, "sales_forecast_study"), searches)

@@ -19,6 +19,8 @@ from fitloom.errors import TooLargeError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 12
+# Fits overlap until they offer this many tasks per core.
+TASKS_PER_CORE = 8
 PINNED_ROWS = 10_000
 
 _folder_lock = threading.Lock()
@@ -117,6 +119,11 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores(scan), key)
 
 
+def fits_at_once(frame: DataFrame, partitions: int) -> int:
+    """How many fits on so many partitions may overlap. Each caches its rows, so large ones go two at a time."""
+    return min(max(TASKS_PER_CORE * cores(frame) // partitions, 2), CONCURRENT_ACTIONS)
+
+
 def concurrent_map(spark: SparkSession, action: Callable, items: Iterable, at_once: int = CONCURRENT_ACTIONS) -> list:
     """Apply a function that starts Spark jobs to several items at once, keeping their order."""
     with ThreadPoolExecutor(at_once) as pool:
