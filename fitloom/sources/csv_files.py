@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from fitloom.errors import InputError
 from fitloom.functions.parsing import inferred_kind, unless_missing
 from fitloom.functions.roles import verbatim
+from fitloom.operators.joins import lookup_join
+from fitloom.runtime import pin
+from fitloom.sources.quoted_lines import join_records, leaves_quote_open, read_lines
 
 # Quotes are doubled inside quoted fields, and spaces belong to the value.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -28,17 +31,24 @@ def existing(path: str) -> Iterator[None]:
         raise InputError(f"No input found at {path}.") from error
 
 
-def read_records(spark: SparkSession, path: str, schema: str | None = None, **options) -> DataFrame:
-    """CSV records as text. Only the files in which some line leaves a quote open are read without splitting."""
-    file = F.col("_metadata.file_path")
+def read_records(spark: SparkSession, path: str, schema: str | None = None, header: bool = False) -> DataFrame:
+    """CSV records as text. Every file is read by byte ranges, also if its quoted fields hold line breaks."""
     with existing(path):
-        open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    unsplit = [row[0] for row in open_quotes.select(file).distinct().collect()]
-    records = spark.read.options(multiLine=bool(unsplit), **DIALECT, **options).csv(path, schema)
-    if not unsplit or not records.columns:
-        return records
-    split = spark.read.options(**DIALECT, **options).csv(path, records.schema)
-    return records.where(file.isin(unsplit)).union(split.where(~file.isin(unsplit)))
+        lines = read_lines(spark, path)
+    multi_line = pin(lines.where(leaves_quote_open(F.col("line"))).select("file").distinct())
+    reader = spark.read.options(header=header, **DIALECT)
+    if multi_line.isEmpty():
+        return reader.csv(path, schema)
+
+    # Only the first record is read for the names, which may hold line breaks themselves.
+    named = reader.csv(path, schema, multiLine=True)
+    columns = named.toDF(*(name.removesuffix("\r") for name in named.columns)).schema
+    plain = reader.csv(path, columns, multiLine=False)
+    wrapped = plain.select("_metadata.file_path", F.struct(*map(verbatim, columns.names))).toDF("file", "row")
+    records = join_records(lookup_join(lines, multi_line, ["file"], "left_semi"))
+    data = records.where(~F.col("is_first")) if header else records
+    joined = data.select(F.from_csv("record", columns.toDDL(), DIALECT).alias("row"))
+    return lookup_join(wrapped, multi_line, ["file"], "left_anti").select("row").union(joined).select("row.*")
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
