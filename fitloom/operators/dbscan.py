@@ -1,4 +1,4 @@
-"""Exact DBSCAN (Ester et al., 1996) of points in the plane, for many settings at once.
+"""Exact DBSCAN (Ester et al., 1996) for many settings at once; points outside the plane go to `dense_groups`.
 
 Dense data has quadratically many pairs within reach, so pairs are avoided with a grid whose cells
 have a diagonal just under eps (Gan and Tao, 2015). A cell with enough rows is all cores, and only
@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from fitloom.functions.scores import share
 from fitloom.operators.cleaning import union_all
 from fitloom.operators.components import connected_components
+from fitloom.operators.dense_groups import dense_groups
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.points import Points
-from fitloom.operators.silhouette import NOISE, cluster_quality, mean_silhouettes
-from fitloom.runtime import concurrently, materialise, small_table
+from fitloom.operators.silhouette import NOISE, cluster_moments, cluster_quality, mean_silhouettes
+from fitloom.operators.silhouette_bounds import Interval, race_silhouettes
+from fitloom.runtime import concurrent_map, concurrently, materialise, small_table
 
 SILHOUETTE_DECIMALS = 9
 
@@ -185,11 +187,15 @@ def _with_outcomes(points: Points, outcomes: DataFrame, setting_count: int) -> P
 
 
 def dbscan(points: Points, settings: Sequence[Density]) -> Points:
-    """Add `labels` and `cores` to two-dimensional points: a cluster and a flag for each setting.
+    """Add `labels` and `cores` to points of any dimension: a cluster and a flag for each setting.
 
     Clusters count from 0 in the order of their smallest core key. A point that is no core takes the
     lowest cluster with a core in reach, or NOISE.
     """
+    if points.width != 2:
+        found = concurrent_map(points.rows.sparkSession, lambda setting: dense_groups(points, *setting), settings)
+        outcomes = union_all(rows.withColumn("graph", F.lit(graph)) for graph, rows in enumerate(found))
+        return _with_outcomes(points, outcomes, len(settings))
     gridded = _gridded(points, settings)
     pairs = _sparse_pairs(gridded, max(setting.min_samples for setting in settings))
     per_seeker = pairs.groupBy("eps", F.col("seeker").alias("first_key"))
@@ -213,16 +219,23 @@ def dbscan(points: Points, settings: Sequence[Density]) -> Points:
     return _with_outcomes(points, own.union(borders), len(settings))
 
 
+def _scores(labelled: Points, setting_count: int, clusters: Sequence, silhouettes: dict) -> list[DensityScore]:
+    rows = labelled.rows.agg(F.sum("weight")).first()[0] or 0
+    sizes = [[found.size for found in clusters if found.labelling == at] for at in range(setting_count)]
+    return [DensityScore(len(sizes[at]), rows - sum(sizes[at]), silhouettes.get(at)) for at in range(setting_count)]
+
+
 def score_densities(labelled: Points, setting_count: int, anchors: int | None = None) -> list[DensityScore]:
     """Score each setting of a `dbscan` result; `anchors` is that of `silhouette.cluster_quality`."""
-    qualities, rows = concurrently(
-        labelled.rows.sparkSession,
-        lambda: cluster_quality(labelled, anchors),
-        lambda: labelled.rows.agg(F.sum("weight")).first()[0] or 0,
-    )
-    silhouettes = mean_silhouettes(qualities)
-    sizes = [[found.size for found in qualities if found.labelling == at] for at in range(setting_count)]
-    return [DensityScore(len(sizes[at]), rows - sum(sizes[at]), silhouettes.get(at)) for at in range(setting_count)]
+    qualities = cluster_quality(labelled, anchors)
+    return _scores(labelled, setting_count, qualities, mean_silhouettes(qualities))
+
+
+def race_densities(labelled: Points, setting_count: int) -> tuple[list[DensityScore], dict[int, Interval]]:
+    """Scores with the same best setting as exact ones, and the bounds around them; see `silhouette_bounds`."""
+    spark = labelled.rows.sparkSession
+    bounds, clusters = concurrently(spark, lambda: race_silhouettes(labelled), lambda: cluster_moments(labelled))
+    return _scores(labelled, setting_count, clusters, {at: found.middle for at, found in bounds.items()}), bounds
 
 
 def best_density(scores: Sequence[DensityScore]) -> int | None:

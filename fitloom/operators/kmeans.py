@@ -8,24 +8,28 @@ to shorten the long creep of Lloyd's method on data without clear clusters.
 """
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.errors import InputError
 from fitloom.functions.arrays import flat_values, one_list, slices, squared_distances, to_lists, to_matrix
 from fitloom.functions.randomness import SEED, uniform
 from fitloom.operators.points import Points
 from fitloom.operators.silhouette import cluster_quality, mean_silhouettes
+from fitloom.operators.silhouette_bounds import Interval, race_silhouettes
 from fitloom.operators.sums import sum_over_partitions
 from fitloom.runtime import cached, small_table, task_count
 
 STARTS = 10
 SEEDING_ROUNDS, CANDIDATES_PER_ROUND = 4, 1024
 BLOCK_POINTS = 256
-MAX_STEPS = 300
+SEEDING_STEPS = 300
+# Every pass lowers the inertia, so runs do converge. One that takes more passes than this is an error.
+MAX_PASSES = 10_000
 # A run has converged when the squared moves of its centres sum to less; features are standardised.
 TOLERANCE = 1e-4
 MOMENTUM = 0.9
@@ -80,7 +84,7 @@ def _seed(places: np.ndarray, weights: np.ndarray, k: int, random: np.random.Gen
         pull = weights * gaps + np.finfo(float).tiny
         tried = places[random.choice(len(places), 3, p=pull / pull.sum())]
         centres = np.vstack([centres, tried[(np.minimum(gaps, squared_distances(tried, places)) @ weights).argmin()]])
-    for _ in range(MAX_STEPS):
+    for _ in range(SEEDING_STEPS):
         step = Clustering.from_totals(centres, _totals(places, weights, centres))
         centres = step.means
         if step.moves.sum() <= TOLERANCE / 100:
@@ -150,17 +154,19 @@ def fit_kmeans(points: Points, ks: Iterable[int], starts: int = STARTS, seed: in
     runs = [(centres, None) for centres in _starting_centres(points, ks, starts, seed)] if ks else []
     finished = {k: [] for k in ks}
     with cached(points.rows.select("point", "weight")) as rows:
-        for steps_left in reversed(range(MAX_STEPS)):
+        for _ in range(MAX_PASSES):
             if not runs:
                 break
             (tried, earlier), runs = zip(*runs), []
             for run, last in zip(_measure(rows, tried), earlier):
-                if last and steps_left and run.overshot(last):
+                if last and run.overshot(last):
                     runs.append((last.means, None))
-                elif run.moves.sum() <= TOLERANCE or not steps_left:
+                elif run.moves.sum() <= TOLERANCE:
                     finished[len(run.centres)].append(run)
                 else:
                     runs.append((run.means + MOMENTUM * (run.means - (last or run).means), run))
+    if runs:
+        raise InputError(f"K-means has not converged after {MAX_PASSES:,} passes; are the features standardised?")
     # Inertias are compared at single precision, so that the order of a sum cannot pick the winner.
     return {k: min(done, key=lambda run: np.float32(run.inertia)).in_order() for k, done in finished.items()}
 
@@ -180,10 +186,11 @@ def nearest_centres(point: Column, clusterings: Iterable[Clustering]) -> Column:
 
 @dataclass(frozen=True)
 class Sweep:
-    """The best clustering and its mean silhouette for each k."""
+    """The best clustering and its mean silhouette for each k; after a race, the `bounds` around each of those."""
 
     clusterings: dict[int, Clustering]
     silhouettes: dict[int, float]
+    bounds: dict[int, Interval] = field(default_factory=dict)
 
     @property
     def best_k(self) -> int | None:
@@ -208,3 +215,13 @@ def sweep_k(points: Points, ks: Iterable[int], anchors: int | None = SILHOUETTE_
     labelled = points.labelled(nearest_centres(F.col("point"), clusterings.values()))
     scores = mean_silhouettes(cluster_quality(labelled, anchors))
     return Sweep(clusterings, {k: scores.get(number, 0.0) for number, k in enumerate(clusterings)})
+
+
+def race_k(points: Points, ks: Iterable[int]) -> Sweep:
+    """A sweep with the best k of exact silhouettes, found by bounding them; see `silhouette_bounds`."""
+    clusterings = fit_kmeans(points, ks)
+    if not clusterings:
+        return Sweep({}, {})
+    found = race_silhouettes(points.labelled(nearest_centres(F.col("point"), clusterings.values())))
+    bounds = {k: found.get(number, Interval(0.0, 0.0)) for number, k in enumerate(clusterings)}
+    return Sweep(clusterings, {k: interval.middle for k, interval in bounds.items()}, bounds)

@@ -7,16 +7,18 @@ REGION_ROWS points, each task cuts its region further in the same way.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial
 from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fitloom.functions.arrays import best_in_rows, distances, flat_values, to_matrix
+from fitloom.functions.arrays import best_in_rows, distances, flat_values, one_list, slices, to_matrix
 from fitloom.functions.randomness import SEED, uniform
 from fitloom.functions.scores import at_decimals
 from fitloom.operators.joins import lookup_join
@@ -81,7 +83,7 @@ def _by_region(owners: np.ndarray, regions: np.ndarray) -> dict[int, np.ndarray]
     return dict(zip(found, np.split(owners[order], starts[1:])))
 
 
-def _close_lots(ours: np.ndarray, radii: np.ndarray, theirs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def close_lots(ours: np.ndarray, radii: np.ndarray, theirs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Small lots of indexes into both sides that together cover all pairs within our radii."""
 
     def lots(indexes: np.ndarray) -> list[np.ndarray]:
@@ -97,7 +99,7 @@ def _close_lots(ours: np.ndarray, radii: np.ndarray, theirs: np.ndarray) -> Iter
 def _known_radii(places: np.ndarray, k: int) -> np.ndarray:
     """For each point a distance that takes in k of the points, and any tied with them; else infinity."""
     radii = np.full(len(places), np.inf)
-    for ours, theirs in _close_lots(places, np.zeros(len(places)), places):
+    for ours, theirs in close_lots(places, np.zeros(len(places)), places):
         if len(theirs) >= k:
             radii[ours] = np.partition(distances(places[ours], places[theirs]), k - 1, axis=1)[:, k - 1]
     return radii + 2 * 10.0**-DECIMALS
@@ -106,7 +108,7 @@ def _known_radii(places: np.ndarray, k: int) -> np.ndarray:
 def _meet(visitors: pa.StructArray, radii: np.ndarray, members: pa.StructArray, k: int) -> Iterator[pa.RecordBatch]:
     """Rows of key, neighbour and distance that include each visitor's k nearest members within its radius."""
     guests, hosts = to_matrix(visitors.field("point")), to_matrix(members.field("point"))
-    for ours, theirs in _close_lots(guests, radii, hosts):
+    for ours, theirs in close_lots(guests, radii, hosts):
         apart = distances(guests[ours], hosts[theirs])
         rows, columns, _ = best_in_rows(np.where(apart <= radii[ours, None], -apart, -np.inf), k, DECIMALS)
         keys = visitors.field("key").take(ours[rows]), members.field("key").take(theirs[columns])
@@ -125,45 +127,86 @@ def _divide_space(points: DataFrame, count: int, width: int) -> tuple[_Cuts, np.
     return cuts, 1 + (expected_rows * width // MAX_BLOCK_VALUES).astype(int)
 
 
-def _blocks(points: DataFrame, cuts: _Cuts, parts: np.ndarray, tasks: int) -> DataFrame:
-    """Rows of `region`, `part` and `members`, sorted by key. A crowded region has several parts."""
+@dataclass(frozen=True)
+class Regions:
+    """Rows with a unique `key` and a `point`, in `blocks` by region. A crowded region has several `parts`."""
+
+    cuts: _Cuts
+    parts: np.ndarray
+    tasks: int
+    blocks: DataFrame | None = None
+
+    @classmethod
+    def of(cls, points: DataFrame, size: tuple[int, int] | None = None) -> "Regions":
+        """Divide one or more points, whose number and dimension may be known as `size`."""
+        count, width = size or points.agg(F.count("*"), F.max(F.size("point"))).first()
+        regions = cls(*_divide_space(points, count, width), task_count(points, _region_count(count), REGIONS_PER_TASK))
+        return replace(regions, blocks=materialise(regions._blocks(points)))
+
+    def _placed(self, points: DataFrame) -> DataFrame:
+        cuts, parts = self.cuts, self.parts
+
+        @F.arrow_udf("struct<region: long, part: long>")
+        def place(point: pa.Array, salt: pa.Array) -> pa.Array:
+            homes = cuts.homes(to_matrix(point))
+            return pa.StructArray.from_arrays([homes, salt.to_numpy() % parts[homes]], ["region", "part"])
+
+        return points.withColumn("place", place("point", F.xxhash64("key"))).select("place.*", *points.columns)
+
+    def _blocks(self, points: DataFrame) -> DataFrame:
+        members = F.sort_array(F.collect_list(F.struct(*points.columns))).alias("members")
+        return self._placed(points).repartition(self.tasks, "region", "part").groupBy("region", "part").agg(members)
 
-    @F.arrow_udf("struct<region: long, part: long>")
-    def place(point: pa.Array, salt: pa.Array) -> pa.Array:
-        homes = cuts.homes(to_matrix(point))
-        return pa.StructArray.from_arrays([homes, salt.to_numpy() % parts[homes]], ["region", "part"])
+    def gather(self, others: DataFrame) -> DataFrame:
+        """Other points as lots of `members`, where they lie. However they crowd one region, no lot grows."""
 
-    placed = points.withColumn("place", place("point", F.xxhash64("key"))).select("place.*", "key", "point")
-    members = F.sort_array(F.collect_list(F.struct("key", "point"))).alias("members")
-    return placed.repartition(tasks, "region", "part").groupBy("region", "part").agg(members)
+        def pack(batches):
+            for batch in slices(batches, 8 * REGION_ROWS):
+                yield pa.record_batch([one_list(batch.to_struct_array())], ["members"])
+
+        return others.mapInArrow(pack, f"members array<{others.schema.simpleString()}>")
+
+    def visit(self, guests: DataFrame, plan: Callable, meet: Callable, schema: str | StructType) -> DataFrame:
+        """Send lots of `members` to the regions that they need, and return what their meetings with the blocks give.
+
+        For a lot, `plan` returns each member's radius, and then the members and regions of its visits.
+        `meet` takes visitors, their radii and a block's members, and yields batches of `schema`.
+        """
+        parts, place = self.parts, ["region", "part"]
+
+        def plan_visits(batches):
+            for lot in (row.values for batch in batches for row in batch["members"]):
+                radii, *wanted = plan(lot)
+                if visits := _by_region(*wanted):
+                    order, offsets = np.concatenate(list(visits.values())), [0, *accumulate(map(len, visits.values()))]
+                    lists = [pa.ListArray.from_arrays(offsets, part.take(order)) for part in (lot, radii)]
+                    regions = list(visits)
+                    yield pa.record_batch([regions, parts[regions], *lists], ["region", "parts", "visitors", "radii"])
+
+        def compare(batches):
+            for batch in batches:
+                for visitors, radii, members in zip(batch["visitors"], batch["radii"], batch["members"]):
+                    yield from meet(visitors.values, radii.values.to_numpy(), members.values)
+
+        lots = guests.schema["members"].dataType.simpleString()
+        visits = guests.mapInArrow(plan_visits, f"region long, parts long, visitors {lots}, radii array<double>")
+        calls = visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        hosts = self.blocks.repartition(self.tasks, *place).hint("merge")
+        return calls.repartition(self.tasks, *place).join(hosts, place).mapInArrow(compare, schema)
 
 
 def _candidates(points: DataFrame, count: int, width: int, k: int) -> DataFrame:
     """Rows of key, neighbour and distance that include each point's k nearest, itself counted."""
-    cuts, parts = _divide_space(points, count, width)
-    tasks = task_count(points, _region_count(count), REGIONS_PER_TASK)
-    blocks = materialise(_blocks(points, cuts, parts, tasks))
-    key_type = points.schema["key"].dataType.simpleString()
-
-    def plan_visits(batches):
-        for block in (row.values for batch in batches for row in batch["members"]):
-            places = to_matrix(block.field("point"))
-            radii = _known_radii(places, k)
-            visits = _by_region(*cuts.within(places, radii))
-            order, offsets = np.concatenate(list(visits.values())), [0, *accumulate(map(len, visits.values()))]
-            lists = [pa.ListArray.from_arrays(offsets, part.take(order)) for part in (block, radii)]
-            yield pa.record_batch([list(visits), parts[list(visits)], *lists], ["region", "parts", "visitors", "radii"])
-
-    def compare(batches):
-        for batch in batches:
-            for visitors, radii, members in zip(batch["visitors"], batch["radii"], batch["members"]):
-                yield from _meet(visitors.values, radii.values.to_numpy(), members.values, k)
-
-    member_type = f"array<struct<key: {key_type}, point: array<double>>>"
-    visits = blocks.mapInArrow(plan_visits, f"region long, parts long, visitors {member_type}, radii array<double>")
-    calls, place = visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))), ["region", "part"]
-    meetings = calls.repartition(tasks, *place).join(blocks.repartition(tasks, *place).hint("merge"), place)
-    return meetings.mapInArrow(compare, f"key {key_type}, neighbour {key_type}, distance double")
+    regions = Regions.of(points.select("key", "point"), (count, width))
+    cuts, key_type = regions.cuts, points.schema["key"].dataType.simpleString()
+
+    def plan(block: pa.StructArray) -> tuple[np.ndarray, ...]:
+        places = to_matrix(block.field("point"))
+        radii = _known_radii(places, k)
+        return radii, *cuts.within(places, radii)
+
+    schema = f"key {key_type}, neighbour {key_type}, distance double"
+    return regions.visit(regions.blocks, plan, partial(_meet, k=k), schema)
 
 
 def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:

@@ -8,7 +8,7 @@ against a bounded set of anchors, in linear time.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
@@ -51,7 +51,7 @@ class ClusterQuality(NamedTuple):
 
 
 @dataclass(frozen=True)
-class _Slots:
+class Slots:
     """The clusters of all labellings side by side, sorted by labelling and cluster."""
 
     labellings: np.ndarray
@@ -61,6 +61,11 @@ class _Slots:
     inertias: np.ndarray
     members: np.ndarray
 
+    @classmethod
+    def of(cls, moments: Iterable[Row]) -> "Slots":
+        """The slots of some `cluster_moments`."""
+        return cls(*map(np.array, zip(*moments)))
+
     def each_labelling(self, labels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Per labelling: its slots, the points that it keeps, and the slot of each of those."""
         for labelling in np.unique(self.labellings):
@@ -89,12 +94,17 @@ class _Slots:
             piece[:, present] = np.add.reduceat(apart[:, kept] * weights[kept], starts, axis=1)
         return sums
 
-    def silhouette_totals(self, sums: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
-        """From points' summed distances to all slots, the weighted sum of silhouettes per slot."""
-        totals = np.zeros(len(self.sizes))
+    def silhouette_totals(
+        self, sums: np.ndarray, weights: np.ndarray, labels: np.ndarray, foreign_sums: np.ndarray | None = None
+    ) -> pa.RecordBatch:
+        """From points' summed distances to all slots, the weighted sum of silhouettes per slot.
+
+        `foreign_sums` take the place of `sums` for all clusters but a point's own.
+        """
+        totals, foreign_sums = np.zeros(len(self.sizes)), sums if foreign_sums is None else foreign_sums
         for slots, kept, own in self.each_labelling(labels):
             inside = sums[kept, own] / np.maximum(self.sizes[own] - 1, 1)
-            means = sums[np.ix_(kept, slots)] / self.sizes[slots]
+            means = foreign_sums[np.ix_(kept, slots)] / self.sizes[slots]
             outside = np.where(slots == own[:, None], np.inf, means).min(axis=1)
             larger = np.maximum(inside, outside)
             defined = (larger > 0) & (self.sizes[own] > 1)
@@ -103,13 +113,15 @@ class _Slots:
         return pa.record_batch([np.flatnonzero(totals), totals[totals != 0]], ["slot", "total"])
 
 
-def _unpack(members: pa.StructArray | pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def unpack_members(members: pa.StructArray | pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places, weights and labels of some points."""
     if isinstance(members, pa.StructArray):
         members = pa.RecordBatch.from_struct_array(members)
     return to_matrix(members["point"]), members["weight"].to_numpy(), to_matrix(members["labels"])
 
 
-def _moments(points: Points) -> list[Row]:
+def cluster_moments(points: Points) -> list[Row]:
+    """For each labelling and cluster in order: its size, centre and inertia, and a hash of its members."""
     weight, size = F.col("weight"), F.sum("weight")
     axes = [F.col("point")[axis] for axis in range(points.width)]
     inertia = sum((F.sum(weight * x * x) - F.sum(weight * x) ** 2 / size for x in axes), F.lit(0.0))
@@ -127,6 +139,16 @@ def _moments(points: Points) -> list[Row]:
     return sorted(collect_bounded(moments, MAX_CLUSTERS, "clusters"))
 
 
+def equal_labellings(moments: Sequence[Row]) -> list[list[list[Row]]]:
+    """The moments of each labelling with two or more clusters, in groups of labellings that are the same."""
+    alike = {}
+    for _, clusters in groupby(moments, key=lambda row: row.labelling):
+        rows = list(clusters)
+        if len(rows) > 1:
+            alike.setdefault(tuple((row.size, row.members) for row in rows), []).append(rows)
+    return list(alike.values())
+
+
 def _blocks(points: Points, count: int) -> DataFrame:
     """Rows of `block` and its `members`."""
     numbered = points.rows.withColumn("block", F.pmod(F.xxhash64("first_key"), F.lit(count)))
@@ -134,7 +156,7 @@ def _blocks(points: Points, count: int) -> DataFrame:
     return numbered.groupBy("block").agg(members)
 
 
-def _striped_totals(points: Points, targets: Points, slots: _Slots, gains: np.ndarray | float = 1.0) -> DataFrame:
+def _striped_totals(points: Points, targets: Points, slots: Slots, gains: np.ndarray | float = 1.0) -> DataFrame:
     """Silhouette totals from the distances of points to targets, whose sums are scaled by `gains`."""
     most = max(min(STRIPE_VALUES // len(slots.sizes), MAX_STRIPE_POINTS), 1)
     blocks = math.ceil(points.count / BLOCK_POINTS)
@@ -148,15 +170,15 @@ def _striped_totals(points: Points, targets: Points, slots: _Slots, gains: np.nd
         for _, stripe in groupby(rows, key=lambda row: row["stripe"].as_py()):
             first = next(stripe)
             if first["block"].as_py() < 0:
-                ours, weights, labels = _unpack(first["members"].values)
-                sums = sum(slots.distance_sums(ours, _unpack(row["members"].values)) for row in stripe)
+                ours, weights, labels = unpack_members(first["members"].values)
+                sums = sum(slots.distance_sums(ours, unpack_members(row["members"].values)) for row in stripe)
                 yield slots.silhouette_totals(gains * sums, weights, labels)
 
     dealt = deal(stripes.union(passing), "stripe", count, 1).sortWithinPartitions("stripe", "block")
     return dealt.mapInArrow(score, _TOTALS_SCHEMA)
 
 
-def _draw_anchors(points: Points, slots: _Slots, per_cluster: int) -> Points:
+def _draw_anchors(points: Points, slots: Slots, per_cluster: int) -> Points:
     """A sample of the points, weighted to stand for all of them.
 
     Heavy points and points far from their centre are likelier to be drawn, so that neither crowds
@@ -166,7 +188,7 @@ def _draw_anchors(points: Points, slots: _Slots, per_cluster: int) -> Points:
 
     def draw(batches):
         for batch in batches:
-            places, weights, labels = _unpack(batch)
+            places, weights, labels = unpack_members(batch)
             chances = np.zeros(len(batch))
             for _, kept, own in slots.each_labelling(labels):
                 reach = np.linalg.norm(places[kept] - slots.centres[own], axis=1) / radii[own]
@@ -182,15 +204,15 @@ def _draw_anchors(points: Points, slots: _Slots, per_cluster: int) -> Points:
     return Points(sample, sample.count(), points.width)
 
 
-def _estimated_totals(points: Points, slots: _Slots, per_cluster: int) -> DataFrame:
+def _estimated_totals(points: Points, slots: Slots, per_cluster: int) -> DataFrame:
     """Silhouette totals against anchors, which are broadcast if they fit and streamed otherwise."""
     anchors = _draw_anchors(points, slots, per_cluster)
-    drawn_sizes = {row[:2]: row.size for row in _moments(anchors)}
+    drawn_sizes = {row[:2]: row.size for row in cluster_moments(anchors)}
     gains = slots.sizes / [drawn_sizes[slot] for slot in zip(slots.labellings, slots.clusters)]
     if anchors.count * (len(gains) + points.width) > MAX_ANCHOR_VALUES:
         return _striped_totals(points, anchors, slots, gains)
 
-    shared = points.rows.sparkSession.sparkContext.broadcast(_unpack(anchors.rows.toArrow()))
+    shared = points.rows.sparkSession.sparkContext.broadcast(unpack_members(anchors.rows.toArrow()))
 
     def quick_distances(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
         squares = squared_distances(ours, theirs)
@@ -198,7 +220,7 @@ def _estimated_totals(points: Points, slots: _Slots, per_cluster: int) -> DataFr
 
     def score(batches):
         for batch in slices(batches, BLOCK_POINTS):
-            ours, *described = _unpack(batch)
+            ours, *described = unpack_members(batch)
             yield slots.silhouette_totals(gains * slots.distance_sums(ours, shared.value, quick_distances), *described)
 
     return points.rows.select("point", "weight", "labels").mapInArrow(score, _TOTALS_SCHEMA)
@@ -210,16 +232,11 @@ def cluster_quality(points: Points, anchors: int | None = None) -> list[ClusterQ
     Silhouettes are exact unless `anchors` is given. Then each cluster is represented by about that many
     anchors, for a standard error near 0.25 / sqrt(anchors). Equal labellings are measured once.
     """
-    moments = _moments(points)
-    alike = {}
-    for _, clusters in groupby(moments, key=lambda row: row.labelling):
-        rows = list(clusters)
-        if len(rows) > 1:
-            alike.setdefault(tuple((row.size, row.members) for row in rows), []).append(rows)
-    twins = [same for labellings in alike.values() for same in zip(*labellings)]
+    moments = cluster_moments(points)
+    twins = [same for labellings in equal_labellings(moments) for same in zip(*labellings)]
     means = {}
     if twins:
-        slots = _Slots(*map(np.array, zip(*(same[0] for same in twins))))
+        slots = Slots.of(same[0] for same in twins)
         totals = _estimated_totals(points, slots, anchors) if anchors else _striped_totals(points, points, slots)
         summed = dict(totals.groupBy("slot").agg(F.sum("total")).collect())
         means = {row[:2]: summed.get(slot, 0.0) / row.size for slot, same in enumerate(twins) for row in same}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fitloom.errors import InputError
 from fitloom.functions.parsing import finite
 from fitloom.operators.cleaning import complete_rows, labelled, to_examples
+from fitloom.operators.dbscan import Density
 from fitloom.operators.encoding import fit_encoder
 from fitloom.operators.least_squares import fit_subsets, linear_predictions
 from fitloom.operators.linear_scorer import LinearScorer
@@ -13,6 +14,7 @@ from fitloom.operators.metrics import regression_metrics
 from fitloom.operators.profiling import with_axis_range
 from fitloom.operators.splits import random_split
 from fitloom.plans.common import held_out_side, training_side
+from fitloom.plans.exams.screening import DENSITY, screen_students
 from fitloom.plans.exams.study import cluster_students, study_exams, with_powers
 from fitloom.runtime import materialise, small_table
 from fitloom.sources.reports import Reports
@@ -77,6 +79,12 @@ def student_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     return clusters.withColumnRenamed("key", "student_id")
 
 
+def student_outlier_screening(spark: SparkSession, sf_dir: str, density: Density = DENSITY) -> DataFrame:
+    """Whether each student's numeric habits lie in a dense group, at its border or outside all, and how far."""
+    students = load_table(spark, sf_dir, "student_records")
+    return screen_students(students, Reports(spark, "student_outlier_screening"), density)
+
+
 def exam_score_study(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole regression study; returns the models ranked by test R2."""
     return study_exams(load_table(spark, sf_dir, "student_records"), Reports(spark, "exam_score_study"))

@@ -1,6 +1,6 @@
 """The segmentation study: label shoppers by income and spending, with k-means and with DBSCAN."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from fitloom.errors import InputError
 from fitloom.functions.roles import ROLES, find_role, require_role, verbatim
 from fitloom.operators.cleaning import as_number, with_row_key
-from fitloom.operators.dbscan import Density, DensityScore, best_density, dbscan, score_densities
+from fitloom.operators.dbscan import Density, DensityScore, best_density, dbscan, race_densities, score_densities
 from fitloom.operators.encoding import fit_encoder
-from fitloom.operators.kmeans import sweep_k
+from fitloom.operators.kmeans import race_k, sweep_k
 from fitloom.operators.points import Points, label_members
 from fitloom.operators.profiling import group_means, histograms
+from fitloom.operators.silhouette_bounds import Interval
 from fitloom.plans.common import without_duplicates
 from fitloom.runtime import concurrently, materialise, small_table
 from fitloom.sources.csv_files import read_csv
@@ -51,6 +52,7 @@ class DensitySearch:
 
     points: Points
     scores: list[DensityScore]
+    bounds: dict[int, Interval] = field(default_factory=dict)
 
     @classmethod
     def run(cls, points: Points, anchors: int | None = None) -> "DensitySearch":
@@ -58,6 +60,12 @@ class DensitySearch:
         labelled = dbscan(points, DENSITIES)
         return cls(labelled, score_densities(labelled, len(DENSITIES), anchors))
 
+    @classmethod
+    def race(cls, points: Points) -> "DensitySearch":
+        """Find the same best setting as exact silhouettes do, from `bounds` that are only as tight as that needs."""
+        labelled = dbscan(points, DENSITIES)
+        return cls(labelled, *race_densities(labelled, len(DENSITIES)))
+
     @property
     def best(self) -> int:
         """The index of the best setting, or of the default if none finds two clusters."""
@@ -77,7 +85,8 @@ class DensitySearch:
 def segment_shoppers(raw: DataFrame, reports: Reports, estimate: bool = False) -> DataFrame:
     """Run the study on a table with any headers, and return its distinct rows with both labels.
 
-    Silhouettes are exact unless `estimate` asks for linear time, as millions of distinct points need.
+    The best k and density are those of exact silhouettes, but are found from certain bounds on them, which are
+    written beside their middles. Only a near tie is scored exactly; `estimate` avoids even that by sampling.
     """
     spark = raw.sparkSession
     income, spending = (require_role(raw.columns, "shoppers", role) for role in ("income", "spending"))
@@ -85,11 +94,10 @@ def segment_shoppers(raw: DataFrame, reports: Reports, estimate: bool = False) -
     shoppers = placed_shoppers(*with_row_key(distinct), income, spending)
     points = Points.of(shoppers)
     measures = {income: F.col("inputs.income"), spending: F.col("inputs.spending")}
-    anchors = SILHOUETTE_ANCHORS if estimate else None
     sweep, search, imputed, _ = concurrently(
         spark,
-        lambda: sweep_k(points, CLUSTER_COUNTS, anchors),
-        lambda: DensitySearch.run(points, anchors),
+        lambda: sweep_k(points, CLUSTER_COUNTS, SILHOUETTE_ANCHORS) if estimate else race_k(points, CLUSTER_COUNTS),
+        lambda: DensitySearch.run(points, SILHOUETTE_ANCHORS) if estimate else DensitySearch.race(points),
         lambda: shoppers.agg(F.sum("imputed_count")).first()[0],
         lambda: reports.csv(histograms=histograms(shoppers, measures, MEASURE_BINS)),
     )
@@ -97,7 +105,10 @@ def segment_shoppers(raw: DataFrame, reports: Reports, estimate: bool = False) -
     labels = {"kmeans_cluster": sweep.best_cluster(F.col("point")), "dbscan_cluster": F.col("labels")[search.best]}
     segmented = label_members(shoppers, search.points.rows.withColumns(labels).select("point", *labels))
     result = segmented.select(*(F.col("row")[name].alias(name) for name in raw.columns), *labels)
+    bounds = [("kmeans", k, *interval) for k, interval in sweep.bounds.items()]
+    bounds += [("dbscan", at + 1, *interval) for at, interval in search.bounds.items()]
     reports.csv(
+        silhouette_bounds=small_table(spark, bounds, "method string, setting int, lower double, upper double"),
         customer_clusters_with_labels=result,
         kmeans_avg_spending_by_cluster=group_means(segmented, "kmeans_cluster", "spending", "avg_spending_score"),
         dbscan_avg_spending_by_cluster=group_means(segmented, "dbscan_cluster", "spending", "avg_spending_score"),
