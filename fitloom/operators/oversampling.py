@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.randomness import SEED, uniform
+from fitloom.operators.hashed_neighbours import hashed_neighbours
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.neighbours import nearest_neighbours
 from fitloom.operators.ranking import random_rank
@@ -25,16 +26,18 @@ def minority_deficit(sizes: Mapping[int, int]) -> tuple[int, int]:
     return label, sizes.get(1 - label, 0) - have if have >= 2 else 0
 
 
-def synthetic_rows(minority: DataFrame, count: int, neighbours: int = NEIGHBOURS, seed: int = SEED) -> DataFrame:
+def synthetic_rows(
+    minority: DataFrame, count: int, neighbours: int = NEIGHBOURS, seed: int = SEED, approximate: bool = False
+) -> DataFrame:
     """Make `count` points, each a random `step` from a minority row toward one of its neighbours.
 
     Minority rows have a `key` and a `point`. The result has synthetic_no from 1, source, neighbour,
-    step and point.
+    step and point. With many features of like scale, exact neighbours get costly; `approximate` hashes instead.
     """
     points = materialise(minority.select("key", "point"))
     links, sources, size = concurrently(
         points.sparkSession,
-        lambda: nearest_neighbours(points, neighbours),
+        lambda: (hashed_neighbours if approximate else nearest_neighbours)(points, neighbours),
         lambda: random_rank(points, [], "key", "source_no", seed),
         points.count,
     )

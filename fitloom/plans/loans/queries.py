@@ -68,11 +68,17 @@ def loan_minority_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     return nearest_neighbours(points, NEIGHBOURS).toDF("loan_id", "rank", "neighbour_id", "distance")
 
 
-def loan_smote(spark: SparkSession, sf_dir: str) -> DataFrame:
+def loan_smote(spark: SparkSession, sf_dir: str, approximate: bool = False) -> DataFrame:
     """As many synthetic minority rows as balance the classes, each between two near neighbours."""
     points, label, deficit = _minority(spark, sf_dir)
-    made = synthetic_rows(points, deficit).select("synthetic_no", F.lit(label), "source", "neighbour", "step", "point")
-    return made.toDF("synthetic_no", "label", "source_id", "neighbour_id", "step", "features")
+    made = synthetic_rows(points, deficit, approximate=approximate)
+    columns = made.select("synthetic_no", F.lit(label), "source", "neighbour", "step", "point")
+    return columns.toDF("synthetic_no", "label", "source_id", "neighbour_id", "step", "features")
+
+
+def loan_smote_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """`loan_smote` with neighbours from random-projection hashing, at a recall measured on probe rows."""
+    return loan_smote(spark, sf_dir, approximate=True)
 
 
 def loan_logistic_scores(spark: SparkSession, sf_dir: str, c: float = 1.0) -> DataFrame:
