@@ -24,6 +24,7 @@ OPTION_HELP = {
     "date_format": "a Spark datetime pattern such as dd-MM-yyyy, if dates are not ISO",
     "date_formats": "the date formats that a file may use, separated by commas, the likeliest first",
     "epochs": "the most passes over the training rows",
+    "eps": "the radius of a neighbourhood, in standard deviations",
     "estimate": "estimate the silhouettes in linear time",
     "fast": "draw fewer settings and use two folds",
     "files": "a Parquet table of file_path and file_bytes",
@@ -31,6 +32,7 @@ OPTION_HELP = {
     "light": "search few settings of small models, for a first look",
     "max_per_class": "use only the first files of each class",
     "max_per_genre": "use only the first files of each genre",
+    "min_samples": "the rows within the radius that make a row a core, itself included",
     "movies": "a titles file: pipe-separated Latin-1 or headed CSV",
     "name": "the query to run",
     "no_flips": "never mirror pictures, since that can change a sign's meaning",
@@ -38,6 +40,7 @@ OPTION_HELP = {
     "positive": "the spelling of the positive class, if it is not a usual word for yes",
     "ratings": "a ratings file: headed CSV or headerless TSV",
     "sample_fraction": "use a stratified fraction of the rows",
+    "series": "the columns that tell series apart, separated by commas; without any, all rows are one series",
     "tables": "a folder of Parquet tables",
     "text_order": "number two unknown class names in text order, instead of setting their rows aside",
     "uploads_dir": "a folder of uploaded CSV files, each with its own header",

@@ -122,12 +122,15 @@ def media_cap_per_class(spark: SparkSession, sf_dir: str, per_class: int = 40) -
 
 def media_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every media file as ok, unlisted or undecodable; the last are quarantined with a reason."""
+    inspections = {
+        AUDIO: lambda files: inspect_clips(spread(files, "file_path")),
+        IMAGE: lambda files: with_jpegs_decoded(files, inspect_pictures),
+    }
     parts = []
-    for kind, inspect in ((AUDIO, inspect_clips), (IMAGE, inspect_pictures)):
+    for kind, inspect in inspections.items():
         files = load_table(spark, sf_dir, MEDIA_TABLES[kind])
         status = F.when(F.isnull("reason"), "ok").otherwise("undecodable")
-        readable = with_jpegs_decoded(kind.listed(files)) if kind is IMAGE else kind.listed(files)
-        listed = inspect(spread(readable, "file_path")).withColumn("status", status)
+        listed = inspect(kind.listed(files)).withColumn("status", status)
         unlisted = files.where(~kind.is_listed()).select("file_path", F.lit("unlisted").alias("status"))
         parts += [part.withColumn("kind", F.lit(kind.name)) for part in (listed, unlisted)]
     checked, reports = materialise(union_all(parts, fill=True)), Reports(spark, "media_validation")

@@ -1,5 +1,7 @@
 """The photo intake: uniform tensors from picture bytes in a table, JPEG included, and broken files set aside."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ SUMMARY = ("file_path", "label", "status", "width", "height", "mean_red", "mean_
 
 def photo_tensors(files: DataFrame) -> DataFrame:
     """Every file at `label/name.ext` with the `status` ok and its tensor, or undecodable and a `reason`."""
-    tensors = picture_tensors(with_jpegs_decoded(IMAGE.listed(files)), "reason")
+    tensors = with_jpegs_decoded(IMAGE.listed(files), partial(picture_tensors, reason="reason"))
     return tensors.withColumn("status", F.when(F.isnull("reason"), "ok").otherwise("undecodable"))
 
 

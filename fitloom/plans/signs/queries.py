@@ -1,5 +1,7 @@
 """Queries on `sign_images`. They use the decodable pictures at `label/name.ext`, as 64 by 64 RGB tensors."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from fitloom.operators.splits import stratified_split
 from fitloom.operators.tuning import MACRO_F1, Search, tune
 from fitloom.plans.common import held_out_side, training_side
 from fitloom.plans.signs.study import pixel_recipe, split_pictures, split_tensors, study_signs
-from fitloom.runtime import materialise, small_table, spread
+from fitloom.runtime import materialise, small_table
 from fitloom.sources.backbones import frozen_network
 from fitloom.sources.jpegs import with_jpegs_decoded
 from fitloom.sources.media import IMAGE
@@ -23,12 +25,12 @@ from fitloom.sources.tables import load_table
 
 
 def _pictures(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spread(with_jpegs_decoded(IMAGE.listed(load_table(spark, sf_dir, "sign_images"))), "file_path")
+    return IMAGE.listed(load_table(spark, sf_dir, "sign_images"))
 
 
 def _embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     embed = frozen_network(load_table(spark, sf_dir, "frozen_filters"))
-    return images.picture_embeddings(_pictures(spark, sf_dir), embed)
+    return with_jpegs_decoded(_pictures(spark, sf_dir), partial(images.picture_embeddings, embed=embed))
 
 
 def sign_three_way_split(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,13 +40,14 @@ def sign_three_way_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sign_image_tensors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write every picture's tensor to a table, and return its original size and pixel statistics."""
-    tensors = images.picture_tensors(_pictures(spark, sf_dir))
+    tensors = with_jpegs_decoded(_pictures(spark, sf_dir), images.picture_tensors)
     return Reports(spark, "sign_image_tensors").table("tensors", tensors, WIDE_ROWS).drop("tensor")
 
 
 def sign_image_augmentation(spark: SparkSession, sf_dir: str, seed: int = SEED, epoch: int = 1) -> DataFrame:
     """Write a randomly distorted copy of every picture, and return its draws and pixel statistics."""
-    copies = images.augmented_tensors(_pictures(spark, sf_dir), images.Augmentation(seed=seed), epoch)
+    augment = partial(images.augmented_tensors, augmentation=images.Augmentation(seed=seed), epoch=epoch)
+    copies = with_jpegs_decoded(_pictures(spark, sf_dir), augment)
     written = Reports(spark, "sign_image_augmentation").table("augmented_tensors", copies, WIDE_ROWS)
     return written.select("file_path", "label", "draws.*", "pixel_std", "corner_mean")
 

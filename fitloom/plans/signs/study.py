@@ -12,7 +12,7 @@ from fitloom.operators.manifests import capped
 from fitloom.operators.networks import Recipe, train_network
 from fitloom.operators.splits import three_way_split
 from fitloom.plans.common import MEDIA_COMPARISON_SCHEMA, compare_media_models, held_out_side
-from fitloom.runtime import concurrent_map, concurrently, materialise, small_table, spread
+from fitloom.runtime import concurrent_map, concurrently, materialise, small_table
 from fitloom.sources.backbones import read_backbone
 from fitloom.sources.jpegs import with_jpegs_decoded
 from fitloom.sources.media import IMAGE, read_media_folder
@@ -22,6 +22,7 @@ EPOCHS, BATCH_SIZE, MIN_HEAD_EPOCHS = 12, 32, 6
 PIXEL_SIDE, PIXEL_UNITS = 16, (32,)
 PIXEL_STEPS, HEAD_STEPS = 3, 5
 AUGMENTATION = Augmentation()
+HEAD_DROPOUT = 0.25
 
 
 def _coarse_pixels(tensors: np.ndarray) -> np.ndarray:
@@ -36,15 +37,25 @@ def pixel_recipe(
     return Recipe(SHAPE, epochs, PIXEL_STEPS, batch_size, PIXEL_UNITS, _coarse_pixels, augmentation)
 
 
+def transfer_recipe(
+    embed: Embedder,
+    epochs: int = MIN_HEAD_EPOCHS,
+    batch_size: int = BATCH_SIZE,
+    augmentation: Augmentation = AUGMENTATION,
+) -> Recipe:
+    """A softmax layer with dropout on the frozen embeddings of augmented pictures."""
+    return Recipe(SHAPE, epochs, HEAD_STEPS, batch_size, frozen=embed, augmentation=augmentation, dropout=HEAD_DROPOUT)
+
+
 def split_pictures(pictures: DataFrame) -> DataFrame:
     """The paths and labels of the decodable ones among listed files, split 70/15/15."""
-    decodable = inspect_pictures(pictures).where(F.isnull("reason")).select("file_path", "label")
+    decodable = with_jpegs_decoded(pictures, inspect_pictures).where(F.isnull("reason")).select("file_path", "label")
     return three_way_split(materialise(decodable), "file_path", "label")
 
 
-def split_tensors(pictures: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_tensors(pictures: DataFrame, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The same split as `split_pictures`, without and with each `tensor`. Every file is decoded once."""
-    tensors = materialise(picture_tensors(pictures).select("file_path", "label", "tensor"))
+    tensors = materialise(with_jpegs_decoded(pictures, picture_tensors, folder).select("file_path", "label", "tensor"))
     split = materialise(three_way_split(materialise(tensors.drop("tensor")), "file_path", "label"))
     return split, lookup_join(tensors, split.drop("label"), ["file_path"])
 
@@ -57,11 +68,12 @@ def study_signs(
     epochs: int = EPOCHS,
     batch_size: int = BATCH_SIZE,
     augmentation: Augmentation = AUGMENTATION,
+    folder: str | None = None,
 ) -> DataFrame:
-    """Run the study on a table of files; with too few decodable pictures it returns no rows."""
+    """Run the study on files from a table or a `folder`; with too few decodable pictures it returns no rows."""
     spark = files.sparkSession
     pictures = capped(IMAGE.listed(files), max_per_class)
-    split, tensors = split_tensors(spread(with_jpegs_decoded(pictures), "file_path"))
+    split, tensors = split_tensors(pictures, folder)
     sizes, listed = concurrently(spark, lambda: class_sizes(split, "split"), lambda: class_sizes(pictures, "label"))
     count = sum(sizes.values())
     enough = count >= IMAGE.minimum
@@ -72,7 +84,7 @@ def study_signs(
     head_epochs = max(MIN_HEAD_EPOCHS, epochs // 2)
     recipes = {
         "pixel_network": pixel_recipe(epochs, batch_size, augmentation),
-        "transfer": Recipe(SHAPE, head_epochs, HEAD_STEPS, batch_size, frozen=embed, augmentation=augmentation),
+        "transfer": transfer_recipe(embed, head_epochs, batch_size, augmentation),
     }
     trainings = dict(zip(recipes, concurrent_map(spark, lambda name: train_network(tensors, recipes[name]), recipes)))
     predictions = {name: training.network.score(held_out_side(tensors)) for name, training in trainings.items()}
@@ -92,4 +104,5 @@ def run(
     """Compare two classifiers on folders of sign pictures, one folder per class."""
     files, reports = read_media_folder(spark, data_dir, IMAGE), Reports(spark, "road_sign_study", output)
     augmentation = Augmentation(flip_chance=0.0) if no_flips else AUGMENTATION
-    return study_signs(files, read_backbone(spark, backbone), reports, max_per_class, epochs, batch_size, augmentation)
+    embed = read_backbone(spark, backbone)
+    return study_signs(files, embed, reports, max_per_class, epochs, batch_size, augmentation, data_dir)

@@ -1,21 +1,43 @@
-"""JPEG bytes in a table, decoded by the JVM.
+"""Pictures that the JVM decodes: JPEG, and BMP with packed, bit-field or compressed pixels.
 
-Spark's image source holds the decoder but reads only files, so tasks first put each photo in the shared folder.
+Spark's image source holds the decoders but reads only files. Pictures from a folder are read where they lie.
+Those from a table are put into the shared folder, in waves that bound every listing, and removed once decoded.
 """
 
+import math
 import uuid
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.codecs import JPEG_SIGNATURE, is_complete_jpeg
+from fitloom.operators.cleaning import union_all
 from fitloom.operators.files import map_files
 from fitloom.operators.joins import lookup_join
-from fitloom.runtime import materialise, new_folder
+from fitloom.runtime import collect_bounded, materialise, new_folder, spread
+from fitloom.sources.media import literal_path, path_under
 from fitloom.sources.stores import open_store
 
+WAVE_FILES = 200_000
+# Up to this many pictures of a folder are asked for by name, and more by their extensions.
+NAMED_FILES = 10_000
+
+
+def _needs_jvm(content: Column) -> Column:
+    def holds(start: int, value: bytes) -> Column:
+        return content.substr(start + 1, len(value)).eqNullSafe(F.lit(value))
+
+    # A BMP has its bit depth at byte 28, and after it the method of compression.
+    eight, twenty_four, thirty_two = (holds(28, bytes([depth, 0, 0, 0, 0, 0])) for depth in (8, 24, 32))
+    return holds(0, JPEG_SIGNATURE) | holds(0, b"BM") & ~(eight | twenty_four | thirty_two)
+
+
+def _is_cut_off(content: bytes) -> bool:
+    return content.startswith(JPEG_SIGNATURE) and not is_complete_jpeg(content)
+
 
 def _as_ppm(pictures: pa.Array) -> pa.Array:
     """Spark's decoded images, which are grey or blue-green-red, as PPM bytes. A failure stays a broken JPEG."""
@@ -30,28 +52,61 @@ def _as_ppm(pictures: pa.Array) -> pa.Array:
     return pa.array((encode(picture.as_py()) for picture in pictures), pa.binary())
 
 
-def with_jpegs_decoded(files: DataFrame) -> DataFrame:
-    """The same rows, with the `file_bytes` of every complete JPEG replaced by the same picture as PPM."""
-    is_jpeg = F.col("file_bytes").substr(1, 2).eqNullSafe(F.lit(JPEG_SIGNATURE))
-    if files.where(is_jpeg).isEmpty():
-        return files
-    folder = new_folder(files.sparkSession, "photos")
+def _decoded(rows: DataFrame, folder: str, wanted: str = "true") -> DataFrame:
+    """Give rows the `file_bytes` of the picture at their `_name` in a folder, of which only `wanted` names are read."""
+    images = rows.sparkSession.read.load(literal_path(folder), "image", recursiveFileLookup=True)
+    named = images.select(path_under(folder).alias("_name"), "image").where(wanted)
+    content = F.arrow_udf(_as_ppm, "binary")("image").alias("file_bytes")
+    return lookup_join(named.select("_name", content), rows, ["_name"])
+
+
+def _in_place(photos: DataFrame, folder: str, finish: Callable) -> list[DataFrame]:
+    checked = materialise(map_files(photos, lambda data: {"_cut": _is_cut_off(data)}, ["file_bytes"], "_cut boolean"))
+    whole = checked.where("NOT _cut").withColumn("_name", F.col("file_path"))
+    mark = "xxhash64(_name)" if whole.count() <= NAMED_FILES else "xxhash64(substring_index(_name, '.', -1))"
+    marks = [f"{row[0]}L" for row in collect_bounded(whole.selectExpr(mark).distinct(), 1 << 20, "extensions")]
+    decoded = _decoded(whole, folder, f"{mark} IN ({', '.join(marks) or 'NULL'})")
+    return [finish(decoded), finish(checked.where("_cut").withColumn("file_bytes", F.lit(JPEG_SIGNATURE)))]
+
+
+def _in_waves(photos: DataFrame, finish: Callable) -> list[DataFrame]:
+    waves, folder = math.ceil(photos.count() / WAVE_FILES), new_folder(photos.sparkSession, "photos")
     store, directory = open_store(folder)
-    store.create_dir(directory)
+    for wave in range(waves):
+        store.create_dir(f"{directory}/{wave}")
 
     def stage(content: bytes) -> dict:
-        if not is_complete_jpeg(content):
-            return {"_broken": content}
+        if _is_cut_off(content):
+            return {}
         # A retried task writes new names, so what a lost one left half written matches no row.
-        name = f"{uuid.uuid4().hex}.jpg"
-        with store.open_output_stream(f"{directory}/{name}") as file:
+        name = uuid.uuid4()
+        with store.open_output_stream(f"{directory}/{name.int % waves}/{name.hex}") as file:
             file.write(content)
-        return {"_name": name}
-
-    staged = materialise(map_files(files.where(is_jpeg), stage, ["file_bytes"], "_name string, _broken binary"))
-    images = files.sparkSession.read.format("image").load(folder)
-    name = F.substring_index("image.origin", "/", -1).alias("_name")
-    decoded = images.select(name, F.arrow_udf(_as_ppm, "binary")("image").alias("file_bytes"))
-    whole = lookup_join(decoded, staged.where("_name IS NOT NULL"), ["_name"])
-    broken = staged.where("_name IS NULL").withColumnRenamed("_broken", "file_bytes")
-    return files.where(~is_jpeg).union(whole.select(*files.columns)).union(broken.select(*files.columns))
+        return {"_wave": name.int % waves, "_name": name.hex}
+
+    staged = materialise(map_files(photos, stage, ["file_bytes"], "_wave int, _name string"))
+    parts = [finish(staged.where("_name IS NULL").withColumn("file_bytes", F.lit(JPEG_SIGNATURE)))]
+    for wave in range(waves):
+        parts.append(materialise(finish(_decoded(staged.where(F.col("_wave") == wave), f"{folder}/{wave}"))))
+        store.delete_dir(f"{directory}/{wave}")
+    return parts
+
+
+def with_jpegs_decoded(
+    files: DataFrame, then: Callable[[DataFrame], DataFrame] = lambda rows: rows, folder: str | None = None
+) -> DataFrame:
+    """The same rows, with the `file_bytes` of every picture that needs the JVM replaced by the same picture as PPM.
+
+    `then` is applied to each part of the result, row by row, so that what is stored are tensors or measures and not
+    raw pixels. If the files were read from a `folder`, name it, and none of them is copied.
+    """
+    is_photo = _needs_jvm(F.col("file_bytes"))
+    if files.where(is_photo).isEmpty():
+        return then(spread(files, "file_path"))
+
+    def finish(rows: DataFrame) -> DataFrame:
+        return then(rows.select(*files.columns))
+
+    photos = files.where(is_photo)
+    parts = _in_waves(photos, finish) if folder is None else _in_place(photos, folder, finish)
+    return union_all([then(spread(files.where(~is_photo), "file_path")), *parts])

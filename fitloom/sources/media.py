@@ -34,6 +34,12 @@ class MediaKind:
         content = "file_bytes" if "file_bytes" in files.columns else "size_bytes"
         return files.where(self.is_listed()).select("file_path", label, content)
 
+    def at_any_depth(self, files: DataFrame) -> DataFrame:
+        """All files with one of the extensions. The listed ones have their folder as `label`, the others null."""
+        label = F.when(self.is_listed(), F.substring_index("file_path", "/", 1)).alias("label")
+        is_ours = F.col("file_path").rlike(rf"\.(?:{'|'.join(self.extensions)})\z")
+        return files.where(is_ours).select("file_path", label, "file_bytes")
+
 
 AUDIO = MediaKind("audio", ("wav",), 50)
 IMAGE = MediaKind("image", ("png", "jpg", "jpeg", "ppm", "bmp"), 100)
@@ -59,8 +65,33 @@ def list_media_folder(spark: SparkSession, root: str) -> DataFrame:
     return classes.repartition(cores(classes)).mapInArrow(list_classes, "file_path string, size_bytes long")
 
 
+def literal_path(path: str) -> str:
+    """A path in which Spark takes no character for a wildcard."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path.rstrip("/"))
+
+
+def path_under(root: str) -> Column:
+    """In a scan of files under a folder, each row's path from there. A filter on it spares other files their read."""
+    top = open_store(root)[1].rstrip("/") + "/"
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.instr(path, top) + len(top))
+
+
+def stream_media_folder(spark: SparkSession, root: str, kind: MediaKind, files_per_batch: int) -> DataFrame:
+    """The files of a kind, with their bytes, as they arrive at any depth under `root`."""
+    reader = spark.readStream.schema("path string, modificationTime timestamp, length long, content binary").options(
+        recursiveFileLookup=True,
+        pathGlobFilter=f"*.{{{','.join(kind.extensions)}}}",
+        maxFilesPerTrigger=files_per_batch,
+        # Spark would otherwise pass over a file whose time lies a week before the newest one's.
+        maxFileAge="36500d",
+    )
+    found = reader.load(literal_path(root), "binaryFile")
+    return found.select(path_under(root), "content").toDF("file_path", "file_bytes")
+
+
 def _read_extension(spark: SparkSession, root: str, extension: str) -> DataFrame:
-    pattern = re.sub(r"([\\{}\[\]*?])", r"\\\1", root.rstrip("/")) + f"/*/*.{extension}"
+    pattern = f"{literal_path(root)}/*/*.{extension}"
     found = spark.read.format("binaryFile").load(pattern)
     return found.select(F.substring_index("path", "/", -2), "content").toDF("file_path", "file_bytes")
 

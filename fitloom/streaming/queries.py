@@ -9,6 +9,7 @@ from fitloom.operators.cleaning import as_number, labelled, to_examples
 from fitloom.operators.linear_scorer import LinearScorer
 from fitloom.plans.common import training_side
 from fitloom.plans.music.tagging import TAGS_SCHEMA, GenreTagger, split_genres, wave_files
+from fitloom.plans.signs.recognition import recognise_signs, start_recognition
 from fitloom.runtime import materialise, new_folder, small_table, spread
 from fitloom.sources.backbones import frozen_network
 from fitloom.sources.media import AUDIO
@@ -68,3 +69,10 @@ def stream_sign_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     start = partial(jobs.start_sign_embeddings, embed=frozen_network(load_table(spark, sf_dir, "frozen_filters")))
     backfill(spread(load_table(spark, sf_dir, "sign_images"), "file_path"), feed, start)
     return spark.read.schema("file_path string, label string, embedding array<double>").parquet(feed.table)
+
+
+def stream_sign_recognition(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A label for every arriving picture, from a transfer model saved beforehand; no rows with too few to train on."""
+    feed, files = _new_feed(spark, "stream_sign_recognition"), load_table(spark, sf_dir, "sign_images")
+    embed = frozen_network(load_table(spark, sf_dir, "frozen_filters"))
+    return recognise_signs(files, embed, feed, lambda: backfill(files, feed, partial(start_recognition, embed=embed)))
