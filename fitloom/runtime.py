@@ -6,7 +6,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -124,17 +124,24 @@ def fits_at_once(frame: DataFrame, partitions: int) -> int:
     return min(max(TASKS_PER_CORE * cores(frame) // partitions, 2), CONCURRENT_ACTIONS)
 
 
-def concurrent_map(spark: SparkSession, action: Callable, items: Iterable, at_once: int = CONCURRENT_ACTIONS) -> list:
-    """Apply a function that starts Spark jobs to several items at once, keeping their order."""
+@contextmanager
+def background(spark: SparkSession, at_once: int) -> Iterator[Callable[..., Future]]:
+    """A function that starts an action with its arguments in another thread. What has not begun ends with the block."""
     with ThreadPoolExecutor(at_once) as pool:
-        # Each call gets its own copy of the caller's job group and other local properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         try:
-            return [future.result() for future in futures]
+            # Each call gets its own copy of the caller's job group and other local properties.
+            yield lambda action, *arguments: pool.submit(inheritable_thread_target(spark)(action), *arguments)
         finally:
             pool.shutdown(cancel_futures=True)
 
 
+def concurrent_map(spark: SparkSession, action: Callable, items: Iterable, at_once: int = CONCURRENT_ACTIONS) -> list:
+    """Apply a function that starts Spark jobs to several items at once, keeping their order."""
+    with background(spark, at_once) as start:
+        futures = [start(action, item) for item in items]
+        return [future.result() for future in futures]
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once and return their results in order."""
     return concurrent_map(spark, lambda action: action(), actions)
