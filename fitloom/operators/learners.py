@@ -182,14 +182,16 @@ _ForestClassifier = _with_lazy_trees(RandomForestClassifier, RandomForestClassif
 _ForestRegressor = _with_lazy_trees(RandomForestRegressor, RandomForestRegressionModel)
 
 
-def _forest(trees: int, max_depth: int, min_leaf: int = 1, split_features: str | float = "sqrt") -> dict:
+def _forest(
+    trees: int, max_depth: int, min_leaf: int = 1, split_features: str | float = "sqrt", seed: int = SEED
+) -> dict:
     return {
         "numTrees": trees,
         "maxDepth": max_depth,
         "minInstancesPerNode": min_leaf,
         "featureSubsetStrategy": str(split_features),
         "cacheNodeIds": max_depth > SHALLOW_DEPTH,
-        "seed": SEED,
+        "seed": seed,
     }
 
 
