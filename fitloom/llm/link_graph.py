@@ -17,12 +17,8 @@ PART = ["kind", "host", "part"]
 PART_EDGES = 250_000
 
 
-def _totals(masses: DataFrame) -> dict[str, float]:
-    return dict(masses.groupBy("kind").sum("mass").collect())
-
-
-def _per_host(masses: DataFrame) -> DataFrame:
-    return materialise(masses.groupBy("kind", "host").agg(F.sum("mass").alias("mass")))
+def _totals(state: DataFrame, column: str) -> dict[str, float]:
+    return dict(state.groupBy("kind").sum(column).collect())
 
 
 def _part_count() -> Column:
@@ -35,12 +31,14 @@ def _laid_out(steps: DataFrame, degrees: DataFrame) -> DataFrame:
     return parted.select(*PART, "next").repartition(shuffle_partitions(steps), *PART).sortWithinPartitions(*PART)
 
 
-def _advance(wave: DataFrame, laid_out: DataFrame, degrees: DataFrame, damping: float) -> DataFrame:
-    """Where the masses are after one more step. They travel to the edges, which stay in place."""
+def _advance(state: DataFrame, laid_out: DataFrame, degrees: DataFrame, damping: float) -> DataFrame:
+    """The `mass` under way after one more step, and all `visits` so far. Masses travel; edges stay in place."""
     share = (damping * F.col("mass") / F.col("count")).alias("mass")
     part = F.explode(F.sequence(F.lit(0), _part_count() - 1)).alias("part")
-    shares = wave.join(degrees, ["kind", "host"]).select("kind", "host", part, share)
-    return _per_host(laid_out.join(shares, PART).withColumn("host", F.col("next")))
+    shares = state.where("mass > 0").join(degrees, ["kind", "host"]).select("kind", "host", part, share)
+    arrived = laid_out.join(shares, PART).select("kind", "next", "mass", "mass")
+    summed = state.withColumn("mass", F.lit(0.0)).union(arrived).groupBy("kind", "host").sum("mass", "visits")
+    return materialise(summed.toDF(*state.columns))
 
 
 def propagate(
@@ -61,18 +59,17 @@ def propagate(
     degrees = materialise(steps.groupBy("kind", "host").count())
 
     seeds = [hosts.select(F.lit(kind).alias("kind"), "host") for kind, hosts in zip(KINDS, (trusted, blocked))]
-    waves = [materialise(union_all(seeds).dropna().distinct().withColumn("mass", F.lit(1.0)))]
-    seed_counts = under_way = _totals(waves[0])
+    state = materialise(union_all(seeds).dropna().distinct().withColumns({"mass": F.lit(1.0), "visits": F.lit(1.0)}))
+    seed_counts = under_way = _totals(state, "mass")
     with cached(_laid_out(steps, degrees)) as laid_out:
         # The planner knows how a cache is partitioned only once it is filled.
         laid_out.count()
         # All further steps add at most this geometric series, and no score can change by more than they add.
         while any(mass * damping / (1 - damping) > tolerance for mass in under_way.values()):
-            waves.append(_advance(waves[-1], laid_out, degrees, damping))
-            under_way = _totals(waves[-1])
+            state = _advance(state, laid_out, degrees, damping)
+            under_way = _totals(state, "mass")
 
     # Restarts only repeat the same walk, so they come down to a common factor.
-    visits = _per_host(union_all(waves))
-    factors = {kind: seed_counts[kind] / mass for kind, mass in _totals(visits).items()}
-    masses = {kind: F.sum(F.when(F.col("kind") == kind, F.col("mass")).otherwise(0.0)) for kind in KINDS}
-    return visits.groupBy("host").agg(*((masses[kind] * factors.get(kind, 0.0)).alias(kind) for kind in KINDS))
+    factors = {kind: seed_counts[kind] / mass for kind, mass in _totals(state, "visits").items()}
+    masses = {kind: F.sum(F.when(F.col("kind") == kind, F.col("visits")).otherwise(0.0)) for kind in KINDS}
+    return state.groupBy("host").agg(*((masses[kind] * factors.get(kind, 0.0)).alias(kind) for kind in KINDS))

@@ -78,7 +78,8 @@ def repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Allow or block each page, by the url rules or else by the trust and distrust of its host."""
-    judged = judge_urls(load_table(spark, tables, "pages"), URL_RULES)
+    # At this damping one blocked host does not condemn the rest of a large domain, but many of them do.
+    judged = judge_urls(load_table(spark, tables, "pages"), URL_RULES, damping=0.5)
     return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
 
 

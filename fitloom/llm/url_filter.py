@@ -15,8 +15,8 @@ from fitloom.runtime import materialise
 URL = r"://([^/?#]*)([^?#]*)"
 # An anchor whose target names a host.
 LINK = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
-# Words in the names of gambling, pill and adult sites.
-SPAM_WORDS = ("bets", "betting", "casino", "pills", "poker", "porn", "viagra", "xxx")
+# Labels that, before a country's two letters, make a public suffix such as co.uk.
+REGISTRY_LABELS = ("ac", "co", "com", "edu", "go", "gov", "ne", "net", "or", "org")
 
 
 @dataclass(frozen=True)
@@ -61,19 +61,32 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return edges.where("source != ''").withColumn("target", lower_ascii(F.col("target")))
 
 
-def seed_hosts(
-    pages: DataFrame, rules: Sequence[Rule], spam_words: Sequence[str] = SPAM_WORDS
-) -> tuple[DataFrame, DataFrame]:
+def domain_edges(pages: DataFrame, public_suffixes: Sequence[str] = ()) -> DataFrame:
+    """Edges both ways between each host and its parent domain, and so on up to the registered domain.
+
+    The names under a domain have one owner, so they answer for each other even where no page links them. Addresses,
+    ports, top-level domains, those of REGISTRY_LABELS and the further `public_suffixes` tie nothing together.
+    """
+    hosts = pages.select(url_parts()["host"].alias("host")).distinct()
+    named = hosts.where(F.col("host").rlike(r"\A[^:@]{1,253}\z") & ~F.col("host").rlike(r"\.\d*\z"))
+    labels = F.size(F.split("host", r"\."))
+    levels = named.where(labels > 2).withColumn("level", F.explode(F.sequence(F.lit(3), labels)))
+    child, parent = (F.expr(f"substring_index(host, '.', {shift} - level)") for shift in (0, 1))
+    is_public = parent.rlike(rf"\A(?:{'|'.join(REGISTRY_LABELS)})\.[a-z]{{2}}\z") | parent.isin(*public_suffixes)
+    upward = levels.where(~is_public).select(child.alias("source"), parent.alias("target"))
+    return upward.union(upward.select("target", "source"))
+
+
+def seed_hosts(pages: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
     """Trusted and blocked hosts, for those who have no lists of their own.
 
-    A host is blocked if rules block most of its pages, or a word of its name is a spam word. Another is trusted
-    if rules allow some of its pages and block none.
+    A host is blocked if rules block most of its pages, and trusted if rules allow some of them and block none.
+    All other hosts are left to the graph.
     """
     ruled = apply_rules(pages.select("url"), rules).where("host != ''")
     shares = (F.avg(F.col("verdict").eqNullSafe(verdict).cast("int")).alias(verdict) for verdict in ("allow", "block"))
     hosts = materialise(ruled.groupBy("host").agg(*shares))
-    blocked = (F.col("block") > 0.5) | F.exists(F.split("host", "[^a-z]+"), lambda word: word.isin(*spam_words))
-    return hosts.where(~blocked).where("allow > 0 AND block = 0").select("host"), hosts.where(blocked).select("host")
+    return hosts.where("allow > 0 AND block = 0").select("host"), hosts.where("block > 0.5").select("host")
 
 
 def judge_urls(
@@ -88,10 +101,10 @@ def judge_urls(
 
     Where no rule fits, a page is blocked if its host's distrust exceeds its trust by more than `threshold`. So
     pages of hosts that no seed reaches, and those without a host, are allowed. `seeds` are tables of trusted and of
-    blocked hosts, by default `seed_hosts`; `edges` are by default the `host_edges` of the pages. `walk` is
-    passed to `propagate`. `page_id` plays no part.
+    blocked hosts, by default `seed_hosts`; `edges` are by default the `host_edges` and `domain_edges` of the
+    pages. `walk` is passed to `propagate`. `page_id` plays no part.
     """
-    edges = host_edges(pages) if edges is None else edges
+    edges = host_edges(pages).union(domain_edges(pages)) if edges is None else edges
     scores = materialise(propagate(edges, *(seeds or seed_hosts(pages, rules)), **walk))
     ruled = apply_rules(pages, rules).drop(*KINDS)
     scored = lookup_join(ruled, scores, ["host"], "left").fillna(0.0, list(KINDS))

@@ -1,18 +1,20 @@
 """Url rules by hand, and propagation against a linear solve. All hosts are made up for the test."""
 
 import random
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
 
 from fitloom.llm import link_graph
 from fitloom.llm.link_graph import propagate
-from fitloom.llm.queries import URL_RULES
-from fitloom.llm.url_filter import apply_rules, host_edges, judge_urls
+from fitloom.llm.queries import URL_RULES, url_verdicts
+from fitloom.llm.url_filter import apply_rules, domain_edges, host_edges, judge_urls
 from fitloom.operators import joins
 from fitloom.runtime import small_table
 from tests.llm import corpora
 from tests.llm.corpora import same_rows
+from tests.support.frames import local, table
 
 
 def pages(spark, rows):
@@ -76,8 +78,7 @@ def test_hosts_answer_for_their_own_links_and_rules_come_first(spark):
         ("http://press.test/", linking("spam.net")): "allow",
         ("http://example.com/de/", ""): "block",
         ("http://example.com/en/", "<a " * 50_000): "allow",
-        ("http://best-casino24.test/", ""): "block",
-        ("http://alphabets.test/", ""): "allow",
+        ("http://best-casino24.test/", ""): "allow",
         (None, None): "allow",
     }
     judged = judge_urls(pages(spark, [*verdicts] * 2), URL_RULES)
@@ -104,3 +105,37 @@ def test_a_cycle_among_many_seeds_is_scored_within_the_tolerance(spark):
 def test_empty_tables_and_clashing_columns(spark):
     assert judge_urls(pages(spark, [])).count() == 0
     corpora.assert_columns_survive(judge_urls(corpora.with_clashing_columns(pages(spark, [("a://b", "")]))), set())
+
+
+def test_domains_tie_their_hosts_together_but_public_suffixes_and_addresses_do_not(spark):
+    hosts = ["a.b.site.test", "x.shop.co.uk", "me.pages.test", "10.0.0.1", "a.b.test:80", "a.b.test.", "site.test", ""]
+    edges = domain_edges(pages(spark, [(f"http://{host}/", None) for host in hosts]), ["pages.test"])
+    upward = [("a.b.site.test", "b.site.test"), ("b.site.test", "site.test"), ("x.shop.co.uk", "shop.co.uk")]
+    same_rows(edges, [*upward, *(edge[::-1] for edge in upward)])
+
+
+def test_a_host_is_blocked_when_enough_of_its_domain_is(spark):
+    urls = [f"http://{number}.example.com/{'de' if number < 3 else 'en'}/" for number in range(6)]
+    judged = judge_urls(pages(spark, [(url, None) for url in urls]), URL_RULES, damping=0.5, tolerance=0.2)
+    assert judged.where("rule IS NULL AND verdict = 'block' AND distrust BETWEEN 0.01 AND 0.5").count() == 3
+
+
+def test_verdicts_of_a_table_follow_the_rules_and_a_linear_solve(spark, medium):
+    found = local(url_verdicts(spark, medium)).merge(table(medium, "pages"))
+    for row in found.itertuples():
+        parts = urlsplit(row.url)
+        fitting = [one for one in URL_RULES if f".{parts.hostname}".endswith(f".{one.host}")]
+        longest = max((one.name for one in fitting if parts.path.startswith(one.path)), key=len, default=None)
+        assert (row.host, row.path, row.rule) == (parts.hostname, parts.path, longest)
+
+    names = sorted({host.split(".", level)[-1] for host in found.host for level in range(host.count("."))})
+    edges = [(at, names.index(name.split(".", 1)[1])) for at, name in enumerate(names) if name.count(".") > 1]
+    edges, places = edges + [edge[::-1] for edge in edges], found.host.map(names.index)
+    ruled = found.verdict.where(found.rule.notna())
+    allowed, blocked = ((ruled == verdict).groupby(places).mean() for verdict in ("allow", "block"))
+    seeds = allowed.index[(allowed > 0) & (blocked == 0)], blocked.index[blocked > 0.5]
+    trust, distrust = (page_rank(edges, chosen, len(names), 0.5)[places] for chosen in seeds)
+    assert [*found.trust, *found.distrust] == pytest.approx([*trust, *distrust], abs=1e-3)
+    unruled = found[found.rule.isna()]
+    assert list(unruled.verdict == "block") == list(unruled.distrust - unruled.trust > 0.01)
+    assert (unruled.trust + unruled.distrust)[~places.isin(seeds[0].union(seeds[1]))].gt(0).any()
