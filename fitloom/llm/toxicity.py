@@ -7,6 +7,7 @@ absent: one insult counts the same in a sentence and in a book, and an unseen in
 """
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -17,11 +18,11 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.errors import InputError
+from fitloom.errors import InputError, TooLargeError
 from fitloom.functions.arrays import to_lists
 from fitloom.functions.randomness import SEED
 from fitloom.llm.columns import utf8
-from fitloom.llm.texts import Texts, look_up, owners_of, run_heads
+from fitloom.llm.texts import SLICE_BYTES, Texts, look_up, owners_of, run_heads
 from fitloom.operators.joins import lookup_join
 from fitloom.runtime import materialise, task_count
 
@@ -29,10 +30,23 @@ STEM_BYTES = range(4, 9)
 COUNTING_BYTES = 4 << 20
 TASK_EXAMPLES = 10_000
 MOST_GRADES = 32
+# The features travel to every task. More telling ones than this are an error, and never cut.
+MOST_FEATURES = 2_000_000
 MARKER_SHARE = 0.95
 # The first threshold is the intercept. A later one's indicator counts so often, which divides its penalty.
 THRESHOLD_SCALE = 10
 
+_BETWEEN_TERMS = re.compile(rb"[^0-9A-Za-z\x80-\xff]")
+
+
+def _pieces(texts: Texts, size: int) -> Iterator[Texts]:
+    """All the texts, each time cut down to their part in the next `size` bytes or so. No cut divides a term."""
+    start = 0
+    while gap := _BETWEEN_TERMS.search(texts.data, start + size):
+        yield Texts(texts.data[start : gap.start()], np.clip(texts.offsets, start, gap.start()) - start)
+        start = gap.start()
+    yield Texts(texts.data[start:], np.maximum(texts.offsets - start, 0))
+
 
 def _features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every occurrence of a feature."""
@@ -46,26 +60,34 @@ def _features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def _present(texts: Texts, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ordered, distinct pairs of a text and the number of one of these sorted features that it has."""
-    owners, hashes = _features(texts)
-    numbers = look_up(features, np.arange(len(features)), hashes, -1)
-    return np.divmod(np.unique((owners * len(features) + numbers)[numbers >= 0]), len(features) or 1)
+    found = []
+    for owners, hashes in map(_features, _pieces(texts, 2 * SLICE_BYTES)):
+        numbers = look_up(features, np.arange(len(features)), hashes, -1)
+        found.append(np.unique((owners * len(features) + numbers)[numbers >= 0]))
+    return np.divmod(np.unique(np.concatenate(found)), len(features) or 1)
+
+
+def _distinct(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a text and a hash once, with equal hashes side by side."""
+    order = np.argsort(hashes + owners)
+    once = order[run_heads(hashes[order], owners[order])]
+    return owners[once], hashes[once]
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         toxic = batch["toxic"].to_numpy(zero_copy_only=False)
         for texts in Texts.of(batch["text"]).slices(COUNTING_BYTES):
-            owners, hashes = _features(texts)
-            order = np.argsort(hashes + owners)
-            once = order[run_heads(hashes[order], owners[order])]
-            heads = np.flatnonzero(run_heads(hashes[once]))
-            counts = [np.diff(heads, append=len(once)), np.add.reduceat(toxic[owners[once]], heads, dtype=np.int64)]
-            yield pa.record_batch([hashes[once[heads]], *counts], ["feature", "texts", "toxic"])
+            parts = [_distinct(*_features(piece)) for piece in _pieces(texts, 2 * COUNTING_BYTES)]
+            owners, hashes = _distinct(*map(np.concatenate, zip(*parts))) if parts[1:] else parts[0]
+            heads = np.flatnonzero(run_heads(hashes))
+            counts = [np.diff(heads, append=len(hashes)), np.add.reduceat(toxic[owners], heads, dtype=np.int64)]
+            yield pa.record_batch([hashes[heads], *counts], ["feature", "texts", "toxic"])
             toxic = toxic[len(texts) :]
 
 
-def _telling_features(sample: DataFrame, size: int, toxic: int, most: int) -> pa.Table:
-    """The features that speak most strongly for toxicity, with the `share` of toxic texts that has each."""
+def _telling_features(sample: DataFrame, size: int, toxic: int) -> pa.Table:
+    """All features that clearly speak for toxicity, with the `share` of toxic texts that has each."""
     labelled = sample.select("text", (F.col("grade") > 0).alias("toxic"))
     counts = labelled.mapInArrow(_count_features, "feature long, texts long, toxic long")
     counts = counts.groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
@@ -78,8 +100,10 @@ def _telling_features(sample: DataFrame, size: int, toxic: int, most: int) -> pa
     scored = counts.withColumn("evidence", apart - likelihood(F.lit(toxic), F.lit(size)))
     # More texts have more features that fit by chance, so the bar rises with the sample.
     telling = scored.where((F.col("evidence") >= math.log(size)) & (hits * size > texts * toxic))
-    best = telling.orderBy(F.desc("evidence"), "feature").limit(most)
-    return best.select("feature", (hits / texts).alias("share")).toArrow().sort_by("feature")
+    found = telling.select("feature", (hits / texts).alias("share")).limit(MOST_FEATURES + 1).toArrow()
+    if len(found) > MOST_FEATURES:
+        raise TooLargeError(f"More than {MOST_FEATURES:,} features tell toxicity; fit on fewer examples.")
+    return found.sort_by("feature")
 
 
 def _feature_numbers(features: np.ndarray) -> Column:
@@ -160,7 +184,6 @@ def fit_severity(
     grades: DataFrame,
     refine_at: Sequence[int] = (),
     max_examples: int = 50_000,
-    max_features: int = 8_192,
     penalty: float = 0.2,
     seed: int = SEED,
 ) -> SeverityModel:
@@ -169,8 +192,8 @@ def fit_severity(
     Where labels only say yes or no, `refine_at` makes grades of them: a toxic text rises by one grade for
     each of these counts that its markers reach. Markers are the features that occur almost only in toxic texts.
 
-    The fit uses the `max_examples` labelled ids with the smallest hash and the `max_features` most telling
-    features; `penalty` is the cost of a unit of weight in log-likelihood. Null ids and grades are skipped,
+    The fit uses the `max_examples` labelled ids with the smallest hash, and every feature that tells toxicity
+    among them; `penalty` is the cost of a unit of weight in log-likelihood. Null ids and grades are skipped,
     and of several grades for an id the highest counts. If no example is toxic, or all are, the model gives
     every text that answer.
     """
@@ -185,7 +208,7 @@ def fit_severity(
     if toxic in (0, size):
         return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.array([-np.inf if toxic else np.inf]))
 
-    telling = _telling_features(sample, size, toxic, max_features)
+    telling = _telling_features(sample, size, toxic)
     features = telling["feature"].to_numpy()
     markers = F.size(F.array_intersect("numbers", F.lit(np.flatnonzero(telling["share"].to_numpy() >= MARKER_SHARE))))
     refined = sum((((grade > 0) & (markers >= count)).cast("int") for count in refine_at), grade)

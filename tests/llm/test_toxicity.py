@@ -1,11 +1,14 @@
 """Ordinal severity on held-out rows. The insults are made up for the test."""
 
 import random
+from itertools import islice, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fitloom.llm import toxicity
 from fitloom.llm.queries import standard_severity_model
 from fitloom.llm.toxicity import fit_severity
 from fitloom.runtime import small_table
@@ -75,3 +78,35 @@ def test_empty_tables_and_clashing_columns(spark, model):
     docs = corpora.with_clashing_columns(documents(spark, [(1, "a"), (2, "blorg")]))
     corpora.assert_columns_survive(model.score(docs), {"grade"})
     same_rows(model.drop_toxic(docs), [tuple(docs.where("doc_id = 1").first())])
+
+
+def test_no_telling_feature_is_cut_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_fit_cumulative_logits", lambda examples, features, *_: features)
+    monkeypatch.setattr(toxicity, "COUNTING_BYTES", 999)
+    insults = " ".join(map("".join, islice(product(ascii_lowercase, repeat=3), 9_000)))
+    docs = documents(spark, [(n, insults if n % 2 else "fine") for n in range(20)])
+    assert len(fit_severity(docs, grades(spark, [(n, n % 2) for n in range(20)]))) == 9_000
+
+
+def test_a_text_scores_the_same_in_pieces(spark, model, monkeypatch):
+    rng = random.Random(9)
+    docs = documents(spark, [(n, f"{prose(rng, n)}{INSULTS[n % 4]},{prose(rng, 5) * (n % 3)}") for n in range(30)])
+    whole = list(map(tuple, model.score(docs).collect()))
+    monkeypatch.setattr(toxicity, "SLICE_BYTES", 3)
+    same_rows(model.score(docs), whole)
+
+
+def test_the_fit_equals_gradient_descent_on_the_same_cumulative_logits(spark):
+    # Three-letter insults have no stems. The grades of texts with the same insults overlap.
+    rng = np.random.default_rng(3)
+    present = rng.random((900, 2)) < 0.4
+    truth = (present @ [2.0, 3.5] + rng.logistic(size=900))[:, None] > [1.5, 4.0]
+    docs = documents(spark, [(n, " ".join(np.array(["ugh", "grr"])[own])) for n, own in enumerate(present)])
+    fitted = fit_severity(docs, grades(spark, enumerate(truth.sum(axis=1).tolist())), penalty=0)
+    weights, thresholds = np.zeros((2, 2))
+    for _ in range(3_000):
+        above = 1 / (1 + np.exp(thresholds - (present @ weights)[:, None]))
+        weights -= present.T @ (above - truth).sum(axis=1) / 450
+        thresholds += (above - truth).sum(axis=0) / 450
+    severities = fitted.score(docs).toPandas().sort_values("doc_id").severity
+    assert list(severities) == pytest.approx(above.sum(axis=1), abs=2e-3)
