@@ -1,18 +1,21 @@
 """From raw documents to a training mix.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT [STAGES_FOLDER]
 
-Each stage takes the session, the documents that the stage before kept, and the folder of tables. All but the last
-return the columns that they were given, whatever their names, and an empty table stays empty. Null and empty
-texts pass the filters and get no place in the mix. Repeated rows become one with the near duplicates. Null ids
-come after all others.
+Each stage takes the session, the documents that the stage before kept, and the folder of tables. All return the
+columns that they were given, whatever their names; the last adds or replaces `size` and `copy`. An empty table stays
+empty, and texts of any length are read whole. Null and empty texts pass the filters and get no place in the mix.
+Repeated rows become one with the near duplicates. Ties go to the smaller id, and null ids come after all others.
 """
 
 import sys
+from contextlib import suppress
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.errors import InputError
 from fitloom.functions.roles import verbatim
 from fitloom.llm.decontamination import drop_contaminated
 from fitloom.llm.minhash import CirculantMinHash
@@ -22,6 +25,7 @@ from fitloom.llm.queries import standard_mix, standard_severity_model
 from fitloom.llm.substring_dedup import remove_repeated_words
 from fitloom.runtime import new_folder
 from fitloom.session import build_session
+from fitloom.sources.csv_files import existing
 from fitloom.sources.tables import load_table
 
 # Long enough to spare stock phrases, as in Lee et al. (2022).
@@ -56,7 +60,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, with its `size` in words and the number of the `copy`."""
-    return expand_copies(standard_mix(docs)).drop("source_size", "target", "inclusion", "copies", "taken")
+    document = F.struct(*map(verbatim, docs.drop("size", "copy").columns)).alias("document")
+    wrapped = docs.select("doc_id", "text", "source", document)
+    return expand_copies(standard_mix(wrapped)).select("document.*", "size", "copy")
 
 
 STAGES = [
@@ -68,15 +74,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written to the shared folder and read again."""
-    docs, folder = load_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+def _exists(spark: SparkSession, path: str) -> bool:
+    with suppress(InputError), existing(path):
+        spark.read.format("binaryFile").load(path)
+        return True
+    return False
+
+
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's `documents`. Each result is written and read again.
+
+    They go to a new place in the shared folder, or to `folder`, where a later run resumes after the finished ones.
+    """
+    docs, folder = load_table(spark, sf_dir, "documents"), folder or new_folder(spark, "corpus")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        # What a failed attempt left behind stays untouched; the next one writes beside it.
+        attempts = (f"{folder}/{name}-{attempt}" for attempt in count(1))
+        path = next(path for path in attempts if not _exists(spark, path) or _exists(spark, f"{path}/_SUCCESS"))
+        if not _exists(spark, path):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
 if __name__ == "__main__":
-    tables, output = sys.argv[1:]
-    run(build_session(), tables).write.parquet(output)
+    tables, output, *stages_folder = sys.argv[1:]
+    run(build_session(), tables, *stages_folder).write.parquet(output)
