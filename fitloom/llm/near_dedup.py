@@ -21,7 +21,6 @@ from fitloom.functions.arrays import flat_values, list_lengths
 from fitloom.functions.roles import verbatim
 from fitloom.llm.columns import utf8
 from fitloom.llm.minhash import CirculantMinHash
-from fitloom.llm.shards import LAST_ID
 from fitloom.operators.components import connected_components, local_roots
 from fitloom.operators.joins import Salting
 from fitloom.runtime import materialise
@@ -29,7 +28,7 @@ from fitloom.runtime import materialise
 BLOCK_DOCUMENTS = 1_024
 BLOCK_SHINGLES = 1 << 20
 MATRIX_COLUMNS = 4_096
-ROW = ["id", "text_hash"]
+ROW = ["unnamed", "id", "text_hash"]
 
 # Whether two sets reach the threshold, from the size of their intersection and the sum of their sizes.
 Reaches = Callable[[Column | np.ndarray, Column | np.ndarray], Column | np.ndarray]
@@ -142,7 +141,8 @@ def _roots(stars: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
 def _identity() -> list[Column]:
     """What tells rows apart even if ids repeat or are null."""
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"), F.xxhash64("text").alias("text_hash")]
+    parts = F.isnull("doc_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), F.xxhash64("text")
+    return [part.alias(name) for part, name in zip(parts, ROW)]
 
 
 def _group_rows(docs: DataFrame, minhash: CirculantMinHash) -> DataFrame:
@@ -163,7 +163,7 @@ def _group_rows(docs: DataFrame, minhash: CirculantMinHash) -> DataFrame:
     keepers = Salting.of(linked, "root").join(linked, keepers).select("digest", "keeper")
     grouped = Salting(folded.select("digest", "count")).join(worded, keepers)
     grouped = grouped.unionByName(sketches.where("n_shingles = 0").withColumn("keeper", row))
-    component = F.nullif(F.col("keeper.id"), F.lit(LAST_ID)).alias("component_id")
+    component = F.when(~F.col("keeper.unnamed"), F.col("keeper.id")).alias("component_id")
     return grouped.select("doc_id", "n_shingles", component, (row == F.col("keeper")).alias("kept"), *ROW)
 
 

@@ -169,12 +169,17 @@ class Words:
         chunks = eight_bytes(self.texts.data)
         seeds = lengths.astype(np.uint64) * MULTIPLIERS[0]
         hashes = scramble(seeds ^ (chunks[self.starts] & LOW_BYTES[np.minimum(lengths, 8)]))
-        longer = np.flatnonzero(lengths > 8)
+        # One chain can be run backwards to forge a word with any hash. The sum of two with different seeds cannot.
+        longer = long = np.flatnonzero(lengths > 8)
+        second = np.empty_like(hashes)
+        second[long] = hashes[long] * MULTIPLIERS[0] + MULTIPLIERS[1]
         for done in range(8, LONG_WORD, 8):
             left = lengths[longer] - done
             chunk = chunks[self.starts[longer] + done] & LOW_BYTES[np.minimum(left, 8)]
             hashes[longer] = scramble(hashes[longer] ^ chunk)
+            second[longer] = scramble(second[longer] + chunk)
             longer = longer[left > 8]
+        hashes[long] += second[long]
         for word in longer:
             content = self.texts.data[self.starts[word] :][: lengths[word]]
             hashes[word] = int.from_bytes(blake2b(content, digest_size=8).digest())
