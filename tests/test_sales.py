@@ -144,3 +144,18 @@ def test_validation_writes_each_distinct_row_to_one_of_two_tables(spark, tmp_pat
     usable, quarantine = pd.read_parquet(folder / "usable_rows"), pd.read_parquet(folder / "quarantine")
     assert usable[["ts", "amount"]].values.tolist() == [[pd.Timestamp("2020-02-29"), -10]]
     assert dict(zip(quarantine.weekly_sales, quarantine.status)) == {"x": "bad_date", "1,204.50": "bad_amount"}
+
+
+def test_chronological_split_and_baselines_by_slicing(spark, odd):
+    split, ranked = [], []
+    for key, sales in each_series(odd):
+        cut, features = 4 * (len(sales) - 12) // 5, features_of(sales)
+        split += [(*key, *week, at + 1, "train" if at < cut else "test") for at, week in enumerate(sales[12:].items())]
+        errors = features[queries.BASELINES].sub(sales[12:], axis=0)[cut:]
+        mae, rmse = errors.abs().mean(), np.sqrt(np.square(errors).mean()).dropna()
+        order = sorted(rmse.index, key=lambda name: (round(rmse[name], 6), name))
+        ranked += [(*key, name, len(errors), mae[name], rmse[name], at) for at, name in enumerate(order, 1)]
+    found = queries.sales_chronological_split(spark, odd)
+    assert_same_rows(found, pd.DataFrame(split, columns=found.columns), 1e-6)
+    found = queries.sales_baseline_leaderboard(spark, odd).drop("mape", "r2")
+    assert_same_rows(found, pd.DataFrame(ranked, columns=found.columns), 1e-6)
