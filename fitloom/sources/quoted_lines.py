@@ -83,9 +83,11 @@ def join_records(lines: DataFrame) -> DataFrame:
     before, after, ended = (_either("starts_inside", name) for name in ("before", "from", "ended"))
     numbered = known.withColumn("number", F.col("earlier") + ended - (~after).cast("int"))
 
-    single = numbered.where(~before & ~after).select("file", "number", F.col("line").alias("text"))
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("start", "place", "line")))["line"], "\n")
-    texts = single.union(numbered.where(before | after).groupBy("file", "number").agg(joined))
+    longer = materialise(numbered.where(before | after).groupBy("file", "number").agg(joined.alias("joined")))
+    # A record of several lines takes the place of its first one.
+    firsts = lookup_join(numbered.where(~before), longer, ["file", "number"], "left")
+    texts = firsts.select("number", F.when(after, F.col("joined")).otherwise(F.col("line")).alias("text"))
     # Outside quotes a carriage return ends a record too, with or without a line feed after it.
     cut = F.array_remove(F.regexp_extract_all("text", F.lit(_RECORD), 0), "")
     records = F.when(F.col("text").contains("\r"), cut).otherwise(F.array_remove(F.array("text"), ""))
