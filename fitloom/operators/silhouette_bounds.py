@@ -33,7 +33,9 @@ from fitloom.runtime import materialise
 
 # The first cells' side, as a share of the points' root mean squared distance from their centre.
 FIRST_SIDE = 0.25
-REFINEMENT = 3
+REFINEMENT = 2
+# A labelling that has lost is still refined until its middle is this close to its silhouette.
+TOLERANCE = 0.01
 # Cells must stand for this many points on average, or exact scores cost hardly more.
 MIN_POINTS_PER_CELL = 3
 
@@ -116,11 +118,12 @@ def race_silhouettes(points: Points) -> dict[int, Interval]:
     """Bound the mean silhouette of each labelling with two or more clusters, until the best is known.
 
     The highest `middle` belongs to a labelling with the highest exact silhouette, and labellings whose exact
-    silhouettes tie with it have that same middle. Equal labellings are measured once.
+    silhouettes tie with it have that same middle. Every middle is within TOLERANCE of its silhouette.
+    Equal labellings are measured once.
     """
     groups = {same[0][0].labelling: same for same in equal_labellings(cluster_moments(points))}
     contenders, intervals, side = list(groups), {}, None
-    while len(contenders) > bool(intervals):
+    while contenders:
         slots, racing = Slots.of([row for at in contenders for row in groups[at][0]]), _among(points, contenders)
         side = side / REFINEMENT if side else FIRST_SIDE * _radius(slots)
         cells = materialise(cell_summaries(racing, side))
@@ -131,5 +134,7 @@ def race_silhouettes(points: Points) -> dict[int, Interval]:
             break
         intervals |= _bounds(racing, slots, cells.toArrow())
         assured = max(interval.lower for interval in intervals.values())
-        contenders = [at for at in contenders if intervals[at].upper >= assured]
+        rivals = {at for at, interval in intervals.items() if interval.upper >= assured}
+        vague = {at for at, interval in intervals.items() if interval.upper - interval.middle > TOLERANCE}
+        contenders = sorted(vague | rivals if len(rivals) > 1 else vague)
     return dict(sorted((rows[0].labelling, intervals[at]) for at, same in groups.items() for rows in same))

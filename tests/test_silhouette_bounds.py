@@ -41,7 +41,7 @@ def test_a_clear_winner_needs_no_exact_score(spark, monkeypatch, width):
     places, groups = blobs(width)
     alone, noisy = np.append(groups[:-1] % 2, 2), np.where(np.arange(3000) % 7 == 0, -1, np.arange(3000) % 5)
     found, _ = race(spark, places, [groups * 0, places[:, 0] > 2, groups, alone, noisy, groups])
-    assert found[2] == found[5] and all(0 < upper - lower < 0.05 for lower, upper in found.values())
+    assert found[2] == found[5] and all(0 < upper - lower <= 0.02 for lower, upper in found.values())
 
 
 def test_only_a_near_tie_is_refined_and_then_scored_exactly(spark):
