@@ -32,10 +32,10 @@ def existing(path: str) -> Iterator[None]:
 
 
 def read_records(spark: SparkSession, path: str, schema: str | None = None, header: bool = False) -> DataFrame:
-    """CSV records as text. Every file is read by byte ranges, also if its quoted fields hold line breaks."""
+    """CSV records, as text unless typed by a schema. Even files with quoted line breaks are read by byte ranges."""
     with existing(path):
-        lines = read_lines(spark, path)
-    multi_line = pin(lines.where(leaves_quote_open(F.col("line"))).select("file").distinct())
+        open_lines = spark.read.text(path).where(leaves_quote_open(F.col("value")))
+    multi_line = pin(open_lines.select(F.col("_metadata.file_path").alias("file")).distinct())
     reader = spark.read.options(header=header, **DIALECT)
     if multi_line.isEmpty():
         return reader.csv(path, schema)
@@ -45,7 +45,7 @@ def read_records(spark: SparkSession, path: str, schema: str | None = None, head
     columns = named.toDF(*(name.removesuffix("\r") for name in named.columns)).schema
     plain = reader.csv(path, columns, multiLine=False)
     wrapped = plain.select("_metadata.file_path", F.struct(*map(verbatim, columns.names))).toDF("file", "row")
-    records = join_records(lookup_join(lines, multi_line, ["file"], "left_semi"))
+    records = join_records(lookup_join(read_lines(spark, path), multi_line, ["file"], "left_semi"))
     data = records.where(~F.col("is_first")) if header else records
     joined = data.select(F.from_csv("record", columns.toDDL(), DIALECT).alias("row"))
     return lookup_join(wrapped, multi_line, ["file"], "left_anti").select("row").union(joined).select("row.*")

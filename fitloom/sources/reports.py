@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.runtime import concurrent_map, new_folder, small_table
-from fitloom.sources.csv_files import DIALECT
+from fitloom.sources.csv_files import DIALECT, read_records
 
 OUTPUT_SETTING = "spark.fitloom.output.dir"
 
@@ -50,7 +50,7 @@ class Reports:
 
     def read_csv(self, name: str, schema: str) -> DataFrame:
         """Read back what `csv` wrote, with every text unchanged."""
-        return self.spark.read.schema(schema).options(multiLine=True, **_CSV_OPTIONS).csv(self.path(name))
+        return read_records(self.spark, self.path(name), schema, header=True)
 
     def table(self, name: str, frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
         """Write a Parquet table and return it, read back."""

@@ -44,6 +44,7 @@ def test_one_file_is_read_by_many_tasks(spark, configure, tmp_path, line_end, ra
 
 def test_a_folder_mixes_plain_and_multi_line_files(spark, tmp_path):
     texts = [made_up_file(2, 20, "\n"), made_up_file(3, 20, "\r"), 'x,"y,z",1\n\nv,,2\n', 'open,1,"never\nclosed']
+    texts.append('return,"only\rthis",1\n')
     for number, text in enumerate(texts):
         (tmp_path / f"{number}.csv").write_bytes(text.encode())
     found = read_records(spark, str(tmp_path), "a string, b string, c string")
