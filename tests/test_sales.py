@@ -1,5 +1,7 @@
 """Series too long for one task, the forecasts and the forecasting study."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,7 +9,7 @@ import pytest
 from fitloom.operators import timeseries
 from fitloom.operators.timeseries import TIME_FEATURES
 from fitloom.plans.sales import queries, sql, study
-from tests.support.frames import assert_same_rows, local, run_sql, table, written_csv
+from tests.support.frames import assert_same_rows, local, run_sql, table, written_csv, written_text
 from tests.support.plain_tables import least_squares
 
 KEYS = ["store_id", "dept_id"]
@@ -81,6 +83,15 @@ def test_pooled_models_beat_the_training_mean(spark, medium, outputs, query):
     assert sorted(written_csv(outputs / query.__name__ / "model_comparison").mae) == pytest.approx(sorted(errors))
 
 
+def test_the_default_boosters_are_of_full_size_and_near_the_naive_forecast(spark, medium, outputs):
+    found = local(queries.sales_boosted_forecast(spark, medium))
+    rows = found.merge(run_sql(medium, sql.SALES_TIME_FEATURES).drop(columns="sales"))
+    errors = rows[["pred_boosting", "pred_sampled_boosting", "lag_1"]].sub(rows.sales, axis=0).abs().mean()
+    assert errors.max() < 1.1 * errors.lag_1
+    chosen = re.findall(r"- trees: (\d+)", written_text(outputs / "sales_boosted_forecast/searches"))
+    assert len(chosen) == 2 and min(map(int, chosen)) >= 100
+
+
 def test_a_pooled_forest_stays_within_its_training_sales_on_odd_series(spark, odd):
     rows = run_sql(odd, sql.SALES_TIME_FEATURES)
     found = local(queries.sales_forest_forecast(spark, odd, {"forest": study.LIGHT["forest"].narrowed(draws=1)}))
