@@ -54,8 +54,8 @@ def standard_mix(docs: DataFrame) -> DataFrame:
 
 
 def standard_severity_model(docs: DataFrame, labels: DataFrame) -> SeverityModel:
-    """Learn four grades from yes-or-no `toxic` labels: harmless, and toxic with few, several or many markers."""
-    return fit_severity(docs, labels.select("doc_id", F.col("toxic").alias("grade")), refine_at=(8, 16))
+    """Learn four grades from yes-or-no `toxic` labels: harmless, and toxic with one, a few or many abusive words."""
+    return fit_severity(docs, labels.select("doc_id", F.col("toxic").alias("grade")), refine_at=(2, 4))
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:

@@ -22,7 +22,7 @@ from fitloom.errors import InputError, TooLargeError
 from fitloom.functions.arrays import to_lists
 from fitloom.functions.randomness import SEED
 from fitloom.llm.columns import utf8
-from fitloom.llm.texts import SLICE_BYTES, Texts, look_up, owners_of, run_heads
+from fitloom.llm.texts import SLICE_BYTES, Texts, Words, look_up, owners_of, run_heads
 from fitloom.operators.joins import lookup_join
 from fitloom.runtime import materialise, task_count
 
@@ -48,14 +48,19 @@ def _pieces(texts: Texts, size: int) -> Iterator[Texts]:
     yield Texts(texts.data[start:], np.maximum(texts.offsets - start, 0))
 
 
+def _tagged_features(terms: Words, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the terms and of their stems, each after the tag of its term."""
+    lengths = terms.ends - terms.starts
+    parts = [(tags, terms.hashes())]
+    parts += [(tags[lengths >= size], ~terms.hashes(size)[lengths >= size]) for size in STEM_BYTES]
+    tags, hashes = map(np.concatenate, zip(*parts))
+    return tags, hashes.view(np.int64)
+
+
 def _features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every occurrence of a feature."""
     terms = texts.terms()
-    owners, lengths = owners_of(terms.offsets), terms.ends - terms.starts
-    parts = [(owners, terms.hashes())]
-    parts += [(owners[lengths >= size], ~terms.hashes(size)[lengths >= size]) for size in STEM_BYTES]
-    owners, hashes = map(np.concatenate, zip(*parts))
-    return owners, hashes.view(np.int64)
+    return _tagged_features(terms, owners_of(terms.offsets))
 
 
 def _present(texts: Texts, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,6 +124,26 @@ def _feature_numbers(features: np.ndarray) -> Column:
     return numbers_of("text")
 
 
+def _marked_terms(markers: np.ndarray) -> Column:
+    """How many distinct terms of a toxic text are among these features, or have a stem that is; 0 for other texts."""
+
+    def marked(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        terms = texts.terms()
+        places, hashes = _tagged_features(terms, np.arange(len(terms.starts)))
+        places = places[np.isin(hashes, markers)]
+        return _distinct(owners_of(terms.offsets)[places], terms.hashes().view(np.int64)[places])
+
+    @F.arrow_udf("long")
+    def counts_of(column: pa.Array) -> pa.Array:
+        counts = []
+        for texts in Texts.of(column).slices():
+            owners, _ = _distinct(*map(np.concatenate, zip(*map(marked, _pieces(texts, 2 * SLICE_BYTES)))))
+            counts.append(np.bincount(owners, minlength=len(texts)))
+        return pa.array(np.concatenate(counts))
+
+    return counts_of(F.when(F.col("grade") > 0, F.col("text")).otherwise(b""))
+
+
 @dataclass(frozen=True)
 class SeverityModel:
     """Weights of sorted feature hashes, and the rising thresholds between the grades from 0 on."""
@@ -190,7 +215,8 @@ def fit_severity(
     """Learn from the documents that `grades` gives a `grade` by `doc_id`: 0 for harmless, more for worse.
 
     Where labels only say yes or no, `refine_at` makes grades of them: a toxic text rises by one grade for
-    each of these counts that its markers reach. Markers are the features that occur almost only in toxic texts.
+    each of these counts that its distinct abusive words reach. A word is abusive if it, or one of its stems,
+    occurs almost only in toxic texts.
 
     The fit uses the `max_examples` labelled ids with the smallest hash, and every feature that tells toxicity
     among them; `penalty` is the cost of a unit of weight in log-likelihood. Null ids and grades are skipped,
@@ -210,9 +236,9 @@ def fit_severity(
 
     telling = _telling_features(sample, size, toxic)
     features = telling["feature"].to_numpy()
-    markers = F.size(F.array_intersect("numbers", F.lit(np.flatnonzero(telling["share"].to_numpy() >= MARKER_SHARE))))
-    refined = sum((((grade > 0) & (markers >= count)).cast("int") for count in refine_at), grade)
-    examples = sample.select("grade", _feature_numbers(features).alias("numbers")).groupBy("grade", "numbers").count()
-    examples = materialise(examples.withColumn("grade", refined)).coalesce(math.ceil(size / TASK_EXAMPLES))
+    marked = sample.withColumn("abusive", _marked_terms(features[telling["share"].to_numpy() >= MARKER_SHARE]))
+    refined = sum((((grade > 0) & (F.col("abusive") >= count)).cast("int") for count in refine_at), grade)
+    examples = marked.select(refined.alias("grade"), _feature_numbers(features).alias("numbers"))
+    examples = materialise(examples.groupBy("grade", "numbers").count()).coalesce(math.ceil(size / TASK_EXAMPLES))
     cuts = highest + len(refine_at)
     return _fit_cumulative_logits(examples, features, cuts, penalty / (size * cuts))
