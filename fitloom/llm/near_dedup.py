@@ -9,6 +9,7 @@ The groups are those that verifying every pair in every bucket would give, witho
 4. The open leaves outside a star's largest component are compared with the others, in bounded blocks.
 """
 
+import math
 from collections.abc import Callable
 from fractions import Fraction
 
@@ -23,9 +24,11 @@ from fitloom.llm.columns import utf8
 from fitloom.llm.minhash import CirculantMinHash
 from fitloom.operators.components import connected_components, local_roots
 from fitloom.operators.joins import Salting
-from fitloom.runtime import materialise
+from fitloom.runtime import materialise, shuffle_partitions
 
+# Blocks shrink from the one size toward the other while partitions would be left idle.
 BLOCK_DOCUMENTS = 1_024
+SMALL_BLOCK_DOCUMENTS = 32
 BLOCK_SHINGLES = 1 << 20
 MATRIX_COLUMNS = 4_096
 ROW = ["unnamed", "id", "text_hash"]
@@ -97,25 +100,42 @@ def _common_counts(sets: pa.ChunkedArray, asks: np.ndarray) -> np.ndarray:
     return common
 
 
-def _leaf_links(leaves: DataFrame, sets: DataFrame, reaches: Reaches) -> DataFrame:
-    """Links among roots that join all components with a pair of similar leaves in one star."""
+def _block_documents(leaves: float, pairs: float, partitions: int) -> int:
+    """The size of blocks at which a tile holds about one partition's share of all leaves, or of all pairs."""
+    fair = math.ceil(max(leaves / (2 * partitions), math.sqrt(pairs / partitions)))
+    return min(max(fair, SMALL_BLOCK_DOCUMENTS), BLOCK_DOCUMENTS)
 
-    def blocks(count: Column, size: Column) -> Column:
-        return F.ceil(F.greatest(count / BLOCK_DOCUMENTS, F.least(size / BLOCK_SHINGLES, count)))
 
+def _tiles(leaves: DataFrame) -> DataFrame:
+    """Deal each star's leaves to tiles, in which one block that `asks` meets one block of all the leaves."""
     parts = leaves.groupBy("centre", "root").agg(F.count("*").alias("count"), F.sum("size").alias("size"))
-    main = F.max(F.struct("count", "size", "root"))
-    plans = parts.groupBy("centre").agg(
+    stars = parts.groupBy("centre").agg(F.max(F.struct("count", "size", "root")), F.sum("count"), F.sum("size"))
+    main, count, size = F.col("main"), F.col("count"), F.col("size")
+    stars = materialise(stars.toDF("centre", "main", "count", "size").where(count > main["count"]))
+    work = stars.agg(F.sum(count), F.sum(count.cast("double") * (count - main["count"]))).first()
+    documents = _block_documents(*(total or 0 for total in work), shuffle_partitions(leaves))
+
+    def blocks(members: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(members / documents, F.least(shingles / BLOCK_SHINGLES, members)))
+
+    plans = stars.select(
+        "centre",
         main["root"].alias("main"),
-        blocks(F.sum("count") - main["count"], F.sum("size") - main["size"]).alias("asking"),
-        blocks(F.sum("count"), F.sum("size")).alias("asked"),
+        blocks(count - main["count"], size - main["size"]).alias("asking"),
+        blocks(count, size).alias("asked"),
     )
-    planned = Salting.of(leaves, "centre").join(leaves, materialise(plans.where("asking > 0")))
+    planned = Salting.of(leaves, "centre").join(leaves, plans)
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         rows = rows.withColumn(own, F.pmod(F.xxhash64("node"), own)).withColumn("asks", F.lit(own == "asking"))
         return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).drop("main", "size")
 
+    return dealt(planned.where("root != main"), "asking", "asked").unionByName(dealt(planned, "asked", "asking"))
+
+
+def _leaf_links(leaves: DataFrame, sets: DataFrame, reaches: Reaches) -> DataFrame:
+    """Links among roots that join all components with a pair of similar leaves in one star."""
+
     def link(tile: pa.Table) -> pa.Table:
         asks, roots, sizes = tile["asks"].to_numpy(), tile["root"].to_numpy(), list_lengths(tile["shingles"])
         together = sizes[asks, None].astype(np.int64) + sizes[~asks]
@@ -123,8 +143,7 @@ def _leaf_links(leaves: DataFrame, sets: DataFrame, reaches: Reaches) -> DataFra
         nodes, lowest = local_roots(roots[asks][ours], roots[~asks][theirs])
         return pa.table({"a": nodes[nodes != lowest], "b": lowest[nodes != lowest]})
 
-    tiles = dealt(planned.where("root != main"), "asking", "asked").unionByName(dealt(planned, "asked", "asking"))
-    return tiles.join(sets, "node").groupBy("centre", "asking", "asked").applyInArrow(link, "a long, b long")
+    return _tiles(leaves).join(sets, "node").groupBy("centre", "asking", "asked").applyInArrow(link, "a long, b long")
 
 
 def _roots(stars: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

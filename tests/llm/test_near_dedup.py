@@ -58,6 +58,15 @@ def test_the_ways_for_huge_groups_give_the_same_result(spark, monkeypatch):
     assert_as_brute_force(spark, crowded_corpus(), 3, "0.85")
 
 
+def test_a_large_star_is_shared_among_the_partitions_and_every_pair_meets_once(spark, configure):
+    configure("spark.sql.shuffle.partitions", 100)
+    leaves = spark.range(900).selectExpr("0L AS centre", "id AS node", "least(id, 300) AS root", "10 AS size")
+    tiles = near_dedup._tiles(leaves).toPandas()
+    assert tiles.groupby(["asking", "asked"]).size().max() < len(tiles) / 50
+    pairs = tiles[tiles.asks].merge(tiles[~tiles.asks], on=["asking", "asked"])
+    assert len(pairs) == len(set(zip(pairs.node_x, pairs.node_y))) == 300 * 900
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     rows = [(1, " ".join(map(str, range(20)))), (2, " ".join(map(str, range(17)))), (3, " ".join(map(str, range(14))))]
     groups = near_duplicate_groups(documents(spark, rows), CirculantMinHash(1, 0.85))
