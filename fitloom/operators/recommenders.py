@@ -18,11 +18,12 @@ from fitloom.functions.arrays import best_in_rows, flat_values, list_lengths, on
 from fitloom.functions.parsing import finite
 from fitloom.functions.scores import at_decimals
 from fitloom.functions.sparse import meetings
-from fitloom.operators.cleaning import union_all, union_named
+from fitloom.operators.cleaning import union_named
 from fitloom.operators.factorisation import movie_factors, project
+from fitloom.operators.item_scores import reduce_item_scores
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.ranking import top_k
-from fitloom.operators.similarity import as_matrix, exact_neighbours, movie_similarities
+from fitloom.operators.similarity import as_matrix, exact_neighbours
 from fitloom.operators.tiles import Blocks, Pairing, Tile, reduce_tiles
 from fitloom.runtime import deal, materialise, task_count
 
@@ -140,10 +141,9 @@ class RatingMatrix:
     def item_based(self, k: int = LIST_LENGTH) -> DataFrame:
         """Score a movie by the sum of rating times positive similarity over all seen movies."""
         if self.movies > BROADCAST_CATALOGUE:
-            pairs = materialise(movie_similarities(self.cells))
-            ends = [("movie_a", "movie_b"), ("movie_b", "movie_a")]
-            likeness = union_all(_entries(pairs, ours, theirs, "similarity", False) for ours, theirs in ends)
-            return self._tiled(_entries(self.seen, "user_id", "movie_id", "rating", False), likeness, k, floor=0.0)
+            best = partial(_best, k=k, decimals=_DECIMALS)
+            candidates = reduce_item_scores(self.cells, self.seen, self.served_users, best, _CANDIDATE_SCHEMA)
+            return _ranked(candidates, k, _DECIMALS)
 
         norms = np.sqrt(np.diag(self._gram))
         cosines = np.divide(self._gram, np.outer(norms, norms), out=np.zeros_like(self._gram), where=self._gram > 0)
@@ -159,7 +159,7 @@ class RatingMatrix:
                 _entries(factors.select(owner, F.posexplode("vector")), owner, "pos", "col", False)
                 for factors, owner in ((users, "user_id"), (movies, "movie_id"))
             ]
-            return self._tiled(*sides, k, floor=-np.inf)
+            return self._tiled(*sides, k)
 
         leading = np.ascontiguousarray(np.linalg.eigh(self._gram).eigenvectors[:, -rank:])
         return self._broadcast(leading, lambda ratings, model: ratings @ model @ model.T, k, floor=-np.inf)
@@ -206,15 +206,15 @@ class RatingMatrix:
         lists = profiles.agg(F.collect_list("movie_id").alias("movies"), F.collect_list("rating").alias("ratings"))
         return lists.mapInArrow(recommend, "user_id long, rank int, movie_id long, score double")
 
-    def _tiled(self, users: DataFrame, movies: DataFrame, k: int, floor: float) -> DataFrame:
-        """The best products of user rows with movie rows; only scores above `floor` count.
+    def _tiled(self, users: DataFrame, movies: DataFrame, k: int) -> DataFrame:
+        """The best products of user rows with movie rows.
 
         Users flag the movies they have seen and each movie flags itself, so the product of the
         flags marks exactly the seen pairs.
         """
 
         def best(tile: Tile) -> dict:
-            tile.dots[(tile.flags > 0) | (tile.dots <= floor)] = -np.inf
+            tile.dots[tile.flags > 0] = -np.inf
             return _best(tile.left_ids, tile.right_ids, tile.dots, k, _DECIMALS)
 
         catalogue = self.cells.select("movie_id").distinct()
