@@ -18,7 +18,7 @@ from fitloom.operators.timeseries import TIME_FEATURES, Series, checked_rows, us
 from fitloom.operators.tuning import Search
 from fitloom.plans.common import held_out_side, training_side
 from fitloom.plans.sales.planning import SETTING, plan_quarter
-from fitloom.plans.sales.study import STANDARD, backtest, study_sales, total_series
+from fitloom.plans.sales.study import STANDARD, backtest, from_previous_value, study_sales, total_series
 from fitloom.runtime import concurrently, materialise
 from fitloom.sources.reports import Reports
 from fitloom.sources.tables import load_table
@@ -143,8 +143,11 @@ def sales_forest_forecast(spark: SparkSession, sf_dir: str, searches: Mapping[st
 
 
 def sales_boosted_forecast(spark: SparkSession, sf_dir: str, searches: Mapping[str, Search] = STANDARD) -> DataFrame:
-    """The latest weeks of all series, predicted by two tuned boosting models, one sampling columns."""
-    boosters = {name: searches[name] for name in ("boosting", "sampled_boosting")}
+    """The latest weeks of all series, predicted by two tuned boosting models, one sampling columns.
+
+    Both start from the series' previous value, so their trees learn only the change.
+    """
+    boosters = {name: from_previous_value(searches[name]) for name in ("boosting", "sampled_boosting")}
     return backtest(_series(spark, sf_dir), boosters, Reports(spark, "sales_boosted_forecast"))[0]
 
 

@@ -83,11 +83,11 @@ def test_pooled_models_beat_the_training_mean(spark, medium, outputs, query):
     assert sorted(written_csv(outputs / query.__name__ / "model_comparison").mae) == pytest.approx(sorted(errors))
 
 
-def test_the_default_boosters_are_of_full_size_and_near_the_naive_forecast(spark, medium, outputs):
+def test_the_default_boosters_are_of_full_size_and_as_good_as_the_naive_forecast(spark, medium, outputs):
     found = local(queries.sales_boosted_forecast(spark, medium))
     rows = found.merge(run_sql(medium, sql.SALES_TIME_FEATURES).drop(columns="sales"))
     errors = rows[["pred_boosting", "pred_sampled_boosting", "lag_1"]].sub(rows.sales, axis=0).abs().mean()
-    assert errors.max() < 1.1 * errors.lag_1
+    assert errors.max() < 1.02 * errors.lag_1
     chosen = re.findall(r"- trees: (\d+)", written_text(outputs / "sales_boosted_forecast/searches"))
     assert len(chosen) == 2 and min(map(int, chosen)) >= 100
 
