@@ -29,7 +29,7 @@ LAST_ID = 2**63 - 1
 Records = dict[str, np.ndarray]
 
 
-def select(records: Records, rows: np.ndarray) -> Records:
+def select(records: Records, rows: np.ndarray | slice) -> Records:
     """Some rows of every field."""
     return {name: values[rows] for name, values in records.items()}
 
@@ -152,11 +152,17 @@ class ShardedCorpus:
 
     def rescan(self, answers: Packed, task: Callable[[Shard, Records], Records], layout: Layout) -> Packed:
         """Make records of each shard and the answers whose group is that shard."""
+        return self.rescan_in_lots(answers, lambda shard, received: [task(shard, received)], layout)
+
+    def rescan_in_lots(
+        self, answers: Packed, task: Callable[[Shard, Records], Iterable[Records]], layout: Layout
+    ) -> Packed:
+        """`rescan` for a task that makes one or more lots of records; each is packed before the next is made."""
         incoming = answers.layout
 
         def apply(key, rows, received):
             _, shard = _open(key, rows)
-            return layout.pack(task(shard, incoming.unpack(received)), shard.number)
+            return pa.concat_tables(layout.pack(lot, shard.number) for lot in task(shard, incoming.unpack(received)))
 
         return Packed(self._beside(answers).applyInArrow(apply, layout.schema), layout, self.count)
 

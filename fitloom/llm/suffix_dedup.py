@@ -8,6 +8,8 @@ no match, and its suffixes stay where they are. Hashes only route; matches are d
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,6 +25,8 @@ from fitloom.llm.texts import MULTIPLIERS, Texts, eight_bytes, merge_spans, rang
 CHUNK_BYTES = 1 << 15
 # The suffixes of a minimizer in more documents than this are dealt out one by one, by their own hash.
 CROWDED_DOCUMENTS = 20_000
+# A little more than a full shard has. Only a very long text needs several lots.
+LOT_RUNS = 700_000
 BATCH_PIECES = 8_192
 FEWEST_BATCHES = 8
 
@@ -99,6 +103,18 @@ class Pieces:
             singles["key"] = scramble(singles["key"] ^ eights[singles["start"] + offset])
         return singles
 
+    def shared(self, shard: Shard, counts: Records, groups: int) -> Iterator[Records]:
+        """In bounded lots, the pieces whose minimizer several documents have, each with the `group` that judges it."""
+        runs = self.runs(shard.texts)
+        runs["documents"] = occurrences(runs["key"], counts, groups)
+        runs = select(runs, runs["documents"] > 1)
+        for first in range(0, len(runs["key"]) or 1, LOT_RUNS):
+            pieces = self.cut(shard, select(runs, slice(first, first + LOT_RUNS)), self.reach)
+            crowded = (pieces.pop("documents") > CROWDED_DOCUMENTS) & ~pieces["repeated"]
+            if crowded.any():
+                pieces = concatenate([select(pieces, ~crowded), self.scatter(shard, select(pieces, crowded))])
+            yield pieces | {"group": np.where(pieces["repeated"], shard.number, pieces["key"] % groups)}
+
     def find_repeats(self, pieces: Records) -> Records:
         """Feed one group's pieces to a family in document order; return the runs of repeated suffixes."""
         names = ("origin", "start", "suffixes")
@@ -137,20 +153,13 @@ def find_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
         order = np.argsort(pairs)
         return runs["key"][order[run_heads(pairs[order], runs["text"][order])]]
 
-    def shared_pieces(shard: Shard, counts: Records) -> Records:
-        runs = cutter.runs(shard.texts)
-        pieces = cutter.cut(shard, select(runs, occurrences(runs["key"], counts, groups) > 1), cutter.reach)
-        crowded = (occurrences(pieces["key"], counts, groups) > CROWDED_DOCUMENTS) & ~pieces["repeated"]
-        if crowded.any():
-            pieces = concatenate([select(pieces, ~crowded), cutter.scatter(shard, select(pieces, crowded))])
-        return pieces | {"group": np.where(pieces["repeated"], shard.number, pieces["key"] % groups)}
-
     def cover(shard: Shard, repeats: Records) -> list:
         starts = repeats["start"].astype(np.int64)
         spans = merge_spans(starts, starts + repeats["suffixes"] + (length - 1), shard.texts.offsets)
         return [shard.texts.span_lists(*spans)]
 
-    pieces = corpus.rescan(count_anchors(corpus, minimizers_by_document), shared_pieces, cutter.layout)
+    counts = count_anchors(corpus, minimizers_by_document)
+    pieces = corpus.rescan_in_lots(counts, partial(cutter.shared, groups=groups), cutter.layout)
     return corpus.annotate(pieces.per_group(cutter.find_repeats, REPEATS), cover, f"spans {SPANS}")
 
 

@@ -45,6 +45,13 @@ def test_a_crowded_minimizer_is_dealt_out_with_the_same_result(spark, monkeypatc
     assert_as_brute_force(spark, rows + awkward_corpus(2), 50)
 
 
+def test_long_texts_are_cut_in_lots_with_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "LOT_RUNS", 300)
+    rng = random.Random(3)
+    book = prose(rng, 5_000)
+    assert_as_brute_force(spark, [(2, book), (1, book[9_000:]), (3, prose(rng, 99) + book * 2), (4, None)], 50)
+
+
 def test_levels_merge_like_a_binary_counter():
     rng, family, first = np.random.default_rng(0), SuffixLevels(5), {}
     for batch in range(1, 14):
