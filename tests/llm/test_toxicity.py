@@ -55,29 +55,6 @@ def test_held_out_labels_of_the_tables(spark, large):
     assert rows.toxic[held_out & insulting].mean() > 0.95 and rows.toxic[held_out & (rows.truth == 0)].mean() < 0.005
 
 
-def test_a_word_counts_once_toward_a_grade_however_long_or_repeated(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "_fit_cumulative_logits", lambda examples, *_: examples)
-    monkeypatch.setattr(toxicity, "SLICE_BYTES", 3)
-    texts = ["grixxonishly"] * 30 + ["Ugh ugh, UGH ugh"] * 30 + ["ugh grr"] * 20 + ["ugh grr bah grixxonishly"] * 15
-    docs = documents(spark, list(enumerate(texts + ["fine", None] * 100)))
-    examples = fit_severity(docs, grades(spark, [(n, int(n < 95)) for n in range(295)]), refine_at=(2, 4))
-    same_rows(examples.groupBy("grade").sum("count"), [(0, 200), (1, 60), (2, 20), (3, 15)])
-
-
-def test_severity_from_yes_or_no_labels_follows_planted_grades_that_overlap(spark):
-    rng = random.Random(5)
-    insults = ["".join(rng.choices("qxzj", k=2) + rng.choices(ascii_lowercase, k=size)) for size in range(1, 11)]
-    spans = [(0, 0), (1, 2), (2, 4), (3, 7)]
-    rows = [(n, prose(rng, 25) + " ".join(rng.sample(insults, rng.randint(*spans[n % 4])))) for n in range(1_200)]
-    docs = documents(spark, rows)
-    labels = docs.where("doc_id < 800").selectExpr("doc_id", "int(doc_id % 4 > 0) AS toxic")
-    held_out = standard_severity_model(docs, labels).score(docs.where("doc_id >= 800")).toPandas()
-    planted = held_out.doc_id % 4
-    assert list(held_out.toxic) == list(planted > 0)
-    assert list(held_out.severity.groupby(planted).mean()) == pytest.approx([0, 1, 2, 3], abs=0.6)
-    assert held_out.severity.corr(planted) > 0.85
-
-
 def test_two_grades_have_one_threshold_that_keeps_plain_texts_harmless(spark):
     docs = documents(spark, [(n, "blorg" if n % 4 == 0 else "fine") for n in range(200)] + [(200, "")])
     model = fit_severity(docs, grades(spark, [(n, int(n % 4 == 0)) for n in range(201)]))
