@@ -9,12 +9,7 @@ from typing import Protocol
 
 import numpy as np
 from pyspark.ml import Model
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -212,12 +207,6 @@ def forest_classifier(training: TrainingSet, class_weight: str = "none", **shape
     return Classifier(estimator.fit(training.indexed(class_weight)), training.classes)
 
 
-def binary_boosting(training: TrainingSet, class_weight: str = "none", **shape) -> Classifier:
-    """Boosted `trees` for two classes, with a `max_depth`, `rate`, `row_share` and `column_share`."""
-    estimator = GBTClassifier(weightCol="weight", **_boosting(**shape))
-    return Classifier(estimator.fit(training.indexed(class_weight)), training.classes)
-
-
 def linear_regressor(training: TrainingSet, standardise: bool = True) -> LinearModel:
     """Exact least squares with an intercept; see `least_squares.fit_subsets`."""
     return LinearModel(fit_subsets(training.rows, training.width, [range(training.width)], standardise)[0])
@@ -229,6 +218,6 @@ def forest_regressor(training: TrainingSet, **shape) -> Regressor:
 
 
 def boosted_regressor(training: TrainingSet, rate: float, **shape) -> Regressor:
-    """Squared-error boosting, shaped like `binary_boosting`."""
+    """Squared-error boosting of `trees`, with a `max_depth`, `row_share` and `column_share`."""
     # MLlib fits its trees to twice the residual, so half the step gives the usual meaning of rate.
     return Regressor(GBTRegressor(maxBins=BOOSTING_BINS, **_boosting(rate=rate / 2, **shape)).fit(training.rows))
