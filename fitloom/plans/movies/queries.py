@@ -13,7 +13,7 @@ from fitloom.operators.recommenders import (
     relevant_ratings,
     usable_ratings,
 )
-from fitloom.operators.similarity import approximate_neighbours, exact_neighbours, movie_similarities
+from fitloom.operators.similarity import LIST_RECALL, approximate_neighbours, exact_neighbours, movie_similarities
 from fitloom.operators.splits import TEST, TRAIN, leave_one_out
 from fitloom.plans.movies.study import (
     all_recommendations,
@@ -82,9 +82,9 @@ def recommend_user_based(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def recommend_user_based_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """`recommend_user_based` from approximate neighbours, in time nearly linear in users."""
+    """`recommend_user_based` from approximate neighbours, searched until probe users have 98% of theirs."""
     matrix = RatingMatrix(_ratings(spark, sf_dir))
-    return matrix.user_based(neighbours=approximate_neighbours(matrix.cells))
+    return matrix.user_based(neighbours=approximate_neighbours(matrix.cells, recall=LIST_RECALL))
 
 
 def recommend_item_based(spark: SparkSession, sf_dir: str) -> DataFrame:

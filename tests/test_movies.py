@@ -54,7 +54,20 @@ def test_approximate_neighbours_come_close_with_small_blocks(spark, medium, monk
     assert 0.9 < found.similarity.sum() / exact.similarity.sum() < 1
     assert set(found.user_id) == set(exact.user_id) and not found.duplicated(["user_id", "neighbour_id"]).any()
     both = found.merge(exact, on=["user_id", "neighbour_id"])
-    assert np.allclose(both.similarity_x, both.similarity_y)
+    assert np.allclose(both.similarity_x, both.similarity_y) and len(both) > 0.9 * len(exact)
+
+
+def test_approximate_recommendations_hold_nine_tenths_of_the_exact_lists(spark, large):
+    found = local(queries.recommend_user_based_approx(spark, large))
+    exact = local(queries.recommend_user_based(spark, large))
+    assert 0.9 < len(found.merge(exact, on=["user_id", "movie_id"])) / len(exact) < 1
+
+
+def test_a_recall_out_of_reach_gives_the_exact_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(similarity, "COVERAGE", 0)
+    found = similarity.approximate_neighbours(spark.createDataFrame(tastes(60, 30)), quality=0, orderings=1, recall=1)
+    assert_same_rows(found, plain_tables.recommendations(tastes(60, 30))["neighbours"])
 
 
 def test_a_quality_out_of_reach_is_an_error(spark, monkeypatch):
@@ -72,6 +85,7 @@ def test_users_who_fit_one_block_all_meet(spark):
 def test_recommendations_follow_the_approximate_neighbours(spark, odd, monkeypatch):
     monkeypatch.setattr(tiles, "BLOCK_ROWS", 40)
     cells = run_sql(odd, sql.USER_MOVIE_MATRIX).query("seen")
+    monkeypatch.setattr(queries, "LIST_RECALL", similarity.RECALL)
     offers = local(queries.nearest_users_approx(spark, odd)).merge(cells.rename(columns={"user_id": "neighbour_id"}))
     sums = offers.assign(weighted=offers.similarity * offers.rating).groupby(["user_id", "movie_id"]).sum()
     scores = (sums.weighted / sums.similarity).drop(list(zip(cells.user_id, cells.movie_id)), errors="ignore")
