@@ -16,7 +16,7 @@ from fitloom.sources.csv_files import existing
 from fitloom.sources.reports import OUTPUT_SETTING, Reports
 
 OPTION_HELP = {
-    "approximate": "find similar users in nearly linear time instead of exactly",
+    "approximate": "find similar users in linear passes, to a measured recall, instead of exactly",
     "backbone": "the frozen network: a Parquet table of filters, or an .onnx file",
     "batch_size": "rows that the network multiplies at once",
     "csv": "a headed CSV file, or a folder of them",
