@@ -70,6 +70,16 @@ def test_a_recall_out_of_reach_gives_the_exact_neighbours(spark, monkeypatch):
     assert_same_rows(found, plain_tables.recommendations(tastes(60, 30))["neighbours"])
 
 
+def test_many_users_meet_in_blocks_of_several_tiles(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 5)
+    cell = np.arange(160)
+    ratings = pd.DataFrame({"user_id": cell // 2, "movie_id": cell % 2, "rating": 1.0 + cell % 7})
+    found = local(similarity.approximate_neighbours(spark.createDataFrame(ratings), k=79, quality=0, recall=0))
+    units = ratings.rating.to_numpy().reshape(80, 2) / np.hypot(*ratings.rating.to_numpy().reshape(80, 2).T)[:, None]
+    assert np.allclose(found.similarity, (units @ units.T)[found.user_id, found.neighbour_id])
+    assert found.user_id.nunique() == 80 and found.user_id.value_counts().min() >= 9
+
+
 def test_a_quality_out_of_reach_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(tiles, "BLOCK_ROWS", 10)
     with pytest.raises(InputError, match="quality"):
