@@ -80,6 +80,21 @@ def test_many_users_meet_in_blocks_of_several_tiles(spark, monkeypatch):
     assert found.user_id.nunique() == 80 and found.user_id.value_counts().min() >= 9
 
 
+def test_orderings_that_make_no_progress_are_given_up_early(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 30)
+    monkeypatch.setattr(similarity, "COVERAGE", 0)
+    rank, steps = similarity.ordered_rank, []
+
+    def always_by_id(frame, groups, order, name):
+        steps.append(name)
+        return rank(frame, groups, ["row"], name)
+
+    monkeypatch.setattr(similarity, "ordered_rank", always_by_id)
+    found = similarity.approximate_neighbours(spark.createDataFrame(tastes(60, 30)), quality=0, orderings=8)
+    assert_same_rows(found, plain_tables.recommendations(tastes(60, 30))["neighbours"])
+    assert len(steps) == 2
+
+
 def test_a_quality_out_of_reach_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(tiles, "BLOCK_ROWS", 10)
     with pytest.raises(InputError, match="quality"):
