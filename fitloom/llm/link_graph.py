@@ -15,6 +15,8 @@ from fitloom.runtime import cached, materialise, shuffle_partitions
 KINDS = ("trust", "distrust")
 PART = ["kind", "host", "part"]
 PART_EDGES = 250_000
+# Every task of every step leaves files behind. A walk over so few edges and seeds takes one task and no shuffle.
+TASK_ROWS = 200_000
 
 
 def _totals(state: DataFrame, column: str) -> dict[str, float]:
@@ -31,14 +33,20 @@ def _laid_out(steps: DataFrame, degrees: DataFrame) -> DataFrame:
     return parted.select(*PART, "next").repartition(shuffle_partitions(steps), *PART).sortWithinPartitions(*PART)
 
 
-def _advance(state: DataFrame, laid_out: DataFrame, degrees: DataFrame, damping: float) -> DataFrame:
+def _gathered(rows: DataFrame, small: bool) -> DataFrame:
+    return rows.coalesce(1) if small else rows
+
+
+def _advance(state: DataFrame, laid_out: DataFrame, degrees: DataFrame, damping: float, small: bool) -> DataFrame:
     """The `mass` under way after one more step, and all `visits` so far. Masses travel; edges stay in place."""
+    if small:
+        laid_out, degrees = F.broadcast(laid_out), F.broadcast(degrees)
     share = (damping * F.col("mass") / F.col("count")).alias("mass")
     part = F.explode(F.sequence(F.lit(0), _part_count() - 1)).alias("part")
     shares = state.where("mass > 0").join(degrees, ["kind", "host"]).select("kind", "host", part, share)
     arrived = laid_out.join(shares, PART).select("kind", "next", "mass", "mass")
-    summed = state.withColumn("mass", F.lit(0.0)).union(arrived).groupBy("kind", "host").sum("mass", "visits")
-    return materialise(summed.toDF(*state.columns))
+    both = _gathered(state.withColumn("mass", F.lit(0.0)).union(arrived), small)
+    return _gathered(materialise(both.groupBy("kind", "host").sum("mass", "visits").toDF(*state.columns)), small)
 
 
 def propagate(
@@ -56,17 +64,20 @@ def propagate(
     links = edges.select("source", "target").where("source != target").distinct()
     ways = [(F.lit(KINDS[0]), "source", "target"), (F.lit(KINDS[1]), "target", "source")]
     steps = materialise(union_all([links.select(*way).toDF("kind", "host", "next") for way in ways]))
-    degrees = materialise(steps.groupBy("kind", "host").count())
 
     seeds = [hosts.select(F.lit(kind).alias("kind"), "host") for kind, hosts in zip(KINDS, (trusted, blocked))]
     state = materialise(union_all(seeds).dropna().distinct().withColumns({"mass": F.lit(1.0), "visits": F.lit(1.0)}))
     seed_counts = under_way = _totals(state, "mass")
-    with cached(_laid_out(steps, degrees)) as laid_out:
+    small = steps.count() + sum(seed_counts.values()) <= TASK_ROWS
+    steps, state = _gathered(steps, small), _gathered(state, small)
+    degrees = materialise(steps.groupBy("kind", "host").count())
+    parted = _laid_out(steps, degrees)
+    with cached(parted.repartition(1) if small else parted) as laid_out:
         # The planner knows how a cache is partitioned only once it is filled.
         laid_out.count()
         # All further steps add at most this geometric series, and no score can change by more than they add.
         while any(mass * damping / (1 - damping) > tolerance for mass in under_way.values()):
-            state = _advance(state, laid_out, degrees, damping)
+            state = _advance(state, laid_out, degrees, damping, small)
             under_way = _totals(state, "mass")
 
     # Restarts only repeat the same walk, so they come down to a common factor.

@@ -102,6 +102,34 @@ def test_a_cycle_among_many_seeds_is_scored_within_the_tolerance(spark):
     assert trust == pytest.approx(page_rank(edges, seeds, size, 0.6), abs=0.02)
 
 
+@pytest.mark.usefixtures("scattered")
+def test_the_steps_of_a_small_walk_store_few_files_in_a_wide_session(spark, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 23)
+    advance, files = link_graph._advance, []
+
+    def counted(*arguments):
+        state = advance(*arguments)
+        files.append(state.rdd.getNumPartitions())
+        return state
+
+    monkeypatch.setattr(link_graph, "_advance", counted)
+    edges = small_table(spark, [("0", "1"), ("1", "2")], "source string, target string")
+    trusted = small_table(spark, [("0",)], "host string")
+    scores = sorted(propagate(edges, trusted, trusted.limit(0), damping=0.5).collect())
+    assert [row.trust for row in scores] == pytest.approx(page_rank([(0, 1), (1, 2)], [0], 3, 0.5))
+    assert set(files) == {1}
+
+
+def test_a_graph_too_large_for_a_task_gets_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(link_graph, "TASK_ROWS", 0)
+    monkeypatch.setattr(link_graph, "PART_EDGES", 3)
+    edges = [(0, other) for other in range(1, 9)] + [(1, 9), (2, 9)]
+    frame = small_table(spark, [(str(a), str(b)) for a, b in edges], "source string, target string")
+    trusted = small_table(spark, [("0",)], "host string")
+    scores = sorted(propagate(frame, trusted, trusted.limit(0), damping=0.5).collect())
+    assert [row.trust for row in scores] == pytest.approx(page_rank(edges, [0], 10, 0.5))
+
+
 def test_empty_tables_and_clashing_columns(spark):
     assert judge_urls(pages(spark, [])).count() == 0
     corpora.assert_columns_survive(judge_urls(corpora.with_clashing_columns(pages(spark, [("a://b", "")]))), set())
