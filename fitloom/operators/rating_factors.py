@@ -23,6 +23,8 @@ RANK, ITERATIONS, PENALTY = 20, 10, 0.1
 # An offset is pulled toward the mean as if by this many average cells.
 SHRINKAGE = 5
 BLOCK_CELLS, FEWEST_BLOCKS = 2_000_000, 4
+# Each iteration sends a user's factors to every block with one of their movies, so those are this many times larger.
+MOVIE_BLOCK_FACTOR = 10
 
 
 def _offsets(cells: DataFrame, side: str) -> DataFrame:
@@ -57,9 +59,10 @@ class FactorModel:
         cells = _less(cells, movies, "movie_id")
         users = _offsets(cells, "user_id")
 
-        blocks = max(math.ceil(count / BLOCK_CELLS), FEWEST_BLOCKS)
         columns = {"userCol": "user_id_number", "itemCol": "movie_id_number", "ratingCol": "rest"}
-        solver = ALS(rank=rank, maxIter=ITERATIONS, regParam=penalty, seed=seed, **columns).setNumBlocks(blocks)
+        solver = ALS(rank=rank, maxIter=ITERATIONS, regParam=penalty, seed=seed, **columns)
+        solver.setNumUserBlocks(max(math.ceil(count / BLOCK_CELLS), FEWEST_BLOCKS))
+        solver.setNumItemBlocks(max(math.ceil(count / BLOCK_CELLS / MOVIE_BLOCK_FACTOR), FEWEST_BLOCKS))
         sides = [users.select("number", F.array())] * 2
         if count:
             fitted = solver.fit(_less(cells, users, "user_id"))

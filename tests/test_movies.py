@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from fitloom.errors import InputError
-from fitloom.operators import recommenders, similarity, tiles
+from fitloom.operators import rating_factors, recommenders, similarity, tiles
 from fitloom.operators.rating_factors import FactorModel
 from fitloom.operators.recommenders import RatingMatrix
 from fitloom.plans.movies import queries, serving, sql, study
@@ -193,6 +193,19 @@ def test_factors_beat_the_movie_means(spark, large):
     assert factors < 0.97 * baseline
 
 
+def test_more_user_blocks_do_not_send_each_user_to_more_movie_blocks(spark, monkeypatch):
+    ratings, fit, blocks = tastes(30, 20), rating_factors.ALS.fit, []
+
+    def noted(solver, cells):
+        blocks.append((solver.getNumUserBlocks(), solver.getNumItemBlocks()))
+        return fit(solver, cells)
+
+    monkeypatch.setattr(rating_factors, "BLOCK_CELLS", len(ratings) / 7.5)
+    monkeypatch.setattr(rating_factors.ALS, "fit", noted)
+    model = FactorModel.fit(spark.createDataFrame(ratings))
+    assert blocks == [(8, 4)] and (model.users.count(), model.movies.count()) == (ratings.user_id.nunique(), 20)
+
+
 def test_factors_of_no_ratings(spark):
     nothing = spark.createDataFrame(tastes(3, 3)).limit(0)
     assert FactorModel.fit(nothing).predict(nothing).isEmpty()
