@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from fitloom.sources import quoted_lines
 from fitloom.sources.csv_files import read_csv, read_records
 from fitloom.sources.quoted_lines import read_lines
 
@@ -42,6 +43,17 @@ def test_one_file_is_read_by_many_tasks(spark, configure, tmp_path, line_end, ra
     assert found.columns == header and rows_of(found) == sorted(expected)
 
 
+def test_one_long_range_is_shared_among_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(quoted_lines, "LOT_LINES", 7)
+    monkeypatch.setattr(quoted_lines, "TASK_LINES", 140)
+    text, path = made_up_file(4, 300, "\n"), tmp_path / "one.csv"
+    path.write_bytes(text.encode())
+    assert read_lines(spark, str(path)).rdd.getNumPartitions() == 1
+    found, expected = read_records(spark, str(path), header=True), by_python(text)[1:]
+    assert rows_of(found) == sorted(expected)
+    assert max(found.rdd.glom().map(len).collect()) < len(expected) / 3
+
+
 def test_a_folder_mixes_plain_and_multi_line_files(spark, tmp_path):
     texts = [made_up_file(2, 20, "\n"), made_up_file(3, 20, "\r"), 'x,"y,z",1\n\nv,,2\n', 'open,1,"never\nclosed']
     texts.append('return,"only\rthis",1\n')
