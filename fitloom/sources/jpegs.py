@@ -17,13 +17,15 @@ from fitloom.functions.codecs import JPEG_SIGNATURE, is_complete_jpeg
 from fitloom.operators.cleaning import union_all
 from fitloom.operators.files import map_files
 from fitloom.operators.joins import lookup_join
-from fitloom.runtime import collect_bounded, materialise, new_folder, spread
+from fitloom.runtime import collect_bounded, materialise, new_folder, spread, task_count
 from fitloom.sources.media import literal_path, path_under
 from fitloom.sources.stores import open_store
 
 WAVE_FILES = 200_000
 # Up to this many pictures of a folder are asked for by name, and more by their extensions.
 NAMED_FILES = 10_000
+# Spark's own packing of small files gives a task to every 32, which costs more to start than they do to decode.
+TASK_FILES = 4_000
 
 
 def _needs_jvm(content: Column) -> Column:
@@ -52,10 +54,11 @@ def _as_ppm(pictures: pa.Array) -> pa.Array:
     return pa.array((encode(picture.as_py()) for picture in pictures), pa.binary())
 
 
-def _decoded(rows: DataFrame, folder: str, wanted: str = "true") -> DataFrame:
-    """Give rows the `file_bytes` of the picture at their `_name` in a folder, of which only `wanted` names are read."""
+def _decoded(rows: DataFrame, count: int, folder: str, wanted: str = "true") -> DataFrame:
+    """Give about `count` rows the `file_bytes` of the picture at their `_name` in a folder; read only `wanted` ones."""
     images = rows.sparkSession.read.load(literal_path(folder), "image", recursiveFileLookup=True)
     named = images.select(path_under(folder).alias("_name"), "image").where(wanted)
+    named = named.coalesce(task_count(rows, count, TASK_FILES))
     content = F.arrow_udf(_as_ppm, "binary")("image").alias("file_bytes")
     return lookup_join(named.select("_name", content), rows, ["_name"])
 
@@ -63,14 +66,16 @@ def _decoded(rows: DataFrame, folder: str, wanted: str = "true") -> DataFrame:
 def _in_place(photos: DataFrame, folder: str, finish: Callable) -> list[DataFrame]:
     checked = materialise(map_files(photos, lambda data: {"_cut": _is_cut_off(data)}, ["file_bytes"], "_cut boolean"))
     whole = checked.where("NOT _cut").withColumn("_name", F.col("file_path"))
-    mark = "xxhash64(_name)" if whole.count() <= NAMED_FILES else "xxhash64(substring_index(_name, '.', -1))"
+    count = whole.count()
+    mark = "xxhash64(_name)" if count <= NAMED_FILES else "xxhash64(substring_index(_name, '.', -1))"
     marks = [f"{row[0]}L" for row in collect_bounded(whole.selectExpr(mark).distinct(), 1 << 20, "extensions")]
-    decoded = _decoded(whole, folder, f"{mark} IN ({', '.join(marks) or 'NULL'})")
+    decoded = _decoded(whole, count, folder, f"{mark} IN ({', '.join(marks) or 'NULL'})")
     return [finish(decoded), finish(checked.where("_cut").withColumn("file_bytes", F.lit(JPEG_SIGNATURE)))]
 
 
 def _in_waves(photos: DataFrame, finish: Callable) -> list[DataFrame]:
-    waves, folder = math.ceil(photos.count() / WAVE_FILES), new_folder(photos.sparkSession, "photos")
+    count = photos.count()
+    waves, folder = math.ceil(count / WAVE_FILES), new_folder(photos.sparkSession, "photos")
     store, directory = open_store(folder)
     for wave in range(waves):
         store.create_dir(f"{directory}/{wave}")
@@ -87,7 +92,8 @@ def _in_waves(photos: DataFrame, finish: Callable) -> list[DataFrame]:
     staged = materialise(map_files(photos, stage, ["file_bytes"], "_wave int, _name string"))
     parts = [finish(staged.where("_name IS NULL").withColumn("file_bytes", F.lit(JPEG_SIGNATURE)))]
     for wave in range(waves):
-        parts.append(materialise(finish(_decoded(staged.where(F.col("_wave") == wave), f"{folder}/{wave}"))))
+        decoded = _decoded(staged.where(F.col("_wave") == wave), count // waves, f"{folder}/{wave}")
+        parts.append(materialise(finish(decoded)))
         store.delete_dir(f"{directory}/{wave}")
     return parts
 

@@ -76,6 +76,15 @@ def test_packed_bitmaps_and_jpegs_are_decoded_and_leave_no_copy(spark, monkeypat
     assert not list(Path(shared_folder(spark)).glob("photos-*/*"))
 
 
+def test_small_photos_share_their_tasks(spark, configure):
+    configure("spark.sql.files.maxPartitionBytes", "4m")
+    count, photo = 3 * spark.sparkContext.defaultParallelism, jpeg_file(spark, np.full((9, 13, 3), 128))
+    files = small_table(spark, [(f"a/{at}.jpg", photo) for at in range(count)], "file_path string, file_bytes binary")
+    decoded = jpegs.with_jpegs_decoded(files, lambda rows: rows.selectExpr("*", "spark_partition_id() task")).collect()
+    assert len(decoded) == count and all(row.file_bytes.startswith(b"P6 13 9") for row in decoded)
+    assert len({row.task for row in decoded}) <= count // 3
+
+
 def test_every_picture_of_a_table_is_recognised_once(spark, large, small):
     files = table(large, "sign_images")
     found = local(stream_sign_recognition(spark, large)).merge(files)
