@@ -19,7 +19,7 @@ from fitloom.functions.scores import share
 from fitloom.operators.cleaning import union_all
 from fitloom.operators.components import connected_components
 from fitloom.operators.dense_groups import dense_groups
-from fitloom.operators.joins import lookup_join
+from fitloom.operators.joins import lookup_join, shuffle_join
 from fitloom.operators.points import Points
 from fitloom.operators.silhouette import NOISE, cluster_moments, cluster_quality, mean_silhouettes
 from fitloom.operators.silhouette_bounds import Interval, race_silhouettes
@@ -178,7 +178,7 @@ def _with_outcomes(points: Points, outcomes: DataFrame, setting_count: int) -> P
     by_graph = F.map_from_entries(F.collect_list(F.struct("graph", F.struct("cluster", "core"))))
     gathered = outcomes.groupBy("first_key").agg(by_graph.alias("found"))
     each = F.transform(F.sequence(F.lit(0), F.lit(setting_count - 1)), lambda graph: F.try_element_at("found", graph))
-    labelled = points.rows.join(gathered, "first_key", "left").select(
+    labelled = shuffle_join(points.rows, gathered, "first_key", "left").select(
         *points.rows.columns,
         F.transform(each, lambda outcome: F.coalesce(outcome["cluster"], F.lit(NOISE))).alias("labels"),
         F.transform(each, lambda outcome: F.coalesce(outcome["core"], F.lit(False))).alias("cores"),

@@ -5,11 +5,13 @@ they are all that it has in reach. They also link most cores of a cluster, so a
 places where two of those groups touch.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.components import connected_components
-from fitloom.operators.joins import lookup_join
+from fitloom.operators.joins import lookup_join, shuffle_join
 from fitloom.operators.neighbours import nearest_neighbours
 from fitloom.operators.points import Points
 from fitloom.operators.range_joins import group_links
@@ -17,10 +19,10 @@ from fitloom.operators.ranking import ordered_rank
 from fitloom.runtime import materialise
 
 
-def _merged(cores: DataFrame, links: DataFrame) -> DataFrame:
-    """Replace each `group` by the smallest that links (a, b) lead to."""
+def _merged(cores: DataFrame, links: DataFrame, join: Callable) -> DataFrame:
+    """Replace each `group` by the smallest that links (a, b) lead to, with a `join` that suits the groups' sizes."""
     roots = connected_components(links.withColumn("graph", F.lit(0))).select(F.col("node").alias("group"), "root")
-    rooted = lookup_join(cores, materialise(roots), ["group"], "left")
+    rooted = join(cores, materialise(roots), ["group"], "left")
     return materialise(rooted.select("key", "point", F.coalesce("root", "group").alias("group")))
 
 
@@ -29,20 +31,21 @@ def dense_groups(points: Points, eps: float, min_samples: int) -> DataFrame:
     rows = points.rows.select(F.col("first_key").alias("key"), "point", "weight")
     nearest = nearest_neighbours(rows, max(min_samples - 1, 1))
     near = materialise(nearest.where(F.col("distance") <= eps).select("key", "neighbour"))
-    others = near.join(rows.select(F.col("key").alias("neighbour"), "weight"), "neighbour").select("key", "weight")
+    others = shuffle_join(near, rows.selectExpr("key AS neighbour", "weight"), "neighbour").select("key", "weight")
     support = others.union(rows.select("key", "weight")).groupBy("key").agg(F.sum("weight").alias("rows"))
-    dense = rows.join(support.where(F.col("rows") >= min_samples), "key", "left_semi")
+    dense = shuffle_join(rows, support.where(F.col("rows") >= min_samples), "key", "left_semi")
     cores = materialise(dense.select("key", "point", F.col("key").alias("group")))
     if cores.isEmpty():
         return cores.select("key", F.lit(0), F.lit(True)).toDF("first_key", "cluster", "core")
 
-    near_cores = materialise(near.join(cores.select(F.col("key").alias("neighbour")), "neighbour", "left_semi"))
-    cores = _merged(cores, near_cores.join(cores, "key", "left_semi").toDF("a", "b"))
-    cores = _merged(cores, group_links(cores, eps))
+    near_cores = materialise(shuffle_join(near, cores.selectExpr("key AS neighbour"), "neighbour", "left_semi"))
+    cores = _merged(cores, shuffle_join(near_cores, cores, "key", "left_semi").toDF("a", "b"), shuffle_join)
+    cores = _merged(cores, group_links(cores, eps), lookup_join)
     ranked = ordered_rank(cores.select("group").distinct(), [], ["group"], "place")
     numbers = materialise(ranked.select("group", (F.col("place") - 1).cast("int").alias("cluster")))
     clustered = materialise(lookup_join(cores, numbers, ["group"]).select("key", "cluster"))
 
-    offers = near_cores.join(clustered, "key", "left_anti").join(clustered.toDF("neighbour", "cluster"), "neighbour")
+    outside = shuffle_join(near_cores, clustered, "key", "left_anti")
+    offers = shuffle_join(outside, clustered.toDF("neighbour", "cluster"), "neighbour")
     borders = offers.groupBy("key").agg(F.min("cluster")).withColumn("core", F.lit(False))
     return clustered.withColumn("core", F.lit(True)).union(borders).toDF("first_key", "cluster", "core")

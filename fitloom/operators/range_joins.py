@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import distances, to_matrix
 from fitloom.operators.components import local_roots
+from fitloom.operators.joins import shuffle_join
 from fitloom.operators.neighbours import Regions, close_lots
 from fitloom.runtime import materialise
 
@@ -45,7 +46,7 @@ def nearest_distances(seekers: DataFrame, hosts: DataFrame) -> DataFrame:
 
     at_home = search(seekers.withColumn("radius", F.lit(0.0)))
     radius = F.coalesce("distance", F.lit(float("inf")))
-    return search(seekers.join(at_home, "key", "left").withColumn("radius", radius))
+    return search(shuffle_join(seekers, at_home, "key", "left").withColumn("radius", radius))
 
 
 def group_links(points: DataFrame, reach: float) -> DataFrame:
